@@ -1,6 +1,6 @@
 """What the runs in `measurements` return, stated independently in DuckDB SQL for the tests."""
 
-from tallyweir.plans.sensors_sql import ALERT_MESSAGE, STATUS_BAND
+from tallyweir.plans.sensors_sql import STATUS_BAND
 
 _EVENT_TIME = r"""
 CASE WHEN regexp_full_match(measured_at, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
@@ -69,7 +69,9 @@ DRAINED_MESSAGES = f"WITH {_DECODED} SELECT * EXCLUDE (measured_at, is_object) F
 
 CRITICAL_MESSAGE_ALERTS = f"""
 WITH {_DECODED}
-SELECT message_id, sensor_id, location_id, temperature, {ALERT_MESSAGE} AS message
+SELECT message_id, sensor_id, location_id, temperature,
+       'Sensor ' || sensor_id || ' is in critical state with temperature ' || temperature
+       || ' at ' || location_id || '!' AS message
 FROM earliest WHERE status = 'TEMPERATURE_CRITICAL' AND message IS NOT NULL"""
 
 LOCATION_BATCHES = f"""

@@ -34,9 +34,6 @@ _CELSIUS = "1 / (1.129148e-3 + 2.34125e-4 * ln(r) + 8.76741e-8 * (ln(r) * ln(r)
 STATUS_BAND = """CASE WHEN temperature < 20 THEN 'TEMPERATURE_TOO_LOW' WHEN temperature < 100 THEN 'OK'
             WHEN temperature < 250 THEN 'TEMPERATURE_TOO_HIGH' ELSE 'TEMPERATURE_CRITICAL' END"""
 
-ALERT_MESSAGE = """'Sensor ' || sensor_id || ' is in critical state with temperature ' || temperature
-       || ' at ' || location_id || '!'"""
-
 _MEASURED = f"""
 WITH RECURSIVE {_PARSED}, {_KEPT},
 accepted AS (
@@ -47,7 +44,8 @@ measured AS MATERIALIZED (SELECT reading_id, ts, sensor_id, location_id, {_CELSI
 
 ACCEPTED_MEASUREMENTS = f"{_MEASURED} SELECT *, {STATUS_BAND} AS status FROM measured"
 
-CRITICAL_READING_ALERTS = f"{_MEASURED} SELECT *, {ALERT_MESSAGE} AS message FROM measured WHERE temperature >= 250"
+# Without the alert text: it spells out the temperature, whose last digit depends on the engine's logarithm.
+CRITICAL_MEASUREMENTS = f"{_MEASURED} SELECT * FROM measured WHERE temperature >= 250"
 
 READINGS_MINUTE_REPORT = f"""{_MEASURED},
 means AS (

@@ -28,7 +28,9 @@ def list_files(spark: SparkSession, paths: Sequence[str], **options: str | bool)
 def stream_files(spark: SparkSession, root: str, max_files: int) -> DataFrame:
     """`path` and `length` of each file that appears anywhere under `root`. No content is read."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).load(root).select("path", "length")
+    # By default Spark would skip a file that is copied in with a modification time over a week old.
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return reader.load(root).select("path", "length")
 
 
 def percent_decoded(path: Column) -> Column:
@@ -40,6 +42,11 @@ def source_path() -> Column:
     return percent_decoded(F.col("_metadata.file_path"))
 
 
+def folder_of(path: Column) -> Column:
+    """What stands before the last slash."""
+    return F.regexp_replace(path, r"(\A|/)[^/]*+\z", "")
+
+
 def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
     """`path` without the folder `root`, so that results do not depend on where the folder lies."""
     prefix = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/") + "/"
@@ -54,8 +61,7 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     spark = files.sparkSession
     ship_package(spark)
     with staged(spark, folder) as staging:
-        storage.write_bytes(spark, f"{staging}/_unpacked", b"")
-        location = storage.qualified(spark, staging)
+        location = storage.make_folder(spark, storage.qualified(spark, staging))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = storage.task_file_system(location)

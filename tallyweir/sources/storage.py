@@ -69,11 +69,17 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make `folder` unless it exists, and return it."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under `parent` that goes away with the application."""
-    folder = qualified(spark, f"{parent}/tallyweir-{uuid.uuid4().hex}")
+    folder = make_folder(spark, qualified(spark, f"{parent}/tallyweir-{uuid.uuid4().hex}"))
     system, path = _resolve(spark, folder)
-    system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
 

@@ -12,6 +12,7 @@ from tallyweir.functions.times import iso_seconds, parse_time
 from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, minute_totals
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import cached, use_utc
+from tallyweir.sources.folders import folder_of
 from tallyweir.sources.outputs import publish
 from tallyweir.telemetry.dumps import read_dumps
 from tallyweir.telemetry.ingest import ingest_readings
@@ -74,7 +75,7 @@ def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequen
         records = batches.select(*keys, F.inline("records")).withColumnRenamed("timestamp", "measured_at")
     else:
         keys = ["batch"]
-        records = read_dumps(spark, batches).withColumn("batch", F.regexp_replace("path", r"/[^/]*\z", ""))
+        records = read_dumps(spark, batches).withColumn("batch", folder_of(F.col("path")))
     minutes = minute_report(minute_totals(with_event_time(records), keys, "event_time", "temperature"), keys)
     # One entry per minute: the size of a map follows the time its batch covers, not its record count.
     entries = F.sort_array(F.collect_list(F.struct(iso_seconds(F.col("minute")), "temperature")))

@@ -81,7 +81,7 @@ def assert_rows(result, expected, tolerance=1e-9):
     """The DataFrame holds exactly the expected tuples, in any order."""
     actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     differing = [(a, b) for a, b in zip(actual, expected) if not _close(a, b, tolerance)]
-    assert (len(actual), differing[:3]) == (len(expected), [])
+    assert len(actual) == len(expected) and not differing, f"{len(actual)} rows for {len(expected)}: {differing[:3]}"
 
 
 def run_sql(data_dir, sql):
@@ -93,7 +93,7 @@ def run_sql(data_dir, sql):
             columns = connection.execute(f"DESCRIBE FROM '{source}'").fetchall()
             zoneless = [f'"{name}"::TIMESTAMP AS "{name}"' if "TIMESTAMP" in kind else f'"{name}"' for name, kind, *_ in columns]
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(zoneless)} FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(data_dir, sql):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyweir.plans import measurements, measurements_sql, sensors, sensors_sql
+from tallyweir.plans import measurements, measurements_sql, models, models_sql, sensors, sensors_sql, survey, survey_sql
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -15,7 +15,6 @@ CASES = [
     (sensors.reading_dedup_first, sensors_sql.FIRST_PAYLOADS),
     (sensors.reading_dedup_stream, sensors_sql.READINGS_WITHOUT_REPEATS),
     (sensors.reading_outcomes, sensors_sql.READING_OUTCOMES),
-    (sensors.critical_alerts, sensors_sql.CRITICAL_READING_ALERTS),
     (sensors.registry_screen, sensors_sql.SCREENED_READINGS),
     (sensors.register_new_sensors, sensors_sql.NEW_SENSORS),
     (sensors.registry_upsert, sensors_sql.REGISTRY_CHANGES),
@@ -38,6 +37,36 @@ CASES = [
     (measurements.critical_alert_stream, measurements_sql.CRITICAL_MESSAGE_ALERTS),
     (measurements.minute_means_stream, measurements_sql.PUNCTUAL_MINUTE_MEANS),
     (measurements.scheduled_minute_reports, measurements_sql.HOURLY_RUN_REPORTS),
+    (survey.survey_csv_scan, survey_sql.UPLOADED_RECORDS),
+    (survey.survey_crawl_catalog, survey_sql.UPLOADED_COLUMNS),
+    (survey.survey_schema_drift, survey_sql.SCHEMA_DRIFT),
+    (survey.survey_ingest, survey_sql.CLEANED_UPLOADS),
+    (survey.survey_ingest_stream, survey_sql.CLEANED_UPLOADS_BY_FILE),
+    (survey.survey_append_processed, survey_sql.PROCESSED_AFTER_APPEND),
+    (survey.survey_database_load, survey_sql.LOADED_TABLE_TOTALS),
+    (survey.survey_csv_to_database, survey_sql.LOADED_UPLOADS),
+    (survey.survey_missing_profile, survey_sql.MISSING_PROFILE),
+    (survey.survey_drop_reasons, survey_sql.DROP_REASONS),
+    (survey.survey_key_violations, survey_sql.KEY_VIOLATIONS),
+    (survey.country_dimension, survey_sql.COUNTRY_DIMENSION),
+    (survey.technology_dimensions, survey_sql.TECHNOLOGY_DIMENSIONS),
+    (survey.write_in_dimension, survey_sql.WRITE_IN_DIMENSION),
+    (survey.dimension_upsert, survey_sql.MERGED_DIMENSIONS),
+    (survey.answers_fact, survey_sql.ANSWER_FACTS),
+    (survey.answer_bridges, survey_sql.ANSWER_BRIDGES),
+    (survey.technology_popularity_by_country, survey_sql.POPULARITY_BY_COUNTRY),
+    (survey.technology_retention, survey_sql.TECHNOLOGY_RETENTION),
+    (survey.language_database_pairs, survey_sql.LANGUAGE_DATABASE_PAIRS),
+    (survey.experience_by_education, survey_sql.EXPERIENCE_BY_EDUCATION),
+    (survey.language_flow_rank, survey_sql.LANGUAGE_FLOW_SCORES),
+    (models.embed_request_scan, models_sql.PARSED_REQUESTS),
+    (models.embed_batch_transform, models_sql.RECORD_VECTORS),
+    (models.sentence_embeddings, models_sql.SENTENCE_VECTORS),
+    (models.vector_mean_pool, models_sql.LABEL_MEAN_VECTORS),
+    (models.generated_text_cleanup, models_sql.CLEANED_ASSISTANT_TURNS),
+    (models.citation_generation, models_sql.CITATIONS),
+    (models.citation_requests_stream, models_sql.TIMED_CITATIONS),
+    (models.score_requests_stream, models_sql.PROMPT_CLASSES),
 ]
 each_case = pytest.mark.parametrize(("run", "sql"), CASES, ids=[run.__name__ for run, _ in CASES])
 
