@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.models.onnx import OnnxModel
 from tallyweir.models.requests import parse_requests, read_plain_requests, read_request_log
 from tallyweir.models.runtime import Model
-from tallyweir.models.tasks import embed_records, run_task
+from tallyweir.models.tasks import GENERATIVE_TASKS, embed_records, run_task
+from tallyweir.models.vocabulary import Vocabulary
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.session import cached, task_count
 from tallyweir.sources.outputs import next_version, publish, staged
+from tallyweir.sources.storage import qualified
+
+
+def open_model(spark: SparkSession, location: str, task: str) -> Model:
+    """The model at `location` for a task: a vocabulary table if it ends in `.parquet`, else an ONNX export."""
+    kind = Vocabulary if location.endswith(".parquet") else OnnxModel
+    return Model(partial(_with_own_tokenizer, kind) if task in GENERATIVE_TASKS else kind, qualified(spark, location))
+
+
+def _with_own_tokenizer(kind: type, location: str) -> tuple:
+    model = kind(location)
+    return model, model
 
 
 def embed_folder(spark: SparkSession, model: Model, source: str, output: str, logged: bool = False) -> DataFrame:

@@ -14,23 +14,13 @@ from collections.abc import Sequence
 import numpy as np
 from pyarrow import fs
 
-from tallyweir.models.runtime import BATCH_SIZE, Model
+from tallyweir.models.runtime import BATCH_SIZE
 from tallyweir.sources.storage import task_file_system
 
 _FILES = ("model.onnx", "tokenizer.json", "config.json")
 _DEFAULT_CONTEXT = 512
 
 
-def pretrained(location: str, task: str) -> Model:
-    """The model at `location`, loaded in the form that the named task needs."""
-    return Model(_load_generator if task in ("text-generation", "citation") else OnnxModel, location)
-
-
-def _load_generator(location: str) -> tuple[OnnxModel, OnnxModel]:
-    model = OnnxModel(location)
-    return model, model
-
-
 def _read_model_files(location: str) -> dict[str, bytes]:
     """Read into memory, so that no name inside an archive can decide where something is written."""
     system, path = task_file_system(location)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.json_fields import as_string, as_strings, parse_object
-from tallyweir.operators.numbering import with_index
 from tallyweir.operators.shaping import evaluate_once
-from tallyweir.sources.folders import relative_to, source_path
+from tallyweir.sources.folders import numbered_lines
 from tallyweir.sources.tables import SCHEMAS
 
 
@@ -17,13 +16,8 @@ def read_plain_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     Ids count the lines from 0 in order of file name, so results can be matched back to their lines.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        relative_to(spark, folder, source_path()).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("body"),
-    )
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    return with_index(placed, ["file_path", "block", "place"], "record_id").select("record_id", "file_path", "body")
+    lines = numbered_lines(spark, folder)
+    return lines.select(F.col("number").alias("record_id"), "file_path", F.col("line").alias("body"))
 
 
 def read_request_log(spark: SparkSession, folder: str) -> DataFrame:

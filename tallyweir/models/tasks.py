@@ -137,6 +137,7 @@ TASKS: dict[str, Callable[[DataFrame, Model], DataFrame]] = {
     "text-generation": generate,
     "citation": cite,
 }
+GENERATIVE_TASKS = ("text-generation", "citation")
 
 
 def run_task(requests: DataFrame, model: Model, task: str) -> DataFrame:

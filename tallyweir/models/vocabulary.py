@@ -80,9 +80,3 @@ class Vocabulary:
             for index, token in zip(active.tolist(), last[active].tolist()):
                 sequences[index].append(token)
         return sequences
-
-
-def load_generator(location: str) -> tuple[Vocabulary, Vocabulary]:
-    """The language model and tokenizer of a vocabulary table."""
-    vocabulary = Vocabulary(location)
-    return vocabulary, vocabulary

@@ -34,7 +34,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
 
 
 def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], time: str, identity: Sequence[str], horizon: timedelta
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    identity: Sequence[str],
+    horizon: timedelta,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add `is_repeat`: a row with equal keys, itself no repeat, came less than `horizon` earlier.
 
@@ -46,13 +51,14 @@ def flag_repeats(
     A hot key is thinned out in parallel first. Cut time into periods of one horizon, and each
     period into phases. A kept row is then either the first row of its period and phase, or the first
     row a full horizon after a kept row *of the same phase*. So each phase can find, on its own, the
-    few rows that might be kept, and walking only those gives exactly the same answer.
+    few rows that might be kept, and walking only those gives exactly the same answer. Hot keys are
+    looked for in `census`, if given: any superset of `rows` that is cheaper to scan.
     """
     span = microseconds(horizon)
     if span <= 0:
         raise ValueError("horizon must be positive")
     walk = partial(_walk, time=time, identity=identity, span=span)
-    pieces = hot_key_pieces(rows, keys)
+    pieces = hot_key_pieces(rows if census is None else census, keys)
     if pieces is None:
         return walk(rows, keys)
 

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import flatten_lines
-from tallyweir.models.jobs import answer_all, embed_folder
+from tallyweir.models.jobs import answer_all, embed_folder, open_model
 from tallyweir.models.requests import parse_requests, read_request_log
 from tallyweir.models.runtime import Model
 from tallyweir.models.tasks import embed_sentences
-from tallyweir.models.vocabulary import Vocabulary, load_generator
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.operators.vectors import mean_pool
 from tallyweir.session import scratch_folder
-from tallyweir.sources.storage import qualified
 from tallyweir.sources.tables import read_table, stream_as, table_path
 from tallyweir.streaming.prompts import start_endpoint, stored_responses
 from tallyweir.streaming.runner import replay
 
 
-def _model(spark: SparkSession, data_dir: str, loader: Callable[[str], object] = Vocabulary) -> Model:
-    return Model(loader, qualified(spark, table_path(data_dir, "model_vocab")))
+def _model(spark: SparkSession, data_dir: str, task: str) -> Model:
+    return open_model(spark, table_path(data_dir, "model_vocab"), task)
 
 
 def _request_log(spark: SparkSession, data_dir: str) -> str:
@@ -32,7 +28,8 @@ def _request_log(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _replay_prompts(spark: SparkSession, data_dir: str, model: Model, task: str) -> DataFrame:
+def _replay_prompts(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
+    model = _model(spark, data_dir, task)
     inbox, output = scratch_folder(spark, "prompts"), scratch_folder(spark, "endpoint")
     replay(
         read_table(spark, data_dir, "prompt_requests"),
@@ -51,13 +48,13 @@ def embed_request_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_batch_transform(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Run the embedding job on the requests and return one mean vector for each."""
     source, output = _request_log(spark, data_dir), scratch_folder(spark, "embedded")
-    return embed_folder(spark, model or _model(spark, data_dir), source, output, logged=True)
+    return embed_folder(spark, model or _model(spark, data_dir, "feature-extraction"), source, output, logged=True)
 
 
 def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every single sentence."""
     parsed = parse_requests(use_all_cores(read_table(spark, data_dir, "embed_requests")))
-    return embed_sentences(parsed.select("record_id", "sentences"), _model(spark, data_dir))
+    return embed_sentences(parsed.select("record_id", "sentences"), _model(spark, data_dir, "feature-extraction"))
 
 
 def vector_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +64,7 @@ def vector_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_generation(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Store and return a citation for every prompt."""
-    model = model or _model(spark, data_dir, load_generator)
+    model = model or _model(spark, data_dir, "citation")
     return answer_all(read_table(spark, data_dir, "prompt_requests"), model, "citation", scratch_folder(spark, "citations"))
 
 
@@ -79,9 +76,9 @@ def generated_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the prompts to a citation endpoint and return its responses."""
-    return _replay_prompts(spark, data_dir, _model(spark, data_dir, load_generator), "citation")
+    return _replay_prompts(spark, data_dir, "citation")
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the prompts to a classification endpoint and return its predictions."""
-    return _replay_prompts(spark, data_dir, _model(spark, data_dir), "text-classification")
+    return _replay_prompts(spark, data_dir, "text-classification")

@@ -52,10 +52,10 @@ def readings_to_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's finite resistance and verdict; the unusable ones also go to a rejects table."""
-    raw = _readings(spark, data_dir)
-    publish(readings.unusable(raw), scratch_folder(spark, "rejects"))
+    validated = readings.validate(_readings(spark, data_dir))
+    publish(readings.unusable(validated), scratch_folder(spark, "rejects"))
     resistance = F.when(is_finite(F.col("resistance")), F.col("resistance"))
-    return readings.validate(raw).select("reading_id", resistance.alias("resistance"), "verdict")
+    return validated.select("reading_id", resistance.alias("resistance"), "verdict")
 
 
 def reading_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +74,15 @@ def reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("reading_id", "outcome", "status_code")
 
 
+def reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to each reading that gets one: 200 with its measurement as JSON, or 204 with no body."""
+    return messages.responses(readings.outcomes(_readings(spark, data_dir), _registry(spark, data_dir)))
+
+
 def critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return an alert for every accepted reading at a critical temperature."""
-    measured = readings.with_temperature(readings.trusted(_readings(spark, data_dir), _registry(spark, data_dir)))
-    # Equal payloads have the same status, so only the critical ones need to be checked for repeats.
-    critical = readings.drop_repeats(measured.where(F.col("status") == CRITICAL))
-    alerts = messages.alerts(critical.select(*MEASUREMENT_COLUMNS)).drop("status")
+    critical = readings.critical_measurements(_readings(spark, data_dir), _registry(spark, data_dir))
+    alerts = messages.alerts(critical).drop("status")
     return publish(alerts, scratch_folder(spark, "alerts")).drop("subject")
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.numbering import with_index
 from tallyweir.session import ship_package
 from tallyweir.sources import storage
 from tallyweir.sources.outputs import staged
@@ -53,6 +54,21 @@ def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1))
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` under a folder with its `file_path`, the time the file was `written`, and a `number`.
+
+    Numbers count from 0 through the files in name order.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        relative_to(spark, folder, source_path()).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    return with_index(placed, ["file_path", "block", "place"], "number").drop("block", "place")
+
+
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Write a table of `file_path` and `content` out as files under the new `folder`; return it.
 

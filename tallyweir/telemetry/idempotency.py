@@ -19,6 +19,12 @@ from tallyweir.telemetry.readings import EVENT_ORDER, PAYLOAD, READING_COLUMNS,
 ADMITTED_SCHEMA = f"{READING_SCHEMA}, seen_at timestamp"
 _RECENT_BATCHES = "_recent_batches.json"
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class PayloadGate:
@@ -33,16 +39,17 @@ class PayloadGate:
     log: BatchLog
     horizon: timedelta = REPEAT_HORIZON
 
-    def admit(self, batch: int, readings: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Store the new readings of `batch`, after `enrich`, and return them. Numbers must rise.
+    def admit(self, batch: int, readings: DataFrame, screen: Step = _unchanged, enrich: Step = _unchanged) -> DataFrame:
+        """Store and return the readings that pass `screen` and are no repeats, after `enrich`.
 
-        A reading older than an earlier batch counts as seen at that batch's end: arrival decides.
+        Batch numbers must rise. A reading older than an earlier batch counts as seen at that batch's
+        end: arrival decides.
         """
         if not self.log.has(batch):
             recent = self.recent_batches(batch)
-            admitted = self._without_repeats(readings, recent)
+            admitted = self._without_repeats(screen(readings), recent, census=readings)
             with staged(self.log.spark, self.log.path(batch)) as path:
-                conform(enrich(admitted) if enrich else admitted, self.log.schema).write.parquet(path)
+                conform(enrich(admitted), self.log.schema).write.parquet(path)
                 self._note_recent_batches(path, batch, recent)
         return self.log.read([batch])
 
@@ -55,13 +62,13 @@ class PayloadGate:
             return {}
         return json.loads(storage.read_bytes(self.log.spark, f"{self.log.path(previous)}/{_RECENT_BATCHES}"))
 
-    def _without_repeats(self, readings: DataFrame, recent: dict[str, int]) -> DataFrame:
+    def _without_repeats(self, readings: DataFrame, recent: dict[str, int], census: DataFrame) -> DataFrame:
         clock = F.timestamp_micros(F.lit(max(recent.values(), default=None)).cast("bigint"))
         rows = readings.select(*READING_COLUMNS, F.greatest("ts", clock).alias("seen_at"), F.lit(True).alias("is_new"))
         if recent:
             remembered = self.log.read(list(recent)).where(F.col("seen_at") > clock - F.lit(self.horizon))
             rows = rows.union(remembered.select(*READING_COLUMNS, "seen_at", F.lit(False)))
-        flagged = flag_repeats(rows, PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon)
+        flagged = flag_repeats(rows, PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon, census)
         return flagged.where(F.col("is_new") & ~F.col("is_repeat")).select(*READING_COLUMNS, "seen_at")
 
     def _note_recent_batches(self, path: str, batch: int, recent: dict[str, int]) -> None:

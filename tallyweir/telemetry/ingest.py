@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tallyweir.sources.tables import read_as
 from tallyweir.telemetry import messages, readings
 from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
 from tallyweir.telemetry.readings import MEASUREMENT_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
-from tallyweir.telemetry.registry import open_registry, sensors_heard, upsert_changes
+from tallyweir.telemetry.registry import first_bad_times, open_registry, upsert_changes
 
 ALERT_SCHEMA = (
     "reading_id bigint, ts timestamp, sensor_id string, location_id string, temperature double, "
@@ -49,10 +48,18 @@ class SensorIngest:
 
     def process(self, batch_readings: DataFrame, batch: int) -> None:
         """Process one batch. After a stop, call it again with the same number: nothing is repeated."""
-        trusted = readings.trusted(batch_readings, self.registry.read())
-        convert = partial(readings.with_temperature, calibration=self.calibration)
-        measured = self.gate.admit(batch, trusted, convert).select(*MEASUREMENT_COLUMNS)
+        flaws = readings.flawed(batch_readings)
+        measured = self.gate.admit(
+            batch,
+            batch_readings,
+            screen=lambda rows: readings.trusted(rows, readings.sensor_cutoffs(flaws, self.registry.read())),
+            enrich=lambda rows: readings.with_temperature(rows, self.calibration),
+        ).select(*MEASUREMENT_COLUMNS)
         bodies = measured.select(messages.message_body(F.col("ts")).alias("body"))
+        # A new sensor's first usable reading is either accepted or bad, so the input need not be read again.
+        heard = measured.select("sensor_id").unionByName(
+            readings.out_of_range(flaws).select("sensor_id", F.col("ts").alias("bad_at")), allowMissingColumns=True
+        )
         # The registry changes only now that the measurements are stored. A retry would otherwise
         # see this batch's failures as old ones and mute the readings that came before them.
         run_together(
@@ -60,8 +67,8 @@ class SensorIngest:
             [
                 lambda: self.messages.append(batch, bodies),
                 lambda: self.alerts.append(batch, messages.alerts(measured).drop("status")),
-                lambda: self.quarantine.append(batch, readings.unusable(batch_readings)),
-                lambda: upsert_changes(self.registry, sensors_heard(batch_readings)),
+                lambda: self.quarantine.append(batch, readings.unusable(flaws)),
+                lambda: upsert_changes(self.registry, first_bad_times(heard)),
             ],
         )
 

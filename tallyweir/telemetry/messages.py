@@ -14,6 +14,7 @@ from tallyweir.functions.thermistor import CRITICAL, status_of
 from tallyweir.functions.times import iso_microseconds, microseconds, microseconds_between, parse_time
 from tallyweir.operators.repeats import first_per_key
 from tallyweir.operators.shaping import evaluate_once
+from tallyweir.telemetry.readings import with_temperature
 
 MESSAGE_SCHEMA = "sensor_id variant, location_id variant, temperature variant, status variant, timestamp variant"
 DECODED_FIELDS = ("sensor_id", "location_id", "temperature", "status", "event_time")
@@ -29,6 +30,13 @@ def message_body(time: Column) -> Column:
     return F.to_json(F.struct("sensor_id", "location_id", "temperature", "status", stamp))
 
 
+def responses(outcomes: DataFrame) -> DataFrame:
+    """`reading_id`, `status_code` and `body` of the replies that go with `readings.outcomes`."""
+    answered = with_temperature(outcomes.dropna(subset="status_code"))
+    body = F.when(F.col("outcome") == "accepted", message_body(F.col("ts")))
+    return answered.select("reading_id", "status_code", body.alias("body"))
+
+
 def encode_dump(measurements: DataFrame) -> DataFrame:
     """Complete dumped measurements with a message `body`, stamped now if they have no `event_time`."""
     complete = measurements.dropna(subset=["sensor_id", "location_id"]).where(is_finite(F.col("temperature")))

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import parse_double
-from tallyweir.functions.thermistor import DEFAULT_COEFFICIENTS, Coefficients, celsius, in_range, status_of
-from tallyweir.operators.lookup import lookup
+from tallyweir.functions.thermistor import CRITICAL, DEFAULT_COEFFICIENTS, Coefficients, celsius, in_range, status_of
+from tallyweir.operators.lookup import LookupTable, lookup
 from tallyweir.operators.repeats import first_per_key, flag_repeats
 from tallyweir.operators.shaping import evaluate_once
+from tallyweir.session import materialize
 
 PAYLOAD = ("sensor_id", "location_id", "value")
 EVENT_ORDER = ("ts", "reading_id")
@@ -51,10 +52,19 @@ def validate(readings: DataFrame) -> DataFrame:
     return with_resistance(readings).withColumn("verdict", verdict)
 
 
-def unusable(readings: DataFrame) -> DataFrame:
+def flawed(readings: DataFrame) -> DataFrame:
+    """The few readings whose `verdict` is not `in_range`, stored so that they take only one scan to find."""
+    return materialize(validate(readings).where(F.col("verdict") != "in_range").select(*READING_COLUMNS, "verdict"))
+
+
+def unusable(validated: DataFrame) -> DataFrame:
     """Readings without both ids or a numeric value, with their `verdict`. They change no state."""
-    judged = validate(readings).select(*READING_COLUMNS, "verdict")
-    return judged.where(~F.col("verdict").isin("in_range", "out_of_range"))
+    return validated.where(~F.col("verdict").isin("in_range", "out_of_range")).select(*READING_COLUMNS, "verdict")
+
+
+def out_of_range(validated: DataFrame) -> DataFrame:
+    """Readings with a value that no healthy sensor sends."""
+    return validated.where(F.col("verdict") == "out_of_range").select(*READING_COLUMNS)
 
 
 def usable(readings: DataFrame) -> DataFrame:
@@ -69,52 +79,66 @@ def broken_sensors(registry: DataFrame) -> DataFrame:
     return registry.where(~F.col("working_ok").eqNullSafe(True)).select("sensor_id")
 
 
-def flag_muted(usable_readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add `is_muted`: the registry or an earlier reading shows the sensor to be broken.
+def sensor_cutoffs(validated: DataFrame, registry: DataFrame) -> LookupTable:
+    """For each sensor that stops counting: that it `was_broken` before, or the position of its first `failure`.
 
-    Only a sensor's first failure matters, so this is an aggregate over the rare bad readings and a
-    lookup. A running window would sort all readings of a chatty sensor in one task.
+    An aggregate over the rare bad readings is enough. A running window over each sensor would sort
+    all readings of a chatty one in a single task.
     """
-    failures = usable_readings.where(~F.col("in_range")).select("sensor_id", event_position().alias("failure"))
+    failures = out_of_range(validated).select("sensor_id", event_position().alias("failure"))
     listed = broken_sensors(registry).withColumn("was_broken", F.lit(True))
     cutoffs = (
         failures.unionByName(listed, allowMissingColumns=True)
         .groupBy("sensor_id")
         .agg(F.min("failure").alias("failure"), F.bool_or("was_broken").alias("was_broken"))
     )
+    return LookupTable(cutoffs, ["sensor_id"])
+
+
+def _screened(readings: DataFrame, cutoffs: LookupTable) -> DataFrame:
+    """The usable readings with `in_range`, and `is_muted` if their sensor was broken by then."""
     is_muted = F.coalesce("was_broken", event_position() > F.col("failure"), F.lit(False))
-    return lookup(usable_readings, cutoffs, ["sensor_id"]).select(*usable_readings.columns, is_muted.alias("is_muted"))
+    return cutoffs.join(usable(readings)).select(*READING_COLUMNS, "in_range", is_muted.alias("is_muted"))
 
 
-def trusted(readings: DataFrame, registry: DataFrame) -> DataFrame:
+def trusted(readings: DataFrame, cutoffs: LookupTable) -> DataFrame:
     """In-range readings of sensors that had not failed by then, repeats included.
 
     Dropping repeats afterwards, on fewer rows, gives the same as doing it first: a sensor's first
     bad reading is never a repeat, and no trusted reading follows an untrusted one of its payload.
     """
-    flagged = flag_muted(usable(readings), registry)
-    return flagged.where(F.col("in_range") & ~F.col("is_muted")).select(*READING_COLUMNS)
+    return _screened(readings, cutoffs).where(F.col("in_range") & ~F.col("is_muted")).select(*READING_COLUMNS)
 
 
-def drop_repeats(readings: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
-    """Drop each reading whose payload was kept less than `horizon` earlier."""
-    flagged = flag_repeats(readings, PAYLOAD, "ts", ["reading_id"], horizon)
-    return flagged.where(~F.col("is_repeat")).select(*readings.columns)
+def critical_measurements(readings: DataFrame, registry: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
+    """The accepted readings at a critical temperature.
+
+    Whether one is accepted depends only on bad readings and on its own copies, which are just as
+    critical. So one scan sets those aside, and nothing else is shuffled.
+    """
+    is_critical = status_of(celsius(F.col("resistance"))) == CRITICAL
+    matters = (F.col("verdict") == "out_of_range") | ((F.col("verdict") == "in_range") & is_critical)
+    relevant = materialize(validate(readings).where(matters).select(*READING_COLUMNS, "verdict"))
+    candidates = trusted(relevant, sensor_cutoffs(relevant, registry))
+    flagged = flag_repeats(candidates, PAYLOAD, "ts", ["reading_id"], horizon, census=relevant)
+    return with_temperature(flagged.where(~F.col("is_repeat"))).select(*MEASUREMENT_COLUMNS)
 
 
 def outcomes(readings: DataFrame, registry: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
     """Every reading with its `outcome` and the `status_code` that its sender would get."""
-    screened = flag_muted(usable(readings).drop("resistance"), registry)
+    flaws = flawed(readings)
+    screened = _screened(readings, sensor_cutoffs(flaws, registry))
     outcome = (
         F.when(F.col("is_repeat"), "duplicate")
         .when(F.col("is_muted"), "muted")
         .when(F.col("in_range"), "accepted")
         .otherwise("out_of_range")
     )
-    judged = flag_repeats(screened, PAYLOAD, "ts", ["reading_id"], horizon)
-    rejected = unusable(readings).select(*READING_COLUMNS, F.lit("rejected").alias("outcome"))
+    flagged = flag_repeats(screened, PAYLOAD, "ts", ["reading_id"], horizon, census=readings)
+    judged = flagged.select(*READING_COLUMNS, outcome.alias("outcome"))
+    rejected = unusable(flaws).select(*READING_COLUMNS, F.lit("rejected").alias("outcome"))
     status_code = F.coalesce(*[F.when(F.col("outcome") == name, code) for name, code in STATUS_CODES.items()])
-    return judged.select(*READING_COLUMNS, outcome.alias("outcome")).union(rejected).withColumn("status_code", status_code)
+    return judged.union(rejected).withColumn("status_code", status_code)
 
 
 def first_payloads(readings: DataFrame) -> DataFrame:

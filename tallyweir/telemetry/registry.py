@@ -47,10 +47,14 @@ def register_new(readings: DataFrame, registry: KeyedTable) -> DataFrame:
     return new
 
 
+def first_bad_times(sightings: DataFrame) -> DataFrame:
+    """Each `sensor_id` once, with the earliest of its `bad_at` times, if any, as `first_bad`."""
+    return sightings.groupBy("sensor_id").agg(F.min("bad_at").alias("first_bad"))
+
+
 def sensors_heard(readings: DataFrame) -> DataFrame:
-    """Each sending sensor and the time of its first bad value, if any. Also works on a stream."""
-    first_bad = F.min(F.when(~F.col("in_range"), F.col("ts")))
-    return usable(readings).groupBy("sensor_id").agg(first_bad.alias("first_bad"))
+    """`first_bad_times` of the sensors that sent a usable reading. Also works on a stream."""
+    return first_bad_times(usable(readings).withColumn("bad_at", F.when(~F.col("in_range"), F.col("ts"))))
 
 
 def merge(registry: DataFrame, heard: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING
 from tallyweir.operators.skew import HOT_ROWS_SETTING
 from tallyweir.session import build_session
-from tests.helpers import settings
+from tests import odd_data
+from tests.helpers import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,19 @@ def large_table_plans(spark):
     }
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_data.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    tables = {**dict.fromkeys(odd_data.tables(), ()), "model_vocab": odd_data.model_vocab()}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)

@@ -7,6 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyweir.sources.tables import SCHEMAS
 
@@ -34,18 +37,27 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def _arrow_table(rows, schema):
+    declared = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+
+
 def frame(spark, rows, schema):
     """A small DataFrame; `schema` is DDL or the name of an input table. Short rows are padded with nulls."""
-    empty = spark.createDataFrame([], SCHEMAS.get(schema, schema))
-    arrow_schema = empty.limit(0).toArrow().schema
-    table = pa.Table.from_pylist([dict(zip(empty.columns, row)) for row in rows], arrow_schema)
-    return spark.createDataFrame(table, empty.schema)
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
+def write_parquet(path, rows, schema):
+    """Write one Parquet file, making its folder if need be."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, schema), path)
+    return str(path)
 
 
-def write_tables(spark, folder, **tables):
+def write_tables(folder, **tables):
     """Make a data folder from rows given per table name."""
     for name, rows in tables.items():
-        frame(spark, rows, name).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        write_parquet(f"{folder}/{name}.parquet", rows, name)
     return str(folder)
 
 

@@ -72,6 +72,10 @@ each_case = pytest.mark.parametrize(("run", "sql"), CASES, ids=[run.__name__ for
 
 
 @each_case
-def test_on_sample_data(spark, data_root, run, sql):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(run(spark, data_dir), data_dir, sql)
+def test_on_sample_data(spark, sample_dir, run, sql):
+    assert_matches_sql(run(spark, sample_dir), sample_dir, sql)
+
+
+@each_case
+def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, large_table_plans, run, sql):
+    assert_matches_sql(run(spark, odd_dir), odd_dir, sql)
