@@ -15,7 +15,7 @@ from tallyweir.images.steps import map_images
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.session import materialize, ship_package
 from tallyweir.sources import storage
-from tallyweir.sources.folders import source_path
+from tallyweir.sources.folders import relative_to, source_path
 
 # Only files whose name ends exactly like this are read, as ImageNet spells it.
 ENDING = "JPEG"
@@ -84,8 +84,10 @@ class ImageFolder:
         return failed.select("file_path", "n_bytes", reason.alias("reason"))
 
     def _read(self, file_format: str) -> DataFrame:
-        reader = self._spark.read.format(file_format).option("pathGlobFilter", f"*{ENDING}")
-        return reader.load(storage.literal_path(self._folder))
+        """Subfolders are filtered out of a recursive listing; a plain one would take some for partitions."""
+        reader = self._spark.read.format(file_format).options(pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
+        in_subfolder = relative_to(self._spark, self._folder, source_path()).contains("/")
+        return reader.load(storage.literal_path(self._folder)).where(~in_subfolder)
 
     def _file_path(self, path: Column) -> Column:
         name = F.substring_index(path, "/", -1)

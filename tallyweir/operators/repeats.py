@@ -80,14 +80,21 @@ def _walk(
     restart_each_period: bool = False,
 ) -> DataFrame:
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last kept row is all that one batch needs to know of those before it.
-        carried = []
+        # Of all earlier batches, only the rows kept within the last horizon still matter.
+        carried = None
         for batch in batches:
-            joined = pa.concat_batches([*carried, batch])
+            joined = batch if carried is None else pa.concat_batches([carried, batch])
+            n_carried = joined.num_rows - batch.num_rows
             times = joined[time].cast(pa.int64()).to_numpy()
-            kept = _kept(times, _key_changes(joined, keys), span, restart_each_period)
-            yield batch.append_column("is_repeat", pa.array(~kept[len(carried) :]))
-            carried = [joined.take(np.flatnonzero(kept)[-1:])]
+            # One rising axis for all keys, on which a new key or a long pause is a step of one horizon.
+            steps = np.where(_key_changes(joined, keys), span, np.minimum(np.diff(times, prepend=times[:1]), span))
+            axis, starts = np.cumsum(steps), steps == span
+            starts[:n_carried] = True
+            if restart_each_period:
+                starts[1:] |= np.diff(times // span) != 0
+            kept = _follow_chains(axis, starts, span)
+            yield batch.append_column("is_repeat", pa.array(~kept[n_carried:]))
+            carried = joined.filter(kept & (axis > axis[-1:] - span))
 
     ship_package(rows.sparkSession)
     # Sorting by hash first settles most comparisons on one number, not on strings that start alike.
@@ -107,13 +114,9 @@ def _key_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return changes
 
 
-def _kept(times: np.ndarray, key_changes: np.ndarray, span: int, restart_each_period: bool) -> np.ndarray:
-    """Follow all keys' chains of kept rows at once, on one rising axis with a horizon between keys."""
-    steps = np.where(key_changes, span, np.minimum(np.diff(times, prepend=times[:1]), span))
-    axis = np.cumsum(steps)
-    kept = steps == span
-    if restart_each_period:
-        kept[1:] |= np.diff(times // span) != 0
+def _follow_chains(axis: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+    """Mark `starts`, then the first row `span` or more after each marked one, for all chains at once."""
+    kept = starts.copy()
     reached = np.flatnonzero(kept)
     while len(reached):
         following = np.searchsorted(axis, axis[reached] + span)

@@ -1,10 +1,12 @@
 import os
+import uuid
 
 import pytest
 
 from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING
 from tallyweir.operators.skew import HOT_ROWS_SETTING
 from tallyweir.session import build_session
+from tallyweir.sources.catalog import create_database
 from tests import odd_data
 from tests.helpers import settings, write_tables
 
@@ -56,3 +58,11 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     tables = {**dict.fromkeys(odd_data.tables(), ()), "model_vocab": odd_data.model_vocab()}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """The name of a new, empty catalog database."""
+    name = f"test_{uuid.uuid4().hex}"
+    create_database(spark, name, str(tmp_path / "the catalog"))
+    return name

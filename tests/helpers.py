@@ -1,5 +1,6 @@
 """Comparing results and building small inputs."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -8,9 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweir.sources import storage
 from tallyweir.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -21,6 +24,12 @@ def at(minutes=0, seconds=0, microseconds=0):
     return START + timedelta(minutes=minutes, seconds=seconds, microseconds=microseconds)
 
 
+def delivery(message_id, delivered, measured, temperature, status="OK"):
+    """A row of `queue_messages` from location A; both times are minutes after `START`."""
+    fields = {"sensor_id": "s", "location_id": "A", "temperature": temperature, "status": status}
+    return message_id, at(measured), at(delivered), json.dumps({**fields, "timestamp": at(measured).isoformat()[:19]})
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -132,3 +141,18 @@ def assert_matches_sql(result, data_dir, sql):
 def plan_of(result):
     """The physical plan of a DataFrame as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def crash_on_commit(monkeypatch, folder_name):
+    """Expect the block to die just before it first commits to an output folder of that name."""
+    rename = storage.rename
+
+    def failing_rename(spark, source, target):
+        if f"/{folder_name}/" in target:
+            raise RuntimeError("simulated crash")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(storage, "rename", failing_rename)
+        yield
