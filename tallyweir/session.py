@@ -37,12 +37,28 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("tallyweir").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyweir").config(map={**DEFAULT_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Times in the data carry no zone and mean UTC, so they are parsed, cut and printed in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

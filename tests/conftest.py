@@ -5,10 +5,10 @@ import pytest
 
 from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING
 from tallyweir.operators.skew import HOT_ROWS_SETTING
-from tallyweir.session import build_session
+from tallyweir.session import build_session, settings
 from tallyweir.sources.catalog import create_database
 from tests import odd_data
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

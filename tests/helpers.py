@@ -30,22 +30,6 @@ def delivery(message_id, delivered, measured, temperature, status="OK"):
     return message_id, at(measured), at(delivered), json.dumps({**fields, "timestamp": at(measured).isoformat()[:19]})
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _arrow_table(rows, schema):
     declared = StructType.fromDDL(SCHEMAS.get(schema, schema))
     return pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))

@@ -12,7 +12,8 @@ from tallyweir.operators.numbering import with_group_positions, with_index
 from tallyweir.operators.pagerank import pagerank
 from tallyweir.operators.repeats import flag_repeats
 from tallyweir.operators.skew import hot_key_pieces
-from tests.helpers import assert_rows, at, frame, plan_of, rows_of, settings
+from tallyweir.session import settings
+from tests.helpers import assert_rows, at, frame, plan_of, rows_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -3,13 +3,13 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.session import CHECKPOINT_SETTING, materialize
+from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
 from tallyweir.sources import catalog, outputs
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
 from tallyweir.sources.folders import numbered_lines, percent_decoded, relative_to, unpack_files
 from tallyweir.sources.outputs import BatchLog, KeyedTable, publish, read_published
 from tests import odd_data
-from tests.helpers import assert_rows, frame, rows_of, settings
+from tests.helpers import assert_rows, frame, rows_of
 
 
 def failing_rows(spark):
