@@ -23,6 +23,11 @@ def split_items(text: Column, separator: str) -> Column:
     return F.split(text, re.escape(separator))
 
 
+def distinct_items(items: Column | str) -> Column:
+    """Each non-null item of a list once."""
+    return F.array_except(items, F.array(F.lit(None)))
+
+
 def flatten_lines(text: Column) -> Column:
     """Delete tabs and line breaks, then strip Unicode white space from both ends."""
     return F.regexp_replace(F.regexp_replace(text, r"[\t\r\n]++", ""), _OUTER_SPACE, "")

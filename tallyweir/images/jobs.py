@@ -8,20 +8,24 @@ from tallyweir.images.draws import Draws
 from tallyweir.images.files import ImageFolder, to_rgb
 from tallyweir.images.steps import augment
 from tallyweir.images.tensors import publish_tensors
+from tallyweir.sources.folders import many_small_files
 from tallyweir.sources.outputs import publish
 
 
 def augment_folder(spark: SparkSession, source: str, output: str, seed: int = 0) -> DataFrame:
     """Store `tensors` of the augmented images and a `quarantine` list under `output`; return the tensors."""
-    folder = ImageFolder(spark, source)
-    tensors = publish_tensors(augment(folder.images(), Draws("file_path", seed), prepare=to_rgb), f"{output}/tensors")
+    with many_small_files(spark):
+        folder = ImageFolder(spark, source)
+        augmented = augment(folder.images(), Draws("file_path", seed), prepare=to_rgb)
+        tensors = publish_tensors(augmented, f"{output}/tensors")
     publish(folder.rejects(tensors), f"{output}/quarantine")
     return tensors
 
 
 def scan_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store an `inventory` of the image files and a `quarantine` list under `output`; return the inventory."""
-    folder = ImageFolder(spark, source)
-    inventory = publish(folder.describe(), f"{output}/inventory")
+    with many_small_files(spark):
+        folder = ImageFolder(spark, source)
+        inventory = publish(folder.describe(), f"{output}/inventory")
     publish(folder.rejects(inventory.where("decoded")), f"{output}/quarantine")
     return inventory

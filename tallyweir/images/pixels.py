@@ -31,6 +31,8 @@ def _triangle_filter(source: int, target: int) -> np.ndarray:
 
 def resize(image: np.ndarray, side: int = SIDE) -> np.ndarray:
     """Antialiased bilinear resize to a square."""
+    if image.shape[:2] == (side, side):
+        return image
     planes = np.ascontiguousarray(image.transpose(2, 0, 1), dtype=np.float32)
     resized = _triangle_filter(image.shape[0], side) @ planes @ _triangle_filter(image.shape[1], side).T
     return np.rint(resized).astype(np.uint8).transpose(1, 2, 0)

@@ -106,15 +106,17 @@ def augment(
 ) -> DataFrame:
     """Resize, crop, flip, rotate, gray and normalize in one pass, so pixels enter Python only once.
 
-    The result has all draws, the `shape`, and the `tensor` as little-endian float32 bytes.
+    The result has all draws, the `shape`, the `tensor` as little-endian float32 bytes, and its
+    `channel_means`, by which a data set can be audited without reading a tensor.
     """
 
     def all_steps(image: np.ndarray, box: list[int], hflip: bool, vflip: bool, angle: float, gray: bool) -> tuple:
         cropped = pixels.resize(pixels.crop(pixels.resize(prepare(image), side), box), side)
         turned = pixels.rotate(pixels.flip(cropped, hflip, vflip), angle)
         tensor = pixels.to_tensor(pixels.grayscale(turned) if gray else turned)
-        return tensor.shape, tensor.tobytes()
+        return tensor.shape, tensor.tobytes(), tensor.mean(axis=(1, 2), dtype=np.float64)
 
     box = draws.crop_box(F.lit(side), F.lit(side))
     drawn = {"crop_box": box, **draws.flips(), "angle": draws.angle(), "gray": draws.gray()}
-    return map_images(images.withColumns(drawn), all_steps, "shape array<int>, tensor binary", list(drawn))
+    outputs = "shape array<int>, tensor binary, channel_means array<double>"
+    return map_images(images.withColumns(drawn), all_steps, outputs, list(drawn))

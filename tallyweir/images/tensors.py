@@ -60,15 +60,19 @@ def plane_means(tensors: DataFrame) -> DataFrame:
 def concatenate(images: DataFrame, batch_size: int = IMAGES_PER_BATCH, side: int = pixels.SIDE) -> DataFrame:
     """Resize, normalize and stack the images in order of `image_id`, `batch_size` to a tensor.
 
-    Rows are `batch_id`, `image_ids`, `shape` and `tensor`. Only ids are sorted; pixels are shuffled
-    as resized bytes, a quarter of their size as floats, and no group is larger than one batch.
+    Rows are `batch_id`, `image_ids`, `shape` and `tensor`. Only ids are sorted, and no group is
+    larger than one batch. Pixels cross the shuffle as bytes and at their smallest: large images are
+    resized before it, small ones after.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
 
+    def shrink(image: np.ndarray) -> np.ndarray:
+        return pixels.resize(image, side) if image.shape[0] * image.shape[1] > side * side else image
+
     def stack_planes(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("image_id")
-        tensor = np.concatenate([pixels.to_tensor(image) for image in steps.image_arrays(ordered)])
+        tensor = np.concatenate([pixels.to_tensor(pixels.resize(image, side)) for image in steps.image_arrays(ordered)])
         return pa.table(
             {
                 "batch_id": ordered["batch_id"][:1],
@@ -80,7 +84,7 @@ def concatenate(images: DataFrame, batch_size: int = IMAGES_PER_BATCH, side: int
 
     ranked = with_index(images.select("image_id"), ["image_id"])
     batch_ids = ranked.select("image_id", F.expr(f"index div {batch_size:d}").alias("batch_id"))
-    placed = LookupTable(batch_ids, ["image_id"], stored=True).join(steps.resize(images, side), "inner")
+    placed = LookupTable(batch_ids, ["image_id"], stored=True).join(steps.transform_images(images, shrink), "inner")
     spread = placed.repartition(task_count(images.sparkSession), "batch_id")
     return spread.groupBy("batch_id").applyInArrow(
         stack_planes, "batch_id bigint, image_ids array<bigint>, shape array<int>, tensor binary"

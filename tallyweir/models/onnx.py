@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import posixpath
 import tarfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyarrow import fs
@@ -19,6 +19,8 @@ from tallyweir.sources.storage import task_file_system
 
 _FILES = ("model.onnx", "tokenizer.json", "config.json")
 _DEFAULT_CONTEXT = 512
+# A language model returns a score per position and word, so memory is bounded by padded tokens per call.
+_TOKENS_PER_CALL = 4096
 
 
 def _read_model_files(location: str) -> dict[str, bytes]:
@@ -51,6 +53,14 @@ class OnnxModel:
         self._context = config.get("max_position_embeddings", _DEFAULT_CONTEXT)
         self._end_ids = np.ravel(config.get("eos_token_id", [])).tolist()
 
+    def _outputs(self, id_lists: Sequence[list[int]]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each sequence's index and output. Those of similar length run together, which saves padding."""
+        waiting = sorted(range(len(id_lists)), key=lambda index: len(id_lists[index]))
+        while waiting:
+            size = min(max(_TOKENS_PER_CALL // len(id_lists[waiting[-1]]), 1), BATCH_SIZE, len(waiting))
+            batch = [waiting.pop() for _ in range(size)]
+            yield from zip(batch, self._run([id_lists[index] for index in batch]))
+
     def _run(self, id_lists: Sequence[list[int]]) -> list[np.ndarray]:
         """Each sequence's output, without the positions that padding added."""
         lengths = np.array([len(ids) for ids in id_lists])
@@ -63,8 +73,8 @@ class OnnxModel:
             "token_type_ids": np.zeros_like(mask),
             "position_ids": mask.cumsum(axis=1) - 1,
         }
-        first_output = self._session.get_outputs()[0].name
-        [output] = self._session.run([first_output], {each.name: feeds[each.name] for each in self._session.get_inputs()})
+        wanted = {each.name: feeds[each.name] for each in self._session.get_inputs()}
+        [output] = self._session.run([self._session.get_outputs()[0].name], wanted)
         return [row[:length] if row.ndim == 2 else row[None] for row, length in zip(output, lengths)]
 
     def encode(self, sentences: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,16 +87,14 @@ class OnnxModel:
             encoding.truncate(self._context - self._tokenizer.num_special_tokens_to_add(False))
             pieces = [self._tokenizer.post_process(piece).ids for piece in (encoding, *encoding.overflowing)]
             windows += [(index, ids) for ids in pieces if ids]
-        windows.sort(key=lambda window: len(window[1]))
 
         sums, weights = None, np.zeros((len(sentences), 1))
-        for start in range(0, len(windows), BATCH_SIZE):
-            owners, id_lists = zip(*windows[start : start + BATCH_SIZE])
-            for owner, ids, output in zip(owners, id_lists, self._run(id_lists)):
-                if sums is None:
-                    sums = np.zeros((len(sentences), output.shape[1]))
-                sums[owner] += output.mean(axis=0, dtype=np.float64) * len(ids)
-                weights[owner] += len(ids)
+        for index, output in self._outputs([ids for _, ids in windows]):
+            owner, ids = windows[index]
+            if sums is None:
+                sums = np.zeros((len(sentences), output.shape[1]))
+            sums[owner] += output.mean(axis=0, dtype=np.float64) * len(ids)
+            weights[owner] += len(ids)
         if sums is None:
             sums = np.zeros((len(sentences), self._run([[0]])[0].shape[1]))
         return sums / np.maximum(weights, 1), np.array(counts)
@@ -110,7 +118,7 @@ class OnnxModel:
         for _ in range(max_new_tokens):
             if not active:
                 break
-            for sequence, logits in zip(active, self._run([sequence[-self._context :] for sequence in active])):
-                sequence.append(int(logits[-1].argmax()))
+            for index, logits in self._outputs([sequence[-self._context :] for sequence in active]):
+                active[index].append(int(logits[-1].argmax()))
             active = [sequence for sequence in active if sequence[-1] not in self._end_ids]
         return sequences

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -63,8 +64,12 @@ def apply_model(
 def per_distinct_text(
     texts: pa.Array, predict: Callable[[list[str]], Sequence[tuple]], types: Sequence[pa.DataType]
 ) -> list[pa.Array]:
-    """Call `predict`, which gives one tuple per text, once for each different text; nulls give nulls."""
-    encoded = texts.dictionary_encode()
-    distinct = encoded.dictionary.to_pylist()
-    results = [row for start in range(0, len(distinct), BATCH_SIZE) for row in predict(distinct[start : start + BATCH_SIZE])]
-    return [pa.array([row[index] for row in results], kind).take(encoded.indices) for index, kind in enumerate(types)]
+    """Call `predict`, which gives one tuple per text, once for each different text; nulls give nulls.
+
+    Its batches hold texts of similar length, so a model that pads them wastes little.
+    """
+    distinct = sorted(texts.unique().drop_null().to_pylist(), key=len)
+    batches = (distinct[start : start + BATCH_SIZE] for start in range(0, len(distinct), BATCH_SIZE))
+    results = [row for batch in batches for row in predict(batch)]
+    places = pc.index_in(texts, pa.array(distinct, texts.type))
+    return [pa.array([row[index] for row in results], kind).take(places) for index, kind in enumerate(types)]

@@ -1,59 +1,54 @@
-"""Weighted PageRank with a fixed number of iterations."""
+"""Weighted PageRank with a fixed number of iterations.
+
+A score has two parts: what a node received along edges, and a base that is the same for all. The base
+is kept as the score of one extra node, `_EVERYONE`. An iteration is then a single join and sum, with
+no side total to collect for random jumps or for nodes without outgoing edges.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.lookup import LookupTable
+from tallyweir.operators.shaping import stack
 from tallyweir.session import materialize
 
-# A graph with at most this many nodes and edges together is iterated in memory.
-SMALL_GRAPH_ROWS = 100_000
+_EVERYONE = -1
+# Scores are written out this often, which keeps plans short and bounds what a lost executor costs.
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85, small_graph_rows: int = SMALL_GRAPH_ROWS
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node`, given edges of `source`, `target` and positive `weight`.
 
     Scores start equal and add up to 1. A node without outgoing edges shares its score with all.
     """
     edges = materialize(edges)
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").cast("double").alias("outflow"))
-    nodes = materialize(nodes.join(outflow, "node", "left"))
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return nodes.withColumnRenamed("outflow", "score")
-    if n_nodes + edges.count() <= small_graph_rows:
-        return nodes.sparkSession.createDataFrame(_in_memory(nodes.toArrow(), edges.toArrow(), iterations, damping))
-    return _with_joins(nodes, edges, n_nodes, iterations, damping)
-
-
-def _with_joins(nodes: DataFrame, edges: DataFrame, n_nodes: int, iterations: int, damping: float) -> DataFrame:
-    """Every iteration is written out, so losing an executor costs at most part of one."""
-    outgoing = edges.withColumnRenamed("source", "node")
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    for _ in range(iterations):
-        unclaimed = scores.where(F.col("outflow").isNull()).agg(F.sum("score")).first()[0] or 0.0
-        share = F.col("score") * F.col("weight") / F.col("outflow")
-        passed = LookupTable(scores, ["node"], stored=True).join(outgoing, "inner")
-        received = passed.groupBy(F.col("target").alias("node")).agg(F.sum(share).alias("received"))
-        score = (1 - damping + damping * unclaimed) / n_nodes + damping * F.zeroifnull("received")
-        scores = materialize(nodes.join(received, "node", "left").select("node", "outflow", score.alias("score")))
-    return scores.select("node", "score")
-
-
-def _in_memory(nodes: pa.Table, edges: pa.Table, iterations: int, damping: float) -> pa.Table:
-    n_nodes = nodes.num_rows
-    source, target = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("source", "target"))
-    outflow = nodes["outflow"].fill_null(0).to_numpy()
-    share = edges["weight"].to_numpy() / outflow[source]
-    scores = np.full(n_nodes, 1 / n_nodes)
-    for _ in range(iterations):
-        received = np.bincount(target, scores[source] * share, n_nodes) + scores[outflow == 0].sum() / n_nodes
-        scores = (1 - damping) / n_nodes + damping * received
-    return pa.table({"node": nodes["node"], "score": scores})
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    nodes = materialize(nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id()))
+    n_nodes = max(nodes.count(), 1)
+    transitions = materialize(_transitions(nodes, edges, n_nodes, damping))
+
+    scores = nodes.sparkSession.range(_EVERYONE, 0, numPartitions=1).withColumn("score", F.lit(1 / n_nodes))
+    for done in range(1, iterations + 1):
+        passed = transitions.join(scores.withColumnRenamed("id", "source"), "source")
+        scores = passed.groupBy(F.col("target").alias("id")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            scores = materialize(scores)
+
+    base = scores.where(F.col("id") == _EVERYONE).select("score").scalar()
+    return nodes.join(scores, "id", "left").select("node", (F.zeroifnull("score") + base).alias("score"))
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The `share` of its score that each `source` id passes to each `target` id in one iteration."""
+    sources = nodes.select(F.col("node").alias("source"), "id", "outflow")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    linked = edges.join(sources, "source").join(targets, "target")
+    along_edges = linked.select("id", "target_id", damping * F.col("weight") / F.col("outflow"))
+    jump = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    to_everyone = nodes.select("id", F.lit(_EVERYONE), jump / n_nodes)
+    own = stack(part.toDF("source", "target", "share") for part in (along_edges, to_everyone))
+    # Every node holds the base, so the base moves along the transitions of all nodes together.
+    of_base = own.groupBy("target").agg(F.sum("share").alias("share")).withColumn("source", F.lit(_EVERYONE))
+    return own.unionByName(of_base)

@@ -22,15 +22,14 @@ from tallyweir.session import ship_package, task_count
 _PHASES = 3600
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """The first row of each key in `order`, plus any aggregates over all its rows.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key in `order`.
 
     As an aggregate it is reduced before the shuffle, so a flood of copies never meets in one task.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*order, *others)).alias("_first"), *totals)
-    columns = [name if name in keys else f"_first.{name}" for name in rows.columns]
-    return grouped.select(*columns, *grouped.columns[len(keys) + 1 :])
+    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*order, *others)).alias("_first"))
+    return grouped.select(*[name if name in keys else f"_first.{name}" for name in rows.columns])
 
 
 def flag_repeats(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 10_000
+
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing.
@@ -25,6 +29,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def rows_per_core(rows: DataFrame) -> int:
+    """How many rows to write per file, so that all cores have a share in reading them again."""
+    return max(math.ceil(rows.count() / rows.sparkSession.sparkContext.defaultParallelism), _MIN_TASK_ROWS)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

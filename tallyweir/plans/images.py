@@ -27,11 +27,8 @@ def _image_folder(spark: SparkSession, data_dir: str) -> str:
 def image_augment(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Run the image job and return each stored tensor's draws and channel means."""
     stored = augment_folder(spark, _image_folder(spark, data_dir), scratch_folder(spark, "augmented"), seed)
-    return tensors.plane_means(stored).select(
-        percent_decoded(F.col("file_path")).alias("file_path"),
-        *("shape", "crop_box", "hflip", "vflip", "angle", "gray"),
-        F.col("plane_means").alias("channel_means"),
-    )
+    file_path = percent_decoded(F.col("file_path")).alias("file_path")
+    return stored.select(file_path, "shape", "crop_box", "hflip", "vflip", "angle", "gray", "channel_means")
 
 
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tallyweir.streaming import queue as queue_streams
 from tallyweir.streaming.runner import replay, time_slices
 from tallyweir.telemetry import dumps, messages, statistics
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.receiver import receive
-from tallyweir.telemetry.reports import LOCATION, write_report
+from tallyweir.telemetry.receiver import read_source, receive
+from tallyweir.telemetry.reports import LOCATION, report_export, write_report
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,20 @@ def minute_report_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(spark, "queue", table_path(data_dir, "queue_messages"), scratch_folder(spark, "report"))
 
 
+def minute_report_within_retention(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
+    """The minute report of the deliveries that an environment's queue would still have held."""
+    queue, output = table_path(data_dir, "queue_messages"), scratch_folder(spark, "report")
+    return write_report(spark, "queue", queue, output, retention=messages.RETENTION[environment])
+
+
+def minute_report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path for large payloads: the queue is exported as CSV per location, and the export is reported."""
+    export = scratch_folder(spark, "export")
+    received = read_source(spark, "queue", table_path(data_dir, "queue_messages"))
+    dumps.export_locations(received, export)
+    return report_export(spark, export, scratch_folder(spark, "report"))
+
+
 def minute_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-filled minute report of the measurements, read as CSV dumps."""
     folder = dumps.write_dumps(_measurements(spark, data_dir), scratch_folder(spark, "dumps"))

@@ -61,6 +61,10 @@ DUMP_MINUTE_REPORT = f"WITH {TIMED_MEASUREMENTS}, {_LOCATION_REPORT}"
 
 QUEUE_MINUTE_REPORT = f"WITH {_DECODED}, {_LOCATION_REPORT}"
 
+RETAINED_MINUTE_REPORT = f"""
+WITH queue_messages AS (FROM main.queue_messages WHERE delivered_at <= sent_at + INTERVAL 60 SECOND),
+{_DECODED}, {_LOCATION_REPORT}"""
+
 HOURLY_RUN_REPORTS = f"WITH {_DECODED}, {DENSE_MINUTES.format(keys='run_at, location_id')} SELECT * FROM dense"
 
 DECODED_MESSAGES = f"WITH {_DECODED} SELECT * EXCLUDE (measured_at) FROM decoded"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import is_finite
-from tallyweir.functions.thermistor import CRITICAL, in_range
+from tallyweir.functions.thermistor import in_range
 from tallyweir.session import scratch_folder
 from tallyweir.sources.outputs import KeyedTable, publish
 from tallyweir.sources.tables import read_table, stream_as, table_path

@@ -16,7 +16,7 @@ from tallyweir.sources.folders import folder_of, percent_decoded, unpack_files
 from tallyweir.sources.jdbc import Database, embedded_database
 from tallyweir.sources.outputs import BatchLog, publish
 from tallyweir.sources.tables import SCHEMAS, read_table, table_path
-from tallyweir.streaming.uploads import start_upload_ingest
+from tallyweir.streaming.uploads import ingest_uploads
 from tallyweir.survey import analysis, cleaning, dimensions, discovery, imputation, jobs, loading, normalize, profiling
 from tallyweir.survey.schema import ANSWER_HEADERS, COUNTRY, PROCESSED_SCHEMA, TECHNOLOGIES
 
@@ -83,7 +83,7 @@ def survey_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads into a processed table that remembers each row's file."""
     output = scratch_folder(spark, "ingest")
     processed = BatchLog(spark, f"{output}/processed", f"file_path string, {PROCESSED_SCHEMA}")
-    start_upload_ingest(_upload_root(spark, data_dir), processed, output).awaitTermination()
+    ingest_uploads(_upload_root(spark, data_dir), processed, output)
     return processed.read().withColumn("file_path", percent_decoded(F.col("file_path")))
 
 

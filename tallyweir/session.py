@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -35,6 +36,7 @@ DEFAULT_SETTINGS = {
 _lock = threading.RLock()
 _scratch_roots: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
+_scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -85,10 +87,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _scratch_roots:
-            _scratch_roots[key] = storage.make_temporary_folder(spark, shared)
+            _scratch_roots[key] = storage.make_application_folder(spark, shared)
         return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes in a block when it ends, so that a stream can run for months."""
+    with storage.temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _scoped_root.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_root.reset(token)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -106,7 +119,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and freezes generated ids in a way that outlives any executor. Parquet is used
     so that later readers still prune columns and the optimizer knows the true size.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    scope = _scoped_root.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -125,7 +139,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Submit independent Spark actions at once, so that one's last tasks do not idle the cluster."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
+        return [future.result() for future in futures]
 
 
 def ship_package(spark: SparkSession) -> None:

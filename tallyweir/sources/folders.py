@@ -5,13 +5,14 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.numbering import with_index
-from tallyweir.session import ship_package
+from tallyweir.session import settings, ship_package, task_count
 from tallyweir.sources import storage
 from tallyweir.sources.outputs import staged
 
@@ -21,17 +22,31 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _UNREADABLE_IN_NAME = re.compile(r"^[_.]|[%:]")
 
 
-def list_files(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
-    """`path` and `length` of the non-empty files at `paths`. No content is read."""
-    return spark.read.format("binaryFile").options(**options).load(list(paths)).select("path", "length")
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that reads many small files.
+
+    By default Spark looks up every named file in a task of its own and reads at most 32 files per
+    task, so that each 32 of them become yet another small output file.
+    """
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+            "spark.sql.files.openCostInBytes": "16k",
+        },
+    )
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`path`, `length` and `content` of the non-empty files under `paths`. Content is only read if it is used."""
+    return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
 
 
 def stream_files(spark: SparkSession, root: str, max_files: int) -> DataFrame:
-    """`path` and `length` of each file that appears anywhere under `root`. No content is read."""
+    """`read_files` for each file that appears under `root`, at most `max_files` per micro-batch."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # By default Spark would skip a file that is copied in with a modification time over a week old.
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    return reader.load(root).select("path", "length")
+    return reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
 
 
 def percent_decoded(path: Column) -> Column:
@@ -39,13 +54,13 @@ def percent_decoded(path: Column) -> Column:
 
 
 def source_path() -> Column:
-    """The file that a scanned row came from, spelled as in `list_files`."""
+    """The file that a scanned row came from, spelled as in `read_files`."""
     return percent_decoded(F.col("_metadata.file_path"))
 
 
 def folder_of(path: Column) -> Column:
     """What stands before the last slash."""
-    return F.regexp_replace(path, r"(\A|/)[^/]*+\z", "")
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
 
 
 def relative_to(spark: SparkSession, root: str, path: Column) -> Column:

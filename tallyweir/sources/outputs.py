@@ -88,6 +88,9 @@ class BatchLog:
             raise ValueError(f"Batch name {batch!r} may hold only letters, digits, '_', '.' and '-'")
         return f"{self.folder}/batch-{batch}"
 
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.folder)
+
     def has(self, batch: int | str) -> bool:
         return storage.exists(self.spark, self.path(batch))
 
@@ -105,7 +108,7 @@ class BatchLog:
     def read(self, batches: Sequence[int | str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         if batches is None:
-            paths = [self.folder] if storage.exists(self.spark, self.folder) else []
+            paths = [self.folder] if self.exists() else []
         else:
             paths = [self.path(batch) for batch in batches]
         if not paths:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -76,14 +78,29 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
+    return make_folder(spark, qualified(spark, f"{parent}/tallyweir-{uuid.uuid4().hex}"))
+
+
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under `parent` that goes away with the application."""
-    folder = make_folder(spark, qualified(spark, f"{parent}/tallyweir-{uuid.uuid4().hex}"))
+    folder = _make_unique_folder(spark, parent)
     system, path = _resolve(spark, folder)
     system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder under `parent` that goes away when the block ends."""
+    folder = _make_unique_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+
+
 def literal_path(location: str) -> str:
     """Escape a path so that Spark's readers do not take its brackets or stars for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

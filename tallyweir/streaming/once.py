@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.repeats import first_per_key
-from tallyweir.session import cached
+from tallyweir.session import cached, materialize
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.runner import start
 
@@ -26,7 +27,8 @@ def start_once_per_id(
 
     `dropDuplicates` would keep an arbitrary row of a batch rather than the earliest, and shuffle a
     flood of copies to one task. Instead copies are reduced before the shuffle, and seen ids go to a
-    one-column table. Only the part of it within the batch's id range is read.
+    one-column table. Only the part of it within the batch's id range is read, and for a batch of
+    ordinary size none of it is shuffled.
     """
     seen = BatchLog(stream.sparkSession, f"{output}/seen_ids", f"{id_column} {dict(stream.dtypes)[id_column]}")
 
@@ -35,10 +37,17 @@ def start_once_per_id(
         if seen.has(batch):
             return
         with cached(first_per_key(rows, [id_column], [time])) as first:
-            lowest, highest = first.agg(F.min(id_column), F.max(id_column)).first()
-            earlier = seen.read().where(F.col(id_column).between(lowest, highest))
-            with cached(first.join(earlier, id_column, "left_anti")) as new:
-                handle(new, batch)
-                seen.append(batch, new.select(id_column))
+            new = _without_seen_ids(first, seen, id_column)
+            handle(new, batch)
+            seen.append(batch, new.select(id_column))
 
     return start(stream, handle_new, output, every)
+
+
+def _without_seen_ids(first: DataFrame, seen: BatchLog, id_column: str) -> DataFrame:
+    if not seen.exists():
+        return first
+    lowest, highest = first.agg(F.min(id_column), F.max(id_column)).first()
+    earlier = seen.read().where(F.col(id_column).between(lowest, highest))
+    repeated = LookupTable(first.select(id_column), [id_column], stored=True).join(earlier, "left_semi")
+    return first.join(materialize(repeated), id_column, "left_anti")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.session import ship_package
-from tallyweir.sources.outputs import staged
+from tallyweir.operators.shaping import rows_per_core
+from tallyweir.session import run_together, ship_package, temporary_tables
+from tallyweir.sources import storage
 
 
 def start(
@@ -24,10 +26,15 @@ def start(
     With `every`, such as "1 minute", the stream keeps running; without, it stops once it has read
     what is there. Spark repeats the last batch after a crash, so `handle` must be idempotent.
     """
+
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        with temporary_tables(rows.sparkSession):
+            handle(rows, batch)
+
     ship_package(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
@@ -47,8 +54,12 @@ def replay(rows: DataFrame, time: str, inbox: str, *stages: Callable[[], Streami
     One period at a time lands in the folder `inbox`. After each, every stage is started from its
     checkpoint and run until it has caught up.
     """
-    for number, period in enumerate(time_slices(rows, time, slices)):
-        with staged(rows.sparkSession, f"{inbox}/period-{number}") as path:
-            period.write.parquet(path)
+    spark = rows.sparkSession
+    file_rows = rows_per_core(rows) // slices
+    writers = [period.write.option("maxRecordsPerFile", file_rows) for period in time_slices(rows, time, slices)]
+    waiting = [f"{inbox}/_waiting/period-{number}" for number in range(len(writers))]
+    run_together(spark, [partial(writer.parquet, path) for writer, path in zip(writers, waiting)])
+    for number, path in enumerate(waiting):
+        storage.rename(spark, path, f"{inbox}/period-{number}")
         for start_stage in stages:
             start_stage().awaitTermination()

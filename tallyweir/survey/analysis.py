@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.text import distinct_items
 from tallyweir.operators.pagerank import pagerank
 from tallyweir.session import materialize
 from tallyweir.survey.dimensions import distinct_names
@@ -17,15 +18,11 @@ def respondents(processed: DataFrame, *columns: str) -> DataFrame:
     return complete(processed).select("response_id", *columns).distinct()
 
 
-def _items(column: str) -> Column:
-    return F.array_distinct(F.array_compact(column))
-
-
 def _mentions(people: DataFrame, *carry: str) -> DataFrame:
     """One row per respondent and technology named: `kind`, `name`, and whether they `have` and `want` it."""
     per_kind = []
     for technology in TECHNOLOGIES:
-        had, wanted = map(_items, list_columns(technology))
+        had, wanted = map(distinct_items, list_columns(technology))
         per_kind.append(F.struct(F.lit(technology.kind).alias("kind"), had.alias("had"), wanted.alias("wanted")))
     named = people.select(*carry, F.inline(F.array(*per_kind))).withColumn("name", F.explode(F.array_union("had", "wanted")))
     flags = {"have": F.array_contains("had", F.col("name")), "want": F.array_contains("wanted", F.col("name"))}
@@ -70,8 +67,8 @@ def language_database_pairs(processed: DataFrame) -> DataFrame:
     anything = F.lit(None).cast("string")
     counts = materialize(
         respondents(processed, languages, databases)
-        .withColumn("language_name", F.explode(F.array_append(_items(languages), anything)))
-        .withColumn("database_name", F.explode(F.array_append(_items(databases), anything)))
+        .withColumn("language_name", F.explode(F.array_append(distinct_items(languages), anything)))
+        .withColumn("database_name", F.explode(F.array_append(distinct_items(databases), anything)))
         .groupBy(language, database)
         .agg(F.count("*").alias("n_both"))
     )
@@ -114,7 +111,7 @@ def language_flows(processed: DataFrame) -> DataFrame:
     """The `weight` of respondents who have language `source`, and want but do not have `target`."""
     had, wanted = list_columns(LANGUAGE)
     moves = respondents(processed, had, wanted).select(
-        _items(had).alias("had"), F.explode(F.array_except(_items(wanted), had)).alias("target")
+        distinct_items(had).alias("had"), F.explode(F.array_except(distinct_items(wanted), had)).alias("target")
     )
     pairs = moves.select(F.explode("had").alias("source"), "target")
     return pairs.groupBy("source", "target").agg(F.count("*").alias("weight"))

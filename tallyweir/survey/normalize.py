@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.functions.conditions import any_null, any_of
+from tallyweir.functions.text import distinct_items
 from tallyweir.operators.constraints import key_violations
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import stack
@@ -20,7 +21,7 @@ from tallyweir.survey.schema import ANSWERS, BRIDGES, COUNTRY, DIMENSIONS, FACT,
 
 def complete(processed: DataFrame) -> DataFrame:
     """The responses that have all eight answers."""
-    return processed.where(reduce(and_, [F.col(name).isNotNull() for name in ANSWERS]))
+    return processed.where(~any_null(ANSWERS))
 
 
 def name_ids(answers: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> LookupTable:
@@ -113,9 +114,13 @@ def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def natural_key_violations(answers: DataFrame, key: str) -> DataFrame:
-    """What would break the primary keys if the column `key` were used as the answer id."""
-    facts = key_violations(answers, [key]).withColumns({"bridge": F.lit(FACT), "name": F.lit(None).cast("string")})
-    links = key_violations(list_items(answers, key), ["bridge", key, "name"])
-    return facts.unionByName(links).select(
-        F.col("bridge").alias("table_name"), "violation", key, F.col("name").alias("item"), "n_rows"
-    )
+    """What would break the primary keys if the column `key` were used as the answer id.
+
+    Only the few answers with a bad id, or with a repeated or null item, have their lists taken apart.
+    """
+    bad_ids = LookupTable(key_violations(answers, [key]), [key])
+    has_bad_item = [F.size(distinct_items(each.column)) < F.size(each.column) for each in BRIDGES]
+    suspects = bad_ids.join(answers).where(any_of([F.col(key).isNull(), F.col("n_rows") > 1, *has_bad_item]))
+    links = key_violations(list_items(suspects, key), ["bridge", key, "name"])
+    found = links.unionByName(bad_ids.rows.withColumn("bridge", F.lit(FACT)), allowMissingColumns=True)
+    return found.select(F.col("bridge").alias("table_name"), "violation", key, F.col("name").alias("item"), "n_rows")

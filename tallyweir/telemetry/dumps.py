@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import parse_double
 from tallyweir.operators.lookup import LookupTable
+from tallyweir.operators.shaping import rows_per_core
 from tallyweir.session import run_together, use_utc
 from tallyweir.sources import storage
 from tallyweir.sources.csv_files import EXACT_READ, EXACT_WRITE, read_columns
+from tallyweir.sources.folders import many_small_files
 from tallyweir.sources.outputs import current_version, next_version, staged
 
 DUMP_HEADER = ("sensor_id", "location_id", "temperature", "timestamp")
@@ -22,7 +24,7 @@ ROWS_PER_FILE = 2_000_000
 def write_dumps(measurements: DataFrame, folder: str) -> str:
     """Dump measurements to the new `folder` and return it."""
     rows = measurements.withColumnRenamed("measured_at", "timestamp").select(*DUMP_HEADER)
-    rows.write.options(**EXACT_WRITE, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    rows.write.options(**EXACT_WRITE, maxRecordsPerFile=min(rows_per_core(rows), ROWS_PER_FILE)).csv(folder)
     return folder
 
 
@@ -46,7 +48,8 @@ def export_locations(measurements: DataFrame, output: str) -> DataFrame:
     rows = located.select("location_id", "temperature", F.col("measured_at").alias("timestamp"))
     files = rows.hint("rebalance", "location_id").withColumn("location", digest).drop("location_id")
     writer = files.write.partitionBy("location").options(**EXACT_WRITE, maxRecordsPerFile=ROWS_PER_FILE)
-    listing = located.select("location_id").distinct().withColumn("path", F.concat(F.lit(f"{target}/csv/location="), digest))
+    folder = F.concat(F.lit(f"{target}/csv/location="), digest)
+    listing = located.select("location_id").distinct().withColumn("path", folder)
     with staged(spark, target) as path:
         run_together(spark, [lambda: writer.csv(f"{path}/csv"), lambda: listing.write.parquet(f"{path}/locations")])
     return exported_locations(spark, output)
@@ -58,11 +61,14 @@ def exported_locations(spark: SparkSession, output: str) -> DataFrame:
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:
     """All rows of an export: `location_id`, `temperature` and `measured_at`, null if it was empty."""
-    reader = spark.read.schema("temperature double, timestamp string").options(**EXACT_READ, multiLine=True, lineSep="\n")
-    rows = reader.csv(f"{current_version(spark, output)}/csv").select(
+    reader = spark.read.schema("temperature double, timestamp string").options(**EXACT_READ)
+    with many_small_files(spark):
+        exported = reader.csv(f"{current_version(spark, output)}/csv", multiLine=True, lineSep="\n")
+    rows = exported.select(
         F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).alias("folder"),
         "temperature",
         F.nullif("timestamp", F.lit("")).alias("measured_at"),
     )
-    folders = exported_locations(spark, output).select("location_id", F.substring_index("path", "/", -1).alias("folder"))
-    return LookupTable(folders, ["folder"], stored=True).join(rows, "inner").select("location_id", "temperature", "measured_at")
+    folder = F.substring_index("path", "/", -1).alias("folder")
+    locations = LookupTable(exported_locations(spark, output).select("location_id", folder), ["folder"], stored=True)
+    return locations.join(rows, "inner").select("location_id", "temperature", "measured_at")

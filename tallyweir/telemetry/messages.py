@@ -23,6 +23,14 @@ ALERT_TEXT = "Sensor %s is in critical state with temperature %s at %s!"
 # How long the queue of each environment holds an unread message.
 RETENTION = {"dev": timedelta(seconds=60), "prod": timedelta(seconds=3600)}
 
+# A valid message as the sensor job writes it: the five fields in order, and no escapes in their texts.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+_PLAIN_MESSAGE = (
+    rf'\A\{{"sensor_id": ?{_TEXT}, ?"location_id": ?{_TEXT}, ?"temperature": ?{_NUMBER}, ?'
+    rf'"status": ?{_TEXT}, ?"timestamp": ?{_TEXT}\}}\z'
+)
+
 
 def message_body(time: Column) -> Column:
     """The JSON text of the measurement in the current row."""
@@ -49,19 +57,22 @@ def encode_dump(measurements: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Add `is_object`, the `DECODED_FIELDS` and the unchecked time text `measured_at` from `body`.
 
-    A field that is missing or of another type is null and leaves the others alone.
+    A field that is missing or of another type is null and leaves the others alone. Plain messages,
+    which are most, are just cut at their quotes; only the rest go through a JSON parser.
     """
-    message = F.col("_message")
+    body, pieces, message = F.col("body"), F.col("_pieces"), F.col("_message")
+    cut = evaluate_once(messages, "_pieces", F.when(body.rlike(_PLAIN_MESSAGE), F.split(body, '"')))
+    parsed = evaluate_once(cut, "_message", F.when(pieces.isNull(), parse_object(body, MESSAGE_SCHEMA)))
     fields = {
-        "is_object": message.isNotNull(),
-        "sensor_id": as_identifier(message["sensor_id"]),
-        "location_id": as_identifier(message["location_id"]),
-        "temperature": as_number(message["temperature"]),
-        "status": as_string(message["status"]),
-        "measured_at": as_string(message["timestamp"]),
+        "is_object": pieces.isNotNull() | message.isNotNull(),
+        "sensor_id": F.coalesce(pieces[3], as_identifier(message["sensor_id"])),
+        "location_id": F.coalesce(pieces[7], as_identifier(message["location_id"])),
+        "temperature": F.coalesce(F.trim(pieces[10], F.lit(":, ")).cast("double"), as_number(message["temperature"])),
+        "status": F.coalesce(pieces[13], as_string(message["status"])),
+        "measured_at": F.coalesce(pieces[17], as_string(message["timestamp"])),
     }
-    parsed = evaluate_once(messages, "_message", parse_object(F.col("body"), MESSAGE_SCHEMA))
-    return parsed.withColumns(fields).withColumn("event_time", parse_time(F.col("measured_at"))).drop("_message")
+    decoded = parsed.withColumns(fields).drop("_pieces", "_message")
+    return evaluate_once(decoded, "event_time", parse_time(F.col("measured_at")))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -76,9 +87,17 @@ def alerts(measurements: DataFrame) -> DataFrame:
     return critical.withColumns({"subject": F.lit(ALERT_SUBJECT), "message": text})
 
 
+def _microseconds_waited() -> Column:
+    return microseconds_between(F.col("sent_at"), F.col("delivered_at"))
+
+
+def is_read_within(limit: timedelta) -> Column:
+    """Whether a queue that holds messages for `limit` would have made this delivery."""
+    return _microseconds_waited() <= microseconds(limit)
+
+
 def retention(messages: DataFrame, limits: Mapping[str, timedelta] = RETENTION) -> DataFrame:
     """How long each message waited to be read, and per named limit whether it was still `kept_`."""
     first = first_deliveries(messages.select("message_id", "sent_at", "delivered_at"))
-    wait = microseconds_between(F.col("sent_at"), F.col("delivered_at"))
-    kept = [(wait <= microseconds(limit)).alias(f"kept_{name}") for name, limit in limits.items()]
-    return first.select("message_id", (wait / 1e6).alias("wait_seconds"), *kept)
+    kept = [is_read_within(limit).alias(f"kept_{name}") for name, limit in limits.items()]
+    return first.select("message_id", (_microseconds_waited() / 1e6).alias("wait_seconds"), *kept)

@@ -12,7 +12,7 @@ from tallyweir.telemetry.messages import decode, first_deliveries
 from tallyweir.telemetry.reports import is_reportable
 
 _KEYS = ["location_id", "minute"]
-_SCHEMA = "location_id string, minute timestamp, total double, n_values bigint, runs array<timestamp>"
+_SCHEMA = "location_id string, minute timestamp, runs array<struct<run: timestamp, total: double, n_values: bigint>>"
 
 
 def hourly_run_totals(messages: DataFrame) -> DataFrame:
@@ -24,39 +24,33 @@ def hourly_run_totals(messages: DataFrame) -> DataFrame:
 
 
 class MinuteTable:
-    """Keeps sums and counts, so that a late message weighs as much as a punctual one.
+    """Keeps each minute's sum and count from every run, so that a late message weighs as much as a punctual one.
 
-    Each row also lists the runs it contains. That is what makes a second merge of a run harmless.
+    A run replaces its own earlier totals. Merging it twice is therefore harmless, and merging the
+    whole hour corrects a merge of its first part.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, _SCHEMA, _KEYS)
 
     def merge(self, run_totals: DataFrame) -> None:
-        """Add one or more whole runs of `hourly_run_totals`, writing only the minutes they touch."""
+        """Add one or more runs of `hourly_run_totals`, writing only the minutes they touch."""
         earliest = run_totals.agg(F.unix_micros(F.min("minute"))).first()[0]
         if earliest is None:
             return
         stored = self._table.read().where(F.col("minute") >= F.timestamp_micros(F.lit(earliest)))
-        before = stored.select(*_KEYS, F.struct("total", "n_values", "runs").alias("before"))
-        is_merged = F.array_contains("before.runs", F.col("run")).eqNullSafe(True)
-        added = (
-            run_totals.join(before, _KEYS, "left")
-            .where(~is_merged)
-            .groupBy(*_KEYS, "before")
-            .agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"), F.collect_set("run").alias("runs"))
-        )
-        self._table.upsert(
-            added.select(
-                *_KEYS,
-                (F.col("total") + F.zeroifnull("before.total")).alias("total"),
-                (F.col("n_values") + F.zeroifnull("before.n_values")).alias("n_values"),
-                F.coalesce(F.concat("before.runs", "runs"), "runs").alias("runs"),
-            )
-        )
+        arrived = run_totals.groupBy(*_KEYS).agg(F.collect_list(F.struct("run", "total", "n_values")).alias("new"))
+        others = F.filter("runs", lambda part: ~F.array_contains("new.run", part["run"]))
+        runs = F.sort_array(F.coalesce(F.concat(others, "new"), "new"))
+        self._table.upsert(arrived.join(stored, _KEYS, "left").select(*_KEYS, runs.alias("runs")))
 
     def means(self) -> DataFrame:
         """The unrounded mean `temperature` of each minute, with `n_values` and `n_runs`."""
+        total = F.aggregate("runs.total", F.lit(0.0), lambda so_far, part: so_far + part)
+        n_values = F.aggregate("runs.n_values", F.lit(0).cast("bigint"), lambda so_far, part: so_far + part)
         return self._table.read().select(
-            *_KEYS, mean_of_totals().alias("temperature"), "n_values", F.size("runs").cast("bigint").alias("n_runs")
+            *_KEYS,
+            (total / n_values).alias("temperature"),
+            n_values.alias("n_values"),
+            F.size("runs").cast("bigint").alias("n_runs"),
         )

@@ -7,6 +7,7 @@ A reading is `reading_id`, its time of receipt `ts`, and a payload of `sensor_id
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.numbers import parse_double
 from tallyweir.functions.thermistor import CRITICAL, DEFAULT_COEFFICIENTS, Coefficients, celsius, in_range, status_of
 from tallyweir.operators.lookup import LookupTable, lookup
-from tallyweir.operators.repeats import first_per_key, flag_repeats
+from tallyweir.operators.repeats import flag_repeats
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize
 
@@ -28,6 +29,7 @@ MEASUREMENT_COLUMNS = ("reading_id", "ts", "sensor_id", "location_id", "temperat
 REPEAT_HORIZON = timedelta(hours=1)
 # The response code for each outcome that has one.
 STATUS_CODES = {"accepted": 200, "muted": 204, "out_of_range": 204}
+_ID_RANGE = Decimal(2**64)
 
 
 def event_position() -> Column:
@@ -35,6 +37,15 @@ def event_position() -> Column:
     return F.struct(*EVENT_ORDER)
 
 
+def event_number() -> Column:
+    """`event_position` as one number, for `min` and `max`: Spark would sort all rows to aggregate a struct."""
+    return _time_part(F.col("ts")) + F.col("reading_id")
+
+
+def _time_part(time: Column) -> Column:
+    return F.unix_micros(time) * _ID_RANGE
+
+
 def with_resistance(readings: DataFrame) -> DataFrame:
     """Add `resistance`: the value as a number, possibly NaN or infinite, or null if it is none."""
     return evaluate_once(readings, "resistance", parse_double(F.col("value")))
@@ -143,7 +154,11 @@ def outcomes(readings: DataFrame, registry: DataFrame, horizon: timedelta = REPE
 
 def first_payloads(readings: DataFrame) -> DataFrame:
     """The first reading of each distinct payload, and `n_copies`, however far apart they came."""
-    return first_per_key(readings.select(*READING_COLUMNS), PAYLOAD, EVENT_ORDER, F.count("*").alias("n_copies"))
+    first_id = (F.min(event_number()) - _time_part(F.min("ts"))).cast("bigint")
+    payloads = readings.groupBy(*PAYLOAD).agg(
+        first_id.alias("reading_id"), F.min("ts").alias("ts"), F.count("*").alias("n_copies")
+    )
+    return payloads.select(*READING_COLUMNS, "n_copies")
 
 
 def with_temperature(valid_readings: DataFrame, calibration: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tallyweir.session import cached
 from tallyweir.sources.outputs import publish
 from tallyweir.sources.tables import read_as
 from tallyweir.telemetry.dumps import read_dumps
-from tallyweir.telemetry.messages import decode
+from tallyweir.telemetry.messages import decode, is_read_within
 
 # The source tags, each with the columns that order its rows. CSV rows have no time of delivery.
 SOURCE_ORDER = {"queue": ("delivered_at", "message_id"), "csv": ("measured_at", "temperature")}
@@ -27,17 +28,22 @@ class Receipt(NamedTuple):
     batches: DataFrame
 
 
-def read_source(spark: SparkSession, source: str, path: str, multiline: bool = False) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: str, path: str, multiline: bool = False, retention: timedelta | None = None
+) -> DataFrame:
     """Measurements from queue messages in Parquet or from CSV dumps, by the tag `source`.
 
     Both give `location_id`, `temperature`, `measured_at`, `event_time`, and the `original` row to
-    keep if it has to be quarantined.
+    keep if it has to be quarantined. With `retention`, deliveries that waited longer than that are
+    left out, as a queue with that limit would have dropped them.
     """
     if source not in SOURCE_ORDER:
         raise ValueError(f"Unknown source {source!r}; expected one of {', '.join(SOURCE_ORDER)}")
     if source == "queue":
         rows = use_all_cores(read_as(spark, path, "queue_messages"))
-        parsed = decode(rows)
+        parsed = decode(rows if retention is None else rows.where(is_read_within(retention)))
+    elif retention is not None:
+        raise ValueError("Only queue messages have a retention limit")
     else:
         rows = read_dumps(spark, [path], multiline)
         parsed = evaluate_once(rows, "event_time", parse_time(F.col("measured_at")))

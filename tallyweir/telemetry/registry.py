@@ -9,7 +9,14 @@ from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.repeats import first_per_key
 from tallyweir.session import materialize
 from tallyweir.sources.outputs import KeyedTable
-from tallyweir.telemetry.readings import EVENT_ORDER, READING_COLUMNS, broken_sensors, event_position, usable
+from tallyweir.telemetry.readings import (
+    EVENT_ORDER,
+    READING_COLUMNS,
+    broken_sensors,
+    event_number,
+    event_position,
+    usable,
+)
 
 REGISTRY_SCHEMA = "sensor_id string, working_ok boolean, failed_at timestamp"
 
@@ -112,8 +119,10 @@ def fleet_health(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Count the sending sensors by state, each at the location it last reported from."""
     sensors = (
         usable(readings)
+        .groupBy("sensor_id", "location_id")
+        .agg(F.max(event_number()).alias("last"), F.bool_and("in_range").alias("all_good"))
         .groupBy("sensor_id")
-        .agg(F.max_by("location_id", event_position()).alias("location_id"), F.bool_and("in_range").alias("all_good"))
+        .agg(F.max_by("location_id", "last").alias("location_id"), F.bool_and("all_good").alias("all_good"))
     )
     listed = registry.select("sensor_id", F.col("working_ok").eqNullSafe(True).alias("worked"))
     worked = F.coalesce("worked", F.lit(True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from tallyweir.functions.numbers import round_exact
 from tallyweir.functions.times import iso_seconds, parse_time
 from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, minute_totals
 from tallyweir.operators.shaping import evaluate_once
-from tallyweir.session import cached, use_utc
+from tallyweir.session import materialize, use_utc
 from tallyweir.sources.folders import folder_of
 from tallyweir.sources.outputs import publish
-from tallyweir.telemetry.dumps import read_dumps
+from tallyweir.telemetry.dumps import read_dumps, read_export
 from tallyweir.telemetry.ingest import ingest_readings
 from tallyweir.telemetry.receiver import read_source
 
@@ -43,14 +44,36 @@ def minute_report(totals: DataFrame, keys: Sequence[str] = LOCATION, silent_valu
     return filled.withColumns({"temperature": temperature, "n_rows": F.coalesce("n_rows", F.lit(0))})
 
 
-def write_report(spark: SparkSession, source: str, path: str, output: str, multiline: bool = False) -> DataFrame:
-    """The analytics job on a `queue` or `csv` source: store `report` and `quarantine` under `output`."""
-    rows = read_source(spark, source, path, multiline)
-    refused = F.when(~is_reportable(), F.col("original")).alias("original")
-    with cached(rows.select("location_id", "event_time", "temperature", refused)) as parsed:
-        publish(parsed.where(~is_reportable()).select("original.*"), f"{output}/quarantine")
-        report = minute_report(minute_totals(parsed.where(is_reportable()), LOCATION, "event_time", "temperature"))
-        return publish(report.withColumn("minute", iso_seconds(F.col("minute"))), f"{output}/report")
+def write_report(
+    spark: SparkSession,
+    source: str,
+    path: str,
+    output: str,
+    multiline: bool = False,
+    retention: timedelta | None = None,
+) -> DataFrame:
+    """The analytics job on a `queue` or `csv` source: store `report` and `quarantine` under `output`.
+
+    The input is parsed once and never cached. Each refused row passes through the aggregation as a
+    group of its own, and reaches the quarantine with its `n_copies`.
+    """
+    rows = read_source(spark, source, path, multiline, retention)
+    marked = rows.withColumn("refused", F.when(~is_reportable(), F.col("original")))
+    totals = materialize(minute_totals(marked, [*LOCATION, "refused"], "event_time", "temperature"))
+    refused = totals.where(F.col("refused").isNotNull()).select("refused.*", F.col("n_rows").alias("n_copies"))
+    publish(refused, f"{output}/quarantine")
+    return _publish_report(totals.where(F.col("refused").isNull()), output)
+
+
+def report_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Store the `report` of all locations in an export of `dumps.export_locations` under `output`."""
+    use_utc(spark)
+    timed = with_event_time(read_export(spark, export))
+    return _publish_report(minute_totals(timed, LOCATION, "event_time", "temperature"), output)
+
+
+def _publish_report(totals: DataFrame, output: str) -> DataFrame:
+    return publish(minute_report(totals).withColumn("minute", iso_seconds(F.col("minute"))), f"{output}/report")
 
 
 def ingest_and_report(spark: SparkSession, source: str, registry: str, output: str, batch: int) -> DataFrame:

@@ -183,7 +183,9 @@ def test_the_job_stores_what_its_draws_describe_and_repeats_it_on_a_retry(spark,
     assert len(stored) == 4 and stored == rows_of(augment_folder(spark, source, str(tmp_path), seed=3))
     assert rows_of(read_published(spark, str(tmp_path / "quarantine")), "reason") == [("cut_off",), ("empty",), ("not_an_image",)]
 
-    [(_, (top, left, height, width), hflip, vflip, angle, gray, shape, tensor)] = [row for row in stored if "lossless" in row[0]]
+    [lossless] = [row for row in stored if "lossless" in row[0]]
+    _, (top, left, height, width), hflip, vflip, angle, gray, shape, tensor, means = lossless
+    assert means == pytest.approx(np.frombuffer(tensor, "<f4").reshape(3, -1).mean(axis=1, dtype=float))
     cropped = slow_resize(slow_resize(PICTURES[0])[top : top + height, left : left + width])
     turned = slow_rotate(np.flip(cropped, [axis for axis, flipped in enumerate((vflip, hflip)) if flipped]), angle)
     expected = slow_tensor((turned @ [0.2989, 0.587, 0.114])[..., None] if gray else turned)

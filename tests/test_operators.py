@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,12 +114,20 @@ def test_moving_means_weigh_values_and_add_no_zeros(spark):
     assert_rows(moving_means(totals, ["key"], 2), [("a", at(minute), *row) for minute, row in enumerate(expected)])
 
 
-def test_pagerank_with_joins_equals_pagerank_in_memory(spark):
-    nodes = frame(spark, [(name,) for name in ["a", "b", "c", "", "alone"]], "node string")
-    edges = frame(spark, [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("", "a", 2)], "source string, target string, weight bigint")
-    in_memory = rows_of(pagerank(nodes, edges, iterations=3))
-    assert sum(score for _, score in in_memory) == pytest.approx(1)
-    assert_rows(pagerank(nodes, edges, iterations=3, small_graph_rows=0), in_memory)
+@pytest.mark.parametrize("iterations", [0, 7])
+def test_pagerank_equals_its_definition(spark, large_table_plans, iterations):
+    names, edges = ["a", "b", "c", "", "alone"], [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("", "a", 2)]
+    flows = np.zeros((5, 5))
+    for source, target, weight in edges:
+        flows[names.index(source), names.index(target)] = weight
+    flows[flows.sum(axis=1) == 0] = 1
+    scores = np.full(5, 1 / 5)
+    for _ in range(iterations):
+        scores = 0.15 / 5 + 0.85 * scores @ (flows / flows.sum(axis=1, keepdims=True))
+
+    nodes = frame(spark, [(name,) for name in names], "node string")
+    ranked = pagerank(nodes, frame(spark, edges, "source string, target string, weight bigint"), iterations)
+    assert_rows(ranked, zip(names, scores.tolist()))
 
 
 PETS = Table("pets", "id int, name string, owner_id int", ["id"], unique=["name"], foreign_keys={"owner_id": "owners"})

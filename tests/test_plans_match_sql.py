@@ -25,6 +25,8 @@ CASES = [
     (measurements.retention_cutoff, measurements_sql.MESSAGE_RETENTION),
     (measurements.location_batches, measurements_sql.LOCATION_BATCHES),
     (measurements.minute_report_from_queue, measurements_sql.QUEUE_MINUTE_REPORT),
+    (measurements.minute_report_within_retention, measurements_sql.RETAINED_MINUTE_REPORT),
+    (measurements.minute_report_from_export, measurements_sql.QUEUE_MINUTE_REPORT),
     (measurements.minute_report_from_csv, measurements_sql.DUMP_MINUTE_REPORT),
     (measurements.minute_report_merge, measurements_sql.MERGED_MINUTE_MEANS),
     (measurements.location_csv_export, measurements_sql.EXPORTED_MEASUREMENTS),

@@ -69,7 +69,7 @@ def test_the_stored_report_is_in_order_and_every_message_is_accounted_for(spark,
     stored = [row for path in sorted(tmp_path.glob("report/version-*/*.parquet")) for row in pq.read_table(path).to_pylist()]
     order = [(row["location_id"], row["minute"]) for row in stored]
     assert order == sorted(order)
-    n_refused = read_published(spark, str(tmp_path / "quarantine")).count()
+    n_refused = sum(n for (n,) in rows_of(read_published(spark, str(tmp_path / "quarantine")), "n_copies"))
     assert [(sum(row["n_rows"] for row in stored) + n_refused,)] == sql_rows(odd_dir, "SELECT count(*) FROM queue_messages")
 
 
@@ -89,7 +89,8 @@ def test_late_runs_correct_the_minute_table_and_count_once(spark, tmp_path, monk
     first = [delivery(1, delivered=1, measured=0, temperature=1), delivery(2, delivered=2, measured=0, temperature=2)]
     late = [delivery(3, delivered=200, measured=0, temperature=9)]
     table = MinuteTable(spark, str(tmp_path / "minutes"))
-    table.merge(hourly_run_totals(frame(spark, first, "queue_messages")))
+    for part_of_run in (first[:1], first):
+        table.merge(hourly_run_totals(frame(spark, part_of_run, "queue_messages")))
     both = hourly_run_totals(frame(spark, first + late, "queue_messages"))
     with crash_on_commit(monkeypatch, "minutes"):
         table.merge(both)
