@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,12 @@ def _database(spark: SparkSession, url: str, properties_file: str | None) -> Dat
     return Database(spark, url, json.loads(Path(properties_file).read_text()) if properties_file else {})
 
 
+@command
+def catalog_create(spark: SparkSession, database: str, location: str) -> None:
+    """Create a catalog database, unless it exists, whose tables will lie under --location."""
+    catalog.create_database(spark, database, location)
+
+
 @command
 def survey_crawl(spark: SparkSession, root: str, database: str, table: str, location: str) -> None:
     """Discover the columns of the CSV uploads under --root and register them as one table."""
@@ -54,11 +61,18 @@ def survey_crawl(spark: SparkSession, root: str, database: str, table: str, loca
 
 
 @command
-def survey_ingest(spark: SparkSession, database: str, input_table: str, output_table: str, root: str | None = None) -> None:
+def survey_ingest(
+    spark: SparkSession,
+    database: str,
+    input_table: str,
+    output_table: str,
+    root: str | None = None,
+    every: str | None = None,
+) -> None:
     """Clean new uploads and append them to the processed table. --root registers the input table first."""
     if root:
         survey_jobs.register_uploads(spark, database, input_table, root)
-    survey_jobs.ingest(spark, database, input_table, output_table)
+    survey_jobs.ingest(spark, database, input_table, output_table, every)
 
 
 @command
@@ -68,7 +82,9 @@ def survey_normalize(spark: SparkSession, database: str, input_table: str, outpu
 
 
 @command
-def survey_load(spark: SparkSession, source: str, url: str, quarantine: str, properties_file: str | None = None) -> None:
+def survey_load(
+    spark: SparkSession, source: str, url: str, quarantine: str, properties_file: str | None = None
+) -> None:
     """Load the normalized folders into the JDBC database at --url and show what arrived."""
     target = _database(spark, url, properties_file)
     loading.reconcile(target, loading.load_database(source, target, quarantine)).show(truncate=False)
@@ -83,6 +99,14 @@ def survey_workflow(
     loading.reconcile(target, survey_jobs.run_workflow(root, database, workspace, target)).show(truncate=False)
 
 
+@command
+def survey_fetch(
+    spark: SparkSession, url: str, table: str, output: str, limit: int = 0, properties_file: str | None = None
+) -> None:
+    """Copy a table of the JDBC database to Parquet and show its first rows. A --limit of 0 means all."""
+    publish(loading.fetch_table(_database(spark, url, properties_file), table, limit), output).show()
+
+
 @command
 def sql(spark: SparkSession, statement: str, output: str) -> None:
     """Run a query on the catalog's tables, store its result and show the first rows."""
@@ -135,20 +159,29 @@ def export_locations(spark: SparkSession, source: str, path: str, output: str, m
 
 
 @command
-def minute_report(spark: SparkSession, source: str, path: str, output: str, multiline: bool = False) -> None:
+def minute_report(
+    spark: SparkSession, source: str, path: str, output: str, multiline: bool = False, retention_seconds: int = 0
+) -> None:
     """Write the gap-filled mean temperature of every location and minute. --source is queue or csv."""
-    reports.write_report(spark, source, path, output, multiline)
+    reports.write_report(spark, source, path, output, multiline, timedelta(seconds=retention_seconds) or None)
+
+
+@command
+def export_report(spark: SparkSession, export: str, output: str) -> None:
+    """Write the minute report of what export-locations wrote."""
+    reports.report_export(spark, export, output)
 
 
 @command
 def batch_report(spark: SparkSession, source: str, path: str, output: str) -> None:
     """Map minutes to means for each batch. --source is csv, or inline for Parquet with a records column."""
-    publish(reports.report_batches(spark, source, spark.read.parquet(path) if source == "inline" else [path]), output)
+    batches = spark.read.parquet(path) if source == "inline" else [path]
+    publish(reports.report_batches(spark, source, batches), output)
 
 
 @command
 def minute_merge(spark: SparkSession, source: str, table: str) -> None:
-    """Merge the queue messages of whole hours into the stored table of minute means."""
+    """Merge queue messages, by hour of first delivery, into the stored table of minute means."""
     MinuteTable(spark, table).merge(hourly_run_totals(read_as(spark, source, "queue_messages")))
 
 
@@ -226,7 +259,9 @@ def stream_hourly_reports(spark: SparkSession, source: str, output: str) -> None
 
 
 @command
-def stream_endpoint(spark: SparkSession, model: str, task: str, source: str, output: str, every: str | None = None) -> None:
+def stream_endpoint(
+    spark: SparkSession, model: str, task: str, source: str, output: str, every: str | None = None
+) -> None:
     """Answer each arriving prompt once."""
     requests = stream_as(spark, source, "prompt_requests")
     prompts.start_endpoint(requests, open_model(spark, model, task), task, output, every).awaitTermination()
@@ -242,6 +277,7 @@ def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyweir")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -263,4 +299,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master = COMMANDS[arguments.pop("command")], arguments.pop("master")
-    job(build_session(master), **arguments)
+    overrides = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    job(build_session(master, overrides), **arguments)
