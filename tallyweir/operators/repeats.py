@@ -18,8 +18,9 @@ from tallyweir.operators.lookup import lookup
 from tallyweir.operators.skew import hot_key_pieces
 from tallyweir.session import ship_package, task_count
 
-# A hot key is split by where in the horizon its rows fall: for an hour, by the second.
-_PHASES = 3600
+# A hot key is split by where in the horizon its rows fall, first finely and then coarsely. For an hour,
+# a piece has at most 60,000 distinct times in each period, and about 500 rows a period are left at the end.
+_PHASE_COUNTS = (60_000, 240)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -62,10 +63,12 @@ def flag_repeats(
         return walk(rows, keys)
 
     hot = rows.where(pieces > 1)
-    instants = first_per_key(hot.select(*keys, time, *identity), [*keys, time], identity)
-    phased = instants.withColumn("_phase", F.floor(F.pmod(F.unix_micros(time), F.lit(span)) / span * _PHASES))
-    candidates = walk(phased, [*keys, "_phase"], restart_each_period=True).where(~F.col("is_repeat"))
-    kept = walk(candidates.drop("_phase", "is_repeat"), keys).where(~F.col("is_repeat"))
+    candidates = first_per_key(hot.select(*keys, time, *identity), [*keys, time], identity)
+    for count in _PHASE_COUNTS:
+        phased = candidates.withColumn("_phase", F.floor(F.pmod(F.unix_micros(time), F.lit(span)) / span * count))
+        thinned = walk(phased, [*keys, "_phase"], restart_each_period=True).where(~F.col("is_repeat"))
+        candidates = thinned.drop("_phase", "is_repeat")
+    kept = walk(candidates, keys).where(~F.col("is_repeat"))
     flagged = lookup(hot, kept.select(*identity, "is_repeat"), identity).fillna({"is_repeat": True})
     return walk(rows.where(pieces == 1), keys).unionByName(flagged)
 

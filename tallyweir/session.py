@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Jobs of many steps and their micro-batches reuse generated classes; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs about ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import microseconds
+from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.repeats import flag_repeats
 from tallyweir.sources import storage
 from tallyweir.sources.outputs import BatchLog, conform, staged
@@ -18,6 +19,8 @@ from tallyweir.telemetry.readings import EVENT_ORDER, PAYLOAD, READING_COLUMNS,
 
 ADMITTED_SCHEMA = f"{READING_SCHEMA}, seen_at timestamp"
 _RECENT_BATCHES = "_recent_batches.json"
+# With more batches than this in one horizon, a new one is far smaller than what is remembered.
+_MANY_BATCHES = 3
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +29,13 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _with_payloads_of(batch: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Spare the shuffle those remembered rows that the batch cannot repeat, if a broadcast can tell them."""
+    payload_hash = F.xxhash64(*PAYLOAD).alias("_payload")
+    arrived = LookupTable(batch.select(payload_hash).distinct(), ["_payload"])
+    return arrived.join(remembered.select("*", payload_hash), "left_semi") if arrived.fits_in_memory else remembered
+
+
 @dataclass(frozen=True)
 class PayloadGate:
     """Admits readings to a log unless the log got the same payload less than `horizon` before.
@@ -67,6 +77,8 @@ class PayloadGate:
         rows = readings.select(*READING_COLUMNS, F.greatest("ts", clock).alias("seen_at"), F.lit(True).alias("is_new"))
         if recent:
             remembered = self.log.read(list(recent)).where(F.col("seen_at") > clock - F.lit(self.horizon))
+            if len(recent) > _MANY_BATCHES:
+                remembered = _with_payloads_of(census, remembered)
             rows = rows.union(remembered.select(*READING_COLUMNS, "seen_at", F.lit(False)))
         flagged = flag_repeats(rows, PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon, census)
         return flagged.where(F.col("is_new") & ~F.col("is_repeat")).select(*READING_COLUMNS, "seen_at")
