@@ -16,11 +16,12 @@ LUMA = (0.2989, 0.587, 0.114)
 
 # For each channel, the tensor value of every byte.
 _STANDARDIZED = [
-    ((np.arange(256) / 255 - mean) / deviation).astype("<f4") for mean, deviation in zip(CHANNEL_MEANS, CHANNEL_DEVIATIONS)
+    ((np.arange(256) / 255 - mean) / deviation).astype("<f4")
+    for mean, deviation in zip(CHANNEL_MEANS, CHANNEL_DEVIATIONS)
 ]
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=32)
 def _triangle_filter(source: int, target: int) -> np.ndarray:
     """Row i weighs the source indexes for output index i. Widening it when shrinking antialiases."""
     scale = source / target

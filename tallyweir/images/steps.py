@@ -39,7 +39,9 @@ def image_arrays(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
         yield np.frombuffer(content.as_buffer(), np.uint8).reshape(shape)
 
 
-def map_images(images: DataFrame, function: Callable[..., Sequence], outputs: str, arguments: Sequence[str] = ()) -> DataFrame:
+def map_images(
+    images: DataFrame, function: Callable[..., Sequence], outputs: str, arguments: Sequence[str] = ()
+) -> DataFrame:
     """Replace the image by the columns `outputs` (DDL), from `function(array, *arguments)` on each row."""
     kept = [name for name in images.columns if name not in IMAGE_COLUMNS]
     added = StructType.fromDDL(outputs)
@@ -58,7 +60,9 @@ def map_images(images: DataFrame, function: Callable[..., Sequence], outputs: st
     return images.mapInArrow(run, schema)
 
 
-def transform_images(images: DataFrame, function: Callable[..., np.ndarray], arguments: Sequence[str] = ()) -> DataFrame:
+def transform_images(
+    images: DataFrame, function: Callable[..., np.ndarray], arguments: Sequence[str] = ()
+) -> DataFrame:
     """`map_images` for a function that returns another image."""
 
     def as_columns(*values: object) -> tuple:

@@ -34,7 +34,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Add each body's `sentences` and its `form`: `list`, `string`, `no_inputs` or `bad_json`."""
     parsed = evaluate_once(requests, "_request", parse_object(F.col("body"), "inputs variant"))
     inputs = F.col("_request.inputs")
-    read = evaluate_once(parsed, "_inputs", F.struct(as_strings(inputs).alias("listed"), as_string(inputs).alias("bare")))
+    both_forms = F.struct(as_strings(inputs).alias("listed"), as_string(inputs).alias("bare"))
+    read = evaluate_once(parsed, "_inputs", both_forms)
     listed, bare = F.col("_inputs.listed"), F.col("_inputs.bare")
     form = (
         F.when(F.col("_request").isNull(), "bad_json")

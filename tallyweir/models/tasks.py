@@ -103,10 +103,13 @@ def classify(requests: DataFrame, model: Model, column: str = "inputs") -> DataF
 
         return per_distinct_text(texts, best, [pa.int32(), pa.int32(), pa.float64()])
 
-    return apply_model(requests, model, column, predict, "n_tokens int, label int, score double").fillna({"n_tokens": 0})
+    scored = apply_model(requests, model, column, predict, "n_tokens int, label int, score double")
+    return scored.fillna({"n_tokens": 0})
 
 
-def generate(requests: DataFrame, model: Model, column: str = "inputs", max_new_tokens: int = MAX_NEW_TOKENS) -> DataFrame:
+def generate(
+    requests: DataFrame, model: Model, column: str = "inputs", max_new_tokens: int = MAX_NEW_TOKENS
+) -> DataFrame:
     """Replace a prompt column by the `generated` continuation and its `n_new_tokens`.
 
     The model's loader returns a pair of `LanguageModel` and `Tokenizer`.
@@ -128,7 +131,8 @@ def generate(requests: DataFrame, model: Model, column: str = "inputs", max_new_
 def cite(requests: DataFrame, model: Model, column: str = "inputs") -> DataFrame:
     """`generate` after the citation marker, cleaned into a one-line `citation`."""
     generated = generate(requests.withColumn(column, F.concat(column, F.lit(f" {CITATION_MARKER}"))), model, column)
-    return generated.withColumn("generated", flatten_lines(F.col("generated"))).withColumnRenamed("generated", "citation")
+    cited = generated.withColumnRenamed("generated", "citation")
+    return cited.withColumn("citation", flatten_lines(F.col("citation")))
 
 
 TASKS: dict[str, Callable[[DataFrame, Model], DataFrame]] = {

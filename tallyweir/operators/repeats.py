@@ -9,14 +9,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.functions.times import microseconds
 from tallyweir.operators.lookup import lookup
 from tallyweir.operators.skew import hot_key_pieces
-from tallyweir.session import ship_package, task_count
+from tallyweir.session import ship_package
 
 # A hot key is split by where in the horizon its rows fall, first finely and then coarsely. For an hour,
 # a piece has at most 60,000 distinct times in each period, and about 500 rows a period are left at the end.
@@ -100,8 +100,7 @@ def _walk(
 
     ship_package(rows.sparkSession)
     # Sorting by hash first settles most comparisons on one number, not on strings that start alike.
-    grouped = rows.repartition(task_count(rows.sparkSession), *keys)
-    ordered = grouped.sortWithinPartitions(F.xxhash64(*keys), *keys, time, *identity)
+    ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, time, *identity)
     return ordered.mapInArrow(flag, StructType([*rows.schema]).add("is_repeat", "boolean"))
 
 

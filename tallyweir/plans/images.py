@@ -45,7 +45,8 @@ def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_random_crop(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A random box of every image at 224 by 224 pixels."""
     cropped = steps.random_crop(use_all_cores(_images(spark, data_dir)), Draws("image_id", seed))
-    box = [F.col("crop_box")[index].alias(f"crop_{name}") for index, name in enumerate(("top", "left", "height", "width"))]
+    names = ("crop_top", "crop_left", "crop_height", "crop_width")
+    box = [F.col("crop_box")[index].alias(name) for index, name in enumerate(names)]
     return cropped.select("image_id", "channels", *box, "pixels")
 
 

@@ -16,8 +16,8 @@ from tallyweir.streaming import queue as queue_streams
 from tallyweir.streaming.runner import replay, time_slices
 from tallyweir.telemetry import dumps, messages, statistics
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.receiver import read_source, receive
-from tallyweir.telemetry.reports import LOCATION, report_export, write_report
+from tallyweir.telemetry.receiver import as_record_lists, read_source, receive
+from tallyweir.telemetry.reports import LOCATION, report_batches, report_export, write_report
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def location_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return receive(spark, "queue", table_path(data_dir, "queue_messages"), scratch_folder(spark, "receiver")).batches
 
 
+def location_report_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the receiver's batches to the reporter, giving each location a map from minute to mean."""
+    return report_batches(spark, "inline", as_record_lists(location_batches(spark, data_dir)))
+
+
 def location_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each location's measurements as CSV and return them as read back."""
     output = scratch_folder(spark, "export")

@@ -65,6 +65,11 @@ RETAINED_MINUTE_REPORT = f"""
 WITH queue_messages AS (FROM main.queue_messages WHERE delivered_at <= sent_at + INTERVAL 60 SECOND),
 {_DECODED}, {_LOCATION_REPORT}"""
 
+LOCATION_REPORT_MAPS = f"""
+SELECT location_id, sum(n_rows)::BIGINT AS n_records,
+       map(list(minute ORDER BY minute), list(temperature ORDER BY minute)) AS report
+FROM ({QUEUE_MINUTE_REPORT}) GROUP BY location_id"""
+
 HOURLY_RUN_REPORTS = f"WITH {_DECODED}, {DENSE_MINUTES.format(keys='run_at, location_id')} SELECT * FROM dense"
 
 DECODED_MESSAGES = f"WITH {_DECODED} SELECT * EXCLUDE (measured_at) FROM decoded"
@@ -136,4 +141,5 @@ SELECT location_id, {STATUS_BAND} AS status, count(*) AS n_rows, count(DISTINCT
 FROM measurements WHERE location_id IS NOT NULL AND isfinite(temperature) GROUP BY ALL"""
 
 EXPORTED_MEASUREMENTS = """
-SELECT location_id, temperature, nullif(measured_at, '') AS measured_at FROM measurements WHERE location_id IS NOT NULL"""
+SELECT location_id, temperature, nullif(measured_at, '') AS measured_at
+FROM measurements WHERE location_id IS NOT NULL"""

@@ -59,13 +59,15 @@ def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The element-wise mean of each label's stored vectors."""
-    return mean_pool(read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull()), ["label"], "embedding")
+    labelled = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull())
+    return mean_pool(labelled, ["label"], "embedding")
 
 
 def citation_generation(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Store and return a citation for every prompt."""
     model = model or _model(spark, data_dir, "citation")
-    return answer_all(read_table(spark, data_dir, "prompt_requests"), model, "citation", scratch_folder(spark, "citations"))
+    requests = read_table(spark, data_dir, "prompt_requests")
+    return answer_all(requests, model, "citation", scratch_folder(spark, "citations"))
 
 
 def generated_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ SELECT label, position::INTEGER AS position, count(*) FILTER (NOT isnan(x)) AS n
 FROM (SELECT label, generate_subscripts(embedding, 1) - 1 AS position, unnest(embedding) AS x FROM embeddings)
 WHERE label IS NOT NULL GROUP BY ALL"""
 
-_ONE_LINE = r"regexp_replace(regexp_replace({}, '[\t\r\n]', '', 'g'), '^[\pZ\x0b\x0c\x85]+|[\pZ\x0b\x0c\x85]+$', '', 'g')"
+_ONE_LINE = r"""
+regexp_replace(regexp_replace({}, '[\t\r\n]', '', 'g'), '^[\pZ\x0b\x0c\x85]+|[\pZ\x0b\x0c\x85]+$', '', 'g')"""
 
 CLEANED_ASSISTANT_TURNS = f"""
 SELECT conv_id, turn, {_ONE_LINE.format("text")} AS cleaned FROM conversations WHERE role = 'assistant'"""
@@ -80,7 +81,8 @@ pieces AS (
 ),
 starts AS (
     SELECT request_id, k, sum(w) AS w, arg_max(token, place) AS token
-    FROM (SELECT *, generate_subscripts(weights, 1) AS k, unnest(weights) AS w FROM pieces JOIN model_vocab USING (token))
+    FROM (SELECT *, generate_subscripts(weights, 1) AS k, unnest(weights) AS w
+          FROM pieces JOIN model_vocab USING (token))
     GROUP BY ALL
 ),
 moves AS MATERIALIZED (

@@ -119,7 +119,9 @@ def survey_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(normalize.denormalize(loading.read_database(target)))
 
 
-def survey_sql_preview(spark: SparkSession, data_dir: str, statement: str = "SELECT * FROM {table} LIMIT 10") -> DataFrame:
+def survey_sql_preview(
+    spark: SparkSession, data_dir: str, statement: str = "SELECT * FROM {table} LIMIT 10"
+) -> DataFrame:
     """Run `statement` on the tables `raw` and `processed`, store each result, and show a few columns."""
     results = []
     for name, rows in (("raw", _raw(spark, data_dir)), ("processed", _processed(spark, data_dir))):

@@ -64,7 +64,9 @@ COMPLETE_ANSWERS = f"""
 complete AS (SELECT * FROM survey_processed WHERE COLUMNS(*) IS NOT NULL),
 people AS (SELECT DISTINCT * FROM complete),
 items AS ({LIST_ITEMS.format(table="complete")}),
-names AS (SELECT 'country' AS kind, country AS name FROM complete UNION SELECT kind, name FROM items WHERE name IS NOT NULL),
+names AS (
+    SELECT 'country' AS kind, country AS name FROM complete UNION SELECT kind, name FROM items WHERE name IS NOT NULL
+),
 ids AS (SELECT *, (row_number() OVER (PARTITION BY kind ORDER BY name))::INTEGER AS id FROM names),
 mentions AS (
     SELECT response_id, country, kind, name, bool_or(bridge LIKE '%h') AS have, bool_or(bridge LIKE '%w') AS want

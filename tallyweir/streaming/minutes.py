@@ -32,11 +32,14 @@ def _measured(messages: DataFrame) -> DataFrame:
     return decode(messages).where(is_reportable() & F.col("temperature").isNotNull())
 
 
-def _start_totals(measured: DataFrame, clock: Column, lateness: timedelta, output: str, every: str | None) -> StreamingQuery:
+def _start_totals(
+    measured: DataFrame, clock: Column, lateness: timedelta, output: str, every: str | None
+) -> StreamingQuery:
     """Upsert the minutes that each micro-batch changes. The watermark frees the state of closed ones."""
     table = _window_totals(measured.sparkSession, output)
     totals = (
-        measured.select("location_id", "temperature", F.date_trunc("minute", "event_time").alias("minute"), clock.alias("clock"))
+        measured.withColumns({"minute": F.date_trunc("minute", "event_time"), "clock": clock})
+        .select("location_id", "temperature", "minute", "clock")
         .withWatermark("clock", f"{microseconds(lateness)} microseconds")
         .groupBy("location_id", "minute", F.window("clock", "1 minute"))
         .agg(*value_totals(F.col("temperature")))
@@ -55,7 +58,8 @@ def start_minute_means(
     a clock set to next year therefore cannot close everyone else's minutes.
     """
     in_time = microseconds_between(F.col("event_time"), F.col("delivered_at")) <= microseconds(lateness)
-    return _start_totals(_measured(deliveries).where(in_time), F.least("event_time", "delivered_at"), lateness, output, every)
+    clock = F.least("event_time", "delivered_at")
+    return _start_totals(_measured(deliveries).where(in_time), clock, lateness, output, every)
 
 
 def start_message_means(spark: SparkSession, messages: str, output: str, every: str | None = None) -> StreamingQuery:

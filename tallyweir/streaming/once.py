@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.lookup import LookupTable
-from tallyweir.operators.repeats import first_per_key
-from tallyweir.session import cached, materialize
-from tallyweir.sources.outputs import BatchLog
+from tallyweir.session import cached
 from tallyweir.streaming.runner import start
 
 
@@ -22,32 +19,25 @@ def start_once_per_id(
     handle: Callable[[DataFrame, int], None],
     output: str,
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Like `start`, but `handle` sees only the earliest row of each id that no earlier batch had.
 
-    `dropDuplicates` would keep an arbitrary row of a batch rather than the earliest, and shuffle a
-    flood of copies to one task. Instead copies are reduced before the shuffle, and seen ids go to a
-    one-column table. Only the part of it within the batch's id range is read, and for a batch of
-    ordinary size none of it is shuffled.
+    `dropDuplicates` would keep an arbitrary row of a batch, and shuffle a flood of copies to one task.
+    Here the state is a running count per id, which is combined before the shuffle, and an id is new if
+    the batch holds all its rows so far. `prepare` may change the columns of rows, but must keep them all.
     """
-    seen = BatchLog(stream.sparkSession, f"{output}/seen_ids", f"{id_column} {dict(stream.dtypes)[id_column]}")
-
-    def handle_new(rows: DataFrame, batch: int) -> None:
-        # The ids are stored last, so their presence means that the whole batch is done.
-        if seen.has(batch):
-            return
-        with cached(first_per_key(rows, [id_column], [time])) as first:
-            new = _without_seen_ids(first, seen, id_column)
+    rows = prepare(stream) if prepare else stream
+    in_time_order = F.struct(time, *[name for name in rows.columns if name not in (id_column, time)])
+    arrived = rows.select(id_column, in_time_order.alias("row"))
+    counted = stream.groupBy(id_column).agg(F.count("*").alias("n_so_far"))
+
+    def handle_new(both: DataFrame, batch: int) -> None:
+        is_new = F.count("row") == F.max("n_so_far")
+        per_id = both.groupBy(id_column).agg(F.min("row").alias("first"), is_new.alias("is_new"))
+        with cached(per_id.where("is_new").select(id_column, "first.*").select(*rows.columns)) as new:
+            # Spark commits the state only if the batch is computed, which a retried `handle` may skip.
+            new.count()
             handle(new, batch)
-            seen.append(batch, new.select(id_column))
 
-    return start(stream, handle_new, output, every)
-
-
-def _without_seen_ids(first: DataFrame, seen: BatchLog, id_column: str) -> DataFrame:
-    if not seen.exists():
-        return first
-    lowest, highest = first.agg(F.min(id_column), F.max(id_column)).first()
-    earlier = seen.read().where(F.col(id_column).between(lowest, highest))
-    repeated = LookupTable(first.select(id_column), [id_column], stored=True).join(earlier, "left_semi")
-    return first.join(materialize(repeated), id_column, "left_anti")
+    return start(arrived.unionByName(counted, allowMissingColumns=True), handle_new, output, every, mode="update")

@@ -12,7 +12,9 @@ from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.once import start_once_per_id
 
 
-def start_endpoint(requests: DataFrame, model: Model, task: str, output: str, every: str | None = None) -> StreamingQuery:
+def start_endpoint(
+    requests: DataFrame, model: Model, task: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Run `task` on each new `request_id` with its `ts` and `inputs`, and append to `stored_responses`."""
     requests = requests.select("request_id", "ts", "inputs")
     responses = BatchLog(requests.sparkSession, f"{output}/responses", run_task(requests, model, task).schema.toDDL())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.functions.thermistor import CRITICAL
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.once import start_once_per_id
 from tallyweir.telemetry.messages import DECODED_FIELDS, alerts, decode
@@ -36,9 +37,11 @@ def start_drain(deliveries: DataFrame, output: str, every: str | None = None) ->
         measurements.append(batch, new.where("is_object").select(*_DELIVERY, *DECODED_FIELDS))
         quarantine.append(batch, new.where(~F.col("is_object")).select(*_DELIVERY, "body"))
 
-    unreadable = F.when(~F.col("is_object"), F.col("body")).alias("body")
-    decoded = decode(deliveries).select(*_DELIVERY, "is_object", *DECODED_FIELDS, unreadable)
-    return start_once_per_id(decoded, "message_id", "delivered_at", store, output, every)
+    def decoded(rows: DataFrame) -> DataFrame:
+        unreadable = F.when(~F.col("is_object"), F.col("body")).alias("body")
+        return decode(rows).select(*_DELIVERY, "is_object", *DECODED_FIELDS, unreadable)
+
+    return start_once_per_id(deliveries, "message_id", "delivered_at", store, output, every, decoded)
 
 
 def start_alerts(deliveries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -48,5 +51,10 @@ def start_alerts(deliveries: DataFrame, output: str, every: str | None = None) -
     def store(new: DataFrame, batch: int) -> None:
         raised.append(batch, alerts(new).drop("status"))
 
-    decoded = decode(deliveries).select(*_DELIVERY, "sensor_id", "location_id", "temperature", "status")
-    return start_once_per_id(decoded, "message_id", "delivered_at", store, output, every)
+    def decoded(rows: DataFrame) -> DataFrame:
+        # Without an escape, a body can only be critical if it spells the status out; the rest need no parsing.
+        body = F.col("body")
+        suspects = rows.withColumn("body", F.when(body.contains(CRITICAL) | body.contains("\\"), body))
+        return decode(suspects).select(*_DELIVERY, "sensor_id", "location_id", "temperature", "status")
+
+    return start_once_per_id(deliveries, "message_id", "delivered_at", store, output, every, decoded)

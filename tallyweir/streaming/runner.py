@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.shaping import rows_per_core
-from tallyweir.session import run_together, ship_package, temporary_tables
+from tallyweir.session import run_together, settings, ship_package, temporary_tables
 from tallyweir.sources import storage
 
+# Some state never expires, so unless the session says otherwise it is kept on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -31,10 +39,12 @@ def start(
         with temporary_tables(rows.sparkSession):
             handle(rows, batch)
 
-    ship_package(stream.sparkSession)
+    spark = stream.sparkSession
+    ship_package(spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
-    return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    with settings(spark, {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}):
+        return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:

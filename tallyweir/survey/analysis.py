@@ -24,7 +24,8 @@ def _mentions(people: DataFrame, *carry: str) -> DataFrame:
     for technology in TECHNOLOGIES:
         had, wanted = map(distinct_items, list_columns(technology))
         per_kind.append(F.struct(F.lit(technology.kind).alias("kind"), had.alias("had"), wanted.alias("wanted")))
-    named = people.select(*carry, F.inline(F.array(*per_kind))).withColumn("name", F.explode(F.array_union("had", "wanted")))
+    lists = people.select(*carry, F.inline(F.array(*per_kind)))
+    named = lists.withColumn("name", F.explode(F.array_union("had", "wanted")))
     flags = {"have": F.array_contains("had", F.col("name")), "want": F.array_contains("wanted", F.col("name"))}
     return named.withColumns(flags).drop("had", "wanted")
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.sources.tables import empty_table
@@ -75,7 +76,8 @@ def train(processed: DataFrame, seed: int = 0) -> DataFrame:
         weights = _fit(np.delete(moments, fold, axis=0).sum(axis=0))
         for level, name in enumerate([None, *levels]):
             rows.append((seed, fold, level, name, weights[level].tolist(), min(labels), max(labels)))
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=empty_table(spark, MODEL_SCHEMA).columns), MODEL_SCHEMA)
+    columns = dict(zip(StructType.fromDDL(MODEL_SCHEMA).names, zip(*rows)))
+    return spark.createDataFrame(pa.table(columns), MODEL_SCHEMA)
 
 
 def _fit(moments: np.ndarray) -> np.ndarray:

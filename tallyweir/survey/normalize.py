@@ -39,10 +39,15 @@ def fact_rows(answers: DataFrame, key: str, ids: LookupTable) -> DataFrame:
 def list_items(answers: DataFrame, key: str, bridges: Sequence[Bridge] = BRIDGES) -> DataFrame:
     """One row per list item, repeats included: `bridge`, the answer's `key`, `kind` and `name`."""
     lists = [
-        F.struct(F.lit(each.folder).alias("bridge"), F.lit(each.dimension.kind).alias("kind"), F.col(each.column).alias("names"))
+        F.struct(
+            F.lit(each.folder).alias("bridge"),
+            F.lit(each.dimension.kind).alias("kind"),
+            F.col(each.column).alias("names"),
+        )
         for each in bridges
     ]
-    return answers.select(key, F.inline(F.array(*lists))).select("bridge", key, "kind", F.explode("names").alias("name"))
+    per_list = answers.select(key, F.inline(F.array(*lists)))
+    return per_list.select("bridge", key, "kind", F.explode("names").alias("name"))
 
 
 def bridge_rows(answers: DataFrame, key: str, ids: LookupTable, bridges: Sequence[Bridge] = BRIDGES) -> DataFrame:
@@ -110,7 +115,8 @@ def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = LookupTable(dimensions, ["kind", "id"])
     facts = tables[FACT].withColumnRenamed("id", "answer_id").withColumnRenamed(COUNTRY.id_column, "id")
     facts = names.join(facts.withColumn("kind", F.lit(COUNTRY.kind))).withColumnRenamed("name", "country")
-    return _gather(facts, names.join(_all_links(tables)), "name", [bridge.column for bridge in BRIDGES]).select(*ANSWERS)
+    links = names.join(_all_links(tables))
+    return _gather(facts, links, "name", [bridge.column for bridge in BRIDGES]).select(*ANSWERS)
 
 
 def natural_key_violations(answers: DataFrame, key: str) -> DataFrame:

@@ -82,7 +82,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def alerts(measurements: DataFrame) -> DataFrame:
     """Every complete, critical measurement with an alert `subject` and `message`. None is throttled."""
-    critical = measurements.where(F.col("status") == CRITICAL).dropna(subset=["sensor_id", "location_id", "temperature"])
+    complete = measurements.dropna(subset=["sensor_id", "location_id", "temperature"])
+    critical = complete.where(F.col("status") == CRITICAL)
     text = F.format_string(ALERT_TEXT, "sensor_id", F.col("temperature").cast("string"), "location_id")
     return critical.withColumns({"subject": F.lit(ALERT_SUBJECT), "message": text})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators.minute_series import mean_of_totals, minute_totals
+from tallyweir.operators.minute_series import minute_totals
 from tallyweir.session import materialize
 from tallyweir.sources.outputs import KeyedTable
 from tallyweir.telemetry.messages import decode, first_deliveries

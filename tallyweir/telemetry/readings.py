@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.conditions import any_null
 from tallyweir.functions.numbers import parse_double
 from tallyweir.functions.thermistor import CRITICAL, DEFAULT_COEFFICIENTS, Coefficients, celsius, in_range, status_of
 from tallyweir.operators.lookup import LookupTable, lookup
@@ -80,7 +81,7 @@ def out_of_range(validated: DataFrame) -> DataFrame:
 
 def usable(readings: DataFrame) -> DataFrame:
     """All other readings, with `resistance` and whether it is `in_range`."""
-    identified = readings.select(*READING_COLUMNS).where(F.col("sensor_id").isNotNull() & F.col("location_id").isNotNull())
+    identified = readings.select(*READING_COLUMNS).where(~any_null(["sensor_id", "location_id"]))
     numeric = with_resistance(identified).where(F.col("resistance").isNotNull())
     return numeric.withColumn("in_range", in_range(F.col("resistance")))
 

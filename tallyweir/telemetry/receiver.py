@@ -19,6 +19,7 @@ from tallyweir.telemetry.messages import decode, is_read_within
 
 # The source tags, each with the columns that order its rows. CSV rows have no time of delivery.
 SOURCE_ORDER = {"queue": ("delivered_at", "message_id"), "csv": ("measured_at", "temperature")}
+RECORDS_PER_LIST = 2_000
 
 
 class Receipt(NamedTuple):
@@ -63,5 +64,16 @@ def receive(spark: SparkSession, source: str, path: str, output: str, multiline:
         publish(parsed.where(~located).select("original.*"), f"{output}/quarantine")
         placed = with_group_positions(parsed.where(located).drop("original"), ["location_id"], order)
     batch_index = F.col("group_index").cast("int").alias("batch_index")
-    batches = publish(placed.select("location_id", "position", batch_index, "temperature", "measured_at"), f"{output}/batches")
+    numbered = placed.select("location_id", "position", batch_index, "temperature", "measured_at")
+    batches = publish(numbered, f"{output}/batches")
     return Receipt(204 if batches.isEmpty() else 200, batches)
+
+
+def as_record_lists(batches: DataFrame, records_per_list: int = RECORDS_PER_LIST) -> DataFrame:
+    """The batches of a `Receipt` as the inline input of `reports.report_batches`.
+
+    Each row has a `location_id` and a list of `records` in order. A long batch takes several rows.
+    """
+    record = F.struct("position", "temperature", F.col("measured_at").alias("timestamp"))
+    parts = batches.groupBy("location_id", F.floor(F.col("position") / records_per_list))
+    return parts.agg(F.sort_array(F.collect_list(record)).alias("records")).select("location_id", "records")

@@ -101,7 +101,8 @@ def failures(readings: DataFrame, registry: DataFrame) -> DataFrame:
     first_bad = materialize(
         first_per_key(bad, ["sensor_id"], EVENT_ORDER).join(broken_sensors(registry), "sensor_id", "left_anti")
     )
-    positions = LookupTable(first_bad.select("sensor_id", event_position().alias("failure")), ["sensor_id"], stored=True)
+    failed = first_bad.select("sensor_id", event_position().alias("failure"))
+    positions = LookupTable(failed, ["sensor_id"], stored=True)
     is_after = event_position() > F.col("failure")
     counts = (
         positions.join(sent, "inner")

@@ -52,7 +52,8 @@ def sensor_minutes(measurements: DataFrame) -> DataFrame:
     """Each sensor's mean per minute, beside the mean of everything its location sent in that minute."""
     timed = with_event_time(_located(measurements).dropna(subset="temperature"))
     by_sensor = materialize(minute_totals(timed, ["location_id", "sensor_id"], "event_time", "temperature"))
-    by_location = merge_totals(by_sensor, LOCATION).select("location_id", "minute", mean_of_totals().alias("location_mean"))
+    location_mean = mean_of_totals().alias("location_mean")
+    by_location = merge_totals(by_sensor, LOCATION).select("location_id", "minute", location_mean)
     return lookup(by_sensor.where(F.col("sensor_id").isNotNull()), by_location, ["location_id", "minute"]).select(
         "location_id", "sensor_id", "minute", "n_values", mean_of_totals().alias("sensor_mean"), "location_mean"
     )
@@ -79,7 +80,8 @@ def temperature_quantiles(
     """Each location's named quantiles, from mergeable summaries instead of a sort of its values."""
     estimates = F.percentile_approx("temperature", list(quantiles.values()), round(1 / rank_error))
     summary = _finite(measurements).groupBy("location_id").agg(F.count("*").alias("n_values"), estimates.alias("found"))
-    return summary.select("location_id", "n_values", *[F.col("found")[i].alias(name) for i, name in enumerate(quantiles)])
+    named = [F.col("found")[index].alias(name) for index, name in enumerate(quantiles)]
+    return summary.select("location_id", "n_values", *named)
 
 
 def active_sensors(readings: DataFrame) -> DataFrame:

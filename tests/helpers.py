@@ -76,7 +76,8 @@ def rows_of(result, *columns):
 
 def _close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return (math.isnan(left) and math.isnan(right)) or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     return left == right
@@ -96,7 +97,9 @@ def run_sql(data_dir, sql):
         for path in Path(data_dir).glob("*.parquet"):
             source = f"{path}/*.parquet" if path.is_dir() else path
             columns = connection.execute(f"DESCRIBE FROM '{source}'").fetchall()
-            zoneless = [f'"{name}"::TIMESTAMP AS "{name}"' if "TIMESTAMP" in kind else f'"{name}"' for name, kind, *_ in columns]
+            zoneless = [
+                f'"{name}"::TIMESTAMP AS "{name}"' if "TIMESTAMP" in kind else f'"{name}"' for name, kind, *_ in columns
+            ]
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(zoneless)} FROM '{source}'")
         return connection.sql(sql).to_arrow_table()
 

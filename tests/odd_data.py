@@ -43,12 +43,19 @@ def sensor_readings():
         *[(at(5), "tie", "a", value) for value in ("2000", "20000.001", "1500")],
         *[(at(minute), "fails", "A", value) for minute, value in enumerate(["10", "0", "0", "10", "11", "NaN"])],
     ]
-    values = ["1", "20000", "0.999", "-1", " 470 ", "4.7e+02", "470.", ".5e3", "+470", "-nan", "INF", "-Infinity", "1e999"]
+    values = [
+        "1", "20000", "0.999", "-1", " 470 ", "4.7e+02", "470.", ".5e3", "+470", "-nan", "INF", "-Infinity", "1e999"
+    ]
     junk = ["470f", "0x1p3", "\t470", "470\n", "4_70", "12,5", "", " ", "e3", ".", "٤٧٠", None]
     rows += [(at(index), f"v{index}", pick.choice(LOCATIONS), value) for index, value in enumerate(values + junk)]
     senders = ["ok", "OK", "off", "unset", "", None]
     rows += [
-        (at(pick.randrange(300)), pick.choice(senders), pick.choice([*LOCATIONS[:3], None]), pick.choice(["9", "9.0", None]))
+        (
+            at(pick.randrange(300)),
+            pick.choice(senders),
+            pick.choice([*LOCATIONS[:3], None]),
+            pick.choice(["9", "9.0", None]),
+        )
         for _ in range(200)
     ]
     return [(index, *row) for index, row in enumerate(rows)]
@@ -67,10 +74,30 @@ def queue_messages():
         }
         return json.dumps({key: value for key, value in fields.items() if pick.random() < 0.95})
 
-    rows = [(pick.randrange(250), at(minute, pick.choice([5, -60, -61, -3600, -3601])), at(minute), body(minute)) for minute in range(300)]
+    rows = [
+        (pick.randrange(250), at(minute, pick.choice([5, -60, -61, -3600, -3601])), at(minute), body(minute))
+        for minute in range(300)
+    ]
     whole = '{"sensor_id": "s", "location_id": "a", "temperature": 0.125, "timestamp": "2025-01-01T00:00:00"}'
-    broken = [whole[:-1], whole + " x", whole + whole, f"[{whole}]", f"{whole}]", f"{whole},{whole}", whole.replace('"', "'")]
-    others = ["", "null", "17", "{}", f" {whole}\n", whole.upper(), whole.replace("0.125", "3"), whole.replace("0.125", "1e2")]
+    broken = [
+        whole[:-1],
+        whole + " x",
+        whole + whole,
+        f"[{whole}]",
+        f"{whole}]",
+        f"{whole},{whole}",
+        whole.replace('"', "'"),
+    ]
+    others = [
+        "",
+        "null",
+        "17",
+        "{}",
+        f" {whole}\n",
+        whole.upper(),
+        whole.replace("0.125", "3"),
+        whole.replace("0.125", "1e2"),
+    ]
     # A clock that is two days ahead must not make the other messages late.
     others.append(whole.replace("01-01T", "01-03T"))
     rows += [(1000 + index, at(), at(1, index), text) for index, text in enumerate(broken + others)]
@@ -81,7 +108,12 @@ def measurements():
     pick = random.Random(3)
     temperatures = [20.0, 100.0, 250.0, -0.5, NAN, None]
     rows = [
-        (pick.choice(["s1", "s2", "", None]), pick.choice([*LOCATIONS, None]), pick.choice(temperatures), pick.choice(TIMES))
+        (
+            pick.choice(["s1", "s2", "", None]),
+            pick.choice([*LOCATIONS, None]),
+            pick.choice(temperatures),
+            pick.choice(TIMES),
+        )
         for _ in range(250)
     ]
     rows += [("s1", "20", pick.uniform(0, 300), at(seconds=pick.randrange(9000)).isoformat()[:19]) for _ in range(150)]
@@ -100,7 +132,10 @@ def _raw_answers(pick):
 
 def survey_responses():
     pick = random.Random(4)
-    rows = [(index, 2023 + index % 2, *_raw_answers(pick), *pick.choices([*NAMES, None, " ", "a;;a;b"], k=8)) for index in range(150)]
+    rows = [
+        (index, 2023 + index % 2, *_raw_answers(pick), *pick.choices([*NAMES, None, " ", "a;;a;b"], k=8))
+        for index in range(150)
+    ]
     return [*rows, (150, 2025)]
 
 
@@ -109,13 +144,19 @@ def survey_files():
 
     def lines(count, reverse=False):
         for _ in range(count):
-            cells = [json.dumps(cell, ensure_ascii=False) if "," in cell or pick.random() < 0.3 else cell for cell in _raw_answers(pick)]
+            cells = [
+                json.dumps(cell, ensure_ascii=False) if "," in cell or pick.random() < 0.3 else cell
+                for cell in _raw_answers(pick)
+            ]
             yield ",".join(reversed(cells) if reverse else cells)
 
     good = "1,1,X,School,a,b,c,d"
     return [
         ("raw/2021/plain.csv", "\n".join([HEADER, *lines(60), "", good, good, HEADER, f"{good},", "1,2", ""])),
-        ("raw/2021/_odd: [1] 100%+é.csv", "\r\n".join([",".join(HEADER.split(",")[::-1]), "", *lines(30, reverse=True)])),
+        (
+            "raw/2021/_odd: [1] 100%+é.csv",
+            "\r\n".join([",".join(HEADER.split(",")[::-1]), "", *lines(30, reverse=True)]),
+        ),
         ("raw/2021/numbers.csv", "Pay,Size,Long,AISelect,country\n1,2,1234567890123456789,x,y\n-3,NA,1,,y\n"),
         ("raw/2022/numbers.csv", 'Size,"Pay",Remarks\n"",1.5,"a, \\"b\\" \\\\"\n'),
         ("raw/2023/empty.csv", ""),
@@ -134,10 +175,23 @@ def survey_processed():
         return pick.choice([*range(-1, 12), None, 2**31 - 1])
 
     rows = [
-        (index, years(), years(), pick.choice([*NAMES[:5], None]), pick.choice(["School", ""]), items(), items(), items("Wanted"), items())
+        (
+            index,
+            years(),
+            years(),
+            pick.choice([*NAMES[:5], None]),
+            pick.choice(["School", ""]),
+            items(),
+            items(),
+            items("Wanted"),
+            items(),
+        )
         for index in range(120)
     ]
-    rows += [(-(2**63), 1, 1, "Go", "School", [], [], [], []), (121, None, 1, "Lost", "School", ["Lost"], [], [], ["Lost"])]
+    rows += [
+        (-(2**63), 1, 1, "Go", "School", [], [], [], []),
+        (121, None, 1, "Lost", "School", ["Lost"], [], [], ["Lost"]),
+    ]
     return rows + rows[:10] + [(122, 2, 1, "Go", "School", ["Go", "Go", None], ["é"], ["C#"], [])] * 60
 
 
@@ -160,7 +214,16 @@ def model_vocab():
 
 
 def embed_requests():
-    inputs = [["Cat, DOG!", "", "unknown"], "cat_dog", [], None, 5, {"a": "cat"}, [None, 1, ["cat"], "b2", "b2"], '["cat"]']
+    inputs = [
+        ["Cat, DOG!", "", "unknown"],
+        "cat_dog",
+        [],
+        None,
+        5,
+        {"a": "cat"},
+        [None, 1, ["cat"], "b2", "b2"],
+        '["cat"]',
+    ]
     inputs += [["K caté"], ["cat " * 3000 + "dog"], ["cat", "dog", "b2"] * 40]
     bodies = [json.dumps({"inputs": value, "extra": 1}) for value in inputs]
     bodies += ["", "{}", '{"Inputs": ["cat"]}', '{"inputs": ["cat"', '["cat"]', '{"inputs": "cat"} x']
@@ -168,7 +231,9 @@ def embed_requests():
 
 
 def prompt_requests():
-    texts = [None, "", "cat", "Cat", "dog\tdog\r\ncat", "cat dog", "b2", "[START_REF] k", "x " * 5000 + "dog", "K", "cat"]
+    texts = [
+        None, "", "cat", "Cat", "dog\tdog\r\ncat", "cat dog", "b2", "[START_REF] k", "x " * 5000 + "dog", "K", "cat"
+    ]
     rows = [(index, at(index), text) for index, text in enumerate(texts)]
     return rows + [rows[2]] * 10
 

@@ -59,7 +59,11 @@ def word_tokenizer(tokens, special=()):
 
 
 def model_files(graph, tokenizer, **config):
-    return {"model.onnx": graph, "tokenizer.json": tokenizer.to_str().encode(), "config.json": json.dumps(config).encode()}
+    return {
+        "model.onnx": graph,
+        "tokenizer.json": tokenizer.to_str().encode(),
+        "config.json": json.dumps(config).encode(),
+    }
 
 
 def archive(files):

@@ -1,8 +1,14 @@
 import pytest
 
 from tallyweir import cli
+from tallyweir.sources.jdbc import embedded_database
 from tallyweir.sources.outputs import read_published
-from tests.helpers import at, rows_of, write_parquet
+from tests.helpers import at, delivery, rows_of, write_parquet
+from tests.odd_data import HEADER
+
+
+def run(command, **options):
+    cli.main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -13,14 +19,37 @@ def test_every_command_explains_itself(name, capsys):
 
 
 def test_readings_become_a_report(spark, tmp_path):
-    source = write_parquet(tmp_path / "readings.parquet", [(1, at(), "s", "A", "2000"), (2, at(), "off", "A", "10")], "sensor_readings")
+    sent = [(1, at(), "s", "A", "2000"), (2, at(), "off", "A", "10")]
+    source = write_parquet(tmp_path / "readings.parquet", sent, "sensor_readings")
     known = write_parquet(tmp_path / "known.parquet", [("off", False)], "sensor_registry")
-    registry = ["--registry", str(tmp_path / "registry")]
-    cli.main(["registry-import", "--source", known, *registry])
-    cli.main(["sensor-report", "--source", source, *registry, "--output", str(tmp_path), "--batch", "0"])
+    run("registry-import", source=known, registry=tmp_path / "registry")
+    run("sensor-report", source=source, registry=tmp_path / "registry", output=tmp_path, batch=0)
     assert rows_of(read_published(spark, str(tmp_path / "report"))) == [("A", at(), 66.15, 1)]
 
 
+def test_a_queue_is_reported_within_its_retention_or_whole_through_an_export(spark, tmp_path):
+    queue = write_parquet(tmp_path / "queue", [delivery(1, 1, 0, 1.0), delivery(2, 2, 0, 3.0)], "queue_messages")
+    run("minute-report", source="queue", path=queue, output=tmp_path, retention_seconds=60)
+    assert rows_of(read_published(spark, str(tmp_path / "report")), "temperature") == [(1.0,)]
+    run("export-locations", source="queue", path=queue, output=tmp_path / "export")
+    run("export-report", export=tmp_path / "export", output=tmp_path)
+    assert rows_of(read_published(spark, str(tmp_path / "report")), "temperature") == [(2.0,)]
+
+
+def test_uploads_reach_a_database_one_command_at_a_time(spark, tmp_path, database):
+    uploads, normalized, fetched = tmp_path / "uploads", tmp_path / "normalized", tmp_path / "fetched"
+    uploads.mkdir()
+    (uploads / "a.csv").write_text(f"{HEADER}\n1,1,X,E,Go;C,b,Zig,d\n")
+    run("survey-ingest", database=database, input_table="uploads", output_table="processed", root=uploads)
+    run("survey-normalize", database=database, input_table="processed", output=normalized)
+    with embedded_database(spark) as target:
+        run("survey-load", source=normalized, url=target.url, quarantine=tmp_path / "rejected")
+        run("survey-fetch", url=target.url, table="languages", output=fetched)
+        assert rows_of(read_published(spark, str(fetched))) == [(1, "C"), (2, "Go"), (3, "Zig")]
+        run("survey-fetch", url=target.url, table="languages", output=fetched, limit=2)
+        assert read_published(spark, str(fetched)).count() == 2
+
+
 def test_a_plan_runs_by_name(spark, odd_dir, capsys):
-    cli.main(["run", "--plan", "vector_mean_pool", "--data-dir", odd_dir])
+    run("run", plan="vector_mean_pool", data_dir=odd_dir)
     assert "n_values" in capsys.readouterr().out

@@ -20,7 +20,9 @@ def check(spark, function, expected, kind="string"):
 @pytest.mark.parametrize("places", [0, 2, 5])
 def test_rounding_equals_pythons_on_ties_and_their_neighbours(spark, places):
     pick = random.Random(places)
-    ties = [(pick.randrange(-(10**digits), 10**digits) + 0.5) / 10**places for digits in range(1, 18) for _ in range(200)]
+    ties = [
+        (pick.randrange(-(10**digits), 10**digits) + 0.5) / 10**places for digits in range(1, 18) for _ in range(200)
+    ]
     values = [near for tie in ties for near in (tie, math.nextafter(tie, math.inf), math.nextafter(tie, -math.inf))]
     values += [0.0, 5e-324, 1e308, math.inf, -math.inf]
     rounded = evaluate(spark, lambda value: numbers.round_exact(value, places), values, "double")
@@ -29,7 +31,11 @@ def test_rounding_equals_pythons_on_ties_and_their_neighbours(spark, places):
 
 def test_only_decimal_text_is_a_number(spark):
     accepted = {" 470 ": 470.0, "4.7E+02": 470.0, "-.5": -0.5, "5.": 5.0, "+inf": math.inf, "-INFINITY": -math.inf}
-    check(spark, numbers.parse_double, {**accepted, **dict.fromkeys(["470f", "0x1p3", "1,5", "", ".", "5\n", "\t5", None])})
+    check(
+        spark,
+        numbers.parse_double,
+        {**accepted, **dict.fromkeys(["470f", "0x1p3", "1,5", "", ".", "5\n", "\t5", None])},
+    )
     assert all(map(math.isnan, evaluate(spark, numbers.parse_double, ["NaN", "-nan"])))
 
 
@@ -55,7 +61,12 @@ def test_a_limit_belongs_to_the_band_above_it(spark):
 
 
 def test_the_valid_range_includes_both_ends(spark):
-    check(spark, thermistor.in_range, {1.0: True, 20000.0: True, 0.999: False, 20000.001: False, math.nan: False}, "double")
+    check(
+        spark,
+        thermistor.in_range,
+        {1.0: True, 20000.0: True, 0.999: False, 20000.001: False, math.nan: False},
+        "double",
+    )
 
 
 def test_snake_case_splits_before_every_capital(spark):
@@ -81,7 +92,9 @@ def test_csv_fields_resolve_quotes_and_escapes(spark):
 
 def test_only_one_complete_object_is_json(spark):
     bodies = {"{}": True, ' {"a": 1, "a": 2} ': True, '{"b": [{"a": {}}]}': True}
-    bodies |= dict.fromkeys(["", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'], False)
+    bodies |= dict.fromkeys(
+        ["", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'], False
+    )
     check(spark, lambda body: json_fields.parse_object(body, "a variant").isNotNull(), bodies)
 
 
@@ -95,4 +108,8 @@ def test_only_one_complete_object_is_json(spark):
     ],
 )
 def test_json_fields_keep_to_their_type(spark, accessor, values):
-    check(spark, lambda value: accessor(json_fields.parse_object(F.format_string('{"a": %s}', value), "a variant").a), values)
+    check(
+        spark,
+        lambda value: accessor(json_fields.parse_object(F.format_string('{"a": %s}', value), "a variant").a),
+        values,
+    )

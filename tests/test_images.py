@@ -17,9 +17,24 @@ from tallyweir.sources.tables import read_table
 from tests.helpers import rows_of, write_tables
 
 MEANS, DEVIATIONS = np.array([0.485, 0.456, 0.406]), np.array([0.229, 0.224, 0.225])
-SHAPES = [(1, 1, 3), (1, 40, 1), (300, 2, 3), (230, 500, 3), *[(5 + index, 31 - index, 1 + index % 2 * 2) for index in range(26)]]
-PICTURES = {3 * index - 9: np.random.default_rng(index).integers(0, 256, shape, np.uint8) for index, shape in enumerate(SHAPES)}
-FAILED_DECODES = [(-1, -1, 1, b"x"), (None, 1, 1, b"x"), (1, 1, 2, b"xx"), (2, 2, 1, b"x"), (1, 1, 1, None), (2**31 - 1,) * 2 + (3, b"")]
+SHAPES = [
+    (1, 1, 3),
+    (1, 40, 1),
+    (300, 2, 3),
+    (230, 500, 3),
+    *[(5 + index, 31 - index, 1 + index % 2 * 2) for index in range(26)],
+]
+PICTURES = {
+    3 * index - 9: np.random.default_rng(index).integers(0, 256, shape, np.uint8) for index, shape in enumerate(SHAPES)
+}
+FAILED_DECODES = [
+    (-1, -1, 1, b"x"),
+    (None, 1, 1, b"x"),
+    (1, 1, 2, b"xx"),
+    (2, 2, 1, b"x"),
+    (1, 1, 1, None),
+    (2**31 - 1,) * 2 + (3, b""),
+]
 COLOUR = (200, 120, 40)
 
 
@@ -60,7 +75,9 @@ def encode(spark, image, file_format="jpg"):
     start = 54 + len(palette)
     header = struct.pack("<2sI4xIIiiHH24x", b"BM", start + image.size, start, 40, width, height, 1, 8 * channels)
     java = spark._jvm
-    decoded = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(header + palette + image[::-1, :, ::-1].tobytes()))
+    decoded = java.javax.imageio.ImageIO.read(
+        java.java.io.ByteArrayInputStream(header + palette + image[::-1, :, ::-1].tobytes())
+    )
     encoded = java.java.io.ByteArrayOutputStream()
     java.javax.imageio.ImageIO.write(decoded, file_format, encoded)
     return bytes(encoded.toByteArray())
@@ -158,7 +175,8 @@ def test_draws_follow_their_distributions_under_any_partitioning(spark):
     places = [(top + 0.5) / (225 - height), (left + 0.5) / (225 - width)]
     assert np.abs(np.corrcoef([*drawn[:, :4].T, *places, height]) - np.eye(7)).max() < 0.03
     assert np.mean(places) == pytest.approx(0.5, abs=0.01) and 0 < np.min(places) and np.max(places) < 1
-    assert 0.075 < (height * width).min() / 224**2 < 0.085 and np.abs(np.log(width / height)).max() < math.log(4 / 3) + 0.02
+    assert 0.075 < (height * width).min() / 224**2 < 0.085
+    assert np.abs(np.log(width / height)).max() < math.log(4 / 3) + 0.02
 
 
 def test_a_strip_too_thin_for_any_box_is_cropped_in_the_centre(spark):
@@ -181,7 +199,8 @@ def test_the_job_stores_what_its_draws_describe_and_repeats_it_on_a_retry(spark,
     source = unpack_files(read_table(spark, data_dir, "image_files"), str(tmp_path / "files")) + "/images"
     stored = rows_of(augment_folder(spark, source, str(tmp_path), seed=3))
     assert len(stored) == 4 and stored == rows_of(augment_folder(spark, source, str(tmp_path), seed=3))
-    assert rows_of(read_published(spark, str(tmp_path / "quarantine")), "reason") == [("cut_off",), ("empty",), ("not_an_image",)]
+    quarantine = read_published(spark, str(tmp_path / "quarantine"))
+    assert rows_of(quarantine, "reason") == [("cut_off",), ("empty",), ("not_an_image",)]
 
     [lossless] = [row for row in stored if "lossless" in row[0]]
     _, (top, left, height, width), hflip, vflip, angle, gray, shape, tensor, means = lossless

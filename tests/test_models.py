@@ -25,7 +25,8 @@ def test_a_model_loads_once_per_worker_and_gets_at_most_32_sentences(spark):
             self.instance = random.SystemRandom().randrange(2**24)
 
         def encode(self, sentences):
-            return np.array([[os.getpid(), self.instance, len(sentences)]] * len(sentences)), np.ones(len(sentences), int)
+            vector = [os.getpid(), self.instance, len(sentences)]
+            return np.array([vector] * len(sentences)), np.ones(len(sentences), int)
 
     records = spark.range(40, numPartitions=40).withColumn("sentences", F.array_repeat(F.lit("x"), 70))
     embedded = tasks.embed_sentences(records, Model(Witness, "nowhere"))
@@ -42,9 +43,15 @@ def test_the_embedding_job_writes_a_line_for_every_line_it_reads(spark, tmp_path
     (tmp_path / "in/deeper/b.jsonl").write_text('{"inputs": "Cat"}')
     model = open_model(spark, f"{odd_dir}/model_vocab.parquet", "feature-extraction")
     embed_folder(spark, model, str(tmp_path / "in"), str(tmp_path / "out"))
-    lines = [json.loads(line) for path in tmp_path.glob("out/embeddings/version-*/*.json") for line in path.read_text().splitlines()]
-    assert {line["record_id"]: line["embeddings"] and line["embeddings"][0] for line in lines} == {0: 0.375, 1: None, 2: None, 3: 0.75}
-    assert rows_of(read_published(spark, str(tmp_path / "out/quarantine")), "record_id", "form") == [(1, "bad_json"), (2, "bad_json")]
+    lines = [
+        json.loads(line)
+        for path in tmp_path.glob("out/embeddings/version-*/*.json")
+        for line in path.read_text().splitlines()
+    ]
+    first_elements = {line["record_id"]: line["embeddings"] and line["embeddings"][0] for line in lines}
+    assert first_elements == {0: 0.375, 1: None, 2: None, 3: 0.75}
+    quarantine = read_published(spark, str(tmp_path / "out/quarantine"))
+    assert rows_of(quarantine, "record_id", "form") == [(1, "bad_json"), (2, "bad_json")]
 
 
 def test_an_unknown_task_is_refused(spark):
@@ -71,7 +78,9 @@ def test_an_onnx_encoder_reads_texts_longer_than_its_context_whole(spark, tmp_pa
 
 
 def test_an_onnx_classifier_gives_probabilities(spark, tmp_path):
-    scored = run_archive(spark, tmp_path, onnx_files(np.eye(6)[:, :2] * np.log(3)), "text-classification", ["b", "a b", None])
+    scored = run_archive(
+        spark, tmp_path, onnx_files(np.eye(6)[:, :2] * np.log(3)), "text-classification", ["b", "a b", None]
+    )
     assert_rows(scored, [(0, 1, 1, 0.75), (1, 2, 0, 0.5), (2, 0, None, None)], tolerance=1e-6)
 
 
@@ -80,7 +89,9 @@ def test_an_onnx_language_model_cites_until_its_end_token(spark, tmp_path):
     files = onnx_files(np.eye(6)[[0, 2, 4, 1, 4, 4]], eos_token_id=4, max_position_embeddings=4)
     cited = run_archive(spark, tmp_path, files, "citation", ["c", "a " * 50, None])
     assert_rows(cited, [(0, "b c", 3), (1, "b c", 3), (2, None, None)])
-    assert_rows(run_archive(spark, tmp_path, files, "text-generation", ["a", ""]), [(0, " ".join("a" * 20), 20), (1, "", 0)])
+    assert_rows(
+        run_archive(spark, tmp_path, files, "text-generation", ["a", ""]), [(0, " ".join("a" * 20), 20), (1, "", 0)]
+    )
 
 
 def test_an_onnx_model_also_loads_from_a_folder(tmp_path):

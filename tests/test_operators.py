@@ -21,7 +21,9 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def skewed(spark, n_rows=9000):
     """A third of the rows share the key 0."""
-    return spark.range(n_rows, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(n_rows, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
 
 
 def largest_share(rows):
@@ -45,7 +47,9 @@ def random_events(seed, horizon):
     pick, step = random.Random(seed), horizon / 3600
     events = [(pick.choice([*"abcdefgh", None]), at() + horizon * pick.uniform(-3, 30)) for _ in range(300)]
     events += [("even", at() + horizon * pick.uniform(0, 12)) for _ in range(700)]
-    events += [("crowded", at() + horizon * pick.randrange(25) + step * pick.randrange(-30, 60) / 10) for _ in range(1500)]
+    events += [
+        ("crowded", at() + horizon * pick.randrange(25) + step * pick.randrange(-30, 60) / 10) for _ in range(1500)
+    ]
     pick.shuffle(events)
     return [(index, *event) for index, event in enumerate(events)]
 
@@ -102,7 +106,9 @@ def test_group_positions_restart_in_every_group(spark):
 
 def test_a_gap_of_years_is_filled_by_many_tasks(spark):
     span = 2 * 365 * 1440
-    filled = fill_minutes(frame(spark, [("a", at(-span), 1), ("a", at(), 2)], "key string, minute timestamp, n int"), ["key"])
+    filled = fill_minutes(
+        frame(spark, [("a", at(-span), 1), ("a", at(), 2)], "key string, minute timestamp, n int"), ["key"]
+    )
     assert tuple(filled.agg(F.count("*"), F.count_distinct("minute"), F.sum("n")).first()) == (span + 1, span + 1, 3)
     assert largest_share(filled) < 0.25
 
@@ -135,7 +141,9 @@ PETS = Table("pets", "id int, name string, owner_id int", ["id"], unique=["name"
 
 def test_every_row_is_accepted_or_refused_with_a_reason(spark):
     pets = [(1, "a", 1)] * 3 + [(1, "b", 1), (2, "a", 1), (3, "a ", None), (4, "c", 9), (None, "d", 1), (5, None, 1)]
-    accepted, refused = enforce_keys(frame(spark, pets, PETS.schema), PETS, {"owners": parent_ids(frame(spark, [(1,)], "id int"))})
+    accepted, refused = enforce_keys(
+        frame(spark, pets, PETS.schema), PETS, {"owners": parent_ids(frame(spark, [(1,)], "id int"))}
+    )
     assert_rows(accepted, [(1, "a", 1), (3, "a ", None)])
     assert_rows(
         refused,

@@ -24,6 +24,7 @@ CASES = [
     (measurements.message_decode, measurements_sql.DECODED_MESSAGES),
     (measurements.retention_cutoff, measurements_sql.MESSAGE_RETENTION),
     (measurements.location_batches, measurements_sql.LOCATION_BATCHES),
+    (measurements.location_report_maps, measurements_sql.LOCATION_REPORT_MAPS),
     (measurements.minute_report_from_queue, measurements_sql.QUEUE_MINUTE_REPORT),
     (measurements.minute_report_within_retention, measurements_sql.RETAINED_MINUTE_REPORT),
     (measurements.minute_report_from_export, measurements_sql.QUEUE_MINUTE_REPORT),

@@ -1,18 +1,20 @@
 import csv
 import json
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tallyweir.plans import measurements
 from tallyweir.sources.outputs import read_published
-from tallyweir.telemetry import dumps
+from tallyweir.telemetry import dumps, messages
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.receiver import receive
+from tallyweir.telemetry.receiver import as_record_lists, receive
 from tallyweir.telemetry.reports import report_batches, write_report
 from tests.helpers import assert_rows, at, crash_on_commit, delivery, frame, rows_of, sql_rows, write_parquet
 
@@ -34,7 +36,9 @@ def test_batches_become_maps_from_minute_to_mean(spark, tmp_path, source):
         (tmp_path / str(index)).mkdir()
         with open(tmp_path / str(index) / "batch.csv", "w", newline="") as file:
             csv.writer(file).writerows([("temperature", "timestamp"), *batch])
-    inline = frame(spark, enumerate(records), "batch int, records array<struct<temperature: double, timestamp: string>>")
+    inline = frame(
+        spark, enumerate(records), "batch int, records array<struct<temperature: double, timestamp: string>>"
+    )
     reports = rows_of(report_batches(spark, source, inline if source == "inline" else [str(tmp_path)]))
     assert [(n_records, dict(report)) for _, n_records, report in reports] == [
         (len(batch), {f"2025-01-01T{minute}:00": mean for minute, mean in report.items()}) for batch, report in BATCHES
@@ -49,13 +53,55 @@ def test_unknown_source_tags_are_refused(spark, tmp_path):
 
 
 def test_the_receiver_batches_csv_rows_and_quarantines_those_without_a_location(spark, tmp_path):
-    (tmp_path / "dump.csv").write_text("timestamp,location_id,temperature\nlater,020,2\nearlier,020,1\nx,20,n/a\nlost,,4\n")
+    (tmp_path / "dump.csv").write_text(
+        "timestamp,location_id,temperature\nlater,020,2\nearlier,020,1\nx,20,n/a\nlost,,4\n"
+    )
     receipt = receive(spark, "csv", str(tmp_path / "dump.csv"), str(tmp_path / "out"))
     assert receipt.status_code == 200
     assert_rows(receipt.batches, [("020", 0, 0, 1.0, "earlier"), ("020", 1, 0, 2.0, "later"), ("20", 0, 1, None, "x")])
     assert rows_of(read_published(spark, str(tmp_path / "out/quarantine")), "measured_at") == [("lost",)]
 
 
+@pytest.mark.parametrize(("source", "n_rows", "n_locations"), [("csv", 100, 20), ("queue", 1000, 100)])
+def test_the_receiver_makes_one_batch_per_location(spark, tmp_path, source, n_rows, n_locations):
+    pick = random.Random(n_rows)
+    records = [
+        {
+            "sensor_id": pick.randint(1, n_locations),
+            "location_id": pick.randint(1, n_locations),
+            "temperature": pick.uniform(20, 250),
+            "timestamp": datetime(1 + 2 * index, 1, 1).isoformat(),
+        }
+        for index in range(n_rows)
+    ]
+    pd.DataFrame(records).to_csv(tmp_path / "csv")
+    sent = [(index, at(), at(), json.dumps(record)) for index, record in enumerate(records)]
+    write_parquet(tmp_path / "queue", sent, "queue_messages")
+    expected, received = defaultdict(list), defaultdict(list)
+    for record in records:
+        expected[str(record["location_id"])].append((record["temperature"], record["timestamp"]))
+
+    receipt = receive(spark, source, str(tmp_path / source), str(tmp_path / "out"))
+    for location, part in sorted(as_record_lists(receipt.batches, records_per_list=4).collect()):
+        assert len(part) <= 4
+        received[location] += [(record.temperature, record.timestamp) for record in part]
+    assert (receipt.status_code, received) == (200, expected)
+
+
+def test_plain_messages_decode_as_they_would_through_the_parser(spark):
+    # Most of these bodies are corrupted on purpose.
+    pick, plain = random.Random(0), delivery(1, 0, 0, -10.25)[-1]
+    bodies = [plain, plain.replace(" ", ""), plain.replace("-10.25", "1" * 50), plain.replace(".25", "." + "3" * 50)]
+    for place in range(len(plain)):
+        bodies += [plain[:place] + mark + plain[place + pick.randrange(2) :] for mark in ["", *'"\\,:{} \t\n0.-eØ']]
+
+    def decoded(prefix):
+        rows = frame(spark, [(index, prefix + body) for index, body in enumerate(bodies)], "id int, body string")
+        return rows_of(messages.decode(rows).drop("body"))
+
+    assert decoded("") == decoded(" ")
+
+
 def test_empty_input_gives_204_and_an_empty_report(spark, tmp_path):
     queue = write_parquet(tmp_path / "queue.parquet", [], "queue_messages")
     (tmp_path / "dumps").mkdir()
@@ -66,11 +112,14 @@ def test_empty_input_gives_204_and_an_empty_report(spark, tmp_path):
 
 def test_the_stored_report_is_in_order_and_every_message_is_accounted_for(spark, odd_dir, tmp_path):
     write_report(spark, "queue", f"{odd_dir}/queue_messages.parquet", str(tmp_path))
-    stored = [row for path in sorted(tmp_path.glob("report/version-*/*.parquet")) for row in pq.read_table(path).to_pylist()]
+    stored = [
+        row for path in sorted(tmp_path.glob("report/version-*/*.parquet")) for row in pq.read_table(path).to_pylist()
+    ]
     order = [(row["location_id"], row["minute"]) for row in stored]
     assert order == sorted(order)
     n_refused = sum(n for (n,) in rows_of(read_published(spark, str(tmp_path / "quarantine")), "n_copies"))
-    assert [(sum(row["n_rows"] for row in stored) + n_refused,)] == sql_rows(odd_dir, "SELECT count(*) FROM queue_messages")
+    n_reported = sum(row["n_rows"] for row in stored)
+    assert [(n_reported + n_refused,)] == sql_rows(odd_dir, "SELECT count(*) FROM queue_messages")
 
 
 def test_an_export_has_a_folder_per_location_and_replaces_the_last_one(spark, tmp_path):
@@ -116,7 +165,9 @@ def test_encoded_messages_read_back_unchanged(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_quantile_estimates_have_the_right_rank(spark, request, folder):
     data_dir, values = request.getfixturevalue(folder), defaultdict(list)
-    for location, temperature in sql_rows(data_dir, "SELECT location_id, temperature FROM measurements WHERE isfinite(temperature)"):
+    for location, temperature in sql_rows(
+        data_dir, "SELECT location_id, temperature FROM measurements WHERE isfinite(temperature)"
+    ):
         values[location].append(temperature)
     estimates = rows_of(measurements.temperature_quantiles_approx(spark, data_dir))
     assert {row[0] for row in estimates} == set(values) - {None}

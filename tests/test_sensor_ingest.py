@@ -5,13 +5,16 @@ import random
 import numpy as np
 import pytest
 
+from tallyweir.functions.thermistor import DEFAULT_COEFFICIENTS
 from tallyweir.plans import sensors, sensors_sql
+from tallyweir.sources.outputs import BatchLog
 from tallyweir.sources.tables import read_table
 from tallyweir.telemetry import messages, readings, registry
 from tallyweir.telemetry.calibration import calibrate, control_points
 from tallyweir.telemetry.events import read_events
+from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
-from tests.helpers import assert_matches_sql, assert_rows, at, crash_on_commit, frame, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, assert_rows, at, crash_on_commit, frame, rows_of, sql_rows, write_tables
 
 # Sensor, resistance, status of the reply (None for no reply body), and whether it works afterwards.
 SINGLE_READINGS = [
@@ -28,7 +31,11 @@ KNOWN_SENSORS = [("2", True), ("3", False), ("5", True)]
 
 
 def single_readings(spark):
-    return frame(spark, [(int(sensor), at(), sensor, "A", str(value)) for sensor, value, _, _ in SINGLE_READINGS], "sensor_readings")
+    return frame(
+        spark,
+        [(int(sensor), at(), sensor, "A", str(value)) for sensor, value, _, _ in SINGLE_READINGS],
+        "sensor_readings",
+    )
 
 
 def sent(spark, *events):
@@ -50,17 +57,27 @@ def test_each_kind_of_reading_gets_its_message_and_registry_entry(spark, known,
     job.process(single_readings(spark), 0)
     bodies = [json.loads(body) for (body,) in rows_of(job.messages.read())]
     assert [{**body, "temperature": None} for body in bodies] == [
-        {"sensor_id": sensor, "location_id": "A", "temperature": None, "status": status, "timestamp": "2025-01-01T00:00:00.000000"}
+        {
+            "sensor_id": sensor,
+            "location_id": "A",
+            "temperature": None,
+            "status": status,
+            "timestamp": "2025-01-01T00:00:00.000000",
+        }
         for sensor, _, status, _ in SINGLE_READINGS
         if status
     ]
-    assert rows_of(known.read(), "sensor_id", "working_ok") == [(sensor, works) for sensor, _, _, works in SINGLE_READINGS]
+    assert rows_of(known.read(), "sensor_id", "working_ok") == [
+        (sensor, works) for sensor, _, _, works in SINGLE_READINGS
+    ]
     text = f"Sensor 8 is in critical state with temperature {bodies[-1]['temperature']} at A!"
     assert rows_of(job.alerts.read(), "subject", "message") == [(messages.ALERT_SUBJECT, text)]
 
 
 def test_each_kind_of_reading_gets_its_reply(spark):
-    replies = messages.responses(readings.outcomes(single_readings(spark), frame(spark, KNOWN_SENSORS, "sensor_registry")))
+    replies = messages.responses(
+        readings.outcomes(single_readings(spark), frame(spark, KNOWN_SENSORS, "sensor_registry"))
+    )
     statuses = [(code, body and json.loads(body)["status"]) for _, code, body in rows_of(replies)]
     assert statuses == [(200 if status else 204, status) for _, _, status, _ in SINGLE_READINGS]
 
@@ -84,9 +101,56 @@ def test_payloads_are_remembered_across_batches_until_they_expire(spark, job):
     assert set(job.gate.recent_batches(8)) == {"2", "7"}
 
 
+def test_many_short_batches_keep_the_readings_that_one_long_one_would(spark, tmp_path):
+    pick = random.Random(0)
+    events = [(index, at(index / 2), "s", pick.choice(["A", None]), str(pick.randrange(25))) for index in range(180)]
+    gate = PayloadGate(BatchLog(spark, str(tmp_path / "kept"), ADMITTED_SCHEMA))
+    for batch, start in enumerate(range(0, len(events), 24)):
+        gate.admit(batch, frame(spark, events[start : start + 24], "sensor_readings"))
+    data_dir = write_tables(tmp_path / "all", sensor_readings=events)
+    assert_matches_sql(gate.log.read().drop("seen_at"), data_dir, sensors_sql.READINGS_WITHOUT_REPEATS)
+
+
+def test_the_first_payload_is_found_for_any_id_and_time(spark):
+    ancient, distant = at().replace(year=2), at().replace(year=9999)
+    events = [(2**63 - 1, ancient, "a"), (-5, at(), "a"), (-(2**63), distant, "b"), (7, distant, "b")]
+    first = readings.first_payloads(frame(spark, events, "sensor_readings"))
+    assert rows_of(first, "reading_id", "ts", "sensor_id") == [events[2], events[0]]
+
+
+def test_replies_match_outcomes_and_measurements(spark, odd_dir):
+    codes = {reading: code for reading, _, code in sql_rows(odd_dir, sensors_sql.READING_OUTCOMES) if code}
+    measured = {reading: rest for reading, *rest in sql_rows(odd_dir, sensors_sql.ACCEPTED_MEASUREMENTS)}
+    replies = rows_of(sensors.reading_responses(spark, odd_dir))
+    assert [reply[:2] for reply in replies] == sorted(codes.items())
+    bodies = {reading: list(json.loads(body).values()) for reading, _, body in replies if body}
+    assert bodies == {
+        reading: pytest.approx(
+            [*fields, f"{time:%Y-%m-%dT%H:%M:%S.%f}"]
+        ) for reading, (time, *fields) in measured.items()
+    }
+
+
+def test_calibrated_temperatures_use_each_locations_own_fit(spark, sample_dir):
+    fits = rows_of(sensors.thermistor_calibration_fit(spark, sample_dir), "location_id", "a", "b", "c")
+    coefficients = {location: fit for location, *fit in fits}
+    values = dict(sql_rows(sample_dir, "SELECT reading_id, value FROM sensor_readings"))
+    converted = rows_of(sensors.calibrated_temperatures(spark, sample_dir))
+    by_default = sorted(sql_rows(sample_dir, sensors_sql.READING_TEMPERATURES))
+    for (reading, location, temperature, _, status), default in zip(converted, by_default, strict=True):
+        a, b, c = coefficients.get(location, DEFAULT_COEFFICIENTS)
+        log = math.log(float(values[reading]))
+        assert (reading, status) == (default[0], default[2])
+        assert math.isclose(temperature, 1 / (a + b * log + c * log**3) - 273.15)
+
+
 def test_json_events_become_readings(spark, tmp_path):
     # The last line is cut off on purpose.
-    lines = ['{"sensor_id": 1, "location_id": "A", "value": 2000.5}', '{"sensor_id": "2", "value": "10"}', '{"sensor_id": 3']
+    lines = [
+        '{"sensor_id": 1, "location_id": "A", "value": 2000.5}',
+        '{"sensor_id": "2", "value": "10"}',
+        '{"sensor_id": 3',
+    ]
     (tmp_path / "events.jsonl").write_text("\n".join(lines))
     expected = [(0, "1", "A", "2000.5"), (1, "2", None, "10"), (2, None, None, lines[2])]
     assert_rows(read_events(spark, str(tmp_path)).dropna(subset="ts").drop("ts"), expected)
@@ -149,8 +213,13 @@ def test_calibration_copes_with_narrow_ranges_and_feeds_the_conversion(spark):
     points = [("wide", resistance, true_celsius(resistance)) for resistance in range(1, 20000, 997)]
     points += [("narrow", 2000 + step * 1e-6, 60 + pick.random()) for step in range(12)]
     points += [("few", 100 + step % 9, 50.0) for step in range(30)]
-    points += [("wide", 500, control) for control in (None, math.nan, math.inf, -273.15)] + [("wide", 0, 5.0), (None, 5, 5.0)]
-    rows = frame(spark, [(index, at(), "s", place, str(value), control) for index, (place, value, control) in enumerate(points)], "sensor_readings")
+    points += [("wide", 500, control) for control in (None, math.nan, math.inf, -273.15)]
+    points += [("wide", 0, 5.0), (None, 5, 5.0)]
+    rows = frame(
+        spark,
+        [(index, at(), "s", place, str(value), control) for index, (place, value, control) in enumerate(points)],
+        "sensor_readings",
+    )
     calibration = calibrate(rows)
     narrow, wide = rows_of(calibration, "location_id", "n_points", "rmse")
     assert wide == ("wide", 21, pytest.approx(0, abs=1e-6)) and narrow[:2] == ("narrow", 12) and narrow[2] < 0.5

@@ -14,7 +14,9 @@ from tests.helpers import assert_rows, frame, rows_of
 
 def failing_rows(spark):
     """Rows whose last partition fails after the others were written."""
-    return spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(4, numPartitions=4).select(
+        F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
 
 
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):

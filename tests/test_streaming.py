@@ -2,9 +2,12 @@
 
 import pytest
 
+from tallyweir.functions.thermistor import CRITICAL
 from tallyweir.models.jobs import open_model
+from tallyweir.session import materialize, run_together
+from tallyweir.sources import storage
 from tallyweir.sources.tables import stream_as
-from tallyweir.streaming import minutes, prompts, queue, readings
+from tallyweir.streaming import minutes, prompts, queue, readings, runner
 from tallyweir.telemetry.ingest import SensorIngest
 from tallyweir.telemetry.registry import open_registry
 from tests.helpers import assert_rows, at, crash_on_commit, delivery, frame, rows_of, write_parquet
@@ -54,11 +57,12 @@ def test_the_registry_takes_readings_in_any_order(spark, tmp_path, feed):
 
 def test_draining_stores_the_earliest_delivery_once(spark, tmp_path, feed, monkeypatch):
     deliver = feed("queue_messages", queue.start_drain)
-    with crash_on_commit(monkeypatch, "seen_ids"):
+    with crash_on_commit(monkeypatch, "quarantine"):
         deliver(delivery(1, 5, 0, 2.0), delivery(1, 4, 0, 1.0), (2, at(), at(), "ping"))
     deliver(delivery(1, 10**6, 0, 3.0), delivery(2, 10**6, 0, 3.0), delivery(3, 10**6, 0, 4.0))
     deliver()
-    assert rows_of(queue.drained_measurements(spark, str(tmp_path)).read(), "message_id", "temperature") == [(1, 1.0), (3, 4.0)]
+    drained = queue.drained_measurements(spark, str(tmp_path)).read()
+    assert rows_of(drained, "message_id", "temperature") == [(1, 1.0), (3, 4.0)]
     assert rows_of(queue.quarantined_messages(spark, str(tmp_path)).read(), "body") == [("ping",)]
 
 
@@ -83,8 +87,34 @@ def test_hourly_runs_share_nothing_but_an_interrupted_run_is_completed(spark, tm
 
 def test_an_endpoint_answers_each_request_once(spark, tmp_path, odd_dir, feed, monkeypatch):
     model = open_model(spark, f"{odd_dir}/model_vocab.parquet", "text-classification")
-    deliver = feed("prompt_requests", lambda stream, output: prompts.start_endpoint(stream, model, "text-classification", output))
+    deliver = feed(
+        "prompt_requests", lambda stream, output: prompts.start_endpoint(stream, model, "text-classification", output)
+    )
     with crash_on_commit(monkeypatch, "responses"):
         deliver((1, at(9), "cat"), (1, at(9), "cat"))
     deliver((1, at(9), "cat"), (2, at(-(10**6)), "DOG"), (3, at(), None))
     assert rows_of(prompts.stored_responses(spark, str(tmp_path)), "request_id", "label") == [(1, 0), (2, 1), (3, None)]
+
+
+def test_a_batch_that_spark_repeats_raises_no_second_alert(spark, tmp_path, feed):
+    deliver = feed("queue_messages", queue.start_alerts)
+    *sent, body = delivery(2, 1, 0, 400.0, CRITICAL)
+    escaped = (*sent, body.replace("_CRITICAL", r"\u005fCRITICAL"))
+    deliver(delivery(1, 0, 0, 300.0, CRITICAL), escaped, delivery(3, 2, 0, 1.0))
+    for commit in (tmp_path / "_checkpoint/commits").iterdir():
+        commit.unlink()
+    deliver(delivery(1, 9, 0, 300.0, CRITICAL), delivery(3, 9, 0, 500.0, CRITICAL))
+    raised = queue.raised_alerts(spark, str(tmp_path)).read()
+    assert rows_of(raised, "message_id", "temperature") == [(1, 300.0), (2, 400.0)]
+
+
+def test_a_micro_batch_leaves_no_intermediate_tables(spark, feed):
+    lasting, written = materialize(spark.range(3)), []
+
+    def handle(rows, _batch):
+        [stored] = run_together(spark, [lambda: materialize(rows)])
+        written.extend(stored.inputFiles())
+
+    feed("sensor_readings", lambda stream, output: runner.start(stream, handle, output))(reading(0, "a", "1"))
+    assert written and not any(storage.exists(spark, path) for path in written)
+    assert lasting.count() == 3

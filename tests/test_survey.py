@@ -1,3 +1,4 @@
+import gzip
 import random
 from collections import Counter
 from pathlib import Path
@@ -7,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.plans import survey
+from tallyweir.sources.csv_files import WHOLE_FILE_BYTES
 from tallyweir.sources.jdbc import Database, create_statements, embedded_database
+from tallyweir.sources.outputs import BatchLog
 from tallyweir.sources.tables import read_table
-from tallyweir.streaming.uploads import malformed_lines
+from tallyweir.streaming.uploads import ingest_uploads, malformed_lines
 from tallyweir.survey import cleaning, dimensions, discovery, imputation, jobs, loading, normalize, profiling
-from tallyweir.survey.schema import ANSWERS, NORMALIZED
+from tallyweir.survey.schema import ANSWERS, NORMALIZED, PROCESSED_SCHEMA
 from tests.helpers import assert_rows, crash_on_commit, frame, plan_of, rows_of, sql_rows
 from tests.odd_data import HEADER
 
@@ -42,17 +45,34 @@ def test_a_crawl_registers_all_folders_and_a_second_one_updates_the_columns(spar
 
 
 def test_ingest_takes_each_file_once_across_crashes_and_new_uploads(spark, tmp_path, database, monkeypatch):
-    jobs.register_uploads(spark, database, "uploads", upload(tmp_path, "2023/a.csv", HEADER, "1,1,X,E,a,b,c,d", "too,short"))
+    jobs.register_uploads(
+        spark, database, "uploads", upload(tmp_path, "2023/a.csv", HEADER, "1,1,X,E,a,b,c,d", "too,short")
+    )
     with crash_on_commit(monkeypatch, "processed"):
         jobs.ingest(spark, database, "uploads", "processed")
     upload(tmp_path, "2024/b.csv", ",".join(HEADER.split(",")[::-1]), "d,c,b,a;a,E,Y,x,2")
     jobs.ingest(spark, database, "uploads", "processed")
     table = jobs.ingest(spark, database, "uploads", "processed")
-    assert_rows(table, [(1, 1, "X", "E", ["a"], ["b"], ["c"], ["d"]), (2, None, "Y", "E", ["a", "a"], ["b"], ["c"], ["d"])])
+    assert_rows(
+        table, [(1, 1, "X", "E", ["a"], ["b"], ["c"], ["d"]), (2, None, "Y", "E", ["a", "a"], ["b"], ["c"], ["d"])]
+    )
     quarantine = malformed_lines(spark, jobs.ingest_state(spark, database, "processed"))
     assert rows_of(quarantine.read()) == [("2023/a.csv", "too,short")]
 
 
+def test_large_compressed_and_empty_uploads_are_ingested_over_several_batches(spark, tmp_path):
+    remark = "x" * (WHOLE_FILE_BYTES // 100)
+    root = upload(tmp_path, "2023/large [1].csv", f"Remarks,{HEADER}", *[f"{remark},1,1,Large,E,a,b,c,d"] * 101)
+    upload(tmp_path, "2023/small.csv", HEADER, "1,1,Small,E,a,b,c,d")
+    upload(tmp_path, "2024/empty.csv")
+    Path(root, "2024/packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n1,1,Packed,E,a,b,c,d\r\n".encode()))
+    processed = BatchLog(spark, str(tmp_path / "processed"), PROCESSED_SCHEMA)
+    ingest_uploads(root, processed, str(tmp_path / "state"), files_per_batch=2)
+    counts = processed.read().groupBy("country", "database_want_to_work_with").count()
+    assert_rows(counts, [("Large", ["d"], 101), ("Packed", ["d"], 1), ("Small", ["d"], 1)])
+    assert len(processed.batches()) == 2
+
+
 def test_appending_leaves_earlier_files_alone_and_can_be_retried(spark, database):
     raw = frame(spark, [(1, 2025, "1", "1", "X", "E", "a", "b", "c", "d")], "survey_responses")
     earlier = set(jobs.append_responses(raw, database, "processed", "first").inputFiles())
@@ -65,7 +85,16 @@ def test_appending_leaves_earlier_files_alone_and_can_be_retried(spark, database
 def test_the_eight_tables_rejoin_to_the_complete_responses(spark, request, tmp_path, folder):
     processed = read_table(spark, request.getfixturevalue(folder), "survey_processed")
     tables = normalize.write_normalized(processed.repartition(3), str(tmp_path))
-    assert {path.name for path in tmp_path.glob("version-*/*")} == {"answers", "countries", "lang", "db", "lah", "law", "dah", "daw"}
+    assert {path.name for path in tmp_path.glob("version-*/*")} == {
+        "answers",
+        "countries",
+        "lang",
+        "db",
+        "lah",
+        "law",
+        "dah",
+        "daw",
+    }
     expected = [
         (*row[:4], *[sorted(item for item in items if item is not None) for items in row[4:]])
         for row in rows_of(processed, *ANSWERS)
@@ -77,14 +106,19 @@ def test_the_eight_tables_rejoin_to_the_complete_responses(spark, request, tmp_p
 def test_normalized_answers_have_their_own_ids_and_rank_their_names(spark, odd_dir):
     complete = [row for row in rows_of(read_table(spark, odd_dir, "survey_processed"), *ANSWERS) if None not in row]
     countries = sorted({row[2] for row in complete})
-    names = {first: sorted({item for row in complete for item in row[first] + row[first + 2]} - {None}) for first in (4, 5)}
+    names = {
+        first: sorted({item for row in complete for item in row[first] + row[first + 2]} - {None}) for first in (4, 5)
+    }
 
     def ids(row, column):
         return sorted(names[4 + column % 2].index(item) + 1 for item in row[column] if item is not None)
 
     answers = survey.survey_normalize(spark, odd_dir)
     assert answers.select("answer_id").distinct().count() == len(complete)
-    expected = [(*row[:2], countries.index(row[2]) + 1, row[3], *[ids(row, column) for column in (4, 6, 5, 7)]) for row in complete]
+    expected = [
+        (*row[:2], countries.index(row[2]) + 1, row[3], *[ids(row, column) for column in (4, 6, 5, 7)])
+        for row in complete
+    ]
     assert_rows(answers.drop("answer_id"), expected)
 
 
@@ -110,7 +144,10 @@ def test_a_workflow_that_stopped_in_mid_load_finishes_without_repeats(spark, tmp
             patch.setattr(Database, "load", load_half)
             jobs.run_workflow(root, database, str(tmp_path / "work"), target)
         rejected = jobs.run_workflow(root, database, str(tmp_path / "work"), target)
-        assert_rows(normalize.denormalize(loading.read_database(target)), [(1, 1, "X", "E", ["Go", "Go "], ["b"], ["c"], ["d"])] * 2)
+        assert_rows(
+            normalize.denormalize(loading.read_database(target)),
+            [(1, 1, "X", "E", ["Go", "Go "], ["b"], ["c"], ["d"])] * 2,
+        )
     assert rows_of(rejected["lah"], "violation", "n_rows") == [("duplicate_key", 1)] * 2
 
 
@@ -134,7 +171,10 @@ def test_postgres_gets_an_index_on_the_second_column_of_a_bridge(spark):
 
 def test_the_preview_shows_ten_real_rows_of_each_table(spark, odd_dir):
     columns = "response_id, country, ed_level"
-    held = sql_rows(odd_dir, f"SELECT 'raw', {columns} FROM survey_responses UNION ALL SELECT 'processed', {columns} FROM survey_processed")
+    held = sql_rows(
+        odd_dir,
+        f"SELECT 'raw', {columns} FROM survey_responses UNION ALL SELECT 'processed', {columns} FROM survey_processed",
+    )
     shown = rows_of(survey.survey_sql_preview(spark, odd_dir))
     assert Counter(row[0] for row in shown) == {"raw": 10, "processed": 10} and Counter(shown) <= Counter(held)
 
@@ -164,10 +204,17 @@ def test_imputation_beats_a_straight_line_on_held_out_rows(spark, data_root, siz
 
 def test_a_prediction_does_not_depend_on_its_own_label(spark):
     pick = random.Random(0)
-    rows = [(index, index % 40, index % 40 // 2 + pick.randrange(4), "X", pick.choice(["E", "F", None])) for index in range(1, 200)]
+    rows = [
+        (index, index % 40, index % 40 // 2 + pick.randrange(4), "X", pick.choice(["E", "F", None]))
+        for index in range(1, 200)
+    ]
 
     def predictions(own_label):
-        processed = frame(spark, [(0, 10, own_label, "X", "E")] * 2 + rows + [(200, 2**31 - 1, None), (201, None, 1)], "survey_processed")
+        processed = frame(
+            spark,
+            [(0, 10, own_label, "X", "E")] * 2 + rows + [(200, 2**31 - 1, None), (201, None, 1)],
+            "survey_processed",
+        )
         return dict(rows_of(imputation.predict(processed, imputation.train(processed)), "response_id", "predicted"))
 
     honest, wild = predictions(5), predictions(5000)
