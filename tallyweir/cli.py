@@ -292,7 +292,11 @@ def build_parser() -> argparse.ArgumentParser:
                     required=parameter.default is parameter.empty,
                     default=parameter.default,
                     choices=PLANS if parameter.name == "plan" else None,
+                    metavar=parameter.name.upper(),
                 )
+    plans = commands.choices["run"]
+    plans.formatter_class = argparse.RawDescriptionHelpFormatter
+    plans.epilog = "plans:\n" + "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in PLANS.items())
     return parser
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark takes a string of over 20 million characters for malformed JSON.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
 _END_FIELD = "_end_of_body"
 
 

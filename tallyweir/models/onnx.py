@@ -1,7 +1,8 @@
 """Pretrained transformer models, exported to ONNX. Needs `onnxruntime` and `tokenizers` on the workers.
 
-A model is a folder or a tar archive with `model.onnx`, `tokenizer.json` and optionally `config.json`,
-as Hugging Face's exporters write them. Language models must be exported without a key-value cache.
+A model is a folder or a tar archive with `model.onnx`, `tokenizer.json` and optionally `config.json` and
+`tokenizer_config.json`, as the usual exporters write them. A language model's key-value cache is used if
+it was exported with one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import json
 import posixpath
 import tarfile
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import compress
 
 import numpy as np
 from pyarrow import fs
@@ -17,8 +20,10 @@ from pyarrow import fs
 from tallyweir.models.runtime import BATCH_SIZE
 from tallyweir.sources.storage import task_file_system
 
-_FILES = ("model.onnx", "tokenizer.json", "config.json")
+_FILES = ("model.onnx", "tokenizer.json", "config.json", "tokenizer_config.json")
 _DEFAULT_CONTEXT = 512
+# How the names of a graph's cache inputs and outputs begin.
+_PAST, _PRESENT = "past_key_values", "present"
 # A language model returns a score per position and word, so memory is bounded by padded tokens per call.
 _TOKENS_PER_CALL = 4096
 
@@ -34,6 +39,27 @@ def _read_model_files(location: str) -> dict[str, bytes]:
         return {name: archive.extractfile(member).read() for name, member in members if name in _FILES}
 
 
+def _batches_by_length(lengths: Sequence[int]) -> Iterator[list[int]]:
+    """Indexes of sequences that run together. They are of similar length, which saves padding."""
+    waiting = sorted(range(len(lengths)), key=lengths.__getitem__)
+    while waiting:
+        size = min(max(_TOKENS_PER_CALL // lengths[waiting[-1]], 1), BATCH_SIZE, len(waiting))
+        yield [waiting.pop() for _ in range(size)]
+
+
+def _padded(id_lists: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences as one matrix, and a mask that is 0 on the padding."""
+    lengths = np.array([len(ids) for ids in id_lists])
+    mask = (np.arange(lengths.max()) < lengths[:, None]).astype(np.int64)
+    ids = np.zeros_like(mask)
+    ids[mask == 1] = np.concatenate(id_lists)
+    return ids, mask
+
+
+def _empty_cache(declared_shape: Sequence[int | str], n_sequences: int) -> np.ndarray:
+    return np.zeros([n_sequences, *[size if isinstance(size, int) else 0 for size in declared_shape[1:]]], np.float32)
+
+
 class OnnxModel:
     """An `Encoder`, `Classifier` or `LanguageModel`, by what its graph's first output is, and its `Tokenizer`."""
 
@@ -50,55 +76,55 @@ class OnnxModel:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._context = config.get("max_position_embeddings", _DEFAULT_CONTEXT)
+        positions = config.get("max_position_embeddings", _DEFAULT_CONTEXT)
+        tokenizer_config = json.loads(files.get("tokenizer_config.json", "{}"))
+        self._context = min(positions, tokenizer_config.get("model_max_length", positions))
         self._end_ids = np.ravel(config.get("eos_token_id", [])).tolist()
+        self._cache_inputs = [each for each in self._session.get_inputs() if each.name.startswith(_PAST)]
 
-    def _outputs(self, id_lists: Sequence[list[int]]) -> Iterator[tuple[int, np.ndarray]]:
-        """Each sequence's index and output. Those of similar length run together, which saves padding."""
-        waiting = sorted(range(len(id_lists)), key=lambda index: len(id_lists[index]))
-        while waiting:
-            size = min(max(_TOKENS_PER_CALL // len(id_lists[waiting[-1]]), 1), BATCH_SIZE, len(waiting))
-            batch = [waiting.pop() for _ in range(size)]
-            yield from zip(batch, self._run([id_lists[index] for index in batch]))
-
-    def _run(self, id_lists: Sequence[list[int]]) -> list[np.ndarray]:
-        """Each sequence's output, without the positions that padding added."""
-        lengths = np.array([len(ids) for ids in id_lists])
-        mask = (np.arange(lengths.max()) < lengths[:, None]).astype(np.int64)
-        ids = np.zeros_like(mask)
-        ids[mask == 1] = np.concatenate(id_lists)
+    def _run(self, ids: np.ndarray, mask: np.ndarray, cache: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+        """The output for `ids`, followed by the new cache. `mask` also covers the positions in `cache`."""
+        cache_names = [each.name for each in self._cache_inputs]
         feeds = {
             "input_ids": ids,
             "attention_mask": mask,
-            "token_type_ids": np.zeros_like(mask),
-            "position_ids": mask.cumsum(axis=1) - 1,
+            "token_type_ids": np.zeros_like(ids),
+            "position_ids": mask.cumsum(axis=1)[:, -ids.shape[1] :] - 1,
+            **dict(zip(cache_names, cache or [_empty_cache(each.shape, len(ids)) for each in self._cache_inputs])),
         }
-        wanted = {each.name: feeds[each.name] for each in self._session.get_inputs()}
-        [output] = self._session.run([self._session.get_outputs()[0].name], wanted)
-        return [row[:length] if row.ndim == 2 else row[None] for row, length in zip(output, lengths)]
+        outputs = [self._session.get_outputs()[0].name, *[name.replace(_PAST, _PRESENT) for name in cache_names]]
+        return self._session.run(outputs, {each.name: feeds[each.name] for each in self._session.get_inputs()})
+
+    def _mean_outputs(self, id_lists: Sequence[list[int]]) -> np.ndarray:
+        """One vector per sequence: the mean over its own tokens, unless the model has pooled them itself."""
+        ids, mask = _padded(id_lists)
+        output = self._run(ids, mask)[0]
+        return output if output.ndim == 2 else (mask[:, None] @ output)[:, 0] / mask.sum(axis=1, keepdims=True)
 
     def encode(self, sentences: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The mean output over each text's tokens. A text longer than the model's context is read in
         windows, weighted by their length, so nothing is cut off."""
-        windows, counts = [], []
+        windows, owners, counts = [], [], []
         for index, sentence in enumerate(sentences):
             encoding = self._tokenizer.encode(sentence, add_special_tokens=False)
             counts.append(len(encoding))
             encoding.truncate(self._context - self._tokenizer.num_special_tokens_to_add(False))
-            pieces = [self._tokenizer.post_process(piece).ids for piece in (encoding, *encoding.overflowing)]
-            windows += [(index, ids) for ids in pieces if ids]
-
-        sums, weights = None, np.zeros((len(sentences), 1))
-        for index, output in self._outputs([ids for _, ids in windows]):
-            owner, ids = windows[index]
-            if sums is None:
-                sums = np.zeros((len(sentences), output.shape[1]))
-            sums[owner] += output.mean(axis=0, dtype=np.float64) * len(ids)
-            weights[owner] += len(ids)
-        if sums is None:
-            sums = np.zeros((len(sentences), self._run([[0]])[0].shape[1]))
+            for piece in (encoding, *encoding.overflowing):
+                if ids := self._tokenizer.post_process(piece).ids:
+                    windows.append(ids)
+                    owners.append(index)
+
+        sums, weights = np.zeros((len(sentences), self._width)), np.zeros((len(sentences), 1))
+        for batch in _batches_by_length([len(ids) for ids in windows]):
+            for index, vector in zip(batch, self._mean_outputs([windows[index] for index in batch])):
+                sums[owners[index]] += vector * len(windows[index])
+                weights[owners[index]] += len(windows[index])
         return sums / np.maximum(weights, 1), np.array(counts)
 
+    @cached_property
+    def _width(self) -> int:
+        return self._mean_outputs([[0]]).shape[1]
+
     def class_scores(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The softmax of each text's mean logits."""
         logits, counts = self.encode(texts)
@@ -114,11 +140,27 @@ class OnnxModel:
     def generate(self, prompts: Sequence[list[int]], max_new_tokens: int) -> list[list[int]]:
         """Greedy decoding. Each step sees as many of the latest tokens as the model's context holds."""
         sequences = [list(prompt) for prompt in prompts]
-        active = [sequence for sequence in sequences if sequence]
-        for _ in range(max_new_tokens):
-            if not active:
-                break
-            for index, logits in self._outputs([sequence[-self._context :] for sequence in active]):
-                active[index].append(int(logits[-1].argmax()))
-            active = [sequence for sequence in active if sequence[-1] not in self._end_ids]
+        started = [sequence for sequence in sequences if sequence]
+        for batch in _batches_by_length([len(sequence) + max_new_tokens for sequence in started]):
+            self._extend([started[index] for index in batch], max_new_tokens)
         return sequences
+
+    def _extend(self, sequences: list[list[int]], steps: int) -> None:
+        """Append up to `steps` tokens to each sequence, stopping after its end token."""
+        cache, mask = [], None
+        for _ in range(steps):
+            if cache and mask.shape[1] < self._context:
+                ids, fed = _padded([sequence[-1:] for sequence in sequences])
+                mask = np.hstack([mask, fed])
+            else:
+                ids, fed = _padded([sequence[-self._context :] for sequence in sequences])
+                cache, mask = [], fed
+            logits, *cache = self._run(ids, mask, cache)
+            chosen = logits[np.arange(len(ids)), fed.sum(axis=1) - 1].argmax(axis=1)
+            for sequence, token in zip(sequences, chosen.tolist()):
+                sequence.append(token)
+            going_on = ~np.isin(chosen, self._end_ids)
+            if not going_on.any():
+                return
+            sequences = list(compress(sequences, going_on))
+            cache, mask = [layer[going_on] for layer in cache], mask[going_on]

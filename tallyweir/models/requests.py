@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json_fields import as_string, as_strings, parse_object
+from tallyweir.functions.json_fields import ANY_STRING_LENGTH, as_string, as_strings, parse_object
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.sources.folders import numbered_lines
 from tallyweir.sources.tables import SCHEMAS
@@ -26,7 +26,7 @@ def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
     A damaged log line has no id, and its whole text stands in for the body.
     """
     reader = spark.read.schema(f"{SCHEMAS['embed_requests']}, _corrupt_record string")
-    logged = reader.json(folder, recursiveFileLookup=True)
+    logged = reader.options(**ANY_STRING_LENGTH).json(folder, recursiveFileLookup=True)
     return logged.select("record_id", "file_path", F.coalesce("body", "_corrupt_record").alias("body"))
 
 

@@ -94,8 +94,9 @@ def moving_means(totals: DataFrame, keys: Sequence[str], span_minutes: int) -> D
         raise ValueError("span_minutes must be at least 1")
     # Only minutes within a span of some data go through the window; the empty rest is filled afterwards.
     near = _expand(_with_reach(totals, keys), keys, ["n_values", "total"], F.col("_at"), span_minutes)
-    frame = Window.partitionBy(*keys).orderBy(minute_number(F.col("minute"))).rangeBetween(1 - span_minutes, 0)
-    moving = near.withColumns({name: F.sum(name).over(frame) for name in ("n_values", "total")})
+    frame = Window.partitionBy(*keys).orderBy("_at").rangeBetween(1 - span_minutes, 0)
+    sums = [F.sum(name).over(frame).alias(name) for name in ("n_values", "total")]
+    moving = near.withColumn("_at", minute_number(F.col("minute"))).select(*keys, "minute", *sums)
     return fill_minutes(moving, keys).select(
         *keys, "minute", F.coalesce("n_values", F.lit(0)).alias("n_values"), mean_of_totals().alias("moving_mean")
     )

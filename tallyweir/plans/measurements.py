@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.operators.minute_series import minute_gaps, moving_means
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.session import materialize, scratch_folder
-from tallyweir.sources.tables import read_table, stream_as, table_path
+from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming import minutes as minute_streams
 from tallyweir.streaming import queue as queue_streams
 from tallyweir.streaming.runner import replay, time_slices
@@ -30,13 +30,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_queue(spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame, str], StreamingQuery]) -> str:
     """Feed the deliveries to a streaming job in order, and return its output folder."""
-    inbox, output = scratch_folder(spark, "queue"), scratch_folder(spark, "output")
-    replay(
-        _deliveries(spark, data_dir),
-        "delivered_at",
-        inbox,
-        lambda: start_job(stream_as(spark, inbox, "queue_messages"), output),
-    )
+    output = scratch_folder(spark, "output")
+    replay(_deliveries(spark, data_dir).drop("sent_at"), "delivered_at", lambda stream: start_job(stream, output))
     return output
 
 

@@ -13,7 +13,7 @@ from tallyweir.models.tasks import embed_sentences
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.operators.vectors import mean_pool
 from tallyweir.session import scratch_folder
-from tallyweir.sources.tables import read_table, stream_as, table_path
+from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming.prompts import start_endpoint, stored_responses
 from tallyweir.streaming.runner import replay
 
@@ -29,14 +29,9 @@ def _request_log(spark: SparkSession, data_dir: str) -> str:
 
 
 def _replay_prompts(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    model = _model(spark, data_dir, task)
-    inbox, output = scratch_folder(spark, "prompts"), scratch_folder(spark, "endpoint")
-    replay(
-        read_table(spark, data_dir, "prompt_requests"),
-        "ts",
-        inbox,
-        lambda: start_endpoint(stream_as(spark, inbox, "prompt_requests"), model, task, output),
-    )
+    model, output = _model(spark, data_dir, task), scratch_folder(spark, "endpoint")
+    requests = read_table(spark, data_dir, "prompt_requests")
+    replay(requests, "ts", lambda stream: start_endpoint(stream, model, task, output))
     return stored_responses(spark, output)
 
 

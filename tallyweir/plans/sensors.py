@@ -9,10 +9,10 @@ from tallyweir.functions.numbers import is_finite
 from tallyweir.functions.thermistor import in_range
 from tallyweir.session import scratch_folder
 from tallyweir.sources.outputs import KeyedTable, publish
-from tallyweir.sources.tables import read_table, stream_as, table_path
+from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming import minutes as minute_streams
 from tallyweir.streaming import readings as reading_streams
-from tallyweir.streaming.runner import replay
+from tallyweir.streaming.runner import Stage, replay
 from tallyweir.telemetry import messages, readings, registry, statistics
 from tallyweir.telemetry.calibration import calibrate
 from tallyweir.telemetry.ingest import SensorIngest, ingest_readings
@@ -37,6 +37,10 @@ def _in_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.with_resistance(_readings(spark, data_dir)).where(in_range(F.col("resistance")))
 
 
+def _replay_readings(spark: SparkSession, data_dir: str, *stages: Stage) -> None:
+    replay(_readings(spark, data_dir).select(*READING_COLUMNS), "ts", *stages)
+
+
 def sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor job and return the measurements it accepted."""
     source, sensors = table_path(data_dir, "sensor_readings"), _working_registry(spark, data_dir)
@@ -131,51 +135,34 @@ def calibrated_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings through the streaming sensor job and return its measurements."""
-    inbox, output = scratch_folder(spark, "readings"), scratch_folder(spark, "ingest")
-    sensors = _working_registry(spark, data_dir).folder
-    replay(
-        _readings(spark, data_dir),
-        "ts",
-        inbox,
-        lambda: reading_streams.start_ingest(stream_as(spark, inbox, "sensor_readings"), sensors, output),
-    )
+    sensors, output = _working_registry(spark, data_dir).folder, scratch_folder(spark, "ingest")
+    _replay_readings(spark, data_dir, lambda stream: reading_streams.start_ingest(stream, sensors, output))
     return SensorIngest(spark, sensors, output).measurements.read().select(*MEASUREMENT_COLUMNS)
 
 
 def readings_to_minute_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings through two streams, the second reading the messages of the first."""
-    inbox, ingested, reported = (scratch_folder(spark, label) for label in ("readings", "ingest", "report"))
+    ingested, reported = scratch_folder(spark, "ingest"), scratch_folder(spark, "report")
     sensors = _working_registry(spark, data_dir).folder
     sent = SensorIngest(spark, sensors, ingested).messages.folder
-    replay(
-        _readings(spark, data_dir),
-        "ts",
-        inbox,
-        lambda: reading_streams.start_ingest(stream_as(spark, inbox, "sensor_readings"), sensors, ingested),
-        lambda: minute_streams.start_message_means(spark, sent, reported),
+    _replay_readings(
+        spark,
+        data_dir,
+        lambda stream: reading_streams.start_ingest(stream, sensors, ingested),
+        lambda _: minute_streams.start_message_means(spark, sent, reported),
     )
     return minute_streams.publish_report(spark, reported)
 
 
 def reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings and return those that repeat no payload kept in the hour before."""
-    inbox, output = scratch_folder(spark, "readings"), scratch_folder(spark, "deduplicated")
-    replay(
-        _readings(spark, data_dir),
-        "ts",
-        inbox,
-        lambda: reading_streams.start_deduplication(stream_as(spark, inbox, "sensor_readings"), output),
-    )
+    output = scratch_folder(spark, "deduplicated")
+    _replay_readings(spark, data_dir, lambda stream: reading_streams.start_deduplication(stream, output))
     return reading_streams.kept_readings(spark, output).read().select(*READING_COLUMNS)
 
 
 def registry_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the readings into the registry and return it, with the time each sensor failed."""
-    inbox, sensors = scratch_folder(spark, "readings"), _working_registry(spark, data_dir)
-    replay(
-        _readings(spark, data_dir),
-        "ts",
-        inbox,
-        lambda: reading_streams.start_registry_updates(stream_as(spark, inbox, "sensor_readings"), sensors.folder),
-    )
+    sensors = _working_registry(spark, data_dir)
+    _replay_readings(spark, data_dir, lambda stream: reading_streams.start_registry_updates(stream, sensors.folder))
     return sensors.read()

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.shaping import rows_per_core
-from tallyweir.session import run_together, settings, ship_package, temporary_tables
+from tallyweir.session import run_together, scratch_folder, settings, ship_package, temporary_tables
 from tallyweir.sources import storage
 
+Stage = Callable[[DataFrame], StreamingQuery]
+
 # Some state never expires, so unless the session says otherwise it is kept on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,18 +60,20 @@ def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return [rows.where(lower & upper) for lower, upper in zip(after, until)]
 
 
-def replay(rows: DataFrame, time: str, inbox: str, *stages: Callable[[], StreamingQuery], slices: int = 2) -> None:
-    """Backfill streams from a stored table, in order of `time`.
+def replay(rows: DataFrame, time: str, *stages: Stage, slices: int = 2) -> None:
+    """Backfill streaming jobs from a stored table, in order of `time`.
 
-    One period at a time lands in the folder `inbox`. After each, every stage is started from its
-    checkpoint and run until it has caught up.
+    All rows arrive on a stream, one period at a time. After each, every stage is started on that
+    stream from its checkpoint and run until it has caught up.
     """
     spark = rows.sparkSession
-    file_rows = rows_per_core(rows) // slices
+    inbox, file_rows = scratch_folder(spark, "inbox"), rows_per_core(rows) // slices
     writers = [period.write.option("maxRecordsPerFile", file_rows) for period in time_slices(rows, time, slices)]
     waiting = [f"{inbox}/_waiting/period-{number}" for number in range(len(writers))]
     run_together(spark, [partial(writer.parquet, path) for writer, path in zip(writers, waiting)])
+
+    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     for number, path in enumerate(waiting):
         storage.rename(spark, path, f"{inbox}/period-{number}")
         for start_stage in stages:
-            start_stage().awaitTermination()
+            start_stage(stream).awaitTermination()

@@ -31,24 +31,52 @@ def _matrix(name, values):
     return _message(*[(1, size) for size in values.shape], (2, _FLOAT), (8, name), (9, values.astype("<f4").tobytes()))
 
 
-def _port(name, kind):
-    return _message((1, name), (2, _message((1, _message((1, kind))))))
+def _port(name, kind, shape=()):
+    sizes = [(1, _message((1 if isinstance(size, int) else 2, size))) for size in shape]
+    tensor = _message((1, kind), (2, _message(*sizes))) if shape else _message((1, kind))
+    return _message((1, name), (2, _message((1, tensor))))
 
 
-def token_model(embedding, projection):
-    """A graph whose output for each token is `embedding[token] @ projection`."""
+def _node(operation, inputs, output, **attributes):
+    """One step of a graph; its attributes are integers or text."""
+    settings = [
+        _message((1, name), (3, value), (20, 2)) if isinstance(value, int) else _message((1, name), (4, value), (20, 3))
+        for name, value in attributes.items()
+    ]
+    return _message(*[(1, name) for name in inputs], (2, output), (4, operation), *[(5, each) for each in settings])
+
+
+def _model(nodes, embedding, projection, inputs=(), outputs=()):
+    """A graph that embeds `input_ids`, runs `nodes` from `embedded` to `hidden`, and projects that."""
+    first = _node("Gather", ["embedding", "input_ids"], "embedded")
     graph = _message(
-        (1, _message((1, "embedding"), (1, "input_ids"), (2, "embedded"), (4, "Gather"))),
-        (1, _message((1, "embedded"), (1, "projection"), (2, "output"), (4, "MatMul"))),
-        (2, "token_model"),
+        *[(1, node) for node in [first, *nodes, _node("MatMul", ["hidden", "projection"], "output")]],
+        (2, "model"),
         (5, _matrix("embedding", np.asarray(embedding))),
         (5, _matrix("projection", np.asarray(projection))),
-        (11, _port("input_ids", _INT64)),
-        (12, _port("output", _FLOAT)),
+        *[(11, port) for port in [_port("input_ids", _INT64), *inputs]],
+        *[(12, port) for port in [_port("output", _FLOAT), *outputs]],
     )
     return _message((1, 8), (7, graph), (8, _message((2, 17))))
 
 
+def token_model(embedding, projection):
+    """A graph whose output for each token is `embedding[token] @ projection`."""
+    return _model([_node("Identity", ["embedded"], "hidden")], embedding, projection)
+
+
+def context_model(embedding, projection, cached):
+    """Like `token_model`, but each embedding is first multiplied by the sum of all unmasked ones."""
+    past, present = ["past_key_values.0.key"] if cached else [], "present.0.key"
+    nodes = [
+        _node("Concat", [*past, "embedded"], present, axis=1),
+        _node("Cast", ["attention_mask"], "weights", to=_FLOAT),
+        _node("Einsum", ["weights", present, "embedded"], "hidden", equation="bs,bsh,bth->bth"),
+    ]
+    cache = [_port(name, _FLOAT, ["batch", "past", embedding.shape[1]]) for name in past]
+    return _model(nodes, embedding, projection, [_port("attention_mask", _INT64), *cache], [_port(present, _FLOAT)])
+
+
 def word_tokenizer(tokens, special=()):
     """Lower-cases and splits into words. Unknown ones get the id after the last token."""
     tokenizer = Tokenizer(models.WordLevel({token: index for index, token in enumerate([*tokens, UNKNOWN])}, UNKNOWN))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyweir.models import tasks
 from tallyweir.models.jobs import embed_folder, open_model
 from tallyweir.models.onnx import OnnxModel
+from tallyweir.models.requests import parse_requests
 from tallyweir.models.runtime import Model
 from tallyweir.sources.outputs import read_published
 from tests import onnx_archives
@@ -99,3 +100,31 @@ def test_an_onnx_model_also_loads_from_a_folder(tmp_path):
         (tmp_path / name).write_bytes(content)
     vectors, counts = OnnxModel(str(tmp_path)).encode(["c"])
     assert (vectors.tolist(), counts.tolist()) == ([[0, 0, 1, 0, 0, 0]], [1])
+
+
+@pytest.mark.parametrize("cached", [False, True])
+@pytest.mark.parametrize("context", [12, 64])
+def test_batched_generation_equals_decoding_each_prompt_alone(tmp_path, cached, context):
+    pick = np.random.default_rng(0)
+    embedding, projection = pick.integers(-5, 6, (30, 8)), pick.integers(-5, 6, (8, 30))
+    graph, tokenizer = onnx_archives.context_model(embedding, projection, cached), onnx_archives.word_tokenizer(TOKENS)
+    files = onnx_archives.model_files(graph, tokenizer, max_position_embeddings=context, eos_token_id=[3, 4])
+    (tmp_path / "model.tar.gz").write_bytes(onnx_archives.archive(files))
+
+    def decoded(prompt):
+        tokens = list(prompt)
+        for _ in range(10):
+            seen = embedding[tokens[-context:]]
+            tokens.append(int((seen.sum(axis=0) * seen[-1] @ projection).argmax()))
+            if tokens[-1] in (3, 4):
+                break
+        return tokens
+
+    prompts = [pick.integers(0, 30, 1 + index % 9).tolist() for index in range(50)]
+    assert OnnxModel(str(tmp_path / "model.tar.gz")).generate(prompts, 10) == list(map(decoded, prompts))
+
+
+def test_a_sentence_of_any_length_is_read_whole(spark):
+    body = F.format_string('{"inputs": "%s"}', F.repeat(F.lit("cat "), F.col("n_words")))
+    parsed = parse_requests(spark.range(5_100_000, 5_100_001).toDF("n_words").select(body.alias("body")))
+    assert rows_of(parsed.select("form", F.length(F.col("sentences")[0]))) == [("string", 20_400_000)]
