@@ -230,7 +230,7 @@ def stream_registry(spark: SparkSession, source: str, registry: str, every: str
 @command
 def stream_report(spark: SparkSession, messages: str, output: str) -> None:
     """Catch up on the messages that stream-sensors wrote and publish the minute report."""
-    minutes.start_message_means(spark, messages, output).awaitTermination()
+    minutes.start_message_totals(spark, messages, output).awaitTermination()
     minutes.publish_report(spark, output)
 
 

@@ -54,8 +54,8 @@ def round_exact(value: Column, places: int = 2) -> Column:
 
 
 def long_array(values: Iterable[int]) -> Column:
-    """A constant array, sent to the JVM in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{int(value)}L' for value in values)})").cast("array<bigint>")
+    """A constant array. Built from one string, it stays a single node of the plan however long it is."""
+    return F.split(F.lit(",".join(str(int(value)) for value in values)), ",").cast("array<bigint>")
 
 
 def uniform(seed: int, *parts: Column | str) -> Column:

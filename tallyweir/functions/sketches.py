@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
+_MERGE_GROUPS = 256
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -15,3 +16,8 @@ def distinct_sketch(value: Column) -> Column:
     They are hashed first because the sketch would skip empty strings.
     """
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+
+
+def merge_group() -> Column:
+    """An extra key for a first merge of sketches. Without it, one task would get a sketch from every other."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")

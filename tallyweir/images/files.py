@@ -64,7 +64,7 @@ class ImageFolder:
             F.col("image.data").alias("pixels"),
         )
         cut_off = LookupTable(self.files.where("cut_off").select("file_path"), ["file_path"], stored=True)
-        return cut_off.join(decoded, "left_anti")
+        return cut_off.join(decoded, "left_anti", unique_keys=True)
 
     def describe(self) -> DataFrame:
         """Every file's `n_bytes`, whether it `decoded`, and if so its size and mean colour."""

@@ -84,7 +84,8 @@ def concatenate(images: DataFrame, batch_size: int = IMAGES_PER_BATCH, side: int
 
     ranked = with_index(images.select("image_id"), ["image_id"])
     batch_ids = ranked.select("image_id", F.expr(f"index div {batch_size:d}").alias("batch_id"))
-    placed = LookupTable(batch_ids, ["image_id"], stored=True).join(steps.transform_images(images, shrink), "inner")
+    shrunk = steps.transform_images(images, shrink)
+    placed = LookupTable(batch_ids, ["image_id"], stored=True).join(shrunk, "inner", unique_keys=True)
     spread = placed.repartition(task_count(images.sparkSession), "batch_id")
     return spread.groupBy("batch_id").applyInArrow(
         stack_planes, "batch_id bigint, image_ids array<bigint>, shape array<int>, tensor binary"

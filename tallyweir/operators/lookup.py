@@ -34,13 +34,16 @@ class LookupTable:
         row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + overhead
         self.fits_in_memory = (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """`rows` joined to this table; `how` is left, inner, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "left", unique_keys: bool = False) -> DataFrame:
+        """`rows` joined to this table; `how` is left, inner, left_semi or left_anti.
+
+        Pass `unique_keys` if no two of `rows` share a key, which saves the search for hot ones.
+        """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join")
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        pieces = hot_key_pieces(rows, self.keys)
+        pieces = None if unique_keys else hot_key_pieces(rows, self.keys)
         if pieces is None:
             return rows.join(self.rows, self.keys, how)
         # The partition id spreads even identical rows, and a rerun task repeats the same salts.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.functions.times import microseconds
-from tallyweir.operators.lookup import lookup
+from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.skew import hot_key_pieces
 from tallyweir.session import ship_package
 
@@ -68,8 +68,8 @@ def flag_repeats(
         phased = candidates.withColumn("_phase", F.floor(F.pmod(F.unix_micros(time), F.lit(span)) / span * count))
         thinned = walk(phased, [*keys, "_phase"], restart_each_period=True).where(~F.col("is_repeat"))
         candidates = thinned.drop("_phase", "is_repeat")
-    kept = walk(candidates, keys).where(~F.col("is_repeat"))
-    flagged = lookup(hot, kept.select(*identity, "is_repeat"), identity).fillna({"is_repeat": True})
+    kept = walk(candidates, keys).where(~F.col("is_repeat")).select(*identity, "is_repeat")
+    flagged = LookupTable(kept, identity).join(hot, unique_keys=True).fillna({"is_repeat": True})
     return walk(rows.where(pieces == 1), keys).unionByName(flagged)
 
 

@@ -149,7 +149,7 @@ def readings_to_minute_report_stream(spark: SparkSession, data_dir: str) -> Data
         spark,
         data_dir,
         lambda stream: reading_streams.start_ingest(stream, sensors, ingested),
-        lambda _: minute_streams.start_message_means(spark, sent, reported),
+        lambda _: minute_streams.start_message_totals(spark, sent, reported),
     )
     return minute_streams.publish_report(spark, reported)
 

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -114,4 +115,11 @@ def task_file_system(location: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, authority, path = match.groups()
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}{path}")
+    system, root = _arrow_file_system(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    return system, root.rstrip("/") + path
+
+
+@cache
+def _arrow_file_system(root_uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Only the root is parsed as a URI, since Hadoop's paths are not escaped, and it is connected to once."""
+    return arrow_fs.FileSystem.from_uri(root_uri)

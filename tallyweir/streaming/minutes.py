@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,59 +27,63 @@ def _window_totals(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/minutes", schema, ["location_id", "minute", "window_start"])
 
 
-def _measured(messages: DataFrame) -> DataFrame:
+def _reportable(messages: DataFrame) -> DataFrame:
     use_utc(messages.sparkSession)
-    return decode(messages).where(is_reportable() & F.col("temperature").isNotNull())
+    return decode(messages).where(is_reportable())
 
 
-def _start_totals(
-    measured: DataFrame, clock: Column, lateness: timedelta, output: str, every: str | None
+def start_minute_means(
+    deliveries: DataFrame, output: str, lateness: timedelta = ALLOWED_LATENESS, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the minutes that each micro-batch changes. The watermark frees the state of closed ones."""
-    table = _window_totals(measured.sparkSession, output)
+    """Keep `minute_means` of the messages that are delivered at most `lateness` after their time.
+
+    Each micro-batch upserts the minutes it changes, and the watermark frees the state of closed ones.
+    It follows a message's own time but never runs ahead of its delivery, so one sensor with a clock
+    set to next year cannot close everyone else's minutes.
+    """
+    in_time = microseconds_between(F.col("event_time"), F.col("delivered_at")) <= microseconds(lateness)
+    minute, clock = F.date_trunc("minute", "event_time"), F.least("event_time", "delivered_at")
     totals = (
-        measured.withColumns({"minute": F.date_trunc("minute", "event_time"), "clock": clock})
-        .select("location_id", "temperature", "minute", "clock")
+        _reportable(deliveries)
+        .where(in_time & F.col("temperature").isNotNull())
+        .select("location_id", "temperature", minute.alias("minute"), clock.alias("clock"))
         .withWatermark("clock", f"{microseconds(lateness)} microseconds")
         .groupBy("location_id", "minute", F.window("clock", "1 minute"))
         .agg(*value_totals(F.col("temperature")))
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
+    table = _window_totals(deliveries.sparkSession, output)
     return start(totals, lambda changed, _batch: table.upsert(changed), output, every, mode="update")
 
 
-def start_minute_means(
-    deliveries: DataFrame, output: str, lateness: timedelta = ALLOWED_LATENESS, every: str | None = None
-) -> StreamingQuery:
-    """Keep `minute_means` of the messages that are delivered at most `lateness` after their time.
+def minute_means(spark: SparkSession, output: str) -> DataFrame:
+    """The rounded mean `temperature` and `n_values` of every stored minute, open ones included."""
+    totals = merge_totals(_window_totals(spark, output).read(), LOCATION).withColumn("mean", mean_of_totals())
+    return totals.select("location_id", "minute", round_exact(F.col("mean")).alias("temperature"), "n_values")
 
-    The watermark follows a message's own time but never runs ahead of its delivery. One sensor with
-    a clock set to next year therefore cannot close everyone else's minutes.
-    """
-    in_time = microseconds_between(F.col("event_time"), F.col("delivered_at")) <= microseconds(lateness)
-    clock = F.least("event_time", "delivered_at")
-    return _start_totals(_measured(deliveries).where(in_time), clock, lateness, output, every)
+
+def _message_totals(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/message_totals", _TOTALS_SCHEMA)
 
 
-def start_message_means(spark: SparkSession, messages: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep `minute_means` of the JSON lines that the sensor job writes to the folder `messages`.
+def start_message_totals(spark: SparkSession, messages: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Sum up, for `publish_report`, the JSON lines that the sensor job writes to the folder `messages`.
 
-    That job's batches appear whole and are read whole, so disorder within one loses nothing.
+    Totals of micro-batches can simply be added, so this needs no watermark and no message is too late.
     """
-    lines = spark.readStream.text(messages, recursiveFileLookup=True).toDF("body")
-    return _start_totals(_measured(lines), F.col("event_time"), ALLOWED_LATENESS, output, every)
+    totals = _message_totals(spark, output)
 
+    def store(rows: DataFrame, batch: int) -> None:
+        totals.append(batch, minute_totals(rows, LOCATION, "event_time", "temperature"))
 
-def minute_means(spark: SparkSession, output: str) -> DataFrame:
-    """The rounded mean `temperature` and `n_values` of every stored minute, open ones included."""
-    totals = merge_totals(_window_totals(spark, output).read(), LOCATION).withColumn("mean", mean_of_totals())
-    return totals.select("location_id", "minute", round_exact(F.col("mean")).alias("temperature"), "n_values")
+    lines = spark.readStream.text(messages, recursiveFileLookup=True).toDF("body")
+    return start(_reportable(lines).select("location_id", "event_time", "temperature"), store, output, every)
 
 
 def publish_report(spark: SparkSession, output: str) -> DataFrame:
-    """Store the gap-filled `report` of the stored minutes. A stream itself emits nothing for silence."""
-    report = minute_report(merge_totals(_window_totals(spark, output).read(), LOCATION))
+    """Store the gap-filled `report` of all messages summed up so far. A stream itself emits nothing for silence."""
+    report = minute_report(merge_totals(_message_totals(spark, output).read(), LOCATION))
     return publish(report.withColumnRenamed("n_rows", "n_readings"), f"{output}/report")
 
 
@@ -95,7 +99,6 @@ def start_hourly_reports(deliveries: DataFrame, output: str) -> StreamingQuery:
     catches up on several runs, and one that comes early has its last run completed by the next.
     """
     spark = deliveries.sparkSession
-    use_utc(spark)
     arrived = BatchLog(spark, f"{output}/totals", f"run_at timestamp, {_TOTALS_SCHEMA}")
     reports = run_reports(spark, output)
 
@@ -107,5 +110,5 @@ def start_hourly_reports(deliveries: DataFrame, output: str) -> StreamingQuery:
             reports.upsert(minute_report(merge_totals(touched, _RUN_KEYS), _RUN_KEYS))
 
     run_at = F.date_trunc("hour", "delivered_at") + F.lit(timedelta(hours=1))
-    usable = decode(deliveries).where(is_reportable())
-    return start(usable.select(run_at.alias("run_at"), "location_id", "event_time", "temperature"), report, output)
+    usable = _reportable(deliveries).select(run_at.alias("run_at"), "location_id", "event_time", "temperature")
+    return start(usable, report, output)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.session import materialize
 from tallyweir.sources.outputs import BatchLog
-from tallyweir.streaming.runner import start
+from tallyweir.streaming.runner import require_checkpoint, start
 from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
 from tallyweir.telemetry.readings import READING_COLUMNS, REPEAT_HORIZON
@@ -19,6 +19,7 @@ from tallyweir.telemetry.registry import open_registry, sensors_heard, upsert_ch
 def start_ingest(readings: DataFrame, registry: str, output: str, every: str | None = None) -> StreamingQuery:
     """Run `SensorIngest` on every micro-batch. For input in event order, results equal the batch job's."""
     job = SensorIngest(readings.sparkSession, registry, output)
+    require_checkpoint(job.measurements, output)
     return start(readings.select(*READING_COLUMNS), job.process, output, every)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.shaping import rows_per_core
-from tallyweir.session import run_together, scratch_folder, settings, ship_package, temporary_tables
+from tallyweir.session import run_together, scratch_folder, settings, ship_package, task_count, temporary_tables
 from tallyweir.sources import storage
+from tallyweir.sources.outputs import BatchLog
 
 Stage = Callable[[DataFrame], StreamingQuery]
 
@@ -22,6 +24,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ROWS_PER_PARTITION = 1_000_000
 
 
 def start(
@@ -49,6 +52,12 @@ def start(
         return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
+def require_checkpoint(log: BatchLog, output: str) -> None:
+    """Refuse to start afresh on numbered batches: the stream would count from 0 and take them for its own."""
+    if not storage.exists(log.spark, f"{output}/_checkpoint") and any(name.isdigit() for name in log.batches()):
+        raise ValueError(f"{log.folder} holds batches, but there is no stream checkpoint under {output}")
+
+
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Cut all `rows` into up to `count` consecutive periods of similar size."""
     instant = F.unix_micros(time)
@@ -67,13 +76,16 @@ def replay(rows: DataFrame, time: str, *stages: Stage, slices: int = 2) -> None:
     stream from its checkpoint and run until it has caught up.
     """
     spark = rows.sparkSession
-    inbox, file_rows = scratch_folder(spark, "inbox"), rows_per_core(rows) // slices
-    writers = [period.write.option("maxRecordsPerFile", file_rows) for period in time_slices(rows, time, slices)]
+    inbox, share = scratch_folder(spark, "inbox"), rows_per_core(rows)
+    writers = [period.write.option("maxRecordsPerFile", share // slices) for period in time_slices(rows, time, slices)]
     waiting = [f"{inbox}/_waiting/period-{number}" for number in range(len(writers))]
     run_together(spark, [partial(writer.parquet, path) for writer, path in zip(writers, waiting)])
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    for number, path in enumerate(waiting):
-        storage.rename(spark, path, f"{inbox}/period-{number}")
-        for start_stage in stages:
-            start_stage(stream).awaitTermination()
+    # Spark never coalesces the partitions of state, so a small table gets no more of them than cores.
+    partitions = min(spark.sparkContext.defaultParallelism * math.ceil(share / _ROWS_PER_PARTITION), task_count(spark))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for number, path in enumerate(waiting):
+            storage.rename(spark, path, f"{inbox}/period-{number}")
+            for start_stage in stages:
+                start_stage(stream).awaitTermination()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.sketches import distinct_sketch
+from tallyweir.functions.sketches import distinct_sketch, merge_group
 from tallyweir.functions.text import null_if_in
 from tallyweir.survey.schema import MISSING_MARKERS
 
@@ -33,9 +33,16 @@ def missing_profile(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def cardinalities(raw: DataFrame) -> DataFrame:
     """Each column's `n_values` and `approx_distinct`; one with few distinct values suits a dimension."""
-    profiles = []
-    for name in _text_columns(raw):
+    partials, profiles = [], []
+    for index, name in enumerate(_text_columns(raw)):
         value = null_if_in(F.col(name), MISSING_MARKERS)
-        estimate = F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct")
-        profiles.append(F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n_values"), estimate))
-    return raw.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        partials += [F.count(value).alias(f"n_{index}"), distinct_sketch(value).alias(f"sketch_{index}")]
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.coalesce(F.sum(f"n_{index}"), F.lit(0)).alias("n_values"),
+                F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{index}")).alias("approx_distinct"),
+            )
+        )
+    sketched = raw.groupBy(merge_group()).agg(*partials)
+    return sketched.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import is_finite
-from tallyweir.functions.sketches import distinct_sketch
+from tallyweir.functions.sketches import distinct_sketch, merge_group
 from tallyweir.functions.thermistor import status_of
 from tallyweir.functions.times import minute_number
 from tallyweir.operators.lookup import lookup
@@ -17,6 +17,8 @@ from tallyweir.session import materialize
 from tallyweir.telemetry.reports import LOCATION, with_event_time
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+# Quantiles are exact for up to this many values, and within about 0.1% in rank for any more.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def _located(measurements: DataFrame) -> DataFrame:
@@ -74,14 +76,18 @@ def status_summary(measurements: DataFrame) -> DataFrame:
     )
 
 
-def temperature_quantiles(
-    measurements: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.0005
-) -> DataFrame:
-    """Each location's named quantiles, from mergeable summaries instead of a sort of its values."""
-    estimates = F.percentile_approx("temperature", list(quantiles.values()), round(1 / rank_error))
-    summary = _finite(measurements).groupBy("location_id").agg(F.count("*").alias("n_values"), estimates.alias("found"))
-    named = [F.col("found")[index].alias(name) for index, name in enumerate(quantiles)]
-    return summary.select("location_id", "n_values", *named)
+def temperature_quantiles(measurements: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Each location's named quantiles, from mergeable KLL sketches instead of a sort of its values."""
+    sketch = F.kll_sketch_agg_double("temperature", _QUANTILE_SKETCH_SIZE)
+    merged = (
+        _finite(measurements)
+        .groupBy("location_id", merge_group())
+        .agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
+        .groupBy("location_id")
+        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    )
+    named = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in quantiles.items()]
+    return merged.select("location_id", "n_values", *named)
 
 
 def active_sensors(readings: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir.plans import measurements
 from tallyweir.sources.outputs import read_published
-from tallyweir.telemetry import dumps, messages
+from tallyweir.telemetry import dumps, messages, statistics
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
 from tallyweir.telemetry.receiver import as_record_lists, receive
 from tallyweir.telemetry.reports import report_batches, write_report
@@ -176,3 +177,11 @@ def test_quantile_estimates_have_the_right_rank(spark, request, folder):
         assert n_values == len(own)
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles):
             assert estimate in own and np.mean(own < estimate) - 0.002 <= share <= np.mean(own <= estimate) + 0.002
+
+
+def test_quantiles_of_a_hot_location_merge_across_many_tasks(spark):
+    location = F.when(F.col("id") < 300_000, "hot").otherwise("single").alias("location_id")
+    rows = spark.range(300_001, numPartitions=20).select(location, F.col("id").cast("double").alias("temperature"))
+    hot, single = rows_of(statistics.temperature_quantiles(rows))
+    assert hot[:2] == ("hot", 300_000) and hot[2:] == pytest.approx([150_000, 285_000, 297_000], abs=600)
+    assert single == ("single", 1, 300_000, 300_000, 300_000)

@@ -3,8 +3,9 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir import session
 from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
-from tallyweir.sources import catalog, outputs
+from tallyweir.sources import catalog, outputs, storage
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
 from tallyweir.sources.folders import numbered_lines, percent_decoded, relative_to, unpack_files
 from tallyweir.sources.outputs import BatchLog, KeyedTable, publish, read_published
@@ -99,3 +100,16 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path, database):
     with pytest.raises(ValueError, match="not an external table"):
         catalog.register_folder(spark, database, "precious", str(tmp_path), "id bigint")
     assert spark.table(f"{database}.precious").count() == 2
+
+
+def test_tasks_reach_remote_files_whose_names_are_no_valid_uri():
+    system, path = storage.task_file_system("mock:/raw files/100% [1].csv")
+    assert path.endswith("raw files/100% [1].csv") and system is storage.task_file_system("mock:/other")[0]
+
+
+def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.never.set")
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        materialize(spark.range(1))

@@ -47,6 +47,23 @@ def test_broken_sensors_and_recent_payloads_survive_restarts(spark, tmp_path, fe
     assert (job.messages.read().count(), job.alerts.read().count()) == (3, 2)
 
 
+def test_a_stream_does_not_take_a_batch_jobs_output_for_its_own(spark, tmp_path, feed):
+    registry = str(tmp_path / "registry")
+    (tmp_path / "measurements/batch-0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no stream checkpoint"):
+        feed("sensor_readings", lambda stream, output: readings.start_ingest(stream, registry, output))()
+
+
+def test_no_message_is_too_late_for_the_report(spark, tmp_path):
+    sent, output = tmp_path / "messages", str(tmp_path / "reported")
+    sent.mkdir()
+    for name, measured in enumerate([[(0, 1.0), (600, 5.0)], [(0, 2.0)]]):
+        (sent / str(name)).write_text("\n".join(delivery(0, 0, *message)[-1] for message in measured))
+        minutes.start_message_totals(spark, str(sent), output).awaitTermination()
+    report = rows_of(minutes.publish_report(spark, output))
+    assert report[:2] == [("A", at(0), 1.5, 2), ("A", at(1), 0.0, 0)] and len(report) == 601
+
+
 def test_the_registry_takes_readings_in_any_order(spark, tmp_path, feed):
     registry = open_registry(spark, str(tmp_path), frame(spark, [("old", None)], "sensor_registry"))
     deliver = feed("sensor_readings", readings.start_registry_updates)

@@ -186,6 +186,7 @@ def test_cardinality_estimates_are_close_and_zero_without_values(spark):
     constant, missing, unique = rows_of(profiling.cardinalities(raw))
     assert (constant, missing) == (("constant", 200_000, 1), ("missing", 0, 0))
     assert unique == ("unique", 200_000, pytest.approx(200_000, rel=0.03))
+    assert_rows(profiling.cardinalities(raw.where("missing = ''")), [(name, 0, 0) for name in raw.columns])
 
 
 def held_out_error_ratio(processed, predictions):
