@@ -16,18 +16,20 @@ from tallyweir.models.jobs import answer_all, embed_folder, open_model
 from tallyweir.plans import images, measurements, models, sensors, survey
 from tallyweir.session import build_session
 from tallyweir.sources import catalog
+from tallyweir.sources.folders import text_lines
 from tallyweir.sources.jdbc import Database
 from tallyweir.sources.outputs import publish, read_published
 from tallyweir.sources.tables import read_as, stream_as
 from tallyweir.streaming import minutes, prompts, queue, readings
-from tallyweir.survey import discovery, loading
+from tallyweir.survey import discovery, imputation, loading
 from tallyweir.survey import jobs as survey_jobs
 from tallyweir.telemetry import dumps, receiver, reports
 from tallyweir.telemetry.calibration import calibrate
-from tallyweir.telemetry.events import read_events
+from tallyweir.telemetry.events import events_as_readings
 from tallyweir.telemetry.ingest import SensorIngest
+from tallyweir.telemetry.messages import write_messages
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.registry import open_registry
+from tallyweir.telemetry.registry import open_registry, register_new, rewrite
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 PLANS = {
@@ -76,9 +78,23 @@ def survey_ingest(
 
 
 @command
-def survey_normalize(spark: SparkSession, database: str, input_table: str, output: str) -> None:
-    """Split the processed table into one fact, three dimension and four bridge tables."""
-    survey_jobs.transform(spark, database, input_table, output)
+def survey_normalize(
+    spark: SparkSession, database: str, input_table: str, output: str, id_store: str | None = None
+) -> None:
+    """Split the processed table into fact, dimensions and bridges. --id-store keeps names' ids between runs."""
+    survey_jobs.transform(spark, database, input_table, output, id_store)
+
+
+@command
+def survey_train(spark: SparkSession, source: str, model: str, seed: int = 0) -> None:
+    """Learn to predict years of paid coding from processed responses, and store the model."""
+    publish(imputation.train(read_as(spark, source, "survey_processed"), seed), model)
+
+
+@command
+def survey_impute(spark: SparkSession, source: str, model: str, output: str) -> None:
+    """Predict years of paid coding for processed responses with a model from survey-train."""
+    publish(imputation.predict(read_as(spark, source, "survey_processed"), read_published(spark, model)), output)
 
 
 @command
@@ -119,6 +135,13 @@ def registry_import(spark: SparkSession, source: str, registry: str) -> None:
     open_registry(spark, registry, read_as(spark, source, "sensor_registry"))
 
 
+@command
+def registry_merge(spark: SparkSession, source: str, registry: str, only_new: bool = False) -> None:
+    """Add the unknown sensors of stored readings to the registry and, unless --only-new, mark failed ones."""
+    sensors, heard = open_registry(spark, registry), read_as(spark, source, "sensor_readings")
+    (register_new(heard, sensors) if only_new else rewrite(sensors, heard)).show()
+
+
 @command
 def sensor_ingest(
     spark: SparkSession,
@@ -131,7 +154,10 @@ def sensor_ingest(
 ) -> None:
     """Turn readings into measurements, messages and alerts. Repeat a --batch number only to retry it."""
     job = SensorIngest(spark, registry, output, calibration=read_published(spark, calibration) if calibration else None)
-    job.process(read_events(spark, source) if json_events else read_as(spark, source, "sensor_readings"), batch)
+    if json_events:
+        job.process(events_as_readings(text_lines(spark, source), batch), batch)
+    else:
+        job.process(read_as(spark, source, "sensor_readings"), batch)
 
 
 @command
@@ -146,6 +172,12 @@ def sensor_calibrate(spark: SparkSession, source: str, output: str) -> None:
     publish(calibrate(read_as(spark, source, "sensor_readings")), output)
 
 
+@command
+def encode_messages(spark: SparkSession, source: str, output: str, multiline: bool = False) -> None:
+    """Turn CSV dumps of measurements into JSON messages, one per line, in the new folder --output."""
+    write_messages(dumps.read_dumps(spark, [source], multiline), output)
+
+
 @command
 def receive(spark: SparkSession, source: str, path: str, output: str, multiline: bool = False) -> None:
     """Batch measurements by location and print the status code. --source is queue or csv."""
@@ -210,9 +242,15 @@ def image_scan(spark: SparkSession, source: str, output: str) -> None:
 
 
 @command
-def stream_sensors(spark: SparkSession, source: str, registry: str, output: str, every: str | None = None) -> None:
-    """Run sensor-ingest on Parquet readings as they arrive."""
-    readings.start_ingest(stream_as(spark, source, "sensor_readings"), registry, output, every).awaitTermination()
+def stream_sensors(
+    spark: SparkSession, source: str, registry: str, output: str, json_events: bool = False, every: str | None = None
+) -> None:
+    """Run sensor-ingest on Parquet readings, or on JSON events, as they arrive."""
+    if json_events:
+        query = readings.start_event_ingest(text_lines(spark, source, streaming=True), registry, output, every)
+    else:
+        query = readings.start_ingest(stream_as(spark, source, "sensor_readings"), registry, output, every)
+    query.awaitTermination()
 
 
 @command

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.json_fields import ANY_STRING_LENGTH, as_string, as_strings, parse_object
 from tallyweir.operators.shaping import evaluate_once
-from tallyweir.sources.folders import numbered_lines
+from tallyweir.sources.folders import number_lines, text_lines
 from tallyweir.sources.tables import SCHEMAS
 
 
@@ -16,7 +16,7 @@ def read_plain_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     Ids count the lines from 0 in order of file name, so results can be matched back to their lines.
     """
-    lines = numbered_lines(spark, folder)
+    lines = number_lines(text_lines(spark, folder))
     return lines.select(F.col("number").alias("record_id"), "file_path", F.col("line").alias("body"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.skew import hot_key_pieces
+from tallyweir.operators.skew import hot_key_pieces, salted_join
 from tallyweir.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tallyweir.broadcastBytes"
@@ -44,12 +44,7 @@ class LookupTable:
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         pieces = None if unique_keys else hot_key_pieces(rows, self.keys)
-        if pieces is None:
-            return rows.join(self.rows, self.keys, how)
-        # The partition id spreads even identical rows, and a rerun task repeats the same salts.
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.rows, self.keys, pieces, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

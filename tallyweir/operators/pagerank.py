@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.shaping import stack
+from tallyweir.operators.skew import hot_key_pieces, salted_join
 from tallyweir.session import materialize
 
 _EVERYONE = -1
@@ -28,10 +29,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     nodes = materialize(nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id()))
     n_nodes = max(nodes.count(), 1)
     transitions = materialize(_transitions(nodes, edges, n_nodes, damping))
+    pieces = hot_key_pieces(transitions, ["source"])
 
     scores = nodes.sparkSession.range(_EVERYONE, 0, numPartitions=1).withColumn("score", F.lit(1 / n_nodes))
     for done in range(1, iterations + 1):
-        passed = transitions.join(scores.withColumnRenamed("id", "source"), "source")
+        passed = salted_join(transitions, scores.withColumnRenamed("id", "source"), ["source"], pieces, "inner")
         scores = passed.groupBy(F.col("target").alias("id")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
             scores = materialize(scores)

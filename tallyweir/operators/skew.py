@@ -1,4 +1,4 @@
-"""Finding keys that hold more rows than one task should get."""
+"""Finding keys that hold more rows than one task should get, and spreading them in a join."""
 
 from __future__ import annotations
 
@@ -34,3 +34,13 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     piece_rows = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), counts.sum() / tasks / 2, 1)
     pieces = np.maximum(np.ceil((counts - np.median(counts)) / piece_rows), 1)
     return F.get(long_array(pieces), bucket) if pieces.max() > 1 else None
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Column | None, how: str) -> DataFrame:
+    """Join with each key of `rows` split into its `hot_key_pieces`, and its row of `table` copied to each piece."""
+    if pieces is None:
+        return rows.join(table, list(keys), how)
+    # The partition id spreads even identical rows, and a rerun task repeats the same salts.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

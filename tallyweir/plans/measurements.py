@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.minute_series import minute_gaps, moving_means
 from tallyweir.operators.shaping import use_all_cores
-from tallyweir.session import materialize, scratch_folder
+from tallyweir.session import scratch_folder
 from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming import minutes as minute_streams
 from tallyweir.streaming import queue as queue_streams
@@ -43,9 +43,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dumped measurements as JSON lines, and return them with the bodies that were written."""
-    encoded = materialize(messages.encode_dump(_measurements(spark, data_dir)))
-    encoded.select("body").write.text(scratch_folder(spark, "messages"))
-    return encoded
+    return messages.write_messages(_measurements(spark, data_dir), scratch_folder(spark, "messages"))
 
 
 def retention_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

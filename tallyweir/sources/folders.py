@@ -69,17 +69,19 @@ def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1))
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line` under a folder with its `file_path`, the time the file was `written`, and a `number`.
-
-    Numbers count from 0 through the files in name order.
-    """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+def text_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """Every `line` under a folder, with its `file_path`, the time the file was `written`, and its `block` there."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(folder, recursiveFileLookup=True).select(
         relative_to(spark, folder, source_path()).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give unshuffled `text_lines` a `number` that counts from 0 through the files in name order."""
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     return with_index(placed, ["file_path", "block", "place"], "number").drop("block", "place")
 
@@ -92,7 +94,7 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     spark = files.sparkSession
     ship_package(spark)
     with staged(spark, folder) as staging:
-        location = storage.make_folder(spark, storage.qualified(spark, staging))
+        location = storage.make_folder(spark, staging)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = storage.task_file_system(location)

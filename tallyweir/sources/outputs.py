@@ -8,6 +8,7 @@ with atomic folder renames.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -31,7 +32,7 @@ MAX_CHANGE_SETS = 16
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to; it becomes `target` if the block succeeds."""
-    staging = f"{target.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex}"
+    staging = f"{posixpath.dirname(storage.qualified(spark, target))}/_staging/{uuid.uuid4().hex}"
     yield staging
     storage.rename(spark, staging, target)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.session import materialize
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.runner import require_checkpoint, start
+from tallyweir.telemetry.events import events_as_readings
 from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
 from tallyweir.telemetry.readings import READING_COLUMNS, REPEAT_HORIZON
@@ -23,6 +24,13 @@ def start_ingest(readings: DataFrame, registry: str, output: str, every: str | N
     return start(readings.select(*READING_COLUMNS), job.process, output, every)
 
 
+def start_event_ingest(lines: DataFrame, registry: str, output: str, every: str | None = None) -> StreamingQuery:
+    """`start_ingest` for streaming `text_lines` of JSON events, which get their id and time on arrival."""
+    job = SensorIngest(lines.sparkSession, registry, output)
+    require_checkpoint(job.measurements, output)
+    return start(lines, lambda rows, batch: job.process(events_as_readings(rows, batch), batch), output, every)
+
+
 def kept_readings(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/readings", ADMITTED_SCHEMA)
 

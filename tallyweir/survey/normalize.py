@@ -15,7 +15,7 @@ from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import stack
 from tallyweir.session import materialize, run_together
 from tallyweir.sources.outputs import current_version, next_version, staged
-from tallyweir.survey.dimensions import NAME_KEY, distinct_names, number_names
+from tallyweir.survey.dimensions import NAME_KEY, distinct_names, merge_names, number_names, open_dimensions
 from tallyweir.survey.schema import ANSWERS, BRIDGES, COUNTRY, DIMENSIONS, FACT, NORMALIZED, Bridge, Dimension
 
 
@@ -55,11 +55,21 @@ def bridge_rows(answers: DataFrame, key: str, ids: LookupTable, bridges: Sequenc
     return ids.join(list_items(answers, key, bridges)).select("bridge", key, F.col("id").alias("item_id"))
 
 
-def normalize(processed: DataFrame) -> dict[str, DataFrame]:
-    """The eight normalized tables by folder name. Identical responses stay separate answers."""
+def stable_name_ids(answers: DataFrame, store: str) -> LookupTable:
+    """Like `name_ids`, but names keep the ids that they have in the folder `store`, and new ones are added there."""
+    stored = open_dimensions(answers.sparkSession, store)
+    merge_names(stored, distinct_names(answers))
+    return LookupTable(stored.read(), NAME_KEY)
+
+
+def normalize(processed: DataFrame, id_store: str | None = None) -> dict[str, DataFrame]:
+    """The eight normalized tables by folder name. Identical responses stay separate answers.
+
+    Names are numbered afresh, so that a new one shifts those after it, unless an `id_store` keeps their ids.
+    """
     # Ids are generated once and stored. Generated per table, they would agree only by luck of partitioning.
     answers = materialize(complete(processed).select(F.monotonically_increasing_id().alias("answer_id"), *ANSWERS))
-    ids = name_ids(answers)
+    ids = stable_name_ids(answers, id_store) if id_store else name_ids(answers)
     tables = {each.folder: ids.rows.where(F.col("kind") == each.kind).select("id", "name") for each in DIMENSIONS}
     tables[FACT] = fact_rows(answers, "answer_id", ids).withColumnRenamed("answer_id", "id")
     for bridge in BRIDGES:
@@ -68,10 +78,10 @@ def normalize(processed: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def write_normalized(processed: DataFrame, output: str) -> dict[str, DataFrame]:
+def write_normalized(processed: DataFrame, output: str, id_store: str | None = None) -> dict[str, DataFrame]:
     """Replace the eight Parquet folders at `output`, all together, and return them as stored."""
     spark = processed.sparkSession
-    tables = normalize(processed)
+    tables = normalize(processed, id_store)
     with staged(spark, next_version(spark, output)) as path:
         run_together(spark, [partial(rows.write.parquet, f"{path}/{folder}") for folder, rows in tables.items()])
     return read_normalized(spark, output)

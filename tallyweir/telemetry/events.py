@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.json_fields import as_identifier, parse_object
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import use_utc
-from tallyweir.sources.folders import numbered_lines
+from tallyweir.sources.folders import number_lines
 
 EVENT_SCHEMA = "sensor_id variant, location_id variant, value variant"
+_IDS_PER_BATCH = 10**12
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn JSON Lines files of events into readings, stamped with the time their file arrived.
+def events_as_readings(lines: DataFrame, batch: int = 0) -> DataFrame:
+    """Turn the `text_lines` of JSON events into readings, stamped with the time their file arrived.
 
     Ids and values may be strings or numbers. A line that is no JSON object becomes a reading with
     that text as its value and no ids, so the sensor job quarantines it.
     """
-    use_utc(spark)
-    events = evaluate_once(numbered_lines(spark, folder), "event", parse_object(F.col("line"), EVENT_SCHEMA))
+    use_utc(lines.sparkSession)
+    events = evaluate_once(number_lines(lines), "event", parse_object(F.col("line"), EVENT_SCHEMA))
     return events.select(
-        F.col("number").alias("reading_id"),
+        (F.col("number") + batch * _IDS_PER_BATCH).alias("reading_id"),
         F.col("written").alias("ts"),
         as_identifier(F.col("event.sensor_id")).alias("sensor_id"),
         as_identifier(F.col("event.location_id")).alias("location_id"),

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.session import run_together
+from tallyweir.session import run_together, use_utc
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.sources.tables import read_as
 from tallyweir.telemetry import messages, readings
@@ -35,6 +35,7 @@ class SensorIngest:
         horizon: timedelta = REPEAT_HORIZON,
         calibration: DataFrame | None = None,
     ):
+        use_utc(spark)
         self.spark = spark
         self.calibration = calibration
         self.registry = open_registry(spark, registry)

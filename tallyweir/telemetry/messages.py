@@ -14,6 +14,8 @@ from tallyweir.functions.thermistor import CRITICAL, status_of
 from tallyweir.functions.times import iso_microseconds, microseconds, microseconds_between, parse_time
 from tallyweir.operators.repeats import first_per_key
 from tallyweir.operators.shaping import evaluate_once
+from tallyweir.session import materialize
+from tallyweir.sources.outputs import staged
 from tallyweir.telemetry.readings import with_temperature
 
 MESSAGE_SCHEMA = "sensor_id variant, location_id variant, temperature variant, status variant, timestamp variant"
@@ -54,6 +56,15 @@ def encode_dump(measurements: DataFrame) -> DataFrame:
     return fields.select(*DECODED_FIELDS, message_body(F.coalesce("event_time", F.current_timestamp())).alias("body"))
 
 
+def write_messages(measurements: DataFrame, folder: str) -> DataFrame:
+    """Write `encode_dump` of the measurements as JSON lines to the new `folder`, and return what was written."""
+    # Stored first, since the time of processing would differ between two evaluations.
+    encoded = materialize(encode_dump(measurements))
+    with staged(measurements.sparkSession, folder) as path:
+        encoded.select("body").write.text(path)
+    return encoded
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add `is_object`, the `DECODED_FIELDS` and the unchecked time text `measured_at` from `body`.
 

@@ -1,3 +1,6 @@
+import json
+import os
+
 import pytest
 
 from tallyweir import cli
@@ -7,8 +10,8 @@ from tests.helpers import at, delivery, rows_of, write_parquet
 from tests.odd_data import HEADER
 
 
-def run(command, **options):
-    cli.main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+def run(*words, **options):
+    cli.main([*words, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -50,6 +53,35 @@ def test_uploads_reach_a_database_one_command_at_a_time(spark, tmp_path, databas
         assert read_published(spark, str(fetched)).count() == 2
 
 
+def test_json_events_stream_through_to_a_report(spark, tmp_path):
+    events, output = tmp_path / "events", tmp_path / "ingested"
+    events.mkdir()
+    for minute, values in enumerate([[2000, 2000, 25000, 1500], [500]]):
+        path = events / f"{minute}.jsonl"
+        sent = [{"sensor_id": 1, "location_id": "A", "value": value} for value in values]
+        path.write_text("\n".join(map(json.dumps, [*sent, {"sensor_id": 2, "location_id": "B", "value": 10 + minute}])))
+        os.utime(path, (at(minute).timestamp(),) * 2)
+        run("stream-sensors", "--json-events", source=events, registry=tmp_path / "registry", output=output)
+    run("stream-report", messages=output / "messages", output=tmp_path)
+    report = read_published(spark, str(tmp_path / "report"))
+    assert rows_of(report) == [("A", at(0), 66.15, 1), ("B", at(0), 325.9, 1), ("B", at(1), 317.95, 1)]
+
+
+def test_dumps_become_messages(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("sensor_id,location_id,temperature,timestamp\n1,020,20,2025-01-01 00:00:00\n")
+    run("encode-messages", source=tmp_path / "dump.csv", output=tmp_path / "messages")
+    sent = spark.read.json(str(tmp_path / "messages"))
+    assert rows_of(sent, "location_id", "status", "timestamp") == [("020", "OK", "2025-01-01T00:00:00.000000")]
+
+
+def test_a_stored_model_imputes_a_later_survey(spark, tmp_path):
+    labelled = [(years, years, years - 4, "X", "School") for years in range(4, 44)]
+    run("survey-train", source=write_parquet(tmp_path / "old", labelled, "survey_processed"), model=tmp_path / "model")
+    later = write_parquet(tmp_path / "new", [(99, 20, None, "Y", "Unseen")], "survey_processed")
+    run("survey-impute", source=later, model=tmp_path / "model", output=tmp_path / "imputed")
+    assert rows_of(read_published(spark, str(tmp_path / "imputed"))) == [(99, None, pytest.approx(16))]
+
+
 def test_a_plan_runs_by_name(spark, odd_dir, capsys):
     run("run", plan="vector_mean_pool", data_dir=odd_dir)
     assert "n_values" in capsys.readouterr().out

@@ -7,11 +7,12 @@ import pytest
 
 from tallyweir.functions.thermistor import DEFAULT_COEFFICIENTS
 from tallyweir.plans import sensors, sensors_sql
+from tallyweir.sources.folders import text_lines
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.sources.tables import read_table
 from tallyweir.telemetry import messages, readings, registry
 from tallyweir.telemetry.calibration import calibrate, control_points
-from tallyweir.telemetry.events import read_events
+from tallyweir.telemetry.events import events_as_readings
 from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
 from tests.helpers import assert_matches_sql, assert_rows, at, crash_on_commit, frame, rows_of, sql_rows, write_tables
@@ -153,7 +154,7 @@ def test_json_events_become_readings(spark, tmp_path):
     ]
     (tmp_path / "events.jsonl").write_text("\n".join(lines))
     expected = [(0, "1", "A", "2000.5"), (1, "2", None, "10"), (2, None, None, lines[2])]
-    assert_rows(read_events(spark, str(tmp_path)).dropna(subset="ts").drop("ts"), expected)
+    assert_rows(events_as_readings(text_lines(spark, str(tmp_path))).dropna(subset="ts").drop("ts"), expected)
 
 
 def test_registering_and_merging_again_change_nothing(spark, known):

@@ -7,7 +7,7 @@ from tallyweir import session
 from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
 from tallyweir.sources import catalog, outputs, storage
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
-from tallyweir.sources.folders import numbered_lines, percent_decoded, relative_to, unpack_files
+from tallyweir.sources.folders import number_lines, percent_decoded, relative_to, text_lines, unpack_files
 from tallyweir.sources.outputs import BatchLog, KeyedTable, publish, read_published
 from tests import odd_data
 from tests.helpers import assert_rows, frame, rows_of
@@ -86,7 +86,7 @@ def test_lines_are_numbered_through_split_files(spark, tmp_path):
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]))
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert rows_of(numbered_lines(spark, str(tmp_path)), "number", "line") == list(enumerate(lines))
+        assert rows_of(number_lines(text_lines(spark, str(tmp_path))), "number", "line") == list(enumerate(lines))
 
 
 def test_unpacking_refuses_paths_that_leave_the_folder(spark, tmp_path):

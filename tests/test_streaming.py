@@ -1,5 +1,7 @@
 """Streams give the same results however they are cut, stopped or crashed."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyweir.functions.thermistor import CRITICAL
@@ -135,3 +137,17 @@ def test_a_micro_batch_leaves_no_intermediate_tables(spark, feed):
     feed("sensor_readings", lambda stream, output: runner.start(stream, handle, output))(reading(0, "a", "1"))
     assert written and not any(storage.exists(spark, path) for path in written)
     assert lasting.count() == 3
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "kept")
+    inbox.mkdir()
+    query = readings.start_deduplication(stream_as(spark, str(inbox), "sensor_readings"), output, every="1 second")
+    try:
+        for minute in (0, 30, 60):
+            written = write_parquet(tmp_path / f"{minute}.parquet", [reading(minute, "a", "1")], "sensor_readings")
+            Path(written).rename(inbox / f"{minute}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(readings.kept_readings(spark, output).read(), "reading_id") == [(0,), (60,)]

@@ -129,6 +129,15 @@ def test_merging_names_never_changes_a_stored_id(spark, tmp_path):
     assert rows_of(stored.read(), "id", "name") == [(1, "m"), (2, "a"), (3, "z")]
 
 
+def test_an_id_store_keeps_ids_when_a_new_name_sorts_first(spark, tmp_path):
+    responses = [(index, 1, 1, name, "E", [name], [], [], []) for index, name in enumerate(["m", "a"])]
+    for n_loaded in (1, 2):
+        processed = frame(spark, responses[:n_loaded], "survey_processed")
+        tables = normalize.normalize(processed, id_store=str(tmp_path))
+    assert rows_of(tables["lang"]) == rows_of(tables["countries"]) == [(1, "m"), (2, "a")]
+    assert_rows(normalize.denormalize(tables), [row[1:] for row in responses])
+
+
 def test_a_workflow_that_stopped_in_mid_load_finishes_without_repeats(spark, tmp_path, database, monkeypatch):
     root = upload(tmp_path, "2023/a.csv", HEADER, "1,1,X,E,Go;Go ;Go,b,c,d", "1,1,X,E,Go;Go ;Go,b,c,d")
     load = Database.load
