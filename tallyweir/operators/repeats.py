@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,75 +33,91 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return grouped.select(*[name if name in keys else f"_first.{name}" for name in rows.columns])
 
 
-def flag_repeats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    identity: Sequence[str],
-    horizon: timedelta,
-    census: DataFrame | None = None,
-) -> DataFrame:
-    """Add `is_repeat`: a row with equal keys, itself no repeat, came less than `horizon` earlier.
+@dataclass(frozen=True)
+class RepeatRule:
+    """A row is a repeat if one with equal `keys`, itself no repeat, came less than `horizon` earlier.
 
     Null keys are equal. The `identity` columns must tell all rows apart; they order equal times.
     Repeats do not extend the horizon, so each answer depends on the previous one and no window
     frame can express the rule. It takes one shuffle by key and a walk along the sorted rows, a
     batch at a time.
 
-    A hot key is thinned out in parallel first. Cut time into periods of one horizon, and each
-    period into phases. A kept row is then either the first row of its period and phase, or the first
-    row a full horizon after a kept row *of the same phase*. So each phase can find, on its own, the
-    few rows that might be kept, and walking only those gives exactly the same answer. Hot keys are
-    looked for in `census`, if given: any superset of `rows` that is cheaper to scan.
+    Hot keys are looked for in `census`, where a method is given one: any superset of the rows that is
+    cheaper to scan.
     """
-    span = microseconds(horizon)
-    if span <= 0:
-        raise ValueError("horizon must be positive")
-    walk = partial(_walk, time=time, identity=identity, span=span)
-    pieces = hot_key_pieces(rows if census is None else census, keys)
-    if pieces is None:
-        return walk(rows, keys)
-
-    hot = rows.where(pieces > 1)
-    candidates = first_per_key(hot.select(*keys, time, *identity), [*keys, time], identity)
-    for count in _PHASE_COUNTS:
-        phased = candidates.withColumn("_phase", F.floor(F.pmod(F.unix_micros(time), F.lit(span)) / span * count))
-        thinned = walk(phased, [*keys, "_phase"], restart_each_period=True).where(~F.col("is_repeat"))
-        candidates = thinned.drop("_phase", "is_repeat")
-    kept = walk(candidates, keys).where(~F.col("is_repeat")).select(*identity, "is_repeat")
-    flagged = LookupTable(kept, identity).join(hot, unique_keys=True).fillna({"is_repeat": True})
-    return walk(rows.where(pieces == 1), keys).unionByName(flagged)
-
-
-def _walk(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    identity: Sequence[str],
-    span: int,
-    restart_each_period: bool = False,
-) -> DataFrame:
-    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Of all earlier batches, only the rows kept within the last horizon still matter.
-        carried = None
-        for batch in batches:
-            joined = batch if carried is None else pa.concat_batches([carried, batch])
-            n_carried = joined.num_rows - batch.num_rows
-            times = joined[time].cast(pa.int64()).to_numpy()
-            # One rising axis for all keys, on which a new key or a long pause is a step of one horizon.
-            steps = np.where(_key_changes(joined, keys), span, np.minimum(np.diff(times, prepend=times[:1]), span))
-            axis, starts = np.cumsum(steps), steps == span
-            starts[:n_carried] = True
-            if restart_each_period:
-                starts[1:] |= np.diff(times // span) != 0
-            kept = _follow_chains(axis, starts, span)
-            yield batch.append_column("is_repeat", pa.array(~kept[n_carried:]))
-            carried = joined.filter(kept & (axis > axis[-1:] - span))
-
-    ship_package(rows.sparkSession)
-    # Sorting by hash first settles most comparisons on one number, not on strings that start alike.
-    ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, time, *identity)
-    return ordered.mapInArrow(flag, StructType([*rows.schema]).add("is_repeat", "boolean"))
+
+    keys: Sequence[str]
+    time: str
+    identity: Sequence[str]
+    horizon: timedelta
+
+    def __post_init__(self) -> None:
+        if self.horizon <= timedelta(0):
+            raise ValueError("horizon must be positive")
+
+    def drop(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """The rows that are no repeats."""
+        ordinary, hot = self._split(rows, census)
+        kept = self._kept(ordinary, self.keys)
+        return kept if hot is None else kept.unionByName(self._kept_of_hot_keys(hot))
+
+    def flag(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """All rows, with `is_repeat`."""
+        ordinary, hot = self._split(rows, census)
+        flagged = self._walk(ordinary, self.keys)
+        if hot is None:
+            return flagged
+        kept = self._kept_of_hot_keys(hot).select(*self.identity, F.lit(False).alias("is_repeat"))
+        matched = LookupTable(kept, self.identity).join(hot, unique_keys=True)
+        return flagged.unionByName(matched.fillna({"is_repeat": True}))
+
+    def _split(self, rows: DataFrame, census: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        pieces = hot_key_pieces(rows if census is None else census, self.keys)
+        return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
+
+    def _kept_of_hot_keys(self, rows: DataFrame) -> DataFrame:
+        """Thin the rows out in parallel before walking them.
+
+        Cut time into periods of one horizon, and each period into phases. A kept row is then either the
+        first row of its period and phase, or the first row a full horizon after a kept row *of the same
+        phase*. So each phase can find, on its own, the few rows that might be kept, and walking only
+        those gives exactly the same answer.
+        """
+        span = microseconds(self.horizon)
+        share_of_period = F.pmod(F.unix_micros(self.time), F.lit(span)) / span
+        candidates = first_per_key(rows, [self.time, *self.keys], self.identity)
+        for count in _PHASE_COUNTS:
+            phased = candidates.withColumn("_phase", F.floor(share_of_period * count))
+            candidates = self._kept(phased, [*self.keys, "_phase"], restart_each_period=True).drop("_phase")
+        return self._kept(candidates, self.keys)
+
+    def _kept(self, rows: DataFrame, keys: Sequence[str], restart_each_period: bool = False) -> DataFrame:
+        return self._walk(rows, keys, restart_each_period).where(~F.col("is_repeat")).drop("is_repeat")
+
+    def _walk(self, rows: DataFrame, keys: Sequence[str], restart_each_period: bool = False) -> DataFrame:
+        time, span = self.time, microseconds(self.horizon)
+
+        def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Of all earlier batches, only the rows kept within the last horizon still matter.
+            carried = None
+            for batch in batches:
+                joined = batch if carried is None else pa.concat_batches([carried, batch])
+                n_carried = joined.num_rows - batch.num_rows
+                times = joined[time].cast(pa.int64()).to_numpy()
+                # One rising axis for all keys, on which a new key or a long pause is a step of one horizon.
+                steps = np.where(_key_changes(joined, keys), span, np.minimum(np.diff(times, prepend=times[:1]), span))
+                axis, starts = np.cumsum(steps), steps == span
+                starts[:n_carried] = True
+                if restart_each_period:
+                    starts[1:] |= np.diff(times // span) != 0
+                kept = _follow_chains(axis, starts, span)
+                yield batch.append_column("is_repeat", pa.array(~kept[n_carried:]))
+                carried = joined.filter(kept & (axis > axis[-1:] - span))
+
+        ship_package(rows.sparkSession)
+        # Sorting by hash first settles most comparisons on one number, not on strings that start alike.
+        ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, time, *self.identity)
+        return ordered.mapInArrow(flag, StructType([*rows.schema]).add("is_repeat", "boolean"))
 
 
 def _key_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.times import microseconds
 from tallyweir.operators.lookup import LookupTable
-from tallyweir.operators.repeats import flag_repeats
+from tallyweir.operators.repeats import RepeatRule
 from tallyweir.sources import storage
 from tallyweir.sources.outputs import BatchLog, conform, staged
 from tallyweir.telemetry.readings import EVENT_ORDER, PAYLOAD, READING_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
@@ -80,8 +80,8 @@ class PayloadGate:
             if len(recent) > _MANY_BATCHES:
                 remembered = _with_payloads_of(census, remembered)
             rows = rows.union(remembered.select(*READING_COLUMNS, "seen_at", F.lit(False)))
-        flagged = flag_repeats(rows, PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon, census)
-        return flagged.where(F.col("is_new") & ~F.col("is_repeat")).select(*READING_COLUMNS, "seen_at")
+        kept = RepeatRule(PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon).drop(rows, census)
+        return kept.where("is_new").select(*READING_COLUMNS, "seen_at")
 
     def _note_recent_batches(self, path: str, batch: int, recent: dict[str, int]) -> None:
         spark = self.log.spark

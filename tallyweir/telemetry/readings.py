@@ -16,7 +16,7 @@ from tallyweir.functions.conditions import any_null
 from tallyweir.functions.numbers import parse_double
 from tallyweir.functions.thermistor import CRITICAL, DEFAULT_COEFFICIENTS, Coefficients, celsius, in_range, status_of
 from tallyweir.operators.lookup import LookupTable, lookup
-from tallyweir.operators.repeats import flag_repeats
+from tallyweir.operators.repeats import RepeatRule
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize
 
@@ -132,8 +132,8 @@ def critical_measurements(readings: DataFrame, registry: DataFrame, horizon: tim
     matters = (F.col("verdict") == "out_of_range") | ((F.col("verdict") == "in_range") & is_critical)
     relevant = materialize(validate(readings).where(matters).select(*READING_COLUMNS, "verdict"))
     candidates = trusted(relevant, sensor_cutoffs(relevant, registry))
-    flagged = flag_repeats(candidates, PAYLOAD, "ts", ["reading_id"], horizon, census=relevant)
-    return with_temperature(flagged.where(~F.col("is_repeat"))).select(*MEASUREMENT_COLUMNS)
+    accepted = RepeatRule(PAYLOAD, "ts", ["reading_id"], horizon).drop(candidates, census=relevant)
+    return with_temperature(accepted).select(*MEASUREMENT_COLUMNS)
 
 
 def outcomes(readings: DataFrame, registry: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
@@ -146,7 +146,7 @@ def outcomes(readings: DataFrame, registry: DataFrame, horizon: timedelta = REPE
         .when(F.col("in_range"), "accepted")
         .otherwise("out_of_range")
     )
-    flagged = flag_repeats(screened, PAYLOAD, "ts", ["reading_id"], horizon, census=readings)
+    flagged = RepeatRule(PAYLOAD, "ts", ["reading_id"], horizon).flag(screened, census=readings)
     judged = flagged.select(*READING_COLUMNS, outcome.alias("outcome"))
     rejected = unusable(flaws).select(*READING_COLUMNS, F.lit("rejected").alias("outcome"))
     status_code = F.coalesce(*[F.when(F.col("outcome") == name, code) for name, code in STATUS_CODES.items()])

@@ -13,6 +13,7 @@ from tallyweir.functions.times import iso_seconds, parse_time
 from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, minute_totals
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize, use_utc
+from tallyweir.sources import storage
 from tallyweir.sources.folders import folder_of
 from tallyweir.sources.outputs import publish
 from tallyweir.telemetry.dumps import read_dumps, read_export
@@ -87,8 +88,8 @@ def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequen
     """The reporter job: per batch, `n_records` and a `report` that maps each minute to its mean.
 
     With source `inline`, `batches` has a list `records` of (temperature, timestamp), and its other
-    columns name the batch; a long batch may be spread over several rows. With `csv`, it lists paths
-    of files or folders, and each folder that holds files is one `batch`.
+    columns name the batch; a long batch may be spread over several rows. With `csv`, it lists paths.
+    A listed file is one `batch`, and so is each folder of files under a listed folder.
     """
     if source not in BATCH_SOURCES:
         raise ValueError(f"Unknown source {source!r}; expected one of {', '.join(BATCH_SOURCES)}")
@@ -98,7 +99,9 @@ def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequen
         records = batches.select(*keys, F.inline("records")).withColumnRenamed("timestamp", "measured_at")
     else:
         keys = ["batch"]
-        records = read_dumps(spark, batches).withColumn("batch", folder_of(F.col("path")))
+        path, listed = F.col("path"), [storage.qualified(spark, each) for each in batches]
+        dumped = read_dumps(spark, [storage.literal_path(each) for each in listed])
+        records = dumped.withColumn("batch", F.when(path.isin(listed), path).otherwise(folder_of(path)))
     minutes = minute_report(minute_totals(with_event_time(records), keys, "event_time", "temperature"), keys)
     # One entry per minute: the size of a map follows the time its batch covers, not its record count.
     entries = F.sort_array(F.collect_list(F.struct(iso_seconds(F.col("minute")), "temperature")))

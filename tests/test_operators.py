@@ -11,7 +11,7 @@ from tallyweir.operators.lookup import LookupTable, lookup
 from tallyweir.operators.minute_series import fill_minutes, minute_totals, moving_means
 from tallyweir.operators.numbering import with_group_positions, with_index
 from tallyweir.operators.pagerank import pagerank
-from tallyweir.operators.repeats import flag_repeats
+from tallyweir.operators.repeats import RepeatRule
 from tallyweir.operators.skew import hot_key_pieces
 from tallyweir.session import settings
 from tests.helpers import assert_rows, at, frame, plan_of, rows_of
@@ -62,7 +62,9 @@ def test_repeats_equal_a_walk_through_all_rows(spark, request, horizon, hot):
     events = random_events(horizon.seconds, horizon)
     rows = frame(spark, events, "id bigint, key string, time timestamp")
     assert (hot_key_pieces(rows, ["key"]) is not None) == hot
-    assert_rows(flag_repeats(rows, ["key"], "time", ["id"], horizon), repeats_one_by_one(events, horizon))
+    rule, expected = RepeatRule(["key"], "time", ["id"], horizon), repeats_one_by_one(events, horizon)
+    assert_rows(rule.flag(rows), expected)
+    assert_rows(rule.drop(rows), [row for *row, is_repeat in expected if not is_repeat])
 
 
 def test_a_small_lookup_table_is_broadcast(spark):

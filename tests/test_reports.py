@@ -46,6 +46,14 @@ def test_batches_become_maps_from_minute_to_mean(spark, tmp_path, source):
     ]
 
 
+def test_listed_files_of_one_folder_are_separate_batches(spark, tmp_path):
+    paths = [tmp_path / f"batch [{number}].csv" for number in (1, 2)]
+    for number, path in enumerate(paths):
+        path.write_text(f",temperature,timestamp\n0,{number},2025-01-01 00:12:00\n")
+    reports = rows_of(report_batches(spark, "csv", list(map(str, paths))))
+    assert [report for _, _, report in reports] == [[("2025-01-01T00:12:00", mean)] for mean in (0, 1)]
+
+
 def test_unknown_source_tags_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown source"):
         receive(spark, "pigeon", str(tmp_path), str(tmp_path))
