@@ -187,7 +187,7 @@ def receive(spark: SparkSession, source: str, path: str, output: str, multiline:
 @command
 def export_locations(spark: SparkSession, source: str, path: str, output: str, multiline: bool = False) -> None:
     """Write each location's measurements as CSV. --source is queue or csv."""
-    dumps.export_locations(receiver.read_source(spark, source, path, multiline), output).show(truncate=False)
+    receiver.export(spark, source, path, output, multiline).show(truncate=False)
 
 
 @command

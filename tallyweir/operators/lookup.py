@@ -44,7 +44,8 @@ class LookupTable:
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         pieces = None if unique_keys else hot_key_pieces(rows, self.keys)
-        return salted_join(rows, self.rows, self.keys, pieces, how)
+        # Spark would still broadcast a large table if its files compress well.
+        return salted_join(rows, self.rows.hint("merge"), self.keys, pieces, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -24,9 +24,9 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of few files before heavy per-row work. Large inputs are left unshuffled."""
+    """Spread a small scan before heavy per-row work. One of over a few megabytes per core is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def rows_per_core(rows: DataFrame) -> int:

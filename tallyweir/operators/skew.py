@@ -1,4 +1,4 @@
-"""Finding keys that hold more rows than one task should get, and spreading them in a join."""
+"""Finding keys that hold more rows than one task should get, and spreading them."""
 
 from __future__ import annotations
 
@@ -36,11 +36,23 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.get(long_array(pieces), bucket) if pieces.max() > 1 else None
 
 
+def with_salt(rows: DataFrame, pieces: Column) -> DataFrame:
+    """Add `_salt`, the piece of its key that a row belongs to."""
+    # The partition id spreads even identical rows, and a rerun task repeats the same salts.
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key to one task, and those of a hot key to several."""
+    pieces = hot_key_pieces(rows, keys)
+    if pieces is None:
+        return rows.hint("rebalance", *keys)
+    return with_salt(rows, pieces).hint("rebalance", *keys, "_salt").drop("_salt")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Column | None, how: str) -> DataFrame:
     """Join with each key of `rows` split into its `hot_key_pieces`, and its row of `table` copied to each piece."""
     if pieces is None:
         return rows.join(table, list(keys), how)
-    # The partition id spreads even identical rows, and a rerun task repeats the same salts.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return with_salt(rows, pieces).join(copies, [*keys, "_salt"], how).drop("_salt")

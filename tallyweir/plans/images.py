@@ -58,7 +58,7 @@ def image_random_flip(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def image_random_rotation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Every image, turned by a random angle."""
-    turned = steps.random_rotation(_images(spark, data_dir), Draws("image_id", seed))
+    turned = steps.random_rotation(use_all_cores(_images(spark, data_dir)), Draws("image_id", seed))
     return turned.select("image_id", "height", "width", "channels", "angle", "pixels")
 
 
@@ -70,7 +70,7 @@ def image_random_grayscale(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image as a standardized, channel-first tensor."""
-    return steps.normalize(_images(spark, data_dir))
+    return steps.normalize(use_all_cores(_images(spark, data_dir)))
 
 
 def image_tensor_batches(spark: SparkSession, data_dir: str, batch_size: int = tensors.IMAGES_PER_BATCH) -> DataFrame:

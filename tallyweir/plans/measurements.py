@@ -16,7 +16,7 @@ from tallyweir.streaming import queue as queue_streams
 from tallyweir.streaming.runner import replay, time_slices
 from tallyweir.telemetry import dumps, messages, statistics
 from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.receiver import as_record_lists, read_source, receive
+from tallyweir.telemetry.receiver import as_record_lists, export, receive
 from tallyweir.telemetry.reports import LOCATION, report_batches, report_export, write_report
 
 
@@ -81,10 +81,9 @@ def minute_report_within_retention(spark: SparkSession, data_dir: str, environme
 
 def minute_report_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path for large payloads: the queue is exported as CSV per location, and the export is reported."""
-    export = scratch_folder(spark, "export")
-    received = read_source(spark, "queue", table_path(data_dir, "queue_messages"))
-    dumps.export_locations(received, export)
-    return report_export(spark, export, scratch_folder(spark, "report"))
+    exported = scratch_folder(spark, "export")
+    export(spark, "queue", table_path(data_dir, "queue_messages"), exported)
+    return report_export(spark, exported, scratch_folder(spark, "report"))
 
 
 def minute_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

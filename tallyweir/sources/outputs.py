@@ -14,12 +14,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweir.operators.lookup import LookupTable
+from tallyweir.operators.shaping import stack
 from tallyweir.sources import storage
 from tallyweir.sources.tables import empty_table
 
@@ -117,7 +118,7 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, where an upsert writes only the rows that changed."""
+    """A Parquet table with one row per non-null key, where an upsert writes only the rows that changed."""
 
     spark: SparkSession
     folder: str
@@ -141,7 +142,7 @@ class KeyedTable:
                 changes.write.parquet(path)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scans."""
+        """The current rows. While the changes are small, the rest of the table is not shuffled to apply them."""
         layers = [self._read_layer(name) for name in self._layers()]
         if not layers:
             return empty_table(self.spark, self.schema)
@@ -157,7 +158,10 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        columns = layers[0].columns
-        stacked = reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)])
-        values = [F.max_by(name, "_layer").alias(name) for name in columns if name not in self.keys]
-        return stacked.groupBy(*self.keys).agg(*values).select(*columns)
+        base, changed, *later = layers
+        if later:
+            stacked = stack(rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate([changed, *later]))
+            values = [F.max_by(name, "_layer").alias(name) for name in base.columns if name not in self.keys]
+            changed = stacked.groupBy(*self.keys).agg(*values)
+        replaced = LookupTable(stack(layers[1:]).select(*self.keys), self.keys, stored=True)
+        return replaced.join(base, "left_anti", unique_keys=True).unionByName(changed).select(*base.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.numbers import parse_double
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import rows_per_core
+from tallyweir.operators.skew import cluster_by
 from tallyweir.session import run_together, use_utc
 from tallyweir.sources import storage
 from tallyweir.sources.csv_files import EXACT_READ, EXACT_WRITE, read_columns
@@ -46,7 +47,7 @@ def export_locations(measurements: DataFrame, output: str) -> DataFrame:
     digest = F.sha2("location_id", 256)
     located = measurements.where(F.col("location_id").isNotNull())
     rows = located.select("location_id", "temperature", F.col("measured_at").alias("timestamp"))
-    files = rows.hint("rebalance", "location_id").withColumn("location", digest).drop("location_id")
+    files = cluster_by(rows, ["location_id"]).withColumn("location", digest).drop("location_id")
     writer = files.write.partitionBy("location").options(**EXACT_WRITE, maxRecordsPerFile=ROWS_PER_FILE)
     folder = F.concat(F.lit(f"{target}/csv/location="), digest)
     listing = located.select("location_id").distinct().withColumn("path", folder)

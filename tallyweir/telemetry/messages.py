@@ -20,6 +20,7 @@ from tallyweir.telemetry.readings import with_temperature
 
 MESSAGE_SCHEMA = "sensor_id variant, location_id variant, temperature variant, status variant, timestamp variant"
 DECODED_FIELDS = ("sensor_id", "location_id", "temperature", "status", "event_time")
+# The subject of every alert, and its text for a sensor, a temperature and a location.
 ALERT_SUBJECT = "Critical sensor temperature"
 ALERT_TEXT = "Sensor %s is in critical state with temperature %s at %s!"
 # How long the queue of each environment holds an unread message.

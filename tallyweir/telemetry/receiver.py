@@ -14,7 +14,7 @@ from tallyweir.operators.shaping import evaluate_once, use_all_cores
 from tallyweir.session import cached
 from tallyweir.sources.outputs import publish
 from tallyweir.sources.tables import read_as
-from tallyweir.telemetry.dumps import read_dumps
+from tallyweir.telemetry.dumps import export_locations, read_dumps
 from tallyweir.telemetry.messages import decode, is_read_within
 
 # The source tags, each with the columns that order its rows. CSV rows have no time of delivery.
@@ -69,6 +69,13 @@ def receive(spark: SparkSession, source: str, path: str, output: str, multiline:
     return Receipt(204 if batches.isEmpty() else 200, batches)
 
 
+def export(spark: SparkSession, source: str, path: str, output: str, multiline: bool = False) -> DataFrame:
+    """`receive` for payloads too large to pass on inline: `dumps.export_locations` of the source, parsed once."""
+    rows = read_source(spark, source, path, multiline).select("location_id", "temperature", "measured_at")
+    with cached(rows):
+        return export_locations(rows, output)
+
+
 def as_record_lists(batches: DataFrame, records_per_list: int = RECORDS_PER_LIST) -> DataFrame:
     """The batches of a `Receipt` as the inline input of `reports.report_batches`.
 

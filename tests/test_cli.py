@@ -1,5 +1,6 @@
 import json
 import os
+import shutil
 
 import pytest
 
@@ -82,6 +83,35 @@ def test_a_stored_model_imputes_a_later_survey(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path / "imputed"))) == [(99, None, pytest.approx(16))]
 
 
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        ("registry-merge --source {readings} --registry {out}", ""),
+        ("registry-merge --only-new --source {readings} --registry {out}", ""),
+        ("sensor-calibrate --source {readings} --output {out}", ""),
+        ("sensor-ingest --source {readings} --registry {out}/registry --output {out} --batch 3", "alerts"),
+        ("receive --source queue --path {queue} --output {out}", "batches"),
+        ("minute-merge --source {queue} --table {out}", ""),
+        ("answer --model {model} --task feature-extraction --source {prompts} --output {out}", ""),
+        ("stream-deduplicate --source {readings} --output {out}", "readings"),
+        ("stream-registry --source {readings} --registry {out}", ""),
+        ("stream-drain --source {queue} --output {out}", "measurements"),
+        ("stream-alerts --source {queue} --output {out}", "alerts"),
+        ("stream-minute-means --source {queue} --output {out}", "minutes"),
+        ("stream-hourly-reports --source {queue} --output {out}", "reports"),
+        ("stream-endpoint --model {model} --task text-generation --source {prompts} --output {out}", "responses"),
+    ],
+)
+def test_a_command_writes_rows_to_its_output(spark, sample_dir, tmp_path, arguments, written):
+    paths = {"out": tmp_path / "out", "model": f"{sample_dir}/model_vocab.parquet"}
+    for name, table in {"readings": "sensor_readings", "queue": "queue_messages", "prompts": "prompt_requests"}.items():
+        paths[name] = tmp_path / name
+        paths[name].mkdir()
+        shutil.copy(f"{sample_dir}/{table}.parquet", paths[name])
+    run(*[word.format(**paths) for word in arguments.split()])
+    assert not spark.read.parquet(str(paths["out"] / written), recursiveFileLookup=True).isEmpty()
+
+
 def test_a_plan_runs_by_name(spark, odd_dir, capsys):
     run("run", plan="vector_mean_pool", data_dir=odd_dir)
     assert "n_values" in capsys.readouterr().out

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators.constraints import Table, enforce_keys, foreign_key_orphans, parent_ids
-from tallyweir.operators.lookup import LookupTable, lookup
+from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING, LookupTable, lookup
 from tallyweir.operators.minute_series import fill_minutes, minute_totals, moving_means
 from tallyweir.operators.numbering import with_group_positions, with_index
 from tallyweir.operators.pagerank import pagerank
 from tallyweir.operators.repeats import RepeatRule
-from tallyweir.operators.skew import hot_key_pieces
+from tallyweir.operators.skew import HOT_ROWS_SETTING, hot_key_pieces
 from tallyweir.session import settings
 from tests.helpers import assert_rows, at, frame, plan_of, rows_of
 
@@ -72,6 +72,13 @@ def test_a_small_lookup_table_is_broadcast(spark):
         assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), spark.range(10).toDF("key"), ["key"]))
 
 
+@pytest.mark.parametrize("hot_rows", ["1", "1000000"])
+def test_a_large_lookup_table_is_not_broadcast_however_small_its_files(spark, hot_rows):
+    table = spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1000000", HOT_ROWS_SETTING: hot_rows}):
+        assert "Broadcast" not in plan_of(lookup(skewed(spark), table, ["key"]))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_table_gives_the_rows_of_a_plain_join(spark, large_table_plans, how):
     rows = skewed(spark, 900).union(frame(spark, [(-1, None)] * 300, "id bigint, key bigint"))
@@ -87,6 +94,14 @@ def test_a_large_lookup_table_spreads_even_identical_hot_rows(spark, large_table
         assert largest_share(table.join(skewed(spark).select("key"), "inner")) < 0.2
 
 
+def test_clustering_gives_a_hot_key_many_tasks_and_others_few(spark, large_table_plans):
+    rows = skewed(spark).withColumn("key", F.col("key") % 30)
+    with settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+        placed = cluster_by(rows, ["key"]).withColumn("task", F.spark_partition_id())
+        n_tasks = dict(rows_of(placed.groupBy("key").agg(F.count_distinct("task"))))
+    assert n_tasks.pop(0) > 8 and max(n_tasks.values()) <= 3
+
+
 def test_the_index_is_dense_and_ordered_across_partitions(spark):
     with settings(spark, KEEP_PARTITIONS):
         indexed = with_index(skewed(spark), ["key"])

@@ -10,7 +10,7 @@ from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
 from tallyweir.sources.folders import number_lines, percent_decoded, relative_to, text_lines, unpack_files
 from tallyweir.sources.outputs import BatchLog, KeyedTable, publish, read_published
 from tests import odd_data
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 
 def failing_rows(spark):
@@ -59,6 +59,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
         table.upsert(frame(spark, changes, table.schema))
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("c", 1), ("d", 4)]
     assert not any("version-00000000" in path for path in table.read().inputFiles())
+    assert "hashpartitioning" not in plan_of(table.read())
 
 
 def test_large_and_small_csv_files_give_the_same_lines(spark, tmp_path):
