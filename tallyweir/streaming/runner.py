@@ -59,14 +59,15 @@ def require_checkpoint(log: BatchLog, output: str) -> None:
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """Cut all `rows` into up to `count` consecutive periods of similar size."""
-    instant = F.unix_micros(time)
+    """Cut all `rows` into up to `count` consecutive periods of similar size. Those without a time come last."""
     shares = [index / count for index in range(1, count)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] or [])) if shares else []
-    moments = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    after = [F.lit(True), *[F.col(time) > moment for moment in moments]]
-    until = [*[F.col(time) <= moment for moment in moments], F.lit(True)]
-    return [rows.where(lower & upper) for lower, upper in zip(after, until)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] if shares else None
+    periods = []
+    for cut in sorted(set(cuts or [])):
+        is_before = F.col(time) <= F.timestamp_micros(F.lit(cut))
+        periods.append(rows.where(is_before))
+        rows = rows.where(~is_before | F.col(time).isNull())
+    return [*periods, rows]
 
 
 def replay(rows: DataFrame, time: str, *stages: Stage, slices: int = 2) -> None:

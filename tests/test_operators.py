@@ -12,7 +12,7 @@ from tallyweir.operators.minute_series import fill_minutes, minute_totals, movin
 from tallyweir.operators.numbering import with_group_positions, with_index
 from tallyweir.operators.pagerank import pagerank
 from tallyweir.operators.repeats import RepeatRule
-from tallyweir.operators.skew import HOT_ROWS_SETTING, hot_key_pieces
+from tallyweir.operators.skew import HOT_ROWS_SETTING, cluster_by, hot_key_pieces
 from tallyweir.session import settings
 from tests.helpers import assert_rows, at, frame, plan_of, rows_of
 

@@ -151,3 +151,10 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(readings.kept_readings(spark, output).read(), "reading_id") == [(0,), (60,)]
+
+
+@pytest.mark.parametrize("count", [1, 4])
+def test_time_slices_hold_every_row_once_and_in_order(spark, count):
+    rows = frame(spark, [*[(index, at(index // 3)) for index in range(30)], (30, None)], "id int, ts timestamp")
+    periods = [rows_of(period, "id") for period in runner.time_slices(rows, "ts", count)]
+    assert len(periods) == count and sum(periods, []) == [(index,) for index in range(31)]
