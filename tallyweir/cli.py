@@ -213,7 +213,7 @@ def batch_report(spark: SparkSession, source: str, path: str, output: str) -> No
 
 @command
 def minute_merge(spark: SparkSession, source: str, table: str) -> None:
-    """Merge queue messages, by hour of first delivery, into the stored table of minute means."""
+    """Merge queue messages into the table of minute means. --source must hold each of its hours from the start."""
     MinuteTable(spark, table).merge(hourly_run_totals(read_as(spark, source, "queue_messages")))
 
 

@@ -16,7 +16,10 @@ _SCHEMA = "location_id string, minute timestamp, runs array<struct<run: timestam
 
 
 def hourly_run_totals(messages: DataFrame) -> DataFrame:
-    """Minute totals per `run`, the clock hour in which a message was first delivered."""
+    """Minute totals per `run`, the clock hour in which a message was first delivered.
+
+    A redelivery is known as such only if its first delivery is among `messages` too.
+    """
     decoded = decode(messages).select("message_id", "delivered_at", "location_id", "event_time", "temperature")
     measured = first_deliveries(decoded).where(is_reportable() & F.col("temperature").isNotNull())
     in_runs = measured.withColumn("run", F.date_trunc("hour", "delivered_at"))
