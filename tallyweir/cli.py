@@ -15,7 +15,7 @@ from tallyweir.images.jobs import augment_folder, scan_folder
 from tallyweir.models.jobs import answer_all, embed_folder, open_model
 from tallyweir.plans import images, measurements, models, sensors, survey
 from tallyweir.session import build_session
-from tallyweir.sources import catalog
+from tallyweir.sources import catalog, versions
 from tallyweir.sources.folders import text_lines
 from tallyweir.sources.jdbc import Database
 from tallyweir.sources.outputs import publish, read_published
@@ -305,6 +305,13 @@ def stream_endpoint(
     prompts.start_endpoint(requests, open_model(spark, model, task), task, output, every).awaitTermination()
 
 
+@command
+def superseded(spark: SparkSession, output: str) -> None:
+    """List the folders of an output that newer versions have replaced, and that may be deleted."""
+    for name in versions.superseded(spark, output):
+        print(f"{output}/{name}")
+
+
 @command
 def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> None:
     """Run one of the ready-made plans on a folder of Parquet tables; show its result or store it."""

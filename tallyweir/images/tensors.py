@@ -17,7 +17,7 @@ from tallyweir.images import pixels, steps
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.numbering import with_index
 from tallyweir.session import ship_package, task_count
-from tallyweir.sources.outputs import next_version, staged
+from tallyweir.sources.versions import new_version
 
 IMAGES_PER_BATCH = 32
 
@@ -34,10 +34,9 @@ def publish_tensors(tensors: DataFrame, folder: str, images_per_row: int = 1) ->
         "parquet.enable.dictionary": False,
         "parquet.column.statistics.enabled#tensor": False,
     }
-    target = next_version(spark, folder)
-    with staged(spark, target) as path:
-        tensors.write.options(**options).parquet(path)
-    return spark.read.schema(tensors.schema).parquet(target)
+    with new_version(spark, folder) as version:
+        tensors.write.options(**options).parquet(version.path)
+    return spark.read.schema(tensors.schema).parquet(version.path)
 
 
 def plane_means(tensors: DataFrame) -> DataFrame:

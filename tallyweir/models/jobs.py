@@ -14,8 +14,9 @@ from tallyweir.models.tasks import GENERATIVE_TASKS, embed_records, run_task
 from tallyweir.models.vocabulary import Vocabulary
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.session import cached, task_count
-from tallyweir.sources.outputs import next_version, publish, staged
+from tallyweir.sources.outputs import publish
 from tallyweir.sources.storage import qualified
+from tallyweir.sources.versions import new_version
 
 
 def open_model(spark: SparkSession, location: str, task: str) -> Model:
@@ -37,13 +38,12 @@ def embed_folder(spark: SparkSession, model: Model, source: str, output: str, lo
     """
     requests = (read_request_log if logged else read_plain_requests)(spark, source)
     is_bad = F.col("sentences").isNull()
-    target = next_version(spark, f"{output}/embeddings")
     with cached(parse_requests(use_all_cores(requests)).withColumn("body", F.when(is_bad, F.col("body")))) as parsed:
         publish(parsed.where(is_bad).drop("sentences"), f"{output}/quarantine")
         embedded = embed_records(parsed.select("record_id", "sentences"), model)
-        with staged(spark, target) as path:
-            embedded.write.json(path, ignoreNullFields=False)
-    return spark.read.schema(embedded.schema).json(target)
+        with new_version(spark, f"{output}/embeddings") as version:
+            embedded.write.json(version.path, ignoreNullFields=False)
+    return spark.read.schema(embedded.schema).json(version.path)
 
 
 def answer(requests: DataFrame, model: Model, task: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Outputs that a stopped or repeated job cannot corrupt.
 
-Data is written to a hidden folder and becomes visible through one rename, so readers see all of a
-write or none of it. Nothing is ever deleted: a replaced result stays as an older version until the
-storage's own retention rule removes it. Each output expects one writer at a time and a file system
-with atomic folder renames.
+Readers see all of a write or none of it. A table that is replaced or upserted is committed as one of its
+`versions`. An appended batch is written to a hidden folder and renamed, so that any recursive reader can
+follow the log; that needs atomic folder renames. Each output expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import stack
+from tallyweir.session import materialize
 from tallyweir.sources import storage
 from tallyweir.sources.tables import empty_table
+from tallyweir.sources.versions import current_parts, current_version, new_version
 
-_VERSION = re.compile(r"version-\d{8}(-changes)?")
-_CHANGES = "-changes"
-# A keyed table is rewritten whole once this many sets of changes have piled up on it.
+# Once a keyed table has this many sets of changes they are merged, and into its base if they outweigh a share of it.
 MAX_CHANGE_SETS = 16
+_REWRITE_SHARE = 0.25
 
 
 @contextmanager
@@ -46,29 +46,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*declared)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in storage.child_names(spark, folder) if _VERSION.fullmatch(name)]
-
-
-def next_version(spark: SparkSession, folder: str) -> str:
-    """The path that the next replacement of `folder` will have."""
-    names = _versions(spark, folder)
-    return f"{folder}/version-{int(names[-1].split('-')[1]) + 1 if names else 0:08d}"
-
-
-def current_version(spark: SparkSession, folder: str) -> str:
-    """The newest version of `folder`, or `folder` itself if another tool wrote it without versions."""
-    names = _versions(spark, folder)
-    return f"{folder}/{names[-1]}" if names else folder
-
-
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table at `folder` with `rows` and return them as stored."""
-    spark = rows.sparkSession
-    target = next_version(spark, folder)
-    with staged(spark, target) as path:
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(target)
+    with new_version(rows.sparkSession, folder) as version:
+        rows.write.parquet(version.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +108,7 @@ class KeyedTable:
     keys: Sequence[str]
 
     def exists(self) -> bool:
-        return bool(_versions(self.spark, self.folder))
+        return bool(current_parts(self.spark, self.folder))
 
     def replace(self, rows: DataFrame) -> None:
         publish(conform(rows, self.schema), self.folder)
@@ -134,26 +116,24 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Set the given rows, one per key. Doing so twice is the same as doing it once."""
         changes = conform(changes, self.schema)
-        layers = self._layers()
-        if len(layers) > MAX_CHANGE_SETS:
-            self.replace(self._newest_rows([*map(self._read_layer, layers), changes]))
-        else:
-            with staged(self.spark, next_version(self.spark, self.folder) + _CHANGES) as path:
-                changes.write.parquet(path)
+        names = current_parts(self.spark, self.folder)
+        if len(names) > MAX_CHANGE_SETS:
+            base, *change_sets = map(self._read_layer, names)
+            if stack(change_sets).count() > _REWRITE_SHARE * base.count():
+                names, changes = [], self._newest_rows([base, *change_sets, changes])
+            else:
+                names, changes = names[:1], self._newest_rows([*change_sets, changes])
+        with new_version(self.spark, self.folder) as version:
+            changes.write.parquet(version.path)
+            version.parts = [*names, version.name]
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are small, the rest of the table is not shuffled to apply them."""
-        layers = [self._read_layer(name) for name in self._layers()]
+        layers = [self._read_layer(name) for name in current_parts(self.spark, self.folder)]
         if not layers:
             return empty_table(self.spark, self.schema)
         return layers[0] if len(layers) == 1 else self._newest_rows(layers)
 
-    def _layers(self) -> list[str]:
-        """The last whole version and the changes after it, oldest first."""
-        names = _versions(self.spark, self.folder)
-        whole = [index for index, name in enumerate(names) if not name.endswith(_CHANGES)]
-        return names[max(whole, default=0) :]
-
     def _read_layer(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
 
@@ -165,3 +145,38 @@ class KeyedTable:
             changed = stacked.groupBy(*self.keys).agg(*values)
         replaced = LookupTable(stack(layers[1:]).select(*self.keys), self.keys, stored=True)
         return replaced.join(base, "left_anti", unique_keys=True).unionByName(changed).select(*base.columns)
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A growing Parquet table with one row per non-null key, stored by the day of its key column `time`.
+
+    An upsert rewrites only the days that it touches, so its cost does not depend on the table's age.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+    time: str
+
+    def upsert(self, changes: DataFrame) -> set[str]:
+        """Set the given rows, one per key, and return their days. Doing so twice is the same as doing it once."""
+        changes = materialize(conform(changes, self.schema))
+        day = F.date_format(self.time, "yyyy-MM-dd").alias("day")
+        touched = {row.day for row in changes.select(day).distinct().collect()}
+        if touched:
+            rows = self.read(touched).join(changes, list(self.keys), "left_anti").unionByName(changes)
+            parts = self._parts()
+            with new_version(self.spark, self.folder) as version:
+                rows.select("*", day).write.partitionBy("day").parquet(version.path)
+                version.parts = sorted((parts | {name: f"{version.name}/day={name}" for name in touched}).values())
+        return touched
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the given days, or of all."""
+        paths = [f"{self.folder}/{part}" for day, part in self._parts().items() if days is None or day in days]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def _parts(self) -> dict[str, str]:
+        return {part.rpartition("=")[2]: part for part in current_parts(self.spark, self.folder)}

@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# How Hadoop's tools end the name of a file that is still being written. Spark's readers pass over it.
+UNFINISHED = "._COPYING_"
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -52,16 +54,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Create a small file, which must not exist yet."""
+def write_bytes(spark: SparkSession, location: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file. Unless `overwrite` is set, it must not exist yet."""
     system, path = _resolve(spark, location)
-    stream = system.create(path, False)
+    stream = system.create(path, overwrite)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
+def write_atomically(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that is never seen half written."""
+    draft = f"{location}.{uuid.uuid4().hex}{UNFINISHED}"
+    write_bytes(spark, draft, content)
+    rename(spark, draft, location)
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     system, path = _resolve(spark, location)
@@ -98,8 +107,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = _resolve(spark, folder)
-        system.delete(path, True)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
 
 
 def literal_path(location: str) -> str:

@@ -12,19 +12,18 @@ from tallyweir.functions.numbers import round_exact
 from tallyweir.functions.times import microseconds, microseconds_between
 from tallyweir.operators.minute_series import mean_of_totals, merge_totals, minute_totals, value_totals
 from tallyweir.session import use_utc
-from tallyweir.sources.outputs import BatchLog, KeyedTable, publish
+from tallyweir.sources.outputs import BatchLog, DailyTable, publish
 from tallyweir.streaming.runner import start
 from tallyweir.telemetry.messages import decode
-from tallyweir.telemetry.reports import LOCATION, is_reportable, minute_report
+from tallyweir.telemetry.reports import LOCATION, TOTALS_SCHEMA, is_reportable, minute_report
 
 ALLOWED_LATENESS = timedelta(hours=1)
-_TOTALS_SCHEMA = "location_id string, minute timestamp, n_rows bigint, n_values bigint, total double"
 _RUN_KEYS = ("run_at", "location_id")
 
 
-def _window_totals(spark: SparkSession, output: str) -> KeyedTable:
-    schema = f"{_TOTALS_SCHEMA}, window_start timestamp"
-    return KeyedTable(spark, f"{output}/minutes", schema, ["location_id", "minute", "window_start"])
+def _window_totals(spark: SparkSession, output: str) -> DailyTable:
+    schema = f"{TOTALS_SCHEMA}, window_start timestamp"
+    return DailyTable(spark, f"{output}/minutes", schema, ["location_id", "minute", "window_start"], "window_start")
 
 
 def _reportable(messages: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def minute_means(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _message_totals(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/message_totals", _TOTALS_SCHEMA)
+    return BatchLog(spark, f"{output}/message_totals", TOTALS_SCHEMA)
 
 
 def start_message_totals(spark: SparkSession, messages: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -87,9 +86,9 @@ def publish_report(spark: SparkSession, output: str) -> DataFrame:
     return publish(report.withColumnRenamed("n_rows", "n_readings"), f"{output}/report")
 
 
-def run_reports(spark: SparkSession, output: str) -> KeyedTable:
+def run_reports(spark: SparkSession, output: str) -> DailyTable:
     schema = "run_at timestamp, location_id string, minute timestamp, temperature double, n_rows bigint"
-    return KeyedTable(spark, f"{output}/reports", schema, [*_RUN_KEYS, "minute"])
+    return DailyTable(spark, f"{output}/reports", schema, [*_RUN_KEYS, "minute"], "run_at")
 
 
 def start_hourly_reports(deliveries: DataFrame, output: str) -> StreamingQuery:
@@ -99,15 +98,14 @@ def start_hourly_reports(deliveries: DataFrame, output: str) -> StreamingQuery:
     catches up on several runs, and one that comes early has its last run completed by the next.
     """
     spark = deliveries.sparkSession
-    arrived = BatchLog(spark, f"{output}/totals", f"run_at timestamp, {_TOTALS_SCHEMA}")
+    schema = f"run_at timestamp, {TOTALS_SCHEMA}, batch bigint"
+    arrived = DailyTable(spark, f"{output}/totals", schema, [*_RUN_KEYS, "minute", "batch"], "run_at")
     reports = run_reports(spark, output)
 
     def report(rows: DataFrame, batch: int) -> None:
-        arrived.append(batch, minute_totals(rows, _RUN_KEYS, "event_time", "temperature"))
-        first_run = arrived.read([batch]).agg(F.unix_micros(F.min("run_at"))).first()[0]
-        if first_run is not None:
-            touched = arrived.read().where(F.col("run_at") >= F.timestamp_micros(F.lit(first_run)))
-            reports.upsert(minute_report(merge_totals(touched, _RUN_KEYS), _RUN_KEYS))
+        totals = minute_totals(rows, _RUN_KEYS, "event_time", "temperature")
+        if days := arrived.upsert(totals.withColumn("batch", F.lit(batch).cast("bigint"))):
+            reports.upsert(minute_report(merge_totals(arrived.read(days), _RUN_KEYS), _RUN_KEYS))
 
     run_at = F.date_trunc("hour", "delivered_at") + F.lit(timedelta(hours=1))
     usable = _reportable(deliveries).select(run_at.alias("run_at"), "location_id", "event_time", "temperature")

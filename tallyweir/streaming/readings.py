@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.session import materialize
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.runner import require_checkpoint, start
 from tallyweir.telemetry.events import events_as_readings
@@ -50,8 +49,5 @@ def start_registry_updates(readings: DataFrame, registry: str, every: str | None
     reading is too late.
     """
     table = open_registry(readings.sparkSession, registry)
-
-    def store(heard: DataFrame, _batch: int) -> None:
-        upsert_changes(table, materialize(heard))
-
-    return start(sensors_heard(readings), store, registry, every, mode="update")
+    heard = sensors_heard(readings)
+    return start(heard, lambda changed, _batch: upsert_changes(table, changed), registry, every, mode="update")

@@ -14,7 +14,7 @@ from tallyweir.operators.constraints import key_violations
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import stack
 from tallyweir.session import materialize, run_together
-from tallyweir.sources.outputs import current_version, next_version, staged
+from tallyweir.sources.versions import current_version, new_version
 from tallyweir.survey.dimensions import NAME_KEY, distinct_names, merge_names, number_names, open_dimensions
 from tallyweir.survey.schema import ANSWERS, BRIDGES, COUNTRY, DIMENSIONS, FACT, NORMALIZED, Bridge, Dimension
 
@@ -82,8 +82,8 @@ def write_normalized(processed: DataFrame, output: str, id_store: str | None = N
     """Replace the eight Parquet folders at `output`, all together, and return them as stored."""
     spark = processed.sparkSession
     tables = normalize(processed, id_store)
-    with staged(spark, next_version(spark, output)) as path:
-        run_together(spark, [partial(rows.write.parquet, f"{path}/{folder}") for folder, rows in tables.items()])
+    with new_version(spark, output) as version:
+        run_together(spark, [partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in tables.items()])
     return read_normalized(spark, output)
 
 

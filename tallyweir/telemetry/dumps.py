@@ -12,10 +12,9 @@ from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import rows_per_core
 from tallyweir.operators.skew import cluster_by
 from tallyweir.session import run_together, use_utc
-from tallyweir.sources import storage
 from tallyweir.sources.csv_files import EXACT_READ, EXACT_WRITE, read_columns
 from tallyweir.sources.folders import many_small_files
-from tallyweir.sources.outputs import current_version, next_version, staged
+from tallyweir.sources.versions import current_version, new_version
 
 DUMP_HEADER = ("sensor_id", "location_id", "temperature", "timestamp")
 # A file whose values may hold line breaks cannot be split, so written files are kept this short.
@@ -43,15 +42,15 @@ def export_locations(measurements: DataFrame, output: str) -> DataFrame:
     location is written by several tasks.
     """
     spark = measurements.sparkSession
-    target = storage.qualified(spark, next_version(spark, output))
     digest = F.sha2("location_id", 256)
     located = measurements.where(F.col("location_id").isNotNull())
     rows = located.select("location_id", "temperature", F.col("measured_at").alias("timestamp"))
     files = cluster_by(rows, ["location_id"]).withColumn("location", digest).drop("location_id")
     writer = files.write.partitionBy("location").options(**EXACT_WRITE, maxRecordsPerFile=ROWS_PER_FILE)
-    folder = F.concat(F.lit(f"{target}/csv/location="), digest)
-    listing = located.select("location_id").distinct().withColumn("path", folder)
-    with staged(spark, target) as path:
+    with new_version(spark, output) as version:
+        path = version.path
+        folder = F.concat(F.lit(f"{path}/csv/location="), digest)
+        listing = located.select("location_id").distinct().withColumn("path", folder)
         run_together(spark, [lambda: writer.csv(f"{path}/csv"), lambda: listing.write.parquet(f"{path}/locations")])
     return exported_locations(spark, output)
 

@@ -84,7 +84,10 @@ def merge(registry: DataFrame, heard: DataFrame) -> DataFrame:
 
 def upsert_changes(registry: KeyedTable, heard: DataFrame) -> None:
     """Store only the sensors that `sensors_heard` adds or breaks; this suits frequent, small batches."""
-    registry.upsert(merge(registry.read(), heard).where(F.col("change") != "unchanged").drop("change"))
+    heard = materialize(heard)
+    sensors = LookupTable(heard.select("sensor_id"), ["sensor_id"], stored=True)
+    listed = sensors.join(registry.read(), "left_semi", unique_keys=True)
+    registry.upsert(merge(listed, heard).where(F.col("change") != "unchanged").drop("change"))
 
 
 def rewrite(registry: KeyedTable, readings: DataFrame) -> DataFrame:

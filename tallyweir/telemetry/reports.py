@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import round_exact
 from tallyweir.functions.times import iso_seconds, parse_time
-from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, minute_totals
+from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, merge_totals, minute_totals
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize, use_utc
 from tallyweir.sources import storage
 from tallyweir.sources.folders import folder_of
-from tallyweir.sources.outputs import publish
+from tallyweir.sources.outputs import BatchLog, publish
 from tallyweir.telemetry.dumps import read_dumps, read_export
 from tallyweir.telemetry.ingest import ingest_readings
 from tallyweir.telemetry.receiver import read_source
 
 LOCATION = ("location_id",)
+TOTALS_SCHEMA = "location_id string, minute timestamp, n_rows bigint, n_values bigint, total double"
 BATCH_SOURCES = ("inline", "csv")
 
 
@@ -78,9 +79,15 @@ def _publish_report(totals: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_and_report(spark: SparkSession, source: str, registry: str, output: str, batch: int) -> DataFrame:
-    """Run the sensor job, then store the `report` of all measurements accepted so far under `output`."""
-    measurements = ingest_readings(spark, source, registry, output, batch).measurements.read()
-    report = minute_report(minute_totals(measurements, LOCATION, "ts", "temperature"))
+    """Run the sensor job, then store the `report` of all measurements accepted so far under `output`.
+
+    Each batch is summed up once, into `minute_totals`, so earlier measurements are not read again.
+    """
+    measurements = ingest_readings(spark, source, registry, output, batch).measurements
+    totals = BatchLog(spark, f"{output}/minute_totals", TOTALS_SCHEMA)
+    for name in sorted(set(measurements.batches()) - set(totals.batches())):
+        totals.append(name, minute_totals(measurements.read([name]), LOCATION, "ts", "temperature"))
+    report = minute_report(merge_totals(totals.read(), LOCATION))
     return publish(report.withColumnRenamed("n_rows", "n_readings"), f"{output}/report")
 
 

@@ -1,16 +1,17 @@
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweir import session
 from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
-from tallyweir.sources import catalog, outputs, storage
+from tallyweir.sources import catalog, outputs, storage, versions
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
 from tallyweir.sources.folders import number_lines, percent_decoded, relative_to, text_lines, unpack_files
-from tallyweir.sources.outputs import BatchLog, KeyedTable, publish, read_published
+from tallyweir.sources.outputs import BatchLog, DailyTable, KeyedTable, publish, read_published
 from tests import odd_data
-from tests.helpers import assert_rows, frame, plan_of, rows_of
+from tests.helpers import assert_rows, at, crash_on_commit, frame, plan_of, rows_of
 
 
 def failing_rows(spark):
@@ -62,6 +63,39 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", 4)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.replace(spark.range(1000).withColumn("value", F.lit(-1)))
+    for value in range(50):
+        table.upsert(frame(spark, [(value % 3, value)], table.schema))
+    assert rows_of(table.read().where("value >= 0")) == [(0, 48), (1, 49), (2, 47)] and table.read().count() == 1000
+    assert (tmp_path / "version-00000000").exists() and len(list(tmp_path.glob("version-*"))) <= 6
+
+
+def test_a_daily_table_rewrites_only_the_days_that_change(spark, tmp_path, monkeypatch):
+    table = DailyTable(spark, str(tmp_path / "days"), "minute timestamp, value int", ["minute"], "minute")
+    table.upsert(frame(spark, [(at(-1), 0), (at(0), 0), (at(1), 0)], table.schema))
+    yesterday = table.read({"2024-12-31"}).inputFiles()
+    with crash_on_commit(monkeypatch, "days"):
+        table.upsert(frame(spark, [(at(1), 99)], table.schema))
+    for value in range(6):
+        assert table.upsert(frame(spark, [(at(0), value)], table.schema)) == {"2025-01-01"}
+    assert rows_of(table.read()) == [(at(-1), 0), (at(0), 5), (at(1), 0)]
+    assert table.read({"2024-12-31"}).inputFiles() == yesterday and len(list(tmp_path.glob("days/version-*"))) == 3
+
+
+def test_a_run_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    for name, content in {"version-00000000/_COMMITTED": "version-00000000\n", "notes/keep.txt": "mine"}.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
+    for size in range(1, 5):
+        publish(spark.range(size), str(tmp_path))
+    assert sorted(path.name[-1] for path in tmp_path.glob("version-*")) == ["0", "3", "4"]
+    assert versions.superseded(spark, str(tmp_path)) == ["version-00000000"] and (tmp_path / "notes/keep.txt").exists()
+    assert len(pq.read_table(tmp_path / (tmp_path / "_current").read_text().strip())) == 4
+
+
 def test_large_and_small_csv_files_give_the_same_lines(spark, tmp_path):
     files = frame(spark, [*odd_data.survey_files(), ("raw/marked.csv", '﻿\nA,B\n1,"x\ry"\n  \n')], "survey_files")
     root = unpack_files(files, str(tmp_path / "up loads"))
