@@ -43,13 +43,14 @@ class RepeatRule:
     batch at a time.
 
     Hot keys are looked for in `census`, where a method is given one: any superset of the rows that is
-    cheaper to scan.
+    cheaper to scan. Rows whose boolean column `undecided` is false were kept before, and stay so.
     """
 
     keys: Sequence[str]
     time: str
     identity: Sequence[str]
     horizon: timedelta
+    undecided: str | None = None
 
     def __post_init__(self) -> None:
         if self.horizon <= timedelta(0):
@@ -57,13 +58,17 @@ class RepeatRule:
 
     def drop(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """The rows that are no repeats."""
-        ordinary, hot = self._split(rows, census)
+        return self.drop_split(rows, hot_key_pieces(rows if census is None else census, self.keys))
+
+    def drop_split(self, rows: DataFrame, pieces: Column | None) -> DataFrame:
+        """`drop` for rows whose `hot_key_pieces` are known."""
+        ordinary, hot = self._split(rows, pieces)
         kept = self._kept(ordinary, self.keys)
         return kept if hot is None else kept.unionByName(self._kept_of_hot_keys(hot))
 
     def flag(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """All rows, with `is_repeat`."""
-        ordinary, hot = self._split(rows, census)
+        ordinary, hot = self._split(rows, hot_key_pieces(rows if census is None else census, self.keys))
         flagged = self._walk(ordinary, self.keys)
         if hot is None:
             return flagged
@@ -71,8 +76,7 @@ class RepeatRule:
         matched = LookupTable(kept, self.identity).join(hot, unique_keys=True)
         return flagged.unionByName(matched.fillna({"is_repeat": True}))
 
-    def _split(self, rows: DataFrame, census: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-        pieces = hot_key_pieces(rows if census is None else census, self.keys)
+    def _split(self, rows: DataFrame, pieces: Column | None) -> tuple[DataFrame, DataFrame | None]:
         return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
 
     def _kept_of_hot_keys(self, rows: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ class RepeatRule:
         return self._walk(rows, keys, restart_each_period).where(~F.col("is_repeat")).drop("is_repeat")
 
     def _walk(self, rows: DataFrame, keys: Sequence[str], restart_each_period: bool = False) -> DataFrame:
-        time, span = self.time, microseconds(self.horizon)
+        time, span, undecided = self.time, microseconds(self.horizon), self.undecided
 
         def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Of all earlier batches, only the rows kept within the last horizon still matter.
@@ -104,8 +108,11 @@ class RepeatRule:
                 joined = batch if carried is None else pa.concat_batches([carried, batch])
                 n_carried = joined.num_rows - batch.num_rows
                 times = joined[time].cast(pa.int64()).to_numpy()
-                # One rising axis for all keys, on which a new key or a long pause is a step of one horizon.
-                steps = np.where(_key_changes(joined, keys), span, np.minimum(np.diff(times, prepend=times[:1]), span))
+                certain = _key_changes(joined, keys)
+                if undecided:
+                    certain |= ~joined[undecided].to_numpy(zero_copy_only=False)
+                # One rising axis for all keys, on which a certain row or a long pause is a step of one horizon.
+                steps = np.where(certain, span, np.minimum(np.diff(times, prepend=times[:1]), span))
                 axis, starts = np.cumsum(steps), steps == span
                 starts[:n_carried] = True
                 if restart_each_period:

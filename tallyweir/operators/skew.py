@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import long_array
@@ -25,12 +25,23 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     than a task's fair share of the table. Keys that merely share its bucket are split too, which
     costs a little and changes no result.
     """
-    spark = rows.sparkSession
-    tasks = task_count(spark)
-    counts = np.zeros(min(_BUCKETS_PER_TASK * tasks, _MAX_BUCKETS))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(len(counts))).cast("int")
-    for index, n_rows in rows.groupBy(bucket).count().collect():
-        counts[index] = n_rows
+    counts = rows.groupBy(key_bucket(rows.sparkSession, keys)).count().collect()
+    return pieces_of_buckets(rows.sparkSession, keys, dict(counts))
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return min(_BUCKETS_PER_TASK * task_count(spark), _MAX_BUCKETS)
+
+
+def key_bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    """The bucket in which `hot_key_pieces` counts a row."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_bucket_count(spark))).cast("int")
+
+
+def pieces_of_buckets(spark: SparkSession, keys: Sequence[str], bucket_rows: Mapping[int, int]) -> Column | None:
+    """`hot_key_pieces` for rows that were already counted per `key_bucket`."""
+    tasks, bucket, counts = task_count(spark), key_bucket(spark, keys), np.zeros(_bucket_count(spark))
+    counts[list(bucket_rows)] = list(bucket_rows.values())
     piece_rows = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), counts.sum() / tasks / 2, 1)
     pieces = np.maximum(np.ceil((counts - np.median(counts)) / piece_rows), 1)
     return F.get(long_array(pieces), bucket) if pieces.max() > 1 else None

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.runner import require_checkpoint, start
 from tallyweir.telemetry.events import events_as_readings
-from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
+from tallyweir.telemetry.idempotency import PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
-from tallyweir.telemetry.readings import READING_COLUMNS, REPEAT_HORIZON
+from tallyweir.telemetry.readings import READING_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
 from tallyweir.telemetry.registry import open_registry, sensors_heard, upsert_changes
 
 
@@ -31,7 +31,7 @@ def start_event_ingest(lines: DataFrame, registry: str, output: str, every: str
 
 
 def kept_readings(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/readings", ADMITTED_SCHEMA)
+    return BatchLog(spark, f"{output}/readings", READING_SCHEMA)
 
 
 def start_deduplication(

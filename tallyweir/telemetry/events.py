@@ -22,8 +22,10 @@ def events_as_readings(lines: DataFrame, batch: int = 0) -> DataFrame:
     """
     use_utc(lines.sparkSession)
     events = evaluate_once(number_lines(lines), "event", parse_object(F.col("line"), EVENT_SCHEMA))
+    too_many = F.raise_error(f"A batch of over {_IDS_PER_BATCH:,} events would take the ids of the next; split it")
+    number = F.when(F.col("number") < _IDS_PER_BATCH, F.col("number")).otherwise(too_many)
     return events.select(
-        (F.col("number") + batch * _IDS_PER_BATCH).alias("reading_id"),
+        (number + batch * _IDS_PER_BATCH).alias("reading_id"),
         F.col("written").alias("ts"),
         as_identifier(F.col("event.sensor_id")).alias("sensor_id"),
         as_identifier(F.col("event.location_id")).alias("location_id"),

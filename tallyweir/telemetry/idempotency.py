@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import microseconds
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.repeats import RepeatRule
+from tallyweir.operators.skew import key_bucket, pieces_of_buckets
 from tallyweir.sources import storage
-from tallyweir.sources.outputs import BatchLog, conform, staged
-from tallyweir.telemetry.readings import EVENT_ORDER, PAYLOAD, READING_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
+from tallyweir.sources.outputs import BatchLog
+from tallyweir.telemetry.readings import PAYLOAD, READING_COLUMNS, REPEAT_HORIZON
 
-ADMITTED_SCHEMA = f"{READING_SCHEMA}, seen_at timestamp"
-_RECENT_BATCHES = "_recent_batches.json"
-# With more batches than this in one horizon, a new one is far smaller than what is remembered.
+_DAY = microseconds(timedelta(days=1))
+# With more batches than this to remember, a new one is far smaller than what is remembered.
 _MANY_BATCHES = 3
 
 Step = Callable[[DataFrame], DataFrame]
@@ -29,6 +28,17 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def census(readings: DataFrame, *apart: Column) -> DataFrame:
+    """What a `PayloadGate` must know of a batch: `n_rows` and the `first` and `last` time per day and payload bucket.
+
+    Rows are also grouped by the columns `apart`, so that the same scan can serve another purpose.
+    """
+    time = F.unix_micros("ts")
+    day = F.call_function("div", time - F.pmod(time, F.lit(_DAY)), F.lit(_DAY)).alias("day")
+    groups = readings.groupBy(day, key_bucket(readings.sparkSession, PAYLOAD).alias("bucket"), *apart)
+    return groups.agg(F.count("*").alias("n_rows"), F.min(time).alias("first"), F.max(time).alias("last"))
+
+
 def _with_payloads_of(batch: DataFrame, remembered: DataFrame) -> DataFrame:
     """Spare the shuffle those remembered rows that the batch cannot repeat, if a broadcast can tell them."""
     payload_hash = F.xxhash64(*PAYLOAD).alias("_payload")
@@ -38,55 +48,58 @@ def _with_payloads_of(batch: DataFrame, remembered: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PayloadGate:
-    """Admits readings to a log unless the log got the same payload less than `horizon` before.
+    """Admits a reading to a log unless the log has the same payload with a time less than `horizon` before.
+
+    Only the readings' own times count, so batches may overlap or come late, and a wrong clock affects no
+    other payload. What was admitted stays admitted, even if a late reading turns out to precede it.
 
-    The log is its own memory, so output and state are committed by the same rename and cannot
-    disagree after a crash. Each batch notes which batches still hold unexpired payloads; older ones
-    are never read again. Spark's state store is not used because it would bring all copies of a
-    stuck sensor's payload to one task, and its built-in deduplication expires keys only roughly.
+    The log is its own memory, so output and state are committed together and cannot disagree after a
+    crash. Under `_days` each batch notes the times that it covers, and a new one opens only those that
+    it overlaps. Spark's state store is not used because it would bring all copies of a stuck sensor's
+    payload to one task, and its built-in deduplication expires keys only roughly.
     """
 
     log: BatchLog
     horizon: timedelta = REPEAT_HORIZON
 
-    def admit(self, batch: int, readings: DataFrame, screen: Step = _unchanged, enrich: Step = _unchanged) -> DataFrame:
+    def admit(
+        self,
+        batch: int,
+        readings: DataFrame,
+        screen: Step = _unchanged,
+        enrich: Step = _unchanged,
+        counted: DataFrame | None = None,
+    ) -> DataFrame:
         """Store and return the readings that pass `screen` and are no repeats, after `enrich`.
 
-        Batch numbers must rise. A reading older than an earlier batch counts as seen at that batch's
-        end: arrival decides.
+        `counted` is the `census` of the readings, if the caller has taken it already.
         """
         if not self.log.has(batch):
-            recent = self.recent_batches(batch)
-            admitted = self._without_repeats(screen(readings), recent, census=readings)
-            with staged(self.log.spark, self.log.path(batch)) as path:
-                conform(enrich(admitted), self.log.schema).write.parquet(path)
-                self._note_recent_batches(path, batch, recent)
+            totals = (census(readings) if counted is None else counted).groupingSets([["day"], ["bucket"]], "day", "bucket")
+            totals = totals.agg(F.sum("n_rows"), F.min("first"), F.max("last")).collect()
+            spans = {day: (first, last) for day, _, _, first, last in totals if day is not None}
+            counts = {bucket: n_rows for _, bucket, n_rows, _, _ in totals if bucket is not None}
+            rows = screen(readings).select(*READING_COLUMNS, F.lit(True).alias("is_new"))
+            if (remembered := self._remembered(readings, spans)) is not None:
+                rows = rows.union(remembered.select(*READING_COLUMNS, F.lit(False)))
+            rule = RepeatRule(PAYLOAD, "ts", ["is_new", "reading_id"], self.horizon, undecided="is_new")
+            admitted = rule.drop_split(rows, pieces_of_buckets(readings.sparkSession, PAYLOAD, counts)).where("is_new")
+            for day, (first, last) in spans.items():
+                storage.make_folder(self.log.spark, f"{self.log.folder}/_days/{day}/{batch}_{first}_{last}")
+            self.log.append(batch, enrich(admitted.select(*READING_COLUMNS)))
         return self.log.read([batch])
 
-    def recent_batches(self, batch: int) -> dict[str, int]:
-        """The batches that `batch` must remember, each with its last `seen_at` in microseconds."""
-        previous = batch - 1
-        if not self.log.has(previous):
-            previous = max((int(name) for name in self.log.batches() if int(name) < batch), default=None)
-        if previous is None:
-            return {}
-        return json.loads(storage.read_bytes(self.log.spark, f"{self.log.path(previous)}/{_RECENT_BATCHES}"))
-
-    def _without_repeats(self, readings: DataFrame, recent: dict[str, int], census: DataFrame) -> DataFrame:
-        clock = F.timestamp_micros(F.lit(max(recent.values(), default=None)).cast("bigint"))
-        rows = readings.select(*READING_COLUMNS, F.greatest("ts", clock).alias("seen_at"), F.lit(True).alias("is_new"))
-        if recent:
-            remembered = self.log.read(list(recent)).where(F.col("seen_at") > clock - F.lit(self.horizon))
-            if len(recent) > _MANY_BATCHES:
-                remembered = _with_payloads_of(census, remembered)
-            rows = rows.union(remembered.select(*READING_COLUMNS, "seen_at", F.lit(False)))
-        kept = RepeatRule(PAYLOAD, "seen_at", ["is_new", *EVENT_ORDER], self.horizon).drop(rows, census)
-        return kept.where("is_new").select(*READING_COLUMNS, "seen_at")
-
-    def _note_recent_batches(self, path: str, batch: int, recent: dict[str, int]) -> None:
-        spark = self.log.spark
-        end = spark.read.schema(self.log.schema).parquet(path).agg(F.unix_micros(F.max("seen_at"))).first()[0]
-        if end is not None:
-            unexpired = {name: last for name, last in recent.items() if last > end - microseconds(self.horizon)}
-            recent = {**unexpired, str(batch): end}
-        storage.write_bytes(spark, f"{path}/{_RECENT_BATCHES}", json.dumps(recent).encode())
+    def batches_before(self, first: int, last: int) -> set[str]:
+        """The stored batches that readings with times from `first` to `last`, in microseconds, could repeat."""
+        since, noted = first - microseconds(self.horizon), []
+        for day in range(since // _DAY, last // _DAY + 1):
+            noted += [name.split("_") for name in storage.child_names(self.log.spark, f"{self.log.folder}/_days/{day}")]
+        return {name for name, begin, end in noted if int(begin) <= last and int(end) > since and self.log.has(name)}
+
+    def _remembered(self, readings: DataFrame, spans: Mapping[int, tuple[int, int]]) -> DataFrame | None:
+        batches = {name for span in spans.values() for name in self.batches_before(*span)}
+        if not batches:
+            return None
+        since = F.timestamp_micros(F.lit(min(spans.values())[0] - microseconds(self.horizon)))
+        remembered = self.log.read(sorted(batches)).where(F.col("ts") > since)
+        return _with_payloads_of(readings, remembered) if len(batches) > _MANY_BATCHES else remembered

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.session import run_together, use_utc
+from tallyweir.session import materialize, run_together, use_utc
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.sources.tables import read_as
 from tallyweir.telemetry import messages, readings
-from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
-from tallyweir.telemetry.readings import MEASUREMENT_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
+from tallyweir.telemetry.idempotency import PayloadGate, census
+from tallyweir.telemetry.readings import MEASUREMENT_COLUMNS, READING_COLUMNS, READING_SCHEMA, REPEAT_HORIZON
 from tallyweir.telemetry.registry import first_bad_times, open_registry, upsert_changes
 
 ALERT_SCHEMA = (
@@ -40,7 +40,7 @@ class SensorIngest:
         self.calibration = calibration
         self.registry = open_registry(spark, registry)
         self.measurements = BatchLog(
-            spark, f"{output}/measurements", f"{ADMITTED_SCHEMA}, temperature double, status string"
+            spark, f"{output}/measurements", f"{READING_SCHEMA}, temperature double, status string"
         )
         self.messages = BatchLog(spark, f"{output}/messages", "body string", format="text")
         self.alerts = BatchLog(spark, f"{output}/alerts", ALERT_SCHEMA)
@@ -48,13 +48,20 @@ class SensorIngest:
         self.gate = PayloadGate(self.measurements, horizon)
 
     def process(self, batch_readings: DataFrame, batch: int) -> None:
-        """Process one batch. After a stop, call it again with the same number: nothing is repeated."""
-        flaws = readings.flawed(batch_readings)
+        """Process one batch. After a stop, call it again with the same number: nothing is repeated.
+
+        The readings are scanned twice: once to count them and set the few flawed ones aside, once to admit them.
+        """
+        flaw = F.when(F.col("verdict") != "in_range", F.struct(*READING_COLUMNS, "verdict")).alias("flaw")
+        counted = materialize(census(readings.validate(batch_readings), flaw))
+        copies = F.explode(F.sequence(F.lit(1), "n_rows"))
+        flaws = counted.dropna(subset="flaw").select("flaw", copies).select("flaw.*")
         measured = self.gate.admit(
             batch,
             batch_readings,
             screen=lambda rows: readings.trusted(rows, readings.sensor_cutoffs(flaws, self.registry.read())),
             enrich=lambda rows: readings.with_temperature(rows, self.calibration),
+            counted=counted,
         ).select(*MEASUREMENT_COLUMNS)
         bodies = measured.select(messages.message_body(F.col("ts")).alias("body"))
         # A new sensor's first usable reading is either accepted or bad, so the input need not be read again.

@@ -13,7 +13,7 @@ from tallyweir.sources.tables import read_table
 from tallyweir.telemetry import messages, readings, registry
 from tallyweir.telemetry.calibration import calibrate, control_points
 from tallyweir.telemetry.events import events_as_readings
-from tallyweir.telemetry.idempotency import ADMITTED_SCHEMA, PayloadGate
+from tallyweir.telemetry.idempotency import PayloadGate
 from tallyweir.telemetry.ingest import SensorIngest
 from tests.helpers import assert_matches_sql, assert_rows, at, crash_on_commit, frame, rows_of, sql_rows, write_tables
 
@@ -96,20 +96,49 @@ def test_a_retry_after_a_crash_repeats_and_loses_nothing(spark, job, monkeypatch
 
 
 def test_payloads_are_remembered_across_batches_until_they_expire(spark, job):
-    for batch, events in {1: [(0, "10")], 2: [(59, "10"), (30, "20")], 7: [(5, "20"), (60, "10")]}.items():
+    for batch, events in {1: [(0, "10")], 2: [(59, "10"), (30, "20")], 7: [(35, "20"), (60, "10")]}.items():
         job.process(sent(spark, *events), batch)
     assert rows_of(job.measurements.read(), "reading_id") == [(0,), (30,), (60,)]
-    assert set(job.gate.recent_batches(8)) == {"2", "7"}
+    assert job.gate.batches_before(*[int(at(61).timestamp() * 1e6)] * 2) == {"2", "7"}
+
+
+def test_readings_that_are_logged_hours_late_keep_their_own_times(spark, job):
+    job.process(sent(spark, (600, "20")), 0)
+    job.process(sent(spark, (0, "10"), (120, "10"), (130, "10"), (240, "10"), (630, "10")), 1)
+    job.process(sent(spark, (250, "10")), 2)
+    assert rows_of(job.measurements.read(), "reading_id") == [(0,), (120,), (240,), (600,), (630,)]
+
+
+def test_a_time_in_the_future_affects_no_other_reading(spark, job):
+    job.process(frame(spark, [(-1, at(10**6), "other", "A", "10")], "sensor_readings"), 0)
+    for day in (1, 2):
+        job.process(sent(spark, (day * 1440, "10")), day)
+    assert rows_of(job.measurements.read(), "reading_id") == [(-1,), (1440,), (2880,)]
+    assert job.gate.batches_before(*[int(at(3 * 1440).timestamp() * 1e6)] * 2) == set()
+
+
+@pytest.mark.parametrize("plans", ["spark", "large_table_plans"])
+def test_batches_in_any_order_drop_only_what_follows_a_kept_copy(spark, request, tmp_path, plans):
+    request.getfixturevalue(plans)
+    pick, kept = random.Random(1), []
+    gate = PayloadGate(BatchLog(spark, str(tmp_path), readings.READING_SCHEMA))
+    for batch in range(3):
+        events = [(batch * 99 + n, at(pick.randrange(-900, 900)), "s", "A", pick.choice("11112")) for n in range(40)]
+        gate.admit(batch, frame(spark, events, "sensor_readings"))
+        for event in sorted(events, key=lambda event: (event[1], event[0])):
+            if not any(old[4] == event[4] and 0 <= (event[1] - old[1]).total_seconds() < 3600 for old in kept):
+                kept.append(event)
+    assert_rows(gate.log.read(), kept)
 
 
 def test_many_short_batches_keep_the_readings_that_one_long_one_would(spark, tmp_path):
     pick = random.Random(0)
     events = [(index, at(index / 2), "s", pick.choice(["A", None]), str(pick.randrange(25))) for index in range(180)]
-    gate = PayloadGate(BatchLog(spark, str(tmp_path / "kept"), ADMITTED_SCHEMA))
+    gate = PayloadGate(BatchLog(spark, str(tmp_path / "kept"), readings.READING_SCHEMA))
     for batch, start in enumerate(range(0, len(events), 24)):
         gate.admit(batch, frame(spark, events[start : start + 24], "sensor_readings"))
     data_dir = write_tables(tmp_path / "all", sensor_readings=events)
-    assert_matches_sql(gate.log.read().drop("seen_at"), data_dir, sensors_sql.READINGS_WITHOUT_REPEATS)
+    assert_matches_sql(gate.log.read(), data_dir, sensors_sql.READINGS_WITHOUT_REPEATS)
 
 
 def test_the_first_payload_is_found_for_any_id_and_time(spark):
