@@ -28,7 +28,7 @@ from tallyweir.telemetry.calibration import calibrate
 from tallyweir.telemetry.events import events_as_readings
 from tallyweir.telemetry.ingest import SensorIngest
 from tallyweir.telemetry.messages import write_messages
-from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
+from tallyweir.telemetry.minute_table import MinuteTable
 from tallyweir.telemetry.registry import open_registry, register_new, rewrite
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -213,8 +213,8 @@ def batch_report(spark: SparkSession, source: str, path: str, output: str) -> No
 
 @command
 def minute_merge(spark: SparkSession, source: str, table: str) -> None:
-    """Merge queue messages into the table of minute means. --source must hold each of its hours from the start."""
-    MinuteTable(spark, table).merge(hourly_run_totals(read_as(spark, source, "queue_messages")))
+    """Merge queue messages into the table of minute means. Those that an earlier merge had are skipped."""
+    MinuteTable(spark, table).merge(read_as(spark, source, "queue_messages"))
 
 
 @command

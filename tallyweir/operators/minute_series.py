@@ -15,7 +15,7 @@ from tallyweir.functions.numbers import nan_to_null
 from tallyweir.functions.times import minute_at, minute_number
 from tallyweir.session import task_count
 
-# Long gaps are cut into stretches of this many minutes, which different tasks then fill.
+# Long gaps are cut into stretches of a day, which different tasks then fill.
 _STRETCH = 1440
 
 
@@ -77,6 +77,26 @@ def fill_minutes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _expand(stretches, keys, values, F.col("_start"), _STRETCH)
 
 
+def daily_stretches(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for every `day` from a key's first to its last, with that day's minutes as sorted `stretches`.
+
+    A stretch runs from minute number `first` to `last`. Its values belong to its first minute, and are null
+    if it only continues a gap. No row grows with the length of a gap, and the days are shared among tasks.
+    """
+    values = [name for name in series.columns if name not in (*keys, "minute")]
+    days = F.sequence(F.floor(F.col("_at") / _STRETCH), F.floor(F.col("_until") / _STRETCH))
+    first = F.greatest("_at", F.col("day") * _STRETCH)
+    stretch = F.struct(
+        first.alias("first"),
+        F.least("_until", (F.col("day") + 1) * _STRETCH - 1).alias("last"),
+        *[F.when(first == F.col("_at"), F.col(name)).alias(name) for name in values],
+    )
+    by_day = _with_reach(series, keys).withColumn("day", F.explode(days))
+    by_day = by_day.repartition(task_count(series.sparkSession), *keys, "day").groupBy(*keys, "day")
+    listed = by_day.agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    return listed.withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
+
+
 def minute_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each maximal run of minutes that is missing between two rows of a key."""
     before_gap = _with_reach(series, keys).where(F.col("_until") > F.col("_at"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.operators.minute_series import minute_gaps, moving_means
+from tallyweir.operators.minute_series import minute_gaps, minute_totals, moving_means
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.session import scratch_folder
 from tallyweir.sources.tables import read_table, table_path
@@ -15,9 +15,9 @@ from tallyweir.streaming import minutes as minute_streams
 from tallyweir.streaming import queue as queue_streams
 from tallyweir.streaming.runner import replay, time_slices
 from tallyweir.telemetry import dumps, messages, statistics
-from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
-from tallyweir.telemetry.receiver import as_record_lists, export, receive
-from tallyweir.telemetry.reports import LOCATION, report_batches, report_export, write_report
+from tallyweir.telemetry.minute_table import MinuteTable
+from tallyweir.telemetry.receiver import export, read_source, receive
+from tallyweir.telemetry.reports import LOCATION, daily_reports, is_reportable, report_export, write_report
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,9 @@ def location_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_report_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the receiver's batches to the reporter, giving each location a map from minute to mean."""
-    return report_batches(spark, "inline", as_record_lists(location_batches(spark, data_dir)))
+    """For each location and day of the queue's messages, a map from minute to mean temperature."""
+    measured = read_source(spark, "queue", table_path(data_dir, "queue_messages")).where(is_reportable())
+    return daily_reports(minute_totals(measured, LOCATION, "event_time", "temperature"))
 
 
 def location_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def minute_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the minute means of the earlier hourly runs, merge in the later ones, and return the table."""
     table = MinuteTable(spark, scratch_folder(spark, "minutes"))
-    for runs in time_slices(hourly_run_totals(use_all_cores(_deliveries(spark, data_dir))), "run", 2):
-        table.merge(runs)
+    for deliveries in time_slices(_deliveries(spark, data_dir), "delivered_at", 2):
+        table.merge(use_all_cores(deliveries))
     return table.means()
 
 

@@ -66,9 +66,9 @@ WITH queue_messages AS (FROM main.queue_messages WHERE delivered_at <= sent_at +
 {_DECODED}, {_LOCATION_REPORT}"""
 
 LOCATION_REPORT_MAPS = f"""
-SELECT location_id, sum(n_rows)::BIGINT AS n_records,
+SELECT location_id, left(minute, 10)::DATE AS day, sum(n_rows)::BIGINT AS n_records,
        map(list(minute ORDER BY minute), list(temperature ORDER BY minute)) AS report
-FROM ({QUEUE_MINUTE_REPORT}) GROUP BY location_id"""
+FROM ({QUEUE_MINUTE_REPORT}) GROUP BY location_id, day"""
 
 HOURLY_RUN_REPORTS = f"WITH {_DECODED}, {DENSE_MINUTES.format(keys='run_at, location_id')} SELECT * FROM dense"
 

@@ -5,55 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.minute_series import minute_totals
-from tallyweir.session import materialize
-from tallyweir.sources.outputs import KeyedTable
+from tallyweir.session import materialize, use_utc
+from tallyweir.sources import storage
+from tallyweir.sources.outputs import BatchLog, DailyTable
 from tallyweir.telemetry.messages import decode, first_deliveries
-from tallyweir.telemetry.reports import is_reportable
+from tallyweir.telemetry.reports import TOTALS_SCHEMA, is_reportable
 
 _KEYS = ["location_id", "minute"]
-_SCHEMA = "location_id string, minute timestamp, runs array<struct<run: timestamp, total: double, n_values: bigint>>"
-
-
-def hourly_run_totals(messages: DataFrame) -> DataFrame:
-    """Minute totals per `run`, the clock hour in which a message was first delivered.
-
-    A redelivery is known as such only if its first delivery is among `messages` too.
-    """
-    decoded = decode(messages).select("message_id", "delivered_at", "location_id", "event_time", "temperature")
-    measured = first_deliveries(decoded).where(is_reportable() & F.col("temperature").isNotNull())
-    in_runs = measured.withColumn("run", F.date_trunc("hour", "delivered_at"))
-    return materialize(minute_totals(in_runs, ["run", "location_id"], "event_time", "temperature"))
+_DELIVERY_SCHEMA = "message_id bigint, delivered_at timestamp, location_id string, event_time timestamp, temperature double"
 
 
 class MinuteTable:
     """Keeps each minute's sum and count from every run, so that a late message weighs as much as a punctual one.
 
-    A run replaces its own earlier totals. Merging it twice is therefore harmless, and merging the
-    whole hour corrects a merge of its first part.
+    A message counts once, in the `run` (clock hour) of the earliest delivery in the first merge that had it.
+    New messages are logged under `deliveries` before they are added up, so a merge that stops in between is
+    completed by the next, and merging anything again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _SCHEMA, _KEYS)
-
-    def merge(self, run_totals: DataFrame) -> None:
-        """Add one or more runs of `hourly_run_totals`, writing only the minutes they touch."""
-        earliest = run_totals.agg(F.unix_micros(F.min("minute"))).first()[0]
-        if earliest is None:
-            return
-        stored = self._table.read().where(F.col("minute") >= F.timestamp_micros(F.lit(earliest)))
-        arrived = run_totals.groupBy(*_KEYS).agg(F.collect_list(F.struct("run", "total", "n_values")).alias("new"))
-        others = F.filter("runs", lambda part: ~F.array_contains("new.run", part["run"]))
-        runs = F.sort_array(F.coalesce(F.concat(others, "new"), "new"))
-        self._table.upsert(arrived.join(stored, _KEYS, "left").select(*_KEYS, runs.alias("runs")))
+        use_utc(spark)
+        self._spark, self._folder = spark, folder
+        self._deliveries = BatchLog(spark, f"{folder}/deliveries", _DELIVERY_SCHEMA)
+        schema = f"run timestamp, {TOTALS_SCHEMA}, batch int"
+        self._totals = DailyTable(spark, f"{folder}/totals", schema, [*_KEYS, "run", "batch"], "minute")
+
+    def merge(self, messages: DataFrame) -> None:
+        """Add raw queue deliveries, of any runs or parts of runs, rewriting only the days that they touch."""
+        batch = len(self._deliveries.batches())
+        decoded = decode(messages).select("message_id", "delivered_at", "location_id", "event_time", "temperature")
+        new = first_deliveries(decoded)
+        if batch:
+            self._add_up(batch - 1)
+            new = materialize(new)
+            arrived = LookupTable(new.select("message_id"), ["message_id"], stored=True)
+            known = arrived.join(self._deliveries.read().select("message_id"), "left_semi", unique_keys=True)
+            new = new.join(known, "message_id", "left_anti")
+        self._deliveries.append(batch, new)
+        self._add_up(batch)
+
+    def _add_up(self, batch: int) -> None:
+        done = f"{self._folder}/_added/{batch}"
+        if not storage.exists(self._spark, done):
+            measured = self._deliveries.read([batch]).where(is_reportable() & F.col("temperature").isNotNull())
+            in_runs = measured.withColumn("run", F.date_trunc("hour", "delivered_at"))
+            totals = minute_totals(in_runs, ["run", "location_id"], "event_time", "temperature")
+            self._totals.upsert(totals.withColumn("batch", F.lit(batch)))
+            storage.make_folder(self._spark, done)
 
     def means(self) -> DataFrame:
         """The unrounded mean `temperature` of each minute, with `n_values` and `n_runs`."""
-        total = F.aggregate("runs.total", F.lit(0.0), lambda so_far, part: so_far + part)
-        n_values = F.aggregate("runs.n_values", F.lit(0).cast("bigint"), lambda so_far, part: so_far + part)
-        return self._table.read().select(
-            *_KEYS,
-            (total / n_values).alias("temperature"),
-            n_values.alias("n_values"),
-            F.size("runs").cast("bigint").alias("n_runs"),
+        return self._totals.read().groupBy(*_KEYS).agg(
+            (F.sum("total") / F.sum("n_values")).alias("temperature"),
+            F.sum("n_values").alias("n_values"),
+            F.count_distinct("run").alias("n_runs"),
         )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import round_exact
-from tallyweir.functions.times import iso_seconds, parse_time
-from tallyweir.operators.minute_series import fill_minutes, mean_of_totals, merge_totals, minute_totals
+from tallyweir.functions.times import iso_seconds, minute_at, parse_time
+from tallyweir.operators.minute_series import daily_stretches, fill_minutes, mean_of_totals, merge_totals, minute_totals
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize, use_utc
 from tallyweir.sources import storage
@@ -40,8 +40,7 @@ def minute_report(totals: DataFrame, keys: Sequence[str] = LOCATION, silent_valu
 
     A minute without rows gets `silent_value`, and one whose rows have no temperature gets null.
     """
-    means = totals.select(*keys, "minute", mean_of_totals().alias("temperature"), "n_rows")
-    filled = fill_minutes(means.withColumn("temperature", round_exact(F.col("temperature"))), keys)
+    filled = fill_minutes(_rounded_means(totals, keys), keys)
     temperature = F.when(F.col("n_rows").isNull(), silent_value).otherwise(F.col("temperature"))
     return filled.withColumns({"temperature": temperature, "n_rows": F.coalesce("n_rows", F.lit(0))})
 
@@ -92,7 +91,7 @@ def ingest_and_report(spark: SparkSession, source: str, registry: str, output: s
 
 
 def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequence[str]) -> DataFrame:
-    """The reporter job: per batch, `n_records` and a `report` that maps each minute to its mean.
+    """The reporter job: the `daily_reports` of each batch.
 
     With source `inline`, `batches` has a list `records` of (temperature, timestamp), and its other
     columns name the batch; a long batch may be spread over several rows. With `csv`, it lists paths.
@@ -109,7 +108,28 @@ def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequen
         path, listed = F.col("path"), [storage.qualified(spark, each) for each in batches]
         dumped = read_dumps(spark, [storage.literal_path(each) for each in listed])
         records = dumped.withColumn("batch", F.when(path.isin(listed), path).otherwise(folder_of(path)))
-    minutes = minute_report(minute_totals(with_event_time(records), keys, "event_time", "temperature"), keys)
-    # One entry per minute: the size of a map follows the time its batch covers, not its record count.
-    entries = F.sort_array(F.collect_list(F.struct(iso_seconds(F.col("minute")), "temperature")))
-    return minutes.groupBy(*keys).agg(F.sum("n_rows").alias("n_records"), F.map_from_entries(entries).alias("report"))
+    return daily_reports(minute_totals(with_event_time(records), keys, "event_time", "temperature"), keys)
+
+
+def daily_reports(totals: DataFrame, keys: Sequence[str] = LOCATION) -> DataFrame:
+    """The `minute_report` as one row per key and `day`: its `n_records` and a `report` from minute to mean.
+
+    A map has at most 1,440 entries, however far apart a key's times are.
+    """
+
+    def entries(stretch: Column) -> Column:
+        def entry(number: Column) -> Column:
+            is_observed = (number == stretch["first"]) & stretch["n_rows"].isNotNull()
+            return F.struct(iso_seconds(minute_at(number)), F.when(is_observed, stretch["temperature"]).otherwise(0.0))
+
+        return F.transform(F.sequence(stretch["first"], stretch["last"]), entry)
+
+    n_records = F.aggregate(F.array_compact("stretches.n_rows"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    report = F.map_from_entries(F.flatten(F.transform("stretches", entries)))
+    days = daily_stretches(_rounded_means(totals, keys), keys)
+    return days.select(*keys, "day", n_records.alias("n_records"), report.alias("report"))
+
+
+def _rounded_means(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    means = totals.select(*keys, "minute", mean_of_totals().alias("temperature"), "n_rows")
+    return means.withColumn("temperature", round_exact(F.col("temperature")))

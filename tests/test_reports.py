@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from tallyweir.plans import measurements
 from tallyweir.sources.outputs import read_published
 from tallyweir.telemetry import dumps, messages, statistics
-from tallyweir.telemetry.minute_table import MinuteTable, hourly_run_totals
+from tallyweir.telemetry.minute_table import MinuteTable
 from tallyweir.telemetry.receiver import as_record_lists, receive
 from tallyweir.telemetry.reports import report_batches, write_report
-from tests.helpers import assert_rows, at, crash_on_commit, delivery, frame, rows_of, sql_rows, write_parquet
+from tests.helpers import (
+    assert_rows,
+    at,
+    crash_on_commit,
+    delivery,
+    frame,
+    rows_of,
+    sql_rows,
+    write_parquet,
+    write_tables,
+)
 
 # Records as (temperature, time of day), and the report they give.
 BATCHES = [
@@ -41,7 +51,7 @@ def test_batches_become_maps_from_minute_to_mean(spark, tmp_path, source):
         spark, enumerate(records), "batch int, records array<struct<temperature: double, timestamp: string>>"
     )
     reports = rows_of(report_batches(spark, source, inline if source == "inline" else [str(tmp_path)]))
-    assert [(n_records, dict(report)) for _, n_records, report in reports] == [
+    assert [(n_records, dict(report)) for _, _, n_records, report in reports] == [
         (len(batch), {f"2025-01-01T{minute}:00": mean for minute, mean in report.items()}) for batch, report in BATCHES
     ]
 
@@ -51,7 +61,15 @@ def test_listed_files_of_one_folder_are_separate_batches(spark, tmp_path):
     for number, path in enumerate(paths):
         path.write_text(f",temperature,timestamp\n0,{number},2025-01-01 00:12:00\n")
     reports = rows_of(report_batches(spark, "csv", list(map(str, paths))))
-    assert [report for _, _, report in reports] == [[("2025-01-01T00:12:00", mean)] for mean in (0, 1)]
+    assert [report for *_, report in reports] == [[("2025-01-01T00:12:00", mean)] for mean in (0, 1)]
+
+
+def test_a_stray_time_gives_one_map_a_day_with_every_minute(spark, tmp_path):
+    n_days = (at() - datetime(1970, 1, 1, tzinfo=timezone.utc)).days
+    sent = [delivery(1, 0, 5 - n_days * 1440, 1.0), delivery(2, 0, 2, 3.0)]
+    days = measurements.location_report_maps(spark, write_tables(tmp_path, queue_messages=sent))
+    sizes = rows_of(days, "day", "n_records", F.size("report"), F.array_max(F.map_values("report")))
+    assert [size[1:] for size in sizes] == [(1, 1435, 1.0), *[(0, 1440, 0.0)] * (n_days - 1), (1, 3, 3.0)]
 
 
 def test_unknown_source_tags_are_refused(spark, tmp_path):
@@ -148,8 +166,8 @@ def test_late_runs_correct_the_minute_table_and_count_once(spark, tmp_path, monk
     late = [delivery(3, delivered=200, measured=0, temperature=9)]
     table = MinuteTable(spark, str(tmp_path / "minutes"))
     for part_of_run in (first[:1], first):
-        table.merge(hourly_run_totals(frame(spark, part_of_run, "queue_messages")))
-    both = hourly_run_totals(frame(spark, first + late, "queue_messages"))
+        table.merge(frame(spark, part_of_run, "queue_messages"))
+    both = frame(spark, first + late, "queue_messages")
     with crash_on_commit(monkeypatch, "minutes"):
         table.merge(both)
     assert_rows(table.means(), [("A", at(), 1.5, 2, 1)])
@@ -158,6 +176,14 @@ def test_late_runs_correct_the_minute_table_and_count_once(spark, tmp_path, monk
     assert_rows(table.means(), [("A", at(), 4.0, 3, 2)])
 
 
+def test_a_redelivery_in_a_later_merge_counts_once_even_after_a_crash(spark, tmp_path, monkeypatch):
+    table = MinuteTable(spark, str(tmp_path))
+    with crash_on_commit(monkeypatch, "totals"):
+        table.merge(frame(spark, [delivery(1, 1, 0, 10), delivery(2, 2, 0, 40)], "queue_messages"))
+    table.merge(frame(spark, [delivery(1, 200, 0, 10)], "queue_messages"))
+    assert_rows(table.means(), [("A", at(), 25.0, 2, 1)])
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_encoded_messages_read_back_unchanged(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
