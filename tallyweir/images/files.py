@@ -7,15 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.images.steps import map_images
 from tallyweir.operators.lookup import LookupTable
-from tallyweir.session import materialize, ship_package
+from tallyweir.session import materialize, task_count
 from tallyweir.sources import storage
-from tallyweir.sources.folders import relative_to, source_path
+from tallyweir.sources.folders import InputFiles, relative_to
 
 # Only files whose name ends exactly like this are read, as ImageNet spells it.
 ENDING = "JPEG"
@@ -37,18 +36,31 @@ def is_cut_off(content: bytes) -> bool:
     return content.find(_END, offset) < 0
 
 
-def _are_cut_off(contents: pa.Array) -> pa.Array:
-    return pa.array([content is not None and is_cut_off(content) for content in contents.to_pylist()], pa.bool_())
+def _check_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `cut_off`. Nearly all files end in the end marker, and only their last two bytes are read."""
+
+    def check(location: str, length: int) -> bool:
+        system, path = storage.task_file_system(location)
+        with system.open_input_file(path) as file:
+            if length < len(_END) or file.read_at(len(_END), length - len(_END)) == _END:
+                return False
+            return file.read_at(len(_START), 0) == _START and is_cut_off(file.read_at(length, 0))
+
+    for batch in batches:
+        checked = map(check, batch["path"].to_pylist(), batch["length"].to_pylist())
+        yield batch.append_column("cut_off", pa.array(checked, pa.bool_()))
 
 
 class ImageFolder:
     """The files directly in a folder whose names end in `JPEG`, each known as `<folder name>/<name>`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        ship_package(spark)
         self._spark = spark
         self._folder = storage.qualified(spark, folder)
-        self.files = materialize(self._filled_files().unionByName(self._empty_files()))
+        self._input = InputFiles(spark, [folder], recursive=False)
+        listed = self._input.manifest.where(F.col("path").endswith(ENDING)).repartition(task_count(spark))
+        checked = listed.mapInArrow(_check_ends, "path string, length bigint, cut_off boolean")
+        self.files = materialize(checked.select(self._file_path(), F.col("length").alias("n_bytes"), "cut_off"))
 
     def images(self) -> DataFrame:
         """`file_path` and image of each file that decodes, in the channel order that `to_rgb` expects.
@@ -56,8 +68,8 @@ class ImageFolder:
         Java's decoder paints the missing part of a cut-off file gray instead of failing, so those are
         left out by name.
         """
-        decoded = self._read("image").where(F.col("image.height") > 0).select(
-            self._file_path(source_path()),
+        decoded = self._decode().where(F.col("image.height") > 0).select(
+            self._file_path(),
             "image.height",
             "image.width",
             F.col("image.nChannels").alias("channels"),
@@ -83,35 +95,12 @@ class ImageFolder:
         failed = self.files.join(decoded.select("file_path"), "file_path", "left_anti")
         return failed.select("file_path", "n_bytes", reason.alias("reason"))
 
-    def _read(self, file_format: str) -> DataFrame:
+    def _decode(self) -> DataFrame:
         """Subfolders are filtered out of a recursive listing; a plain one would take some for partitions."""
-        reader = self._spark.read.format(file_format).options(pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
-        in_subfolder = relative_to(self._spark, self._folder, source_path()).contains("/")
-        return reader.load(storage.literal_path(self._folder)).where(~in_subfolder)
+        reader = self._spark.read.format("image").options(pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
+        in_subfolder = relative_to(self._spark, self._folder, F.col("path")).contains("/")
+        return self._input.with_paths(reader.load(self._input.paths)).where(~in_subfolder)
 
-    def _file_path(self, path: Column) -> Column:
-        name = F.substring_index(path, "/", -1)
+    def _file_path(self) -> Column:
+        name = F.substring_index("path", "/", -1)
         return F.concat(F.lit(f"{posixpath.basename(self._folder)}/"), name).alias("file_path")
-
-    def _filled_files(self) -> DataFrame:
-        cut_off = F.arrow_udf(_are_cut_off, "boolean")
-        # Nearly all files end in the end marker and are not sent to Python at all.
-        content = F.col("content")
-        suspect = F.when(F.startswith(content, F.lit(_START)) & ~F.endswith(content, F.lit(_END)), content)
-        return self._read("binaryFile").select(
-            self._file_path(F.col("path")), F.col("length").alias("n_bytes"), cut_off(suspect).alias("cut_off")
-        )
-
-    def _empty_files(self) -> DataFrame:
-        """Spark's sources pass over files of no bytes, yet a failed upload should be reported."""
-        folder = self._folder
-
-        def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = storage.task_file_system(folder)
-            found = [info.base_name for info in system.get_file_info(fs.FileSelector(path)) if info.size == 0]
-            yield pa.record_batch([pa.array(found, pa.string())], ["name"])
-
-        names = self._spark.range(1, numPartitions=1).mapInArrow(list_empty, "name string")
-        return names.where(F.col("name").endswith(ENDING)).select(
-            self._file_path(F.col("name")), F.lit(0).cast("bigint").alias("n_bytes"), F.lit(False).alias("cut_off")
-        )

@@ -34,13 +34,13 @@ def embed_folder(spark: SparkSession, model: Model, source: str, output: str, lo
     """Write one JSON line with a mean vector for every line under `source`, and return them as written.
 
     Under `output` it stores `embeddings` and the `quarantine` of lines without usable inputs, whose
-    vector is null. Set `logged` for lines that carry their own record ids.
+    vector is null. Each result names its file and line, or with `logged`, only the record id that the line carries.
     """
     requests = (read_request_log if logged else read_plain_requests)(spark, source)
-    is_bad = F.col("sentences").isNull()
+    is_bad, origin = F.col("sentences").isNull(), [] if logged else ["file_path", "line_number"]
     with cached(parse_requests(use_all_cores(requests)).withColumn("body", F.when(is_bad, F.col("body")))) as parsed:
         publish(parsed.where(is_bad).drop("sentences"), f"{output}/quarantine")
-        embedded = embed_records(parsed.select("record_id", "sentences"), model)
+        embedded = embed_records(parsed.select("record_id", *origin, "sentences"), model)
         with new_version(spark, f"{output}/embeddings") as version:
             embedded.write.json(version.path, ignoreNullFields=False)
     return spark.read.schema(embedded.schema).json(version.path)

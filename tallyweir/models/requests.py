@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.json_fields import ANY_STRING_LENGTH, as_string, as_strings, parse_object
 from tallyweir.operators.shaping import evaluate_once
-from tallyweir.sources.folders import number_lines, text_lines
+from tallyweir.sources.folders import InputFiles, number_lines, text_lines
 from tallyweir.sources.tables import SCHEMAS
 
 
 def read_plain_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """`record_id`, `file_path` and `body` of files in which each line is a request.
+    """`record_id`, `file_path`, `line_number` and `body` of files in which each line is a request.
 
-    Ids count the lines from 0 in order of file name, so results can be matched back to their lines.
+    Ids count the lines from 0 in order of file name.
     """
     lines = number_lines(text_lines(spark, folder))
-    return lines.select(F.col("number").alias("record_id"), "file_path", F.col("line").alias("body"))
+    return lines.select(F.col("number").alias("record_id"), "file_path", "line_number", F.col("line").alias("body"))
 
 
 def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The same from files whose lines carry those three fields themselves. This needs no shuffle.
+    """`record_id`, `file_path` and `body` from files whose lines carry those three fields themselves.
 
     A damaged log line has no id, and its whole text stands in for the body.
     """
     reader = spark.read.schema(f"{SCHEMAS['embed_requests']}, _corrupt_record string")
-    logged = reader.options(**ANY_STRING_LENGTH).json(folder, recursiveFileLookup=True)
+    files = InputFiles(spark, [folder])
+    logged = files.with_paths(reader.options(**ANY_STRING_LENGTH).json(files.paths, recursiveFileLookup=True))
     return logged.select("record_id", "file_path", F.coalesce("body", "_corrupt_record").alias("body"))
 
 

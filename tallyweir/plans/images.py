@@ -10,7 +10,7 @@ from tallyweir.images.draws import Draws
 from tallyweir.images.jobs import augment_folder, scan_folder
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.session import scratch_folder
-from tallyweir.sources.folders import percent_decoded, unpack_files
+from tallyweir.sources.folders import unpack_files
 from tallyweir.sources.storage import make_folder
 from tallyweir.sources.tables import read_table
 
@@ -27,14 +27,12 @@ def _image_folder(spark: SparkSession, data_dir: str) -> str:
 def image_augment(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Run the image job and return each stored tensor's draws and channel means."""
     stored = augment_folder(spark, _image_folder(spark, data_dir), scratch_folder(spark, "augmented"), seed)
-    file_path = percent_decoded(F.col("file_path")).alias("file_path")
-    return stored.select(file_path, "shape", "crop_box", "hflip", "vflip", "angle", "gray", "channel_means")
+    return stored.select("file_path", "shape", "crop_box", "hflip", "vflip", "angle", "gray", "channel_means")
 
 
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which image files decode, and their sizes and mean colours."""
-    inventory = scan_folder(spark, _image_folder(spark, data_dir), scratch_folder(spark, "scan"))
-    return inventory.withColumn("file_path", percent_decoded(F.col("file_path")))
+    return scan_folder(spark, _image_folder(spark, data_dir), scratch_folder(spark, "scan"))
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:

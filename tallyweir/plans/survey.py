@@ -12,7 +12,7 @@ from tallyweir.operators.shaping import stack, use_all_cores
 from tallyweir.session import materialize, scratch_folder
 from tallyweir.sources import catalog
 from tallyweir.sources.csv_files import content_lines
-from tallyweir.sources.folders import folder_of, percent_decoded, unpack_files
+from tallyweir.sources.folders import folder_of, unpack_files
 from tallyweir.sources.jdbc import Database, embedded_database
 from tallyweir.sources.outputs import BatchLog, publish
 from tallyweir.sources.tables import SCHEMAS, read_table, table_path
@@ -55,8 +55,7 @@ def survey_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploads as one raw table, with malformed lines flagged."""
     lines = discovery.upload_lines(spark, _upload_root(spark, data_dir))
     raw = discovery.raw_responses(lines, ["ResponseId", *ANSWER_HEADERS, "AISelect", "Remarks"])
-    named = raw.drop("line").withColumnRenamed("a_i_select", "ai_select")
-    return named.withColumn("file_path", percent_decoded(F.col("file_path")))
+    return raw.drop("line").withColumnRenamed("a_i_select", "ai_select")
 
 
 def survey_crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def survey_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "ingest")
     processed = BatchLog(spark, f"{output}/processed", f"file_path string, {PROCESSED_SCHEMA}")
     ingest_uploads(_upload_root(spark, data_dir), processed, output)
-    return processed.read().withColumn("file_path", percent_decoded(F.col("file_path")))
+    return processed.read()
 
 
 def survey_append_processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,39 @@
-"""Folders of files: listing them, naming their files, and unpacking a table into one."""
+"""Folders of files: finding all of them, naming them, and unpacking a table into one."""
 
 from __future__ import annotations
 
 import posixpath
 import re
+import shutil
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.numbering import with_index
-from tallyweir.session import settings, ship_package, task_count
+from tallyweir.operators.lookup import lookup
+from tallyweir.operators.shaping import stack
+from tallyweir.session import materialize, scratch_folder, settings, ship_package, task_count
 from tallyweir.sources import storage
 from tallyweir.sources.outputs import staged
 
 _SCHEME_AND_HOST = r"^[a-z][a-z0-9]*:(//[^/]*)?"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Names that writers keep beside their data: commit markers, checksums and work in progress.
+_MARKERS = re.compile(
+    r"_SUCCESS|_COMMITTED|_current|_temporary|_staging|_spark_metadata|\.DS_Store|\..*\.crc|.*\._COPYING_", re.DOTALL
+)
 # Spark hides names that start with `_` or `.`, and Hadoop cannot open names with a colon.
-_UNREADABLE_IN_NAME = re.compile(r"^[_.]|[%:]")
+_HIDDEN = r"/[_.]|:"
+_ESCAPED_IN_COPIES = re.compile(r"[%:]|(?<=/)[_./]")
+# A task that has listed this many entries leaves its remaining folders to the next round.
+_ENTRIES_PER_TASK = 20_000
+_LISTING_TYPE = pa.struct({"path": pa.string(), "hidden": pa.bool_(), "length": pa.int64()})
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -37,16 +51,92 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path`, `length` and `content` of the non-empty files under `paths`. Content is only read if it is used."""
-    return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+class InputFiles:
+    """Every file under some paths, in a form that Spark's readers can take whatever the files are called.
 
+    Those readers silently pass over names such as `_DSC0001.JPEG` or `_2024/`. Here executors list the input
+    into a `manifest` of `path` and `length`, and copy such files under safe names to the folder `copies`. Give
+    `paths` to any reader and pass its rows through `with_paths`. Only markers such as `_SUCCESS` are skipped.
+    """
 
-def stream_files(spark: SparkSession, root: str, max_files: int) -> DataFrame:
-    """`read_files` for each file that appears under `root`, at most `max_files` per micro-batch."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default Spark would skip a file that is copied in with a modification time over a week old.
-    return reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    def __init__(self, spark: SparkSession, roots: Sequence[str], copies: str | None = None, recursive: bool = True):
+        ship_package(spark)
+        self._spark, self._recursive = spark, recursive
+        self._roots = [storage.qualified(spark, root) for root in roots]
+        self._copies = storage.make_folder(spark, storage.qualified(spark, copies or scratch_folder(spark, "copies")))
+        self.paths = [storage.literal_path(path) for path in (*self._roots, self._copies)]
+        self.manifest = self.refresh()
+
+    def refresh(self) -> DataFrame:
+        """List the files again, copy the hidden ones that are new, and return the listing."""
+        pending = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(self._roots)).alias("path"))
+        pending, listings, recursive, copies = pending.withColumn("hidden", F.lit(False)), [], self._recursive, self._copies
+        while True:
+            schema = "path string, hidden boolean, length bigint"
+            listed = materialize(pending.mapInArrow(lambda batches: _list_folders(batches, recursive), schema))
+            listings.append(listed.dropna(subset="length"))
+            is_file = F.col("length").isNotNull()
+            n_folders, n_hidden = listed.agg(F.count_if(~is_file), F.count_if(is_file & F.col("hidden"))).first()
+            if n_hidden:
+                hidden = listings[-1].where("hidden").repartition(min(n_hidden, task_count(self._spark)))
+                hidden.mapInArrow(lambda batches: _copy_files(batches, copies), schema).count()
+            if not n_folders:
+                return stack(listings).drop("hidden")
+            pending = listed.where(~is_file).drop("length").repartition(min(n_folders, task_count(self._spark)))
+
+    def with_paths(self, scanned: DataFrame) -> DataFrame:
+        """Rows that a reader scanned from `paths`, each with the `path` of its original file."""
+        found = source_path()
+        is_copy = found.startswith(f"{self._copies}/")
+        is_replaced = found.rlike(rf"(?s)\A(?:{'|'.join(map(re.escape, self._roots))})(?=/).*?(?:{_HIDDEN})")
+        original = percent_decoded(F.substr(found, F.lit(len(self._copies) + 2)))
+        return scanned.where(is_copy | ~is_replaced).withColumn("path", F.when(is_copy, original).otherwise(found))
+
+    def contents(self) -> DataFrame:
+        """`path`, `length` and `content` of the non-empty files. Content is only read if it is used."""
+        return self.with_paths(self._spark.read.format("binaryFile").load(self.paths, recursiveFileLookup=True))
+
+    def arrivals(self, max_files: int) -> list[DataFrame]:
+        """`contents` as streams, one for each of `paths`, of at most `max_files` per micro-batch."""
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        # By default Spark would skip a file that is copied in with a modification time over a week old.
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+        return [self.with_paths(reader.load(path)) for path in self.paths]
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """The files under the given paths. Rows without a length are folders that are still to be listed."""
+    pending, found = [(row["path"], row["hidden"]) for batch in batches for row in batch.to_pylist()], []
+    while pending and len(found) < _ENTRIES_PER_TASK:
+        location, hidden = pending.pop()
+        system, path = storage.task_file_system(location)
+        if (info := system.get_file_info(path)).is_file:
+            found.append((location, hidden, info.size))
+            continue
+        for info in system.get_file_info(fs.FileSelector(path)):
+            entry = f"{location}/{info.base_name}", hidden or bool(re.search(_HIDDEN, f"/{info.base_name}"))
+            if _MARKERS.fullmatch(info.base_name):
+                continue
+            if info.is_file:
+                found.append((*entry, info.size))
+            elif recursive:
+                pending.append(entry)
+    rows = pa.array(found + [(*entry, None) for entry in pending], _LISTING_TYPE)
+    yield pa.RecordBatch.from_struct_array(rows)
+
+
+def _copy_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for location in batch["path"].to_pylist():
+            safe_name = _ESCAPED_IN_COPIES.sub(lambda match: f"%{ord(match[0]):02X}", location)
+            (source_system, source), (system, target) = map(storage.task_file_system, (location, f"{folder}/{safe_name}"))
+            if not system.get_file_info(target).is_file:
+                system.create_dir(posixpath.dirname(target))
+                draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+                with source_system.open_input_file(source) as reader, system.open_output_stream(draft) as writer:
+                    shutil.copyfileobj(reader, writer)
+                system.move(draft, target)
+        yield batch
 
 
 def percent_decoded(path: Column) -> Column:
@@ -54,8 +144,8 @@ def percent_decoded(path: Column) -> Column:
 
 
 def source_path() -> Column:
-    """The file that a scanned row came from, spelled as in `read_files`."""
-    return percent_decoded(F.col("_metadata.file_path"))
+    """The file that a scanned row came from, spelled as `storage.qualified` would."""
+    return F.regexp_replace(percent_decoded(F.col("_metadata.file_path")), r"\A([a-z0-9]+):///", "$1:/")
 
 
 def folder_of(path: Column) -> Column:
@@ -70,10 +160,17 @@ def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
 
 
 def text_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every `line` under a folder, with its `file_path`, the time the file was `written`, and its `block` there."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, recursiveFileLookup=True).select(
-        relative_to(spark, folder, source_path()).alias("file_path"),
+    """Every `line` under a folder, with its `file_path`, the time the file was `written`, and its `block` there.
+
+    A stream takes a name that starts with `_` or `.` for a file that is still being written, and waits for its rename.
+    """
+    if streaming:
+        lines = spark.readStream.text(folder, recursiveFileLookup=True).withColumn("path", source_path())
+    else:
+        files = InputFiles(spark, [folder])
+        lines = files.with_paths(spark.read.text(files.paths, recursiveFileLookup=True))
+    return lines.select(
+        relative_to(spark, folder, F.col("path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
@@ -81,16 +178,31 @@ def text_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give unshuffled `text_lines` a `number` that counts from 0 through the files in name order."""
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    return with_index(placed, ["file_path", "block", "place"], "number").drop("block", "place")
+    """Give unshuffled `text_lines` their `line_number` in the file, from 1, and a `number` from 0 through all files.
+
+    One scan counts the lines of each block and a second numbers them where they are, so no line is shuffled.
+    Only those counts, one for each split of the input, are sorted.
+    """
+    block = ["file_path", "block"]
+    counts = lines.groupBy(*block).count()
+    in_file = F.sum("count").over(Window.partitionBy("file_path").orderBy("block")) - F.col("count") + 1
+    in_folder = F.sum("count").over(Window.orderBy(*block)) - F.col("count")
+    starts = counts.select(*block, in_file.alias("line_number"), in_folder.alias("number"))
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = defaultdict(count)
+        for batch in batches:
+            places = [next(counters[key]) for key in zip(*(batch[name].to_pylist() for name in block))]
+            yield batch.append_column("place", pa.array(places, pa.int64()))
+
+    placed = lookup(lines.mapInArrow(count_up, f"{lines.schema.toDDL()}, place bigint"), starts, block, "inner")
+    return placed.withColumns({name: F.col(name) + F.col("place") for name in ("line_number", "number")}).drop(
+        "block", "place"
+    )
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
-    """Write a table of `file_path` and `content` out as files under the new `folder`; return it.
-
-    Characters that would hide a file from Spark are percent-encoded; `percent_decoded` undoes that.
-    """
+    """Write a table of `file_path` and `content` out as files of just those names under the new `folder`; return it."""
     spark = files.sparkSession
     ship_package(spark)
     with staged(spark, folder) as staging:
@@ -100,19 +212,13 @@ def unpack_files(files: DataFrame, folder: str) -> str:
             system, root = storage.task_file_system(location)
             for batch in batches:
                 for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                    target = f"{root}/{_readable_path(file_path)}"
-                    system.create_dir(posixpath.dirname(target))
-                    with system.open_output_stream(target, compression=None) as stream:
+                    if {"", ".", ".."} & set(file_path.split("/")):
+                        raise ValueError(f"{file_path!r} is not a plain relative path")
+                    system.create_dir(posixpath.dirname(f"{root}/{file_path}"))
+                    with system.open_output_stream(f"{root}/{file_path}", compression=None) as stream:
                         stream.write(content.as_buffer())
                 yield batch.select(["file_path"])
 
         contents = files.select("file_path", F.col("content").cast("binary"))
         contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
-
-
-def _readable_path(file_path: str) -> str:
-    *folders, name = file_path.split("/")
-    if {"", ".", ".."} & {*folders, name}:
-        raise ValueError(f"{file_path!r} is not a plain relative path")
-    return "/".join([*folders, _UNREADABLE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)])

@@ -106,7 +106,7 @@ def report_batches(spark: SparkSession, source: str, batches: DataFrame | Sequen
     else:
         keys = ["batch"]
         path, listed = F.col("path"), [storage.qualified(spark, each) for each in batches]
-        dumped = read_dumps(spark, [storage.literal_path(each) for each in listed])
+        dumped = read_dumps(spark, listed)
         records = dumped.withColumn("batch", F.when(path.isin(listed), path).otherwise(folder_of(path)))
     return daily_reports(minute_totals(with_event_time(records), keys, "event_time", "temperature"), keys)
 

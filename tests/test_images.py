@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.images import steps, tensors
 from tallyweir.images.draws import Draws
-from tallyweir.images.jobs import augment_folder
+from tallyweir.images.jobs import augment_folder, scan_folder
 from tallyweir.plans import images
 from tallyweir.sources.folders import unpack_files
 from tallyweir.sources.outputs import read_published
@@ -195,6 +195,36 @@ def test_the_scan_decodes_what_it_can_and_lists_the_rest(spark, data_dir):
     }
 
 
+def test_camera_files_with_hidden_names_are_scanned(spark, data_dir, tmp_path):
+    content = dict(rows_of(read_table(spark, data_dir, "image_files")))["images/gray.JPEG"]
+    (tmp_path / "in").mkdir()
+    for name, size in {"a.JPEG": None, "_DSC0001.JPEG": None, ".b.JPEG": None, "_cut.JPEG": -3}.items():
+        (tmp_path / "in" / name).write_bytes(content[:size])
+    inventory = scan_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = [("in/.b.JPEG", 8), ("in/_DSC0001.JPEG", 8), ("in/_cut.JPEG", None), ("in/a.JPEG", 8)]
+    assert rows_of(inventory, "file_path", "width") == expected
+
+
+def test_the_augmentation_run_reports_what_the_job_stores(spark, data_dir, tmp_path):
+    source = unpack_files(read_table(spark, data_dir, "image_files"), str(tmp_path / "files")) + "/images"
+    reported = images.image_augment(spark, data_dir)
+    assert rows_of(reported) == rows_of(augment_folder(spark, source, str(tmp_path)), *reported.columns)
+    assert ("images/_same 100%+_JPEG",) in rows_of(reported, "file_path")
+
+
+def test_the_grayscale_run_changes_just_the_images_that_it_flags(spark, data_dir):
+    results = list(with_originals(images.image_random_grayscale(spark, data_dir, seed=1)))
+    assert 0 < sum(row.gray for row, _ in results) < len(results) / 3
+    for row, image in results:
+        expected = (image @ [0.2989, 0.587, 0.114])[..., None] if row.gray and row.channels == 3 else image
+        assert np.abs(picture(row.pixels, row.height, row.width) - expected.astype(float)).max() <= 0.501
+
+
+def test_the_batching_run_places_every_image(spark, data_dir):
+    places = [row[:4] for row in rows_of(images.image_tensor_batches(spark, data_dir, batch_size=16))]
+    assert places == [(key, index // 16, index % 16, 16 if index < 16 else 14) for index, key in enumerate(PICTURES)]
+
+
 def test_the_job_stores_what_its_draws_describe_and_repeats_it_on_a_retry(spark, data_dir, tmp_path):
     source = unpack_files(read_table(spark, data_dir, "image_files"), str(tmp_path / "files")) + "/images"
     stored = rows_of(augment_folder(spark, source, str(tmp_path), seed=3))

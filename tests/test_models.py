@@ -51,6 +51,8 @@ def test_the_embedding_job_writes_a_line_for_every_line_it_reads(spark, tmp_path
     ]
     first_elements = {line["record_id"]: line["embeddings"] and line["embeddings"][0] for line in lines}
     assert first_elements == {0: 0.375, 1: None, 2: None, 3: 0.75}
+    origins = sorted((line["record_id"], line["file_path"], line["line_number"]) for line in lines)
+    assert origins == [(0, "a.jsonl", 1), (1, "a.jsonl", 2), (2, "a.jsonl", 3), (3, "deeper/b.jsonl", 1)]
     quarantine = read_published(spark, str(tmp_path / "out/quarantine"))
     assert rows_of(quarantine, "record_id", "form") == [(1, "bad_json"), (2, "bad_json")]
 

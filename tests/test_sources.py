@@ -1,4 +1,5 @@
 import gzip
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyweir import session
 from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
-from tallyweir.sources import catalog, outputs, storage, versions
+from tallyweir.sources import catalog, folders, outputs, storage, versions
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
-from tallyweir.sources.folders import number_lines, percent_decoded, relative_to, text_lines, unpack_files
+from tallyweir.sources.folders import InputFiles, number_lines, relative_to, text_lines, unpack_files
 from tallyweir.sources.outputs import BatchLog, DailyTable, KeyedTable, publish, read_published
 from tests import odd_data
 from tests.helpers import assert_rows, at, crash_on_commit, frame, plan_of, rows_of
@@ -102,12 +103,48 @@ def test_large_and_small_csv_files_give_the_same_lines(spark, tmp_path):
 
     def lines(whole_file_bytes):
         read = read_lines(spark, [root], whole_file_bytes)
-        return rows_of(read.withColumn("path", percent_decoded(relative_to(spark, root, F.col("path")))))
+        return rows_of(read.withColumn("path", relative_to(spark, root, F.col("path"))))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert lines(20) == lines(10**6) == rows_of(content_lines(files.toDF("path", "content"), 100))
 
 
+def test_the_size_of_a_file_never_changes_a_cell(spark, tmp_path):
+    # Corrupted on purpose: stray carriage returns, NULs, byte order marks and broken UTF-8.
+    pick, marks = random.Random(0), [b"\n", b"\n", b"\r\n", b"\r", b",", b'"', b"\0", b" ", b"a", b"\xef\xbb\xbf", b"\xc3"]
+    contents = [b"a,b\n1,2\r", b"a\n\0b\n", *(b"".join(pick.choices(marks, k=pick.randrange(60))) for _ in range(150))]
+    for folder, ending, pack in [("plain", "csv", bytes), ("packed", "csv.gz", gzip.compress)]:
+        (tmp_path / folder).mkdir()
+        for number, content in enumerate(contents):
+            (tmp_path / folder / f"{number}.{ending}").write_bytes(pack(content))
+
+    def lines(folder, whole_file_bytes):
+        read = read_lines(spark, [str(tmp_path / folder)], whole_file_bytes)
+        return rows_of(read.withColumn("path", F.regexp_extract("path", r"(\d+)\.csv", 1)))
+
+    assert lines("plain", 10**6) == lines("plain", 1) == lines("plain", 7) == lines("packed", 5)
+
+
+def test_files_of_any_name_are_read_and_only_markers_are_skipped(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_2024/d.csv", "_x=1/e 100%.csv", "deep/.er/12:30.csv", "_metadata.csv"]
+    for name in [*names, "_SUCCESS", ".gone.csv.crc", "_temporary/0/f.csv", "g.csv._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"name\n{name}\n")
+    expected, roots = [(f"file:{tmp_path}/{name}", name) for name in names], [str(tmp_path)]
+    assert_rows(read_lines(spark, roots).where(~F.col("is_header")).select("path", "line"), expected)
+    assert_rows(read_columns(spark, roots, ["name"]), expected)
+    assert_rows(text_lines(spark, roots[0]).where("line != 'name'").select("file_path", "line"), zip(names, names))
+
+
+def test_a_large_tree_is_listed_in_several_rounds(spark, tmp_path):
+    per_folder = folders._ENTRIES_PER_TASK // 2 + 1
+    for folder in ("a", "b", "c", "c/d"):
+        (tmp_path / folder).mkdir()
+        for number in range(per_folder):
+            (tmp_path / folder / str(number)).touch()
+    assert InputFiles(spark, [str(tmp_path)]).manifest.distinct().count() == 4 * per_folder
+
+
 def test_csv_columns_are_found_by_name_in_every_file(spark, tmp_path):
     (tmp_path / "a b.csv").write_text('x,y\n1,"say ""hi"""\n,""\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b",y,x\r\n0,4,3\r\n"))
@@ -121,7 +158,8 @@ def test_lines_are_numbered_through_split_files(spark, tmp_path):
     (tmp_path / "b.txt").write_text("\n".join(lines[100:]))
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert rows_of(number_lines(text_lines(spark, str(tmp_path))), "number", "line") == list(enumerate(lines))
+        numbered = rows_of(number_lines(text_lines(spark, str(tmp_path))), "number", "line_number", "line")
+    assert numbered == list(zip(range(300), [*range(1, 101), *range(1, 201)], lines))
 
 
 def test_unpacking_refuses_paths_that_leave_the_folder(spark, tmp_path):

@@ -60,6 +60,15 @@ def test_ingest_takes_each_file_once_across_crashes_and_new_uploads(spark, tmp_p
     assert rows_of(quarantine.read()) == [("2023/a.csv", "too,short")]
 
 
+def test_uploads_with_hidden_names_are_ingested_once(spark, tmp_path):
+    processed = BatchLog(spark, str(tmp_path / "processed"), f"file_path string, {PROCESSED_SCHEMA}")
+    names = ["2023/_b.csv", "2023/a.csv", "_2024/c.csv"]
+    for arrived in (names[:2], names[2:]):
+        root, *_ = [upload(tmp_path, name, HEADER, "1,1,X,E,a,b,c,d") for name in arrived]
+        ingest_uploads(root, processed, str(tmp_path / "state"))
+    assert rows_of(processed.read(), "file_path") == [(name,) for name in names]
+
+
 def test_large_compressed_and_empty_uploads_are_ingested_over_several_batches(spark, tmp_path):
     remark = "x" * (WHOLE_FILE_BYTES // 100)
     root = upload(tmp_path, "2023/large [1].csv", f"Remarks,{HEADER}", *[f"{remark},1,1,Large,E,a,b,c,d"] * 101)
