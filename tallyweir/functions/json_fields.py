@@ -6,7 +6,7 @@ unexpected type therefore never spoils its neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # By default Spark takes a string of over 20 million characters for malformed JSON.
@@ -15,17 +15,24 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **AN
 _END_FIELD = "_end_of_body"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key. By default Spark would lose the whole field around such an object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(body: Column, schema: str) -> Column:
     """The declared fields of `body`, or null unless it is exactly one complete JSON object.
 
     Spark stops reading after the first value and overlooks whatever follows it. The body is
     therefore parsed as the first of two array elements, and counts only if the second is reached.
+    That one holds the body's hash, so a body cannot supply it itself.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_FIELD}":true}}]'))
-    elements = F.from_json(wrapped, f"array<struct<{schema}, {_END_FIELD} boolean>>", _STRICT)
+    seal = F.xxhash64(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END_FIELD}":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(wrapped, f"array<struct<{schema}, {_END_FIELD} variant>>", _STRICT)
 
     def only_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_FIELD], F.get(parsed, 0))
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_END_FIELD].try_cast("bigint") == seal), F.get(parsed, 0))
 
     # Passing the result through a lambda parses once, however often it is used.
     return F.transform(F.array(elements), only_object)[0]
@@ -42,11 +49,14 @@ def as_number(field: Column) -> Column:
     return F.when(kind.isin("DECIMA", "DOUBLE", "BIGINT"), field.try_cast("double"))
 
 
-def as_identifier(field: Column) -> Column:
-    """The field if it is a JSON string, or its digits if it is an integer."""
-    kind = F.schema_of_variant(field)
-    beyond_64_bits = kind.rlike(r"\ADECIMAL\((19|[23]\d),0\)")
-    return F.when(kind.isin("STRING", "BIGINT") | beyond_64_bits, field.cast("string"))
+def as_identifier(parsed: Column, name: str, body: Column) -> Column:
+    """Field `name` of the object `parsed` from `body` if it is a JSON string, or its digits if it is an integer.
+
+    A variant cannot tell a huge integer from a decimal, so such rare numbers are read again as text.
+    """
+    kind = F.substring(F.schema_of_variant(parsed[name]), 1, 6)
+    digits = F.regexp_substr(F.from_json(body, f"{name} string", _STRICT)[name], F.lit(r"\A-?\d+\z"))
+    return F.when(kind.isin("STRING", "BIGINT"), parsed[name].cast("string")).when(kind.isin("DECIMA", "DOUBLE"), digits)
 
 
 def as_strings(field: Column) -> Column:

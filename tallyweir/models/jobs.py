@@ -56,5 +56,13 @@ def answer(requests: DataFrame, model: Model, task: str) -> DataFrame:
 
 
 def answer_all(requests: DataFrame, model: Model, task: str, output: str) -> DataFrame:
-    """Store and return one answer for each distinct `request_id`."""
-    return publish(answer(requests.select("request_id", "inputs").distinct(), model, task), output)
+    """Store and return one answer for each distinct `request_id`. `refusals` go to `quarantine` under `output`."""
+    with cached(answer(requests.select("request_id", "inputs").distinct(), model, task)) as answers:
+        if task in GENERATIVE_TASKS:
+            publish(refusals(answers), f"{output}/quarantine")
+        return publish(answers.drop("refusal"), output)
+
+
+def refusals(answers: DataFrame) -> DataFrame:
+    """`request_id` and `refusal` of the prompts that a generative task could not answer."""
+    return answers.select("request_id", "refusal").dropna(subset="refusal")

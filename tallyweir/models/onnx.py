@@ -21,7 +21,8 @@ from tallyweir.models.runtime import BATCH_SIZE
 from tallyweir.sources.storage import task_file_system
 
 _FILES = ("model.onnx", "tokenizer.json", "config.json", "tokenizer_config.json")
-_DEFAULT_CONTEXT = 512
+# Exporters write a huge number where a tokenizer has no limit.
+_NO_LIMIT = 10**9
 # How the names of a graph's cache inputs and outputs begin.
 _PAST, _PRESENT = "past_key_values", "present"
 # A language model returns a score per position and word, so memory is bounded by padded tokens per call.
@@ -76,9 +77,9 @@ class OnnxModel:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        positions = config.get("max_position_embeddings", _DEFAULT_CONTEXT)
         tokenizer_config = json.loads(files.get("tokenizer_config.json", "{}"))
-        self._context = min(positions, tokenizer_config.get("model_max_length", positions))
+        limits = (config.get("max_position_embeddings"), config.get("n_positions"), tokenizer_config.get("model_max_length"))
+        self.max_tokens = min((limit for limit in limits if limit and limit < _NO_LIMIT), default=None)
         self._end_ids = np.ravel(config.get("eos_token_id", [])).tolist()
         self._cache_inputs = [each for each in self._session.get_inputs() if each.name.startswith(_PAST)]
 
@@ -108,7 +109,8 @@ class OnnxModel:
         for index, sentence in enumerate(sentences):
             encoding = self._tokenizer.encode(sentence, add_special_tokens=False)
             counts.append(len(encoding))
-            encoding.truncate(self._context - self._tokenizer.num_special_tokens_to_add(False))
+            if self.max_tokens:
+                encoding.truncate(self.max_tokens - self._tokenizer.num_special_tokens_to_add(False))
             for piece in (encoding, *encoding.overflowing):
                 if ids := self._tokenizer.post_process(piece).ids:
                     windows.append(ids)
@@ -138,28 +140,31 @@ class OnnxModel:
         return self._tokenizer.decode(list(ids), skip_special_tokens=True)
 
     def generate(self, prompts: Sequence[list[int]], max_new_tokens: int) -> list[list[int]]:
-        """Greedy decoding. Each step sees as many of the latest tokens as the model's context holds."""
+        """Greedy decoding. Each step sees the whole sequence, which ends once it fills a declared context."""
         sequences = [list(prompt) for prompt in prompts]
-        started = [sequence for sequence in sequences if sequence]
+        started = [sequence for sequence in sequences if sequence and self._fits(sequence)]
         for batch in _batches_by_length([len(sequence) + max_new_tokens for sequence in started]):
             self._extend([started[index] for index in batch], max_new_tokens)
         return sequences
 
+    def _fits(self, sequence: Sequence[int]) -> bool:
+        return self.max_tokens is None or len(sequence) <= self.max_tokens
+
     def _extend(self, sequences: list[list[int]], steps: int) -> None:
         """Append up to `steps` tokens to each sequence, stopping after its end token."""
         cache, mask = [], None
         for _ in range(steps):
-            if cache and mask.shape[1] < self._context:
+            if cache and mask.shape[1] < (self.max_tokens or _NO_LIMIT):
                 ids, fed = _padded([sequence[-1:] for sequence in sequences])
                 mask = np.hstack([mask, fed])
             else:
-                ids, fed = _padded([sequence[-self._context :] for sequence in sequences])
+                ids, fed = _padded(sequences)
                 cache, mask = [], fed
             logits, *cache = self._run(ids, mask, cache)
             chosen = logits[np.arange(len(ids)), fed.sum(axis=1) - 1].argmax(axis=1)
             for sequence, token in zip(sequences, chosen.tolist()):
                 sequence.append(token)
-            going_on = ~np.isin(chosen, self._end_ids)
+            going_on = ~np.isin(chosen, self._end_ids) & list(map(self._fits, sequences))
             if not going_on.any():
                 return
             sequences = list(compress(sequences, going_on))

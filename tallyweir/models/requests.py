@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json_fields import ANY_STRING_LENGTH, as_string, as_strings, parse_object
+from tallyweir.functions.json_fields import ANY_STRING_LENGTH, allow_repeated_keys, as_string, as_strings, parse_object
 from tallyweir.operators.shaping import evaluate_once
 from tallyweir.sources.folders import InputFiles, number_lines, text_lines
 from tallyweir.sources.tables import SCHEMAS
@@ -33,6 +33,7 @@ def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add each body's `sentences` and its `form`: `list`, `string`, `no_inputs` or `bad_json`."""
+    allow_repeated_keys(requests.sparkSession)
     parsed = evaluate_once(requests, "_request", parse_object(F.col("body"), "inputs variant"))
     inputs = F.col("_request.inputs")
     both_forms = F.struct(as_strings(inputs).alias("listed"), as_string(inputs).alias("bare"))

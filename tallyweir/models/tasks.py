@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
@@ -37,6 +38,8 @@ class Tokenizer(Protocol):
 
 
 class LanguageModel(Protocol):
+    """It may also have `max_tokens`, the longest prompt that it can read."""
+
     def generate(self, prompts: Sequence[list[int]], max_new_tokens: int) -> list[list[int]]:
         """Each prompt's ids followed by the new ones."""
 
@@ -112,20 +115,29 @@ def generate(
 ) -> DataFrame:
     """Replace a prompt column by the `generated` continuation and its `n_new_tokens`.
 
-    The model's loader returns a pair of `LanguageModel` and `Tokenizer`.
+    The model's loader returns a pair of `LanguageModel` and `Tokenizer`. No prompt is ever cut: one that
+    the model cannot read whole gets no continuation, and a `refusal` that says why.
     """
 
     def predict(pair: tuple[LanguageModel, Tokenizer], prompts: pa.Array) -> list[pa.Array]:
         language_model, tokenizer = pair
+        limit = getattr(language_model, "max_tokens", None) or math.inf
 
         def continuations(batch: list[str]) -> list[tuple]:
             given = [tokenizer.to_ids(prompt) for prompt in batch]
-            added = [ids[len(prompt) :] for prompt, ids in zip(given, language_model.generate(given, max_new_tokens))]
-            return [(tokenizer.to_text(ids), len(ids)) for ids in added]
+            continued = iter(language_model.generate([ids for ids in given if len(ids) <= limit], max_new_tokens))
+
+            def outcome(prompt: list[int]) -> tuple:
+                if len(prompt) > limit:
+                    return None, None, f"The prompt has {len(prompt)} tokens, but the model reads at most {limit}"
+                added = next(continued)[len(prompt) :]
+                return tokenizer.to_text(added), len(added), None
+
+            return list(map(outcome, given))
 
-        return per_distinct_text(prompts, continuations, [prompts.type, pa.int32()])
+        return per_distinct_text(prompts, continuations, [prompts.type, pa.int32(), prompts.type])
 
-    return apply_model(requests, model, column, predict, "generated string, n_new_tokens int")
+    return apply_model(requests, model, column, predict, "generated string, n_new_tokens int, refusal string")
 
 
 def cite(requests: DataFrame, model: Model, column: str = "inputs") -> DataFrame:

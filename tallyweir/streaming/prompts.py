@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.models.jobs import answer
+from tallyweir.models.jobs import answer, refusals
 from tallyweir.models.runtime import Model
-from tallyweir.models.tasks import run_task
+from tallyweir.models.tasks import GENERATIVE_TASKS, run_task
+from tallyweir.session import cached
 from tallyweir.sources.outputs import BatchLog
 from tallyweir.streaming.once import start_once_per_id
 
@@ -17,10 +18,15 @@ def start_endpoint(
 ) -> StreamingQuery:
     """Run `task` on each new `request_id` with its `ts` and `inputs`, and append to `stored_responses`."""
     requests = requests.select("request_id", "ts", "inputs")
-    responses = BatchLog(requests.sparkSession, f"{output}/responses", run_task(requests, model, task).schema.toDDL())
+    spark, schema = requests.sparkSession, run_task(requests, model, task).drop("refusal").schema.toDDL()
+    responses = BatchLog(spark, f"{output}/responses", schema)
+    quarantine = BatchLog(spark, f"{output}/quarantine", "request_id bigint, refusal string")
 
     def respond(new: DataFrame, batch: int) -> None:
-        responses.append(batch, answer(new, model, task))
+        with cached(answer(new, model, task)) as answers:
+            if task in GENERATIVE_TASKS:
+                quarantine.append(batch, refusals(answers))
+            responses.append(batch, answers.drop("refusal"))
 
     return start_once_per_id(requests, "request_id", "ts", respond, output, every)
 

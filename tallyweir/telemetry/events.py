@@ -27,7 +27,6 @@ def events_as_readings(lines: DataFrame, batch: int = 0) -> DataFrame:
     return events.select(
         (number + batch * _IDS_PER_BATCH).alias("reading_id"),
         F.col("written").alias("ts"),
-        as_identifier(F.col("event.sensor_id")).alias("sensor_id"),
-        as_identifier(F.col("event.location_id")).alias("location_id"),
+        *[as_identifier(F.col("event"), name, F.col("line")).alias(name) for name in ("sensor_id", "location_id")],
         F.when(F.col("event").isNull(), F.col("line")).otherwise(F.col("event.value").cast("string")).alias("value"),
     )

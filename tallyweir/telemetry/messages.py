@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json_fields import as_identifier, as_number, as_string, parse_object
+from tallyweir.functions.json_fields import allow_repeated_keys, as_identifier, as_number, as_string, parse_object
 from tallyweir.functions.numbers import is_finite
 from tallyweir.functions.thermistor import CRITICAL, status_of
 from tallyweir.functions.times import iso_microseconds, microseconds, microseconds_between, parse_time
@@ -72,13 +72,14 @@ def decode(messages: DataFrame) -> DataFrame:
     A field that is missing or of another type is null and leaves the others alone. Plain messages,
     which are most, are just cut at their quotes; only the rest go through a JSON parser.
     """
+    allow_repeated_keys(messages.sparkSession)
     body, pieces, message = F.col("body"), F.col("_pieces"), F.col("_message")
     cut = evaluate_once(messages, "_pieces", F.when(body.rlike(_PLAIN_MESSAGE), F.split(body, '"')))
     parsed = evaluate_once(cut, "_message", F.when(pieces.isNull(), parse_object(body, MESSAGE_SCHEMA)))
     fields = {
         "is_object": pieces.isNotNull() | message.isNotNull(),
-        "sensor_id": F.coalesce(pieces[3], as_identifier(message["sensor_id"])),
-        "location_id": F.coalesce(pieces[7], as_identifier(message["location_id"])),
+        "sensor_id": F.coalesce(pieces[3], as_identifier(message, "sensor_id", body)),
+        "location_id": F.coalesce(pieces[7], as_identifier(message, "location_id", body)),
         "temperature": F.coalesce(F.trim(pieces[10], F.lit(":, ")).cast("double"), as_number(message["temperature"])),
         "status": F.coalesce(pieces[13], as_string(message["status"])),
         "measured_at": F.coalesce(pieces[17], as_string(message["timestamp"])),

@@ -95,6 +95,7 @@ def test_only_one_complete_object_is_json(spark):
     bodies |= dict.fromkeys(
         ["", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'], False
     )
+    bodies |= {'{"a": 1},{"_end_of_body":true}]': False, '{"_end_of_body": "x"}': True}
     check(spark, lambda body: json_fields.parse_object(body, "a variant").isNotNull(), bodies)
 
 
@@ -103,7 +104,6 @@ def test_only_one_complete_object_is_json(spark):
     [
         (json_fields.as_string, {'"1\\u00d8"': "1Ø", "1": None, "null": None, "true": None}),
         (json_fields.as_number, {"1": 1.0, "0.1": 0.1, "1e2": 100.0, '"1"': None, "true": None, "[1]": None}),
-        (json_fields.as_identifier, {'"020"': "020", "-7": "-7", "9" * 25: "9" * 25, "7.0": None, "1e2": None}),
         (json_fields.as_strings, {'["a", 1, null, ["b"], ""]': ["a", ""], "[]": [], '"a"': None}),
     ],
 )
@@ -113,3 +113,13 @@ def test_json_fields_keep_to_their_type(spark, accessor, values):
         lambda value: accessor(json_fields.parse_object(F.format_string('{"a": %s}', value), "a variant").a),
         values,
     )
+
+
+def test_an_identifier_is_a_string_or_an_integer_of_any_length(spark):
+    def identifier(value):
+        body = F.format_string('{"a": %s}', value)
+        return json_fields.as_identifier(json_fields.parse_object(body, "a variant"), "a", body)
+
+    integers = {digits: digits for digits in ("-7", "9" * 25, "1" * 40)}
+    others = dict.fromkeys(["7.0", "1e2", "10000000000000000000.0", "true", "[1]"])
+    check(spark, identifier, {'"020"': "020", **integers, **others})

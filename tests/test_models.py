@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.models import tasks
-from tallyweir.models.jobs import embed_folder, open_model
+from tallyweir.models.jobs import answer_all, embed_folder, open_model
 from tallyweir.models.onnx import OnnxModel
 from tallyweir.models.requests import parse_requests
 from tallyweir.models.runtime import Model
@@ -89,14 +89,23 @@ def test_an_onnx_classifier_gives_probabilities(spark, tmp_path):
 
 def test_an_onnx_language_model_cites_until_its_end_token(spark, tmp_path):
     # Each token's successor: a -> a, b -> c, c -> end, marker -> b.
-    files = onnx_files(np.eye(6)[[0, 2, 4, 1, 4, 4]], eos_token_id=4, max_position_embeddings=4)
-    cited = run_archive(spark, tmp_path, files, "citation", ["c", "a " * 50, None])
+    files = onnx_files(np.eye(6)[[0, 2, 4, 1, 4, 4]], eos_token_id=4)
+    cited = run_archive(spark, tmp_path, files, "citation", ["c", "a " * 5000, None])
     assert_rows(cited, [(0, "b c", 3), (1, "b c", 3), (2, None, None)])
     assert_rows(
         run_archive(spark, tmp_path, files, "text-generation", ["a", ""]), [(0, " ".join("a" * 20), 20), (1, "", 0)]
     )
 
 
+def test_a_prompt_beyond_a_declared_context_is_refused_and_never_cut(spark, tmp_path):
+    (tmp_path / "model.tar.gz").write_bytes(onnx_archives.archive(onnx_files(np.eye(6), max_position_embeddings=4)))
+    model = open_model(spark, str(tmp_path / "model.tar.gz"), "text-generation")
+    requests = frame(spark, [(1, "a a a"), (2, "a a a a a")], "request_id bigint, inputs string")
+    assert_rows(answer_all(requests, model, "text-generation", str(tmp_path / "out")), [(1, "a a", 2), (2, None, None)])
+    quarantine = read_published(spark, str(tmp_path / "out/quarantine"))
+    assert_rows(quarantine, [(2, "The prompt has 5 tokens, but the model reads at most 4")])
+
+
 def test_an_onnx_model_also_loads_from_a_folder(tmp_path):
     for name, content in onnx_files(np.eye(6)).items():
         (tmp_path / name).write_bytes(content)
@@ -116,9 +125,9 @@ def test_batched_generation_equals_decoding_each_prompt_alone(tmp_path, cached,
     def decoded(prompt):
         tokens = list(prompt)
         for _ in range(10):
-            seen = embedding[tokens[-context:]]
+            seen = embedding[tokens]
             tokens.append(int((seen.sum(axis=0) * seen[-1] @ projection).argmax()))
-            if tokens[-1] in (3, 4):
+            if tokens[-1] in (3, 4) or len(tokens) > context:
                 break
         return tokens
 
@@ -130,3 +139,8 @@ def test_a_sentence_of_any_length_is_read_whole(spark):
     body = F.format_string('{"inputs": "%s"}', F.repeat(F.lit("cat "), F.col("n_words")))
     parsed = parse_requests(spark.range(5_100_000, 5_100_001).toDF("n_words").select(body.alias("body")))
     assert rows_of(parsed.select("form", F.length(F.col("sentences")[0]))) == [("string", 20_400_000)]
+
+
+def test_an_item_that_repeats_a_key_is_skipped_like_any_other(spark):
+    parsed = parse_requests(frame(spark, [('{"inputs":["a",{"k":1,"k":2},"b"]}',)], "body string"))
+    assert rows_of(parsed, "form", "sentences") == [("list", ["a", "b"])]
