@@ -57,9 +57,11 @@ def catalog_create(spark: SparkSession, database: str, location: str) -> None:
 
 
 @command
-def survey_crawl(spark: SparkSession, root: str, database: str, table: str, location: str) -> None:
+def survey_crawl(
+    spark: SparkSession, root: str, database: str, table: str, location: str, max_columns: int = discovery.MAX_COLUMNS
+) -> None:
     """Discover the columns of the CSV uploads under --root and register them as one table."""
-    discovery.crawl(spark, root, database, table, location).show(discovery.MAX_COLUMNS, truncate=False)
+    discovery.crawl(spark, root, database, table, location, max_columns).show(max_columns, truncate=False)
 
 
 @command
@@ -110,7 +112,7 @@ def survey_load(
 def survey_workflow(
     spark: SparkSession, root: str, database: str, workspace: str, url: str, properties_file: str | None = None
 ) -> None:
-    """Crawl, ingest, normalize and load in one go."""
+    """Register, ingest, normalize and load in one go."""
     target = _database(spark, url, properties_file)
     loading.reconcile(target, survey_jobs.run_workflow(root, database, workspace, target)).show(truncate=False)
 

@@ -1,35 +1,34 @@
 """Predicting years of paid coding, so that responses whose answer was no number need not be dropped.
 
-The model is piecewise linear in years of coding, with a shrunken correction for each common level of
-education. One aggregation gives the sums of products for every fold and level, and all the held-out
-models are solved from that table of fixed size.
+The model is piecewise linear in years of coding, with a shrunken correction for every level of education.
+Given the shared weights, each correction has a closed form, so the levels are eliminated where they lie
+and only sums of fixed size are collected, however many levels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyweir.operators.lookup import LookupTable
+from tallyweir.session import materialize, ship_package
 from tallyweir.sources.tables import empty_table
 
 MIN_LABELLED = 20
 FOLDS = 40
-# Rarer levels of education share one correction.
-MAX_LEVELS = 16
 # The line may bend when schooling ends and at the highest number of years that the survey offers.
 KNOTS = (8, 50)
-MODEL_SCHEMA = "seed bigint, fold int, level int, ed_level string, weights array<double>, low double, high double"
+# Each fold has one row with the shared `weights`, and one with the `correction` of each level.
+MODEL_SCHEMA = "seed bigint, fold int, weights array<double>, low double, high double, ed_level string, correction double"
 
 _TERMS = 2 + len(KNOTS)
-_SCHOOLING_TERM = 2
+_SCHOOLING = 2
 _PENALTIES = 10.0 ** np.arange(0, 13)
+_LEVELS_AT_ONCE = 1000
 
 
 def _examples(processed: DataFrame) -> DataFrame:
@@ -42,76 +41,104 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), years, *[F.greatest(F.lit(0.0), F.least(years, F.lit(float(knot)))) for knot in KNOTS]]
 
 
-def _cell(seed: int, levels: Sequence[str]) -> dict[str, Column]:
-    """A labelled row's own fold, or `FOLDS` for the model that saw everything; and its level, 0 if rare."""
+def _fold(seed: int) -> Column:
+    """A labelled row's own fold, or `FOLDS` for the model that saw everything."""
     fold = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "response_id"), F.lit(FOLDS))
-    level = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col("ed_level"))
-    return {
-        "fold": F.when(F.col("years_code_pro").isNotNull(), fold).otherwise(FOLDS).cast("int"),
-        "level": F.zeroifnull(level).cast("int"),
-    }
+    return F.when(F.col("years_code_pro").isNotNull(), fold).otherwise(FOLDS).cast("int")
 
 
 def train(processed: DataFrame, seed: int = 0) -> DataFrame:
-    """The model as a small table to store and pass to `predict`; empty if too few rows are labelled."""
+    """The model as a table to store and pass to `predict`; empty if too few rows are labelled."""
     spark = processed.sparkSession
-    common = processed.dropna(subset="ed_level").groupBy("ed_level").count().orderBy(F.desc("count"), "ed_level")
-    levels = [row.ed_level for row in common.take(MAX_LEVELS)]
-
+    ship_package(spark)
     label = F.col("years_code_pro").cast("double")
-    products = [F.sum(left * right) for left, right in combinations_with_replacement([*_terms(), label], 2)]
-    labelled = _examples(processed).dropna(subset="years_code_pro").withColumns(_cell(seed, levels))
-    cells = labelled.groupBy("fold", "level").agg(F.array(*products), F.min(label), F.max(label)).collect()
-
-    moments = np.zeros((FOLDS + 1, len(levels) + 1, _TERMS + 1, _TERMS + 1))
-    upper = np.triu_indices(_TERMS + 1)
-    for fold, level, sums, _, _ in cells:
-        moments[fold, level][upper] = moments[fold, level].T[upper] = sums
-    if moments[..., 0, 0].sum() < MIN_LABELLED:
+    products = [F.sum(left * right) for left in [*_terms(), label] for right in [*_terms(), label]]
+    labelled = _examples(processed).dropna(subset="years_code_pro").groupBy("ed_level", _fold(seed).alias("fold"))
+    cells = materialize(labelled.agg(F.array(*products).alias("sums"), F.min(label).alias("low"), F.max(label).alias("high")))
+    added_up = F.array(*[F.sum(F.col("sums")[index]) for index in range(len(products))]).alias("sums")
+    folds = cells.groupBy("fold").agg(added_up, F.min("low"), F.max("high")).collect()
+    moments = np.zeros((FOLDS + 1, _TERMS + 1, _TERMS + 1))
+    for row in folds:
+        moments[row.fold].flat = row.sums
+    if moments[:, 0, 0].sum() < MIN_LABELLED:
         return empty_table(spark, MODEL_SCHEMA)
 
-    rows = []
-    for fold in range(FOLDS + 1):
-        labels = [bound for cell in cells if cell.fold != fold for bound in cell[-2:]] or [0.0]
-        weights = _fit(np.delete(moments, fold, axis=0).sum(axis=0))
-        for level, name in enumerate([None, *levels]):
-            rows.append((seed, fold, level, name, weights[level].tolist(), min(labels), max(labels)))
-    columns = dict(zip(StructType.fromDDL(MODEL_SCHEMA).names, zip(*rows)))
-    return spark.createDataFrame(pa.table(columns), MODEL_SCHEMA)
+    with_schooling = F.slice("sums", _SCHOOLING * (_TERMS + 1) + 1, _TERMS + 1).alias("sums")
+    levels = cells.groupBy("ed_level").agg(F.collect_list(F.struct("fold", with_schooling)).alias("folds"))
+    shares = levels.mapInArrow(_level_shares, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    shares = shares.sort_by("place")[1].to_numpy().reshape(FOLDS + 1, len(_PENALTIES), -1)
+    penalties, weights = map(np.array, zip(*map(_fit, moments.sum(axis=0) - moments, shares)))
+
+    labels = [[bound for row in folds if row.fold != fold for bound in row[-2:]] or [0.0] for fold in range(FOLDS + 1)]
+    shared = {
+        "seed": [seed] * len(labels),
+        "fold": np.arange(len(labels), dtype=np.int32),
+        "weights": weights.tolist(),
+        "low": list(map(min, labels)),
+        "high": list(map(max, labels)),
+    }
+    corrections = levels.mapInArrow(
+        lambda batches: _corrections(batches, penalties, weights), "fold int, ed_level string, correction double"
+    )
+    return spark.createDataFrame(pa.table(shared)).unionByName(corrections, allowMissingColumns=True)
+
+
+def _without_each_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Names of levels, and the products of their schooling term with all terms and the label: (level, fold, term)."""
+    for batch in (whole[at : at + _LEVELS_AT_ONCE] for whole in batches for at in range(0, len(whole), _LEVELS_AT_ONCE)):
+        cells, sums = batch["folds"].flatten(), np.zeros((len(batch), FOLDS + 1, _TERMS + 1))
+        level = np.repeat(np.arange(len(batch)), batch["folds"].value_lengths())
+        sums[level, cells.field("fold")] = cells.field("sums").flatten().to_numpy().reshape(len(cells), -1)
+        yield batch["ed_level"], sums.sum(axis=1, keepdims=True) - sums
 
 
-def _fit(moments: np.ndarray) -> np.ndarray:
-    """Ridge regression from each level's moments; returns each level's weights for the terms.
+def _level_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What eliminating these levels' corrections takes from the normal equations of each fold and penalty."""
+    for _, sums in _without_each_fold(batches):
+        shrink = 1 / (sums[:, :, _SCHOOLING, None] + _PENALTIES)
+        outer = [np.einsum("lfp,lfi,lfj->fpij", shrink**power, sums, sums) for power in (1, 2)]
+        freedom = np.einsum("lfp,lf->fp", shrink, sums[:, :, _SCHOOLING])
+        values = np.concatenate([part.reshape(*freedom.shape, -1) for part in (*outer, freedom)], axis=2).ravel()
+        yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+
+def _fit(moments: np.ndarray, shares: np.ndarray) -> tuple[float, np.ndarray]:
+    """Ridge regression for one fold; returns the penalty and the shared weights.
 
     The plain straight line is never penalized. Generalized cross-validation picks how much the bends
     and the corrections are, so with few rows the model falls back to that line.
     """
-    n_levels = len(moments)
-    to_terms = np.zeros((n_levels, _TERMS, _TERMS + n_levels))
-    to_terms[:, :, :_TERMS] = np.eye(_TERMS)
-    to_terms[:, _SCHOOLING_TERM, _TERMS:] = np.eye(n_levels)
-    gram = (to_terms.mT @ moments[:, :-1, :-1] @ to_terms).sum(axis=0)
-    target = (to_terms.mT @ moments[:, :-1, -1:]).sum(axis=0)[:, 0]
-    n_rows, label_squares = gram[0, 0], moments[:, -1, -1].sum()
-
-    def solve(penalty: float) -> tuple[float, np.ndarray]:
-        penalized = gram + np.diag([0.0, 0.0] + [penalty] * (len(gram) - 2))
+
+    def solve(penalty: float, share: np.ndarray) -> tuple[float, float, np.ndarray]:
+        once, twice = share[:-1].reshape(2, *moments.shape)
+        reduced = moments - once
+        penalized = reduced[:-1, :-1] + np.diag([0.0, 0.0] + [penalty] * len(KNOTS))
         scale = np.outer(*[1 / np.sqrt(np.maximum(np.diag(penalized), 1))] * 2)
         inverse = np.linalg.pinv(penalized * scale, hermitian=True) * scale
-        coefficients = inverse @ target
-        squared_error = label_squares - 2 * coefficients @ target + coefficients @ gram @ coefficients
+        weights, errors = inverse @ reduced[:-1, -1], reduced - penalty * twice
+        residual, freedom = np.append(-weights, 1), share[-1] + np.trace(inverse @ errors[:-1, :-1])
         # Counting each parameter twice offsets the method's tendency to overfit small samples.
-        return squared_error / max(n_rows - 2 * np.trace(inverse @ gram), 1) ** 2, coefficients
+        return residual @ errors @ residual / max(moments[0, 0] - 2 * freedom, 1) ** 2, penalty, weights
+
+    return min(map(solve, _PENALTIES, shares), key=lambda fit: fit[0])[1:]
+
 
-    return to_terms @ min(map(solve, _PENALTIES), key=lambda fit: fit[0])[1]
+def _corrections(batches: Iterator[pa.RecordBatch], penalties: np.ndarray, weights: np.ndarray):
+    for names, sums in _without_each_fold(batches):
+        values = (sums[:, :, -1] - (sums[:, :, :-1] * weights).sum(axis=2)) / (sums[:, :, _SCHOOLING] + penalties)
+        level, fold = np.indices(values.shape, np.int32).reshape(2, -1)
+        yield pa.record_batch({"fold": fold, "ed_level": names.take(level), "correction": values.ravel()})
 
 
 def predict(processed: DataFrame, model: DataFrame) -> DataFrame:
     """`predicted` for every response with `years_code`; a labelled one gets the model that left it out."""
-    named = sorted(model.where(F.col("fold") == FOLDS).select("level", "ed_level", "seed").collect())
-    cell = _cell(named[0].seed if named else 0, [row.ed_level for row in named[1:]])
-    weights = LookupTable(model.drop("seed", "ed_level"), ["fold", "level"], stored=True)
+    shared = model.dropna(subset="weights").drop("ed_level", "correction")
+    level = F.struct("ed_level").alias("level")
+    corrections = model.dropna(subset="correction").select("fold", level, "correction")
+    rows = _examples(processed).select("*", level, _fold(shared.agg(F.max("seed")).first()[0] or 0).alias("fold"))
+    rows = LookupTable(shared, ["fold"], stored=True).join(rows)
+    rows = LookupTable(corrections, ["fold", "level"], stored=True).join(rows)
     estimate = sum(F.col("weights")[index] * term for index, term in enumerate(_terms()))
+    estimate += F.zeroifnull("correction") * _terms()[_SCHOOLING]
     # Staying within the labels seen keeps an absurd number of years from giving an absurd prediction.
-    predicted = F.least(F.greatest(estimate, "low"), "high").alias("predicted")
-    return weights.join(_examples(processed).withColumns(cell)).select("response_id", "years_code_pro", predicted)
+    return rows.select("response_id", "years_code_pro", F.least(F.greatest(estimate, "low"), "high").alias("predicted"))

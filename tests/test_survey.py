@@ -44,6 +44,13 @@ def test_a_crawl_registers_all_folders_and_a_second_one_updates_the_columns(spar
     assert_rows(table, [("NA", None, 1.0, None, "2023"), ("x", None, None, None, "2023"), (None, 7, 2.5, "y", "2024")])
 
 
+def test_names_beyond_the_column_limit_keep_their_cells(spark, tmp_path, database):
+    root = upload(tmp_path, "2023/a.csv", "Rare,Pay", "x,1", ",2")
+    assert discovery.crawl(spark, root, database, "raw", str(tmp_path / "table"), max_columns=1).count() == 2
+    cells = [(1, [{"name": "Rare", "text": "x"}]), (2, [{"name": "Rare", "text": ""}])]
+    assert rows_of(spark.table(f"{database}.raw"), "Pay", "other_cells") == cells
+
+
 def test_ingest_takes_each_file_once_across_crashes_and_new_uploads(spark, tmp_path, database, monkeypatch):
     jobs.register_uploads(
         spark, database, "uploads", upload(tmp_path, "2023/a.csv", HEADER, "1,1,X,E,a,b,c,d", "too,short")
@@ -207,6 +214,14 @@ def test_cardinality_estimates_are_close_and_zero_without_values(spark):
     assert_rows(profiling.cardinalities(raw.where("missing = ''")), [(name, 0, 0) for name in raw.columns])
 
 
+def test_the_cardinality_run_estimates_every_raw_column(spark, sample_dir):
+    estimates = rows_of(survey.survey_cardinality_approx(spark, sample_dir))
+    assert len(estimates) == 16
+    for name, n_values, estimate in estimates:
+        counts = f"SELECT count(*), count(DISTINCT {name}) FROM survey_responses WHERE {name} NOT IN ('', 'NA')"
+        assert [(n_values, pytest.approx(estimate, rel=0.03))] == sql_rows(sample_dir, counts)
+
+
 def held_out_error_ratio(processed, predictions):
     """The predictions' error as a share of that of a straight line fitted to all labelled rows."""
     joined = predictions.join(processed.select("response_id", "years_code").distinct(), "response_id").dropna()
@@ -241,6 +256,16 @@ def test_a_prediction_does_not_depend_on_its_own_label(spark):
     assert set(honest) == set(range(201)) and 0 <= honest[200] <= 25
 
 
+def test_every_level_of_education_gets_its_own_correction(spark):
+    def response(index):
+        level, years = index % 30, 10 + index // 30 % 30
+        return index, years, years - level % 7 if index >= 30 else None, "X", f"level {level}"
+
+    processed = frame(spark, map(response, range(3000)), "survey_processed")
+    unlabelled = imputation.predict(processed, imputation.train(processed)).where("response_id < 30")
+    assert_rows(unlabelled.drop("years_code_pro"), [(level, 10 - level % 7) for level in range(30)], tolerance=0.01)
+
+
 def test_too_few_labels_give_no_predictions(spark):
     processed = frame(spark, [(index, index, index) for index in range(19)] * 2, "survey_processed")
     assert rows_of(imputation.predict(processed, imputation.train(processed)), "predicted") == [(None,)] * 19
