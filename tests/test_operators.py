@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.operators.constraints import Table, enforce_keys, foreign_key_orphans, parent_ids
+from tallyweir.operators.constraints import Table, enforce_keys, foreign_key_orphans
 from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING, LookupTable, lookup
 from tallyweir.operators.minute_series import fill_minutes, minute_totals, moving_means
 from tallyweir.operators.numbering import with_group_positions, with_index
@@ -158,12 +158,12 @@ PETS = Table("pets", "id int, name string, owner_id int", ["id"], unique=["name"
 
 def test_every_row_is_accepted_or_refused_with_a_reason(spark):
     pets = [(1, "a", 1)] * 3 + [(1, "b", 1), (2, "a", 1), (3, "a ", None), (4, "c", 9), (None, "d", 1), (5, None, 1)]
-    accepted, refused = enforce_keys(
-        frame(spark, pets, PETS.schema), PETS, {"owners": parent_ids(frame(spark, [(1,)], "id int"))}
-    )
-    assert_rows(accepted, [(1, "a", 1), (3, "a ", None)])
+    pets.append((6, "\N{CAT}\N{CAT}", 1))
+    owners = frame(spark, [("owners", 1), ("shops", 9)], "table_name string, id int")
+    accepted, refused = enforce_keys([(PETS, frame(spark, pets, PETS.schema))], owners, longest_text=3)
+    assert_rows(accepted.drop("table_name"), [(1, "a", 1), (3, "a ", None)])
     assert_rows(
-        refused,
+        refused.drop("table_name"),
         [
             (1, "a", 1, "duplicate_key", 2),
             (1, "b", 1, "duplicate_key", 1),
@@ -171,6 +171,7 @@ def test_every_row_is_accepted_or_refused_with_a_reason(spark):
             (4, "c", 9, "orphan", 1),
             (None, "d", 1, "null_key", 1),
             (5, None, 1, "null_key", 1),
+            (6, "\N{CAT}\N{CAT}", 1, "too_long", 1),
         ],
     )
 
