@@ -26,9 +26,9 @@ class LstmSettings:
 
     dimensions: int = 6
     hidden: int = 12
-    steps: int = 300
+    steps: int = 400
     batch_windows: int = 48
-    rate: float = 0.04
+    rate: float = 0.06
     seed: int = 0
 
 
@@ -67,14 +67,16 @@ class LstmCrf:
         # A cell reads its last output, the character's vector and a constant 1; forget gates start open.
         cells = random.normal(0, 0.4, (2, 4 * size, size + settings.dimensions + 1))
         cells[:, :, -1] = np.repeat([0, 1.5, 0, 0], size)
+        # All letters start out alike, so that the shape of a span is learnt before its spelling.
+        alike = [ord("a") if chr(code).isalpha() or code == _N_CODES - 1 else code for code in range(_N_CODES)]
         weights = {
-            "characters": random.normal(0, 1, (settings.dimensions, _N_CODES)),
+            "characters": random.normal(0, 1.5, (settings.dimensions, _N_CODES))[:, alike],
             "cells": cells,
             "output": np.zeros((2, n_tags, size)),
             "biases": np.eye(n_tags, 1) * 2,
             "transitions": np.zeros((n_tags, n_tags)),
         }
-        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
+        self.weights = {name: values.astype(np.float32, order="C") for name, values in weights.items()}
         before, after = np.indices((n_tags, n_tags))
         continues_another = (after > 0) & (after % 2 == 0) & ((before + 1) // 2 != after // 2)
         self._barriers = np.where(continues_another, _FORBIDDEN, 0).astype(np.float32)
@@ -85,36 +87,29 @@ class LstmCrf:
         return self.weights["transitions"] + self._barriers
 
     def emissions(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The score of each tag for `codes` (time, window). What lies beyond a window's length has no effect."""
+        """By how much each tag outscores tag 0 for `codes` (time, window). What pads a window has no effect."""
         size, (n_steps, n_windows) = self.settings.hidden, codes.shape
-        scores = np.empty((n_steps, len(self._barriers), n_windows), np.float32)
-        scores[:] = self.weights["biases"]
-        vectors = [self.weights["characters"].take(line, axis=1) for line in codes]
+        output, biases = (self.weights[name] - self.weights[name][..., :1, :] for name in ("output", "biases"))
+        scores = np.empty((n_steps, len(biases), n_windows), np.float32)
         for direction, times in enumerate((range(n_steps), reversed(range(n_steps)))):
             inputs = np.ones((self.weights["cells"].shape[2], n_windows), np.float32)
             inputs[:size], cell = 0, np.zeros((size, n_windows), np.float32)
             padded_from = lengths.min() if direction else n_steps
             for time in times:
-                inputs[size:-1] = vectors[time]
+                inputs[size:-1] = self.weights["characters"].take(codes[time], axis=1)
                 gates, cell, squashed = _step(self.weights["cells"][direction], inputs, cell)
                 np.multiply(gates[2], squashed, out=inputs[:size])
                 if time >= padded_from:
                     begun = (time < lengths).astype(np.float32)
                     inputs[:size] *= begun
                     cell *= begun
-                scores[time] += self.weights["output"][direction] @ inputs[:size]
+                np.add(output[direction] @ inputs[:size], scores[time] if direction else biases, out=scores[time])
         return scores
 
     def decode(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best tags (time, window), and by how much each scores above being outside."""
-        scores, moves = self.emissions(codes, lengths), self.transitions
-        scores -= scores[:, :1].copy()
-        moves = moves - moves[0, 0]
-        inside = np.arange(len(codes))[:, None] < lengths
-        # Where no tag could pay off even between its best neighbours, the best path is provably all outside.
-        best_gain = moves.max(axis=0).clip(0) + moves[:, 0].clip(0)
-        promising = (scores[:, 1:] > -best_gain[1:, None]).any(axis=1) & inside
-        searched = np.flatnonzero(promising.any(axis=0))
+        scores, moves = self.emissions(codes, lengths), self.transitions - self.transitions[0, 0]
+        searched = np.flatnonzero(_could_hold_span(scores, moves, lengths))
         tags, margins = np.zeros(codes.shape, np.int8), np.zeros(codes.shape, np.float32)
         if len(searched):
             scores = scores[:, :, searched]
@@ -173,6 +168,17 @@ class LstmCrf:
         return self
 
 
+def _could_hold_span(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """False for windows whose best path is provably all outside: no span would gain, even with the best tag at each step."""
+    to_open, to_continue, to_close = moves[:, 1::2].max(), moves[:, 2::2].max(), moves[:, 0].max()
+    gain = scores[0, 1:].max(axis=0)
+    possible = gain + to_close > 0
+    for time in range(1, len(scores)):
+        gain = np.maximum(scores[time, 1::2].max(axis=0) + to_open, gain + scores[time, 2::2].max(axis=0) + to_continue)
+        possible |= (gain + to_close > 0) & (time < lengths)
+    return possible
+
+
 def viterbi(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The highest-scoring tags (time, window) under `scores` (time, tag, window); 0 beyond a window's length."""
     best = scores.copy()

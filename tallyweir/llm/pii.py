@@ -28,7 +28,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _SUSPICIOUS = re.compile(r"[0-9@][^\s]*")
 _TRAINING_WIDTH = 72
-_DECODED_WINDOWS = 1024
+_DECODED_WINDOWS = 1536
 _TAGGED_BYTES = 4 << 20
 
 
@@ -186,16 +186,16 @@ def _runs(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def reconcile(text: str, findings: Sequence[Finding], fixed: Sequence[Span] = ()) -> list[Span]:
     """The disjoint, plausible spans with the highest total score that leave the `fixed` ones alone.
 
-    A cut finding is first joined with those of its kind that it overlaps. Of tied choices the earlier wins.
+    A cut finding counts only once it is joined with its other part, since otherwise the next window saw that
+    place whole. Of tied choices the earlier wins.
     """
     if not findings:
         return []
     joined: list[Finding] = []
-    for found in sorted(findings, key=lambda found: found.span):
-        last = joined[-1] if joined else None
-        if last and (last.cut or found.cut) and last.span.kind == found.span.kind and found.span.start < last.span.end:
-            span = last.span._replace(end=max(last.span.end, found.span.end))
-            joined[-1] = Finding(span, max(last.score, found.score), cut=True)
+    for found in sorted((found for found in findings if found.cut), key=lambda found: found.span):
+        if joined and joined[-1].span.kind == found.span.kind and found.span.start < joined[-1].span.end:
+            span = joined[-1].span._replace(end=max(joined[-1].span.end, found.span.end))
+            joined[-1] = Finding(span, joined[-1].score + found.score)
         else:
             joined.append(found)
     taken = np.zeros(len(text), bool)
@@ -204,10 +204,10 @@ def reconcile(text: str, findings: Sequence[Finding], fixed: Sequence[Span] = ()
 
     def is_candidate(found: Finding) -> bool:
         kind, start, end = found.span
-        return not taken[start:end].any() and is_plausible(kind, text[start:end])
+        return not found.cut and not taken[start:end].any() and is_plausible(kind, text[start:end])
 
     # Weighted interval scheduling: totals[i] is the best that the first i candidates can reach.
-    candidates = sorted(filter(is_candidate, joined), key=lambda found: found.span.end)
+    candidates = sorted(filter(is_candidate, [*findings, *joined]), key=lambda found: found.span.end)
     ends, totals = [found.span.end for found in candidates], [0.0]
     for found in candidates:
         totals.append(max(totals[-1], totals[bisect_right(ends, found.span.start)] + max(found.score, 1e-3)))

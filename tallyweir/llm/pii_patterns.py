@@ -20,7 +20,7 @@ _NUMBERS = {
 }
 _ANY_MAIL = re.compile(r"\S+ ?(?:@|\[at\]|\(at\)) ?[\w-]+(?:(?:\.| ?\[dot\] ?| ?\(dot\) ?)[\w-]+)+")
 # Ways to write the marks of an address so that patterns miss it.
-_MAIL_MARKS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", "."), ("(at)", "(dot)"), (" @ ", "."))
+_MAIL_MARKS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", "."), ("(at)", "(dot)"), (" @ ", "."), ("@", "."))
 # In these shapes, # stands for a digit. The first are telephone numbers, the others harmless numbers.
 _PHONE_SHAPES = ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########")
 _HARMLESS_SHAPES = ("####-##-##", "##/##/####", "##:##:##", "#.##.#", "#,###,###.##", "####", "####-####", "(####)", "##%")
@@ -72,9 +72,10 @@ def respell(kind: str, value: str, random: Random) -> str:
     """Another way to write such a value, for a tagger to learn from. Only its shape is kept."""
     if kind == "email" and "@" in value:
         at, dot = random.choice(_MAIL_MARKS)
-        mailbox, _, domain = value.partition("@")
-        if random.random() < 0.5:
-            mailbox, domain = re.sub(r"[._]?[0-9]+$", "", mailbox) or mailbox, ".".join(domain.split(".")[-2:])
+        if random.random() < 0.6:
+            mailbox, domain = (["x" * random.randint(2, 9) for _ in range(random.randint(n, n + 1))] for n in (1, 2))
+            value = f"{'.'.join(mailbox)}@{'.'.join(domain)}"
+        mailbox, _, domain = re.sub("[a-z]", lambda _: random.choice(string.ascii_lowercase), value).partition("@")
         return mailbox + at + domain.replace(".", dot)
     if kind == "ip":
         return value.replace(".", random.choice(("[.]", "(.)")))
