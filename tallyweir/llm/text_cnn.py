@@ -1,14 +1,16 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
 A word's vector is the sum of the hashed rows of the word and of a few of its prefixes, so that unseen
-inflections resemble known ones. Filters of several widths slide over the whole text, each keeps its
-largest response, and a logistic layer turns those into a score.
+inflections resemble known ones. Filters of several widths slide over the whole text, and each keeps its
+few largest responses (k-max pooling). A logistic layer turns those and the text's length into a score, so
+one doubtful word in a long text weighs less than several in a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from tallyweir.llm.optimizer import Adam
 
 _PREFIX_BYTES = (4, 5, 6)
 _SPACE_FOR_MARKS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
-# Before training, one hashed row in so many is taken to mark the positive class, with this precision.
-_MARKER_ODDS, _MARKER_PRECISION = 1 / 3000, 0.98
+# Before training, one hashed row in so many is taken to mark the positive class, with one of these precisions.
+_MARKER_ODDS, _MARKER_PRECISIONS = 1 / 3000, np.array([0.7, 0.99])
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,12 @@ class CnnSettings:
     hash_bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters: int = 8
-    steps: int = 400
+    filters: int = 4
+    peaks: int = 6
+    steps: int = 300
     batch_texts: int = 24
-    rate: float = 0.02
-    embedding_rate: float = 0.02
+    rate: float = 0.04
+    embedding_rate: float = 0.005
     seed: int = 0
 
 
@@ -67,19 +70,22 @@ class TextCnn:
         self.weights = {
             "kernels": (kernels * self._taps).astype(np.float32),
             "biases": np.full(n_filters, 0.01, np.float32),
-            "output": np.zeros(n_filters, np.float32),
-            "intercept": np.zeros(1, np.float32),
+            "output": np.zeros(n_filters * settings.peaks + 2, np.float32),
         }
+        self._typical_length = 1.0
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text; null counts as empty."""
-        _, _, responses, segments = self._convolve(hashed_words(texts, self.settings.hash_bits))
-        return self._classify(np.maximum.reduceat(responses, segments[:-1], axis=1))[1]
+        words = hashed_words(texts, self.settings.hash_bits)
+        responses, segments = self._convolve(words)[2:]
+        k = self.settings.peaks
+        peaks = np.stack([np.partition(responses[:, start:end], -k)[:, -k:] for start, end in pairwise(segments)])
+        return self._classify(np.sort(peaks), words)[1]
 
     def _convolve(self, texts: Sequence[np.ndarray]):
         """Lay the texts out with zero vectors around each, and apply all filters at every position."""
         pad, lengths = len(self._taps) - 1, np.array([len(text) for text in texts])
-        segments = offsets_of(np.maximum(lengths + pad, 1))
+        segments = offsets_of(lengths + pad + self.settings.peaks)
         places, rows = ranges(segments[:-1] + pad, lengths), np.concatenate(texts)
         vectors = np.zeros((segments[-1] + pad, self.settings.dimensions), self.embeddings.dtype)
         vectors[places] = sum(self.embeddings.take(column, axis=0) for column in rows.T)
@@ -88,29 +94,33 @@ class TextCnn:
             responses += self.weights["kernels"][tap] @ vectors[tap : tap + segments[-1]].T
         return (places, rows), vectors, responses, segments
 
-    def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks.T + self.weights["biases"], 0)
-        return pooled, _sigmoid(pooled.astype(float) @ self.weights["output"] + self.weights["intercept"])
+    def _classify(self, peaks: np.ndarray, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs of the last layer and the scores, from `peaks` (text, filter, rank)."""
+        pooled = np.maximum(peaks + self.weights["biases"][:, None], 0).reshape(len(texts), -1)
+        length = np.log([(1 + len(text) / self._typical_length) / 2 for text in texts])
+        features = np.column_stack([pooled, length, np.ones(len(texts))])
+        return features, _sigmoid(features @ self.weights["output"])
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray):
         """The mean log loss, its gradients for `weights`, and for `embeddings` as (rows, their gradients)."""
         (places, rows), vectors, responses, segments = self._convolve(texts)
-        best = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in zip(segments, segments[1:])])
-        pooled, scores = self._classify(np.take_along_axis(responses, best.T, axis=1))
+        k, filters = self.settings.peaks, np.arange(len(responses))[:, None]
+        best = np.stack([start + np.argpartition(responses[:, start:end], -k)[:, -k:] for start, end in pairwise(segments)])
+        best = np.take_along_axis(best, responses[filters, best].argsort(), axis=2)
+        features, scores = self._classify(responses[filters, best], texts)
         error = (scores - labels) / len(labels)
-        to_peaks = error[:, None] * self.weights["output"] * (pooled > 0)
-        # Only the words under a filter's best position had any part in its output.
-        under = best + np.arange(len(self._taps))[:, None, None]
+        to_peaks = (error[:, None] * self.weights["output"] * (features > 0))[:, :-2].reshape(best.shape)
+        # Only the words under a filter's best positions had any part in its output.
+        under = best + np.arange(len(self._taps))[:, None, None, None]
         dense = {
-            "kernels": np.einsum("bf,tbfd->tfd", to_peaks, vectors[under]) * self._taps,
-            "biases": to_peaks.sum(axis=0),
-            "output": error @ pooled,
-            "intercept": error.sum(keepdims=True),
+            "kernels": np.einsum("bfk,tbfkd->tfd", to_peaks, vectors[under]) * self._taps,
+            "biases": to_peaks.sum(axis=(0, 2)),
+            "output": error @ features,
         }
         word_at = np.full(len(vectors), -1)
         word_at[places] = np.arange(len(places))
         is_word = word_at[under] >= 0
-        to_words = (to_peaks[None, :, :, None] * self.weights["kernels"][:, None])[is_word]
+        to_words = np.einsum("bfk,tfd->tbfkd", to_peaks, self.weights["kernels"])[is_word]
         loss = -np.log(np.where(labels == 1, scores, 1 - scores).clip(1e-12)).mean()
         return loss, dense, (rows[word_at[under][is_word]], to_words[:, None])
 
@@ -121,7 +131,8 @@ class TextCnn:
             return self
         settings = self.settings
         random = np.random.default_rng(settings.seed)
-        self.embeddings[:, 0] = self._marker_evidence(texts, classes)
+        self.embeddings[:, 0] = self._marker_evidence(texts, labels)
+        self._typical_length = max(np.median([len(text) for text in texts]), 1.0)
         optimizer = Adam(self.weights, settings.rate, settings.steps)
         for _ in range(settings.steps):
             batch = np.concatenate([random.choice(members, settings.batch_texts // 2) for members in classes])
@@ -131,18 +142,22 @@ class TextCnn:
             np.subtract.at(self.embeddings, rows, (settings.embedding_rate * sparse).astype(np.float32))
         return self
 
-    def _marker_evidence(self, texts: Sequence[np.ndarray], classes: Sequence[np.ndarray]) -> np.ndarray:
-        """For each row, the probability that it marks the positive class instead of being indifferent to it.
+    def _marker_evidence(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """For each row, how surely it marks the positive class instead of being indifferent to it: 0 to 1.
 
         Max pooling passes gradients to a few words of each text, so it could search a long time for the
         telling ones. Starting one dimension from these counts points it to them.
         """
+        used = [text[np.unique(text[:, 0], return_index=True)[1]].ravel() for text in texts]
         counts = np.zeros((2, len(self.embeddings)))
-        for label, members in enumerate(classes):
-            for index in members:
-                distinct_words = np.unique(texts[index][:, 0], return_index=True)[1]
-                np.add.at(counts[label], texts[index][distinct_words].ravel(), 1.0)
-        share = (counts[1].sum() + 1) / (counts.sum() + 2)
-        precision = max(_MARKER_PRECISION, (1 + share) / 2)
-        per_use = np.log([(1 - precision) / (1 - share), precision / share])
-        return _sigmoid(per_use @ counts + np.log(_MARKER_ODDS))
+        for rows, label in zip(used, labels):
+            np.add.at(counts[label], rows, 1.0)
+        totals, overall = counts.sum(axis=0), (counts[1].sum() + 1) / (counts.sum() + 2)
+        log_odds = np.full((len(_MARKER_PRECISIONS), len(totals)), np.log(_MARKER_ODDS))
+        for rows, label in zip(used, labels):
+            # An indifferent word is as often positive as the common words around it, whatever their language or topic.
+            common = rows[totals[rows] >= 5]
+            share = (np.sum(counts[1, common] / totals[common]) + 20 * overall) / (len(common) + 20)
+            for odds, precision in zip(log_odds, np.maximum(_MARKER_PRECISIONS, (1 + share) / 2)):
+                np.add.at(odds, rows, np.log(precision / share if label else (1 - precision) / (1 - share)))
+        return _MARKER_PRECISIONS @ np.exp(log_odds - np.logaddexp.reduce(log_odds, initial=0))
