@@ -71,7 +71,7 @@ def onnx_files(projection, **config):
 def run_archive(spark, tmp_path, files, task, texts):
     (tmp_path / "model.tar.gz").write_bytes(onnx_archives.archive(files))
     model = open_model(spark, str(tmp_path / "model.tar.gz"), task)
-    return tasks.run_task(frame(spark, enumerate(texts), "id int, inputs string"), model, task)
+    return tasks.run_task(frame(spark, enumerate(texts), "id int, inputs string"), model, task).drop("refusal")
 
 
 def test_an_onnx_encoder_reads_texts_longer_than_its_context_whole(spark, tmp_path):
