@@ -32,7 +32,8 @@ def parse_object(body: Column, schema: str) -> Column:
     elements = F.from_json(wrapped, f"array<struct<{schema}, {_END_FIELD} variant>>", _STRICT)
 
     def only_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_END_FIELD].try_cast("bigint") == seal), F.get(parsed, 0))
+        is_sealed = F.get(parsed, 1)[_END_FIELD].try_cast("bigint") == seal
+        return F.when((F.size(parsed) == 2) & is_sealed, F.get(parsed, 0))
 
     # Passing the result through a lambda parses once, however often it is used.
     return F.transform(F.array(elements), only_object)[0]
@@ -56,7 +57,8 @@ def as_identifier(parsed: Column, name: str, body: Column) -> Column:
     """
     kind = F.substring(F.schema_of_variant(parsed[name]), 1, 6)
     digits = F.regexp_substr(F.from_json(body, f"{name} string", _STRICT)[name], F.lit(r"\A-?\d+\z"))
-    return F.when(kind.isin("STRING", "BIGINT"), parsed[name].cast("string")).when(kind.isin("DECIMA", "DOUBLE"), digits)
+    plain = F.when(kind.isin("STRING", "BIGINT"), parsed[name].cast("string"))
+    return plain.when(kind.isin("DECIMA", "DOUBLE"), digits)
 
 
 def as_strings(field: Column) -> Column:

@@ -77,8 +77,8 @@ class OnnxModel:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        tokenizer_config = json.loads(files.get("tokenizer_config.json", "{}"))
-        limits = (config.get("max_position_embeddings"), config.get("n_positions"), tokenizer_config.get("model_max_length"))
+        tokenizing = json.loads(files.get("tokenizer_config.json", "{}"))
+        limits = [*map(config.get, ("max_position_embeddings", "n_positions")), tokenizing.get("model_max_length")]
         self.max_tokens = min((limit for limit in limits if limit and limit < _NO_LIMIT), default=None)
         self._end_ids = np.ravel(config.get("eos_token_id", [])).tolist()
         self._cache_inputs = [each for each in self._session.get_inputs() if each.name.startswith(_PAST)]

@@ -70,7 +70,8 @@ class InputFiles:
     def refresh(self) -> DataFrame:
         """List the files again, copy the hidden ones that are new, and return the listing."""
         pending = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(self._roots)).alias("path"))
-        pending, listings, recursive, copies = pending.withColumn("hidden", F.lit(False)), [], self._recursive, self._copies
+        pending, listings = pending.withColumn("hidden", F.lit(False)), []
+        recursive, copies = self._recursive, self._copies
         while True:
             schema = "path string, hidden boolean, length bigint"
             listed = materialize(pending.mapInArrow(lambda batches: _list_folders(batches, recursive), schema))
@@ -129,7 +130,8 @@ def _copy_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     for batch in batches:
         for location in batch["path"].to_pylist():
             safe_name = _ESCAPED_IN_COPIES.sub(lambda match: f"%{ord(match[0]):02X}", location)
-            (source_system, source), (system, target) = map(storage.task_file_system, (location, f"{folder}/{safe_name}"))
+            source_system, source = storage.task_file_system(location)
+            system, target = storage.task_file_system(f"{folder}/{safe_name}")
             if not system.get_file_info(target).is_file:
                 system.create_dir(posixpath.dirname(target))
                 draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"

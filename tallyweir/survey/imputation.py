@@ -23,7 +23,9 @@ FOLDS = 40
 # The line may bend when schooling ends and at the highest number of years that the survey offers.
 KNOTS = (8, 50)
 # Each fold has one row with the shared `weights`, and one with the `correction` of each level.
-MODEL_SCHEMA = "seed bigint, fold int, weights array<double>, low double, high double, ed_level string, correction double"
+MODEL_SCHEMA = (
+    "seed bigint, fold int, weights array<double>, low double, high double, ed_level string, correction double"
+)
 
 _TERMS = 2 + len(KNOTS)
 _SCHOOLING = 2
@@ -54,7 +56,8 @@ def train(processed: DataFrame, seed: int = 0) -> DataFrame:
     label = F.col("years_code_pro").cast("double")
     products = [F.sum(left * right) for left in [*_terms(), label] for right in [*_terms(), label]]
     labelled = _examples(processed).dropna(subset="years_code_pro").groupBy("ed_level", _fold(seed).alias("fold"))
-    cells = materialize(labelled.agg(F.array(*products).alias("sums"), F.min(label).alias("low"), F.max(label).alias("high")))
+    bounds = [F.min(label).alias("low"), F.max(label).alias("high")]
+    cells = materialize(labelled.agg(F.array(*products).alias("sums"), *bounds))
     added_up = F.array(*[F.sum(F.col("sums")[index]) for index in range(len(products))]).alias("sums")
     folds = cells.groupBy("fold").agg(added_up, F.min("low"), F.max("high")).collect()
     moments = np.zeros((FOLDS + 1, _TERMS + 1, _TERMS + 1))
@@ -85,7 +88,7 @@ def train(processed: DataFrame, seed: int = 0) -> DataFrame:
 
 def _without_each_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Names of levels, and the products of their schooling term with all terms and the label: (level, fold, term)."""
-    for batch in (whole[at : at + _LEVELS_AT_ONCE] for whole in batches for at in range(0, len(whole), _LEVELS_AT_ONCE)):
+    for batch in (part for whole in batches for part in pa.table(whole).to_batches(_LEVELS_AT_ONCE)):
         cells, sums = batch["folds"].flatten(), np.zeros((len(batch), FOLDS + 1, _TERMS + 1))
         level = np.repeat(np.arange(len(batch)), batch["folds"].value_lengths())
         sums[level, cells.field("fold")] = cells.field("sums").flatten().to_numpy().reshape(len(cells), -1)

@@ -75,7 +75,8 @@ class PayloadGate:
         `counted` is the `census` of the readings, if the caller has taken it already.
         """
         if not self.log.has(batch):
-            totals = (census(readings) if counted is None else counted).groupingSets([["day"], ["bucket"]], "day", "bucket")
+            counted = census(readings) if counted is None else counted
+            totals = counted.groupingSets([["day"], ["bucket"]], "day", "bucket")
             totals = totals.agg(F.sum("n_rows"), F.min("first"), F.max("last")).collect()
             spans = {day: (first, last) for day, _, _, first, last in totals if day is not None}
             counts = {bucket: n_rows for _, bucket, n_rows, _, _ in totals if bucket is not None}

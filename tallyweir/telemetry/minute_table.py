@@ -14,7 +14,9 @@ from tallyweir.telemetry.messages import decode, first_deliveries
 from tallyweir.telemetry.reports import TOTALS_SCHEMA, is_reportable
 
 _KEYS = ["location_id", "minute"]
-_DELIVERY_SCHEMA = "message_id bigint, delivered_at timestamp, location_id string, event_time timestamp, temperature double"
+_DELIVERY_SCHEMA = (
+    "message_id bigint, delivered_at timestamp, location_id string, event_time timestamp, temperature double"
+)
 
 
 class MinuteTable:

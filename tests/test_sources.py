@@ -111,7 +111,8 @@ def test_large_and_small_csv_files_give_the_same_lines(spark, tmp_path):
 
 def test_the_size_of_a_file_never_changes_a_cell(spark, tmp_path):
     # Corrupted on purpose: stray carriage returns, NULs, byte order marks and broken UTF-8.
-    pick, marks = random.Random(0), [b"\n", b"\n", b"\r\n", b"\r", b",", b'"', b"\0", b" ", b"a", b"\xef\xbb\xbf", b"\xc3"]
+    pick = random.Random(0)
+    marks = [b"\n", b"\n", b"\r\n", b"\r", b",", b'"', b"\0", b" ", b"a", b"\xef\xbb\xbf", b"\xc3"]
     contents = [b"a,b\n1,2\r", b"a\n\0b\n", *(b"".join(pick.choices(marks, k=pick.randrange(60))) for _ in range(150))]
     for folder, ending, pack in [("plain", "csv", bytes), ("packed", "csv.gz", gzip.compress)]:
         (tmp_path / folder).mkdir()
