@@ -23,7 +23,7 @@ from tallyweir.operators.lookup import lookup
 from tallyweir.operators.numbering import with_index
 from tallyweir.session import materialize, ship_package
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_BLANKS = r"[ \t\n\x0B\f\r]"
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 # Low enough for a rate of exactly 0.
@@ -72,16 +72,17 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     are ignored, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), _BLANKS), "")).cast("bigint")
     sized = materialize(docs.select(document_key("source"), size.alias("size")))
     cell = F.struct(F.col("doc.source").cast("string").alias("source"), "size").alias("cell")
     drawn = sized.select("doc", cell, F.xxhash64(F.lit(mixture.seed), "doc").alias("draw"))
     ranked = with_index(drawn, ["cell", "draw"])
     # Documents of one source and size have one rate, so all further work is done on their counts.
-    cells = materialize(ranked.groupBy("cell.source", "cell.size").agg(F.count("*").alias("n"), F.min("index").alias("first")))
+    cells = ranked.groupBy("cell.source", "cell.size").agg(F.count("*").alias("n"), F.min("index").alias("first"))
+    cells = materialize(cells)
     rated = _with_sources(cells, _solve_dual(cells, mixture)).withColumn("rate", _rate(mixture))
     rounded = rated.groupBy("source").applyInArrow(_round_source, rated.withColumn("raised", F.col("first")).schema)
-    rounded = rounded.select(F.struct("source", "size").alias("cell"), "source_size", "target", "rate", "first", "raised")
+    rounded = rounded.withColumn("cell", F.struct("source", "size")).drop("source", "size", "n", "multiplier")
     copies = F.floor("rate") + (F.col("index") - F.col("first") < F.col("raised")).cast("int")
     return lookup(ranked, rounded, ["cell"]).select(
         "doc", "cell.size", "source_size", "target", "rate", copies.alias("copies")
