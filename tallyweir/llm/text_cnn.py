@@ -105,7 +105,7 @@ class TextCnn:
         """The mean log loss, its gradients for `weights`, and for `embeddings` as (rows, their gradients)."""
         (places, rows), vectors, responses, segments = self._convolve(texts)
         k, filters = self.settings.peaks, np.arange(len(responses))[:, None]
-        best = np.stack([start + np.argpartition(responses[:, start:end], -k)[:, -k:] for start, end in pairwise(segments)])
+        best = np.stack([start + responses[:, start:end].argpartition(-k)[:, -k:] for start, end in pairwise(segments)])
         best = np.take_along_axis(best, responses[filters, best].argsort(), axis=2)
         features, scores = self._classify(responses[filters, best], texts)
         error = (scores - labels) / len(labels)

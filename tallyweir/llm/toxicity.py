@@ -30,9 +30,10 @@ _SCORED_BYTES = 1 << 18
 class ToxicityFilter:
     """How the filter learns.
 
-    The network sees at most `max_texts_per_class` texts and, beyond the first, `max_bytes_per_class` of either
-    class. `calibration_share` of the labels are kept from it; these and all others outside the sample set the
-    thresholds. A language with under `min_examples` of either class among them has `default_threshold`.
+    The network sees at most `max_texts_per_class` texts and `max_bytes_per_class` of either class, and no
+    text that alone would take a sixteenth of those bytes. `calibration_share` of the labels are kept from it;
+    these and all others outside the sample set the thresholds. A language with under `min_examples` of either
+    class among them has `default_threshold`.
     """
 
     network: CnnSettings = CnnSettings()
@@ -81,9 +82,10 @@ def _sample_labels(labels: DataFrame, settings: ToxicityFilter) -> DataFrame:
 def train_classifier(docs: DataFrame, sample: DataFrame, settings: ToxicityFilter) -> TextCnn:
     """Fit the network on the texts of a bounded `sample` of (doc_id, toxic, draw). Equal texts count once."""
     sampled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    sampled = sampled.where(F.octet_length("text") <= settings.max_bytes_per_class // 16)
     texts = sampled.groupBy("doc_id", "toxic", "draw").agg(F.min("text").alias("text"))
     earlier = Window.partitionBy("toxic").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    fits = (F.sum(F.octet_length("text")).over(earlier) <= settings.max_bytes_per_class) | (F.count("*").over(earlier) == 1)
+    fits = F.sum(F.octet_length("text")).over(earlier) <= settings.max_bytes_per_class
     table = texts.withColumn("fits", fits).where("fits").toArrow().sort_by("doc_id")
     table = table.group_by("text", use_threads=False).aggregate([("toxic", "max")])
     parts = slices(table.to_batches())
@@ -111,9 +113,11 @@ def calibrate_thresholds(examples: DataFrame, settings: ToxicityFilter = Toxicit
     so a language is never more than a hundred rows.
     """
     step = F.least(F.floor(F.col("score") * _GRID), F.lit(_GRID - 1)).alias("step")
-    counts = examples.groupBy("language", step).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    classes = [F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")]
+    counts = examples.groupBy("language", step).agg(*classes)
     totals = [F.sum("toxic").alias("n_toxic"), F.sum("clean").alias("n_clean")]
-    languages = counts.groupBy("language").agg(F.collect_list(F.struct("step", "toxic", "clean")).alias("steps"), *totals)
+    steps = F.collect_list(F.struct("step", "toxic", "clean")).alias("steps")
+    languages = counts.groupBy("language").agg(steps, *totals)
 
     def merit(cut):
         rejected = F.filter("steps", lambda counted: counted["step"] >= cut)
