@@ -133,7 +133,8 @@ class LstmCrf:
             history.append((*gates, squashed))
         outputs = inputs[1:, :, :size]
         parts = weights["output"] @ outputs
-        loss, to_scores, to_moves = _crf_gradients(parts[:, 0] + parts[::-1, 1] + weights["biases"], self.transitions, tags)
+        scores = parts[:, 0] + parts[::-1, 1] + weights["biases"]
+        loss, to_scores, to_moves = _crf_gradients(scores, self.transitions, tags)
 
         admit, keep, emit, candidate, squashed = (np.stack(series) for series in zip(*history))
         cell_slope = emit * (1 - np.abs(squashed)) ** 2
@@ -169,7 +170,7 @@ class LstmCrf:
 
 
 def _could_hold_span(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """False for windows whose best path is provably all outside: no span would gain, even with the best tag at each step."""
+    """False where the best path is provably all outside: no span would gain, even with the best tag at each step."""
     to_open, to_continue, to_close = moves[:, 1::2].max(), moves[:, 2::2].max(), moves[:, 0].max()
     gain = scores[0, 1:].max(axis=0)
     possible = gain + to_close > 0

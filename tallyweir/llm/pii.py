@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyweir.llm.batches import offsets_of, ranges, slices
 from tallyweir.llm.lstm_crf import LstmCrf, LstmSettings, encode
@@ -26,6 +27,7 @@ from tallyweir.session import ship_package
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_ARROW_EXCERPT = pa.struct({"topic": pa.int32(), "draw": pa.int64(), "text": pa.string(), "spans": _ARROW_SPANS})
 _SUSPICIOUS = re.compile(r"[0-9@][^\s]*")
 _TRAINING_WIDTH = 72
 _DECODED_WINDOWS = 1536
@@ -81,10 +83,11 @@ def train_tagger(docs: DataFrame, labels: str | None = None, settings: Tagging =
     ship_package(docs.sparkSession)
     given = [F.col(labels).alias("spans")] if labels else []
     texts = docs.select(F.make_valid_utf8("text").alias("text"), *given).where(F.col("text") != "")
-    excerpts = texts.mapInArrow(lambda batches: _excerpts(batches, settings.kinds), f"topic int, text string, spans {_SPANS}")
+    schema = f"topic int, draw bigint, text string, spans {_SPANS}"
+    excerpts = texts.mapInArrow(lambda batches: _sample_excerpts(batches, settings), schema).distinct()
     # Spark applies a limit on row numbers in each task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.xxhash64("text", "spans")))
-    sample = excerpts.distinct().withColumn("place", place).where(F.col("place") <= settings.max_examples).collect()
+    place = F.row_number().over(Window.partitionBy("topic").orderBy("draw"))
+    sample = excerpts.withColumn("place", place).where(F.col("place") <= settings.max_examples).collect()
     topics = defaultdict(list)
     for row in sorted(sample, key=lambda row: (row.topic, row.place)):
         topics[row.topic].append((row.text, [Span(*span) for span in row.spans]))
@@ -93,29 +96,40 @@ def train_tagger(docs: DataFrame, labels: str | None = None, settings: Tagging =
     return tagger.fit(_training_batches(list(topics.values()), settings)) if has_spans else tagger
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The text around each span (topic: its kind's number), unlabelled number (-1) and document's middle (-2)."""
-    schema = pa.schema({"topic": pa.int32(), "text": pa.string(), "spans": _ARROW_SPANS})
+def _sample_excerpts(batches: Iterator[pa.RecordBatch], settings: Tagging) -> Iterator[pa.RecordBatch]:
+    """The distinct excerpts of a partition that hash lowest, at most `max_examples` of each topic."""
+    kept = defaultdict(dict)
     for batch in slices(batches):
-        found = []
         for row in batch.to_pylist():
             text = row["text"]
-            labelled = [Span(**span) for span in row["spans"] or () if span] if "spans" in row else pattern_spans(text)
-            spans = []
-            for span in sorted((span for span in labelled if None not in span), key=lambda span: (span.start, -span.end)):
-                if span.kind in kinds and (spans[-1].end if spans else 0) <= span.start < span.end <= len(text):
-                    spans.append(span)
-            ends = [span.end for span in spans]
-            centres = [(kinds.index(span.kind), (span.start + span.end) // 2) for span in spans]
-            centres += [(-1, match.start()) for match in _SUSPICIOUS.finditer(text)] + [(-2, len(text) // 2)]
-            for topic, centre in centres:
-                low, high = max(centre - _TRAINING_WIDTH, 0), centre + _TRAINING_WIDTH
-                first = bisect_right(ends, low)
-                near = [span for span in spans[first : first + 2 * _TRAINING_WIDTH] if span.start < high]
-                if topic >= 0 or not near:
-                    shown = [(kind, max(start - low, 0), min(end, high) - low) for kind, start, end in near]
-                    found.append({"topic": topic, "text": text[low:high], "spans": shown})
-        yield pa.RecordBatch.from_pylist(found, schema)
+            spans = [Span(**span) for span in row["spans"] or () if span] if "spans" in row else pattern_spans(text)
+            for topic, *excerpt in _excerpts(text, spans, settings.kinds):
+                kept[topic][xxh64_intdigest(repr(excerpt).encode()) >> 1] = excerpt
+        for topic, drawn in kept.items():
+            kept[topic] = {draw: drawn[draw] for draw in sorted(drawn)[: settings.max_examples]}
+    rows = [(topic, draw, *excerpt) for topic, drawn in kept.items() for draw, excerpt in drawn.items()]
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_EXCERPT))
+
+
+def _excerpts(text: str, labelled: Sequence[Span], kinds: Sequence[str]) -> Iterator[tuple[int, str, list[tuple]]]:
+    """(topic, text, spans) around each span (its kind's number), unlabelled number (-1) and the middle (-2).
+
+    Labels that are incomplete, lie outside the text or overlap an earlier one are ignored.
+    """
+    spans = []
+    for span in sorted((span for span in labelled if None not in span), key=lambda span: (span.start, -span.end)):
+        if span.kind in kinds and (spans[-1].end if spans else 0) <= span.start < span.end <= len(text):
+            spans.append(span)
+    ends = [span.end for span in spans]
+    centres = [(kinds.index(span.kind), (span.start + span.end) // 2) for span in spans]
+    centres += [(-1, match.start()) for match in _SUSPICIOUS.finditer(text)] + [(-2, len(text) // 2)]
+    for topic, centre in centres:
+        low, high = max(centre - _TRAINING_WIDTH, 0), centre + _TRAINING_WIDTH
+        first = bisect_right(ends, low)
+        near = [span for span in spans[first : first + 2 * _TRAINING_WIDTH] if span.start < high]
+        if topic >= 0 or not near:
+            shown = [(kind, max(start - low, 0), min(end, high) - low) for kind, start, end in near]
+            yield topic, text[low:high], shown
 
 
 def _training_batches(topics: Sequence[Sequence], settings: Tagging) -> Iterator[tuple[np.ndarray, np.ndarray]]:

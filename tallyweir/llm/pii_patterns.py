@@ -23,7 +23,7 @@ _ANY_MAIL = re.compile(r"\S+ ?(?:@|\[at\]|\(at\)) ?[\w-]+(?:(?:\.| ?\[dot\] ?| ?
 _MAIL_MARKS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", "."), ("(at)", "(dot)"), (" @ ", "."), ("@", "."))
 # In these shapes, # stands for a digit. The first are telephone numbers, the others harmless numbers.
 _PHONE_SHAPES = ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########")
-_HARMLESS_SHAPES = ("####-##-##", "##/##/####", "##:##:##", "#.##.#", "#,###,###.##", "####", "####-####", "(####)", "##%")
+_HARMLESS_SHAPES = ("####-##-##", "##/##/####", "##:##:##", "#.##.#", "#,###,###.##", "####", "####-####", "(####)")
 
 
 class Span(NamedTuple):
