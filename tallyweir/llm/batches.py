@@ -13,7 +13,9 @@ SLICE_BYTES = 2 << 20
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `size` bytes of `column` plus one row, which bounds a task's memory."""
     for batch in batches:
         part = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // size

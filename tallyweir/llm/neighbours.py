@@ -63,7 +63,9 @@ def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 @stored
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, plan: VoronoiJoin = VoronoiJoin()) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, data: DataFrame, k: int = 10, plan: VoronoiJoin = VoronoiJoin()
+) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's `k` best rows, or of all if there are fewer.
 
     Both tables are as `quantize` returns them. Rows with the query's own id are no candidates, and ties go to
@@ -102,7 +104,8 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 10, plan: V
         F.col("vec_id").alias("query_id"),
         F.col("vector").alias("query"),
     )
-    sides = [rows.repartition(task_count(spark), *rows.columns[:2]).groupBy(*rows.columns[:2]) for rows in (asked, copies)]
+    keyed = [(rows, rows.columns[:2]) for rows in (asked, copies)]
+    sides = [rows.repartition(task_count(spark), *keys).groupBy(*keys) for rows, keys in keyed]
     scored = sides[0].cogroup(sides[1]).applyInArrow(
         lambda left, right: _score_block(left, right, width, k), "query_id bigint, vec_id bigint, score bigint"
     )
@@ -165,7 +168,7 @@ def _assign(rows: DataFrame, lift, pivots: np.ndarray) -> DataFrame:
             for chunk in _chunks(len(batch), max(pivots.shape)):
                 distances = _distances(lift(batch[chunk]["vector"]), pivots)
                 cell = pa.array(distances.argmin(axis=1), pa.int32())
-                yield batch[chunk].append_column("cell", cell).append_column("distance", pa.array(distances.min(axis=1)))
+                yield batch[chunk].append_column("cell", cell).append_column("distance", distances.min(axis=1))
 
     schema = "vec_id bigint, vector array<bigint>, cell int, distance double"
     return rows.select("vec_id", "vector").mapInArrow(assign, schema)
@@ -184,7 +187,7 @@ class _Cells:
     @classmethod
     def summarize(cls, placed: DataFrame, pivots: np.ndarray, k: int) -> _Cells:
         shape = (len(pivots), k + 1)
-        cells = cls(pivots, np.zeros(len(pivots)), np.zeros(len(pivots)), np.zeros(shape, np.int64), np.full(shape, np.inf))
+        cells = cls(pivots, *np.zeros((2, len(pivots))), np.zeros(shape, np.int64), np.full(shape, np.inf))
         for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             cells.sizes[cell], cells.radii[cell] = size, radius
         # Spark applies a limit on row numbers in each task before it shuffles.

@@ -73,7 +73,8 @@ def _counts(spans: Column, kinds: Sequence[str]) -> list[Column]:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of 20 words, with a digest of the words that stay."""
     # Only blanks other than a lone space match, so most of a text is copied as it is.
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))", " ")
+    irregular = r"[ \t\n\x0B\f\r](?:[ \t\n\x0B\f\r]+|(?<! ))"
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), irregular, " ")
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     )

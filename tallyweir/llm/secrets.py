@@ -144,10 +144,10 @@ def _random_strings(text: Column, classes: Sequence[CharacterClass], allowed: Se
         bits = _let(peak_entropy(value, kind.alphabet, kind.window), lambda peak: F.when(peak >= kind.min_bits, peak))
         return F.when(value.rlike(f"^{_one_of(kind.alphabet)}+$"), F.coalesce(bits, F.lit(0.0)))
 
-    measured = F.transform(
-        candidates, lambda match: match.withField("bits", F.coalesce(*(measure(match["value"], kind) for kind in classes)))
-    )
-    return F.filter(measured, lambda match: match["bits"] > 0)
+    def measured(match: Column) -> Column:
+        return match.withField("bits", F.coalesce(*(measure(match["value"], kind) for kind in classes)))
+
+    return F.filter(F.transform(candidates, measured), lambda match: match["bits"] > 0)
 
 
 def _one_of(characters: str) -> str:

@@ -22,7 +22,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a table of a few megabytes per core to all cores; it is often one row group. Larger ones stay as they are."""
+    """Deal a table of a few megabytes per core, often one row group, to all cores. Larger ones stay as they are."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return docs.repartition(cores) if n_bytes < cores * _SMALL_BYTES_PER_CORE else docs

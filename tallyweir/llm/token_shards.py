@@ -82,7 +82,9 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
 
-def write_token_shards(docs: DataFrame, folder: str, vocabulary: Vocabulary, sharding: Sharding = Sharding()) -> DataFrame:
+def write_token_shards(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Write the texts of `docs` to `folder` and return the index of what was written.
 
     Every row is one document, repeated rows included. A null or empty text is just the end token, a long one
@@ -114,9 +116,7 @@ def write_token_shards(docs: DataFrame, folder: str, vocabulary: Vocabulary, sha
                     f"{index}/wave-{wave}"
                 )
     description = {**asdict(layout), "index": index.removeprefix(f"{folder}/")}
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    storage.write_bytes(spark, draft, json.dumps(description, indent=2).encode())
-    storage.rename(spark, draft, f"{folder}/{_LAYOUT_FILE}")
+    storage.write_atomically(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(description, indent=2).encode())
     return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", True).parquet(storage.literal_path(index))
 
 
@@ -142,17 +142,19 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's tokens, its `lane` within its partition, and its `offset` in tokens within that lane."""
     # The source partition breaks ties, so that even a flood of equal rows is cut into several ranges.
-    order = [F.xxhash64("doc_id", "text").alias("draw"), F.col("doc_id").cast("bigint"), F.spark_partition_id().alias("source")]
-    ranked = docs.select(*order, F.make_valid_utf8("text").alias("text"))
+    order = [F.xxhash64("doc_id", "text").alias("draw"), F.spark_partition_id().alias("source")]
+    ranked = docs.select(*order, F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     ranked = ranked.repartitionByRange(task_count(docs.sparkSession), "draw", "doc_id", "source")
-    ranked = ranked.sortWithinPartitions("draw", "doc_id").select("doc_id", "text", F.spark_partition_id().alias("part"))
+    ranked = ranked.sortWithinPartitions("draw", "doc_id")
+    ranked = ranked.select("doc_id", "text", F.spark_partition_id().alias("part"))
     width = np.dtype(vocabulary.dtype).itemsize
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled, n_rows = [0] * _LANES, 0
         for batch in slices(batches):
             tokens = list(map(encoder_for(vocabulary).encode, batch["text"].fill_null("").to_pylist()))
-            lanes, sizes, offsets = (n_rows + np.arange(len(tokens))) % _LANES, [len(ids) // width for ids in tokens], []
+            lanes = (n_rows + np.arange(len(tokens))) % _LANES
+            sizes, offsets = [len(ids) // width for ids in tokens], []
             for lane, size in zip(lanes, sizes):
                 offsets.append(filled[lane])
                 filled[lane] += size
@@ -166,7 +168,7 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _lane_starts(tokens: DataFrame) -> tuple[np.ndarray, int]:
-    """Where each lane of each partition starts in the stream, and the stream's length. One row per lane is collected."""
+    """Where each lane of each partition starts in the stream, and its length. One row per lane is collected."""
     totals = tokens.groupBy("lane").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size")).toArrow()
     lanes = totals["lane"].to_numpy()
     n_rows, sizes = np.zeros((2, (lanes.max(initial=0) // _LANES + 1) * _LANES), np.int64)
@@ -192,7 +194,8 @@ def _write_wave(tokens: DataFrame, starts: np.ndarray, layout: Layout, folder: s
             shard, place = np.divmod(layout.order.apply(sequences), layout.shard_sequences)
             wanted = (shard >= shards.start) & (shard < shards.stop)
             rows, opening = rows[wanted], sequences[wanted] * length - begin[rows[wanted]]
-            content, bounds = batch["tokens"].to_pylist(), zip(rows, opening.clip(0) * width, (opening + length) * width)
+            content = batch["tokens"].to_pylist()
+            bounds = zip(rows, opening.clip(0) * width, (opening + length) * width)
             yield pa.record_batch(
                 {
                     "shard": shard[wanted].astype(np.int32),

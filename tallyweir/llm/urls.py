@@ -90,7 +90,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, settings: Reputation
     labels every host has the same flat prior.
     """
     ship_package(pages.sparkSession)
-    seen = outcomes.select("url", F.col("bad").cast("boolean")).unionByName(pages.select("url"), allowMissingColumns=True)
+    labelled = outcomes.select("url", F.col("bad").cast("boolean"))
+    seen = labelled.unionByName(pages.select("url"), allowMissingColumns=True)
     counts = seen.groupBy(split_url(F.col("url"))[0]).agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
     hosts = materialize(counts.select("*", *_ancestors(F.col("host"), settings.suffixes)))
 
