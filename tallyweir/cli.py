@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from pathlib import Path
 
@@ -40,8 +40,8 @@ PLANS = {
 }
 
 
-def command(function: Callable[..., None]) -> Callable[..., None]:
-    COMMANDS[function.__name__.replace("_", "-")] = function
+def command(function: Callable[..., None], commands: dict[str, Callable[..., None]] = COMMANDS) -> Callable[..., None]:
+    commands[function.__name__.replace("_", "-")] = function
     return function
 
 
@@ -321,12 +321,12 @@ def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None
     (publish(result, output) if output else result).show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., None]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyweir")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in jobs.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -341,14 +341,14 @@ def build_parser() -> argparse.ArgumentParser:
                     choices=PLANS if parameter.name == "plan" else None,
                     metavar=parameter.name.upper(),
                 )
-    plans = commands.choices["run"]
-    plans.formatter_class = argparse.RawDescriptionHelpFormatter
-    plans.epilog = "plans:\n" + "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in PLANS.items())
+    if plans := commands.choices.get("run"):
+        plans.formatter_class = argparse.RawDescriptionHelpFormatter
+        plans.epilog = "plans:\n" + "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in PLANS.items())
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, master = COMMANDS[arguments.pop("command")], arguments.pop("master")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., None]] = COMMANDS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, master = jobs[arguments.pop("command")], arguments.pop("master")
     overrides = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     job(build_session(master, overrides), **arguments)

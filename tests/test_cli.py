@@ -1,12 +1,15 @@
 import json
 import os
-import shutil
 
 import pytest
 
 from tallyweir import cli
+from tallyweir.functions.thermistor import CRITICAL
 from tallyweir.sources.jdbc import embedded_database
 from tallyweir.sources.outputs import read_published
+from tallyweir.streaming import minutes
+from tallyweir.telemetry.minute_table import MinuteTable
+from tallyweir.telemetry.registry import open_registry
 from tests.helpers import at, delivery, rows_of, write_parquet
 from tests.odd_data import HEADER
 
@@ -83,33 +86,74 @@ def test_a_stored_model_imputes_a_later_survey(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path / "imputed"))) == [(99, None, pytest.approx(16))]
 
 
-@pytest.mark.parametrize(
-    ("arguments", "written"),
-    [
-        ("registry-merge --source {readings} --registry {out}", ""),
-        ("registry-merge --only-new --source {readings} --registry {out}", ""),
-        ("sensor-calibrate --source {readings} --output {out}", ""),
-        ("sensor-ingest --source {readings} --registry {out}/registry --output {out} --batch 3", "alerts"),
-        ("receive --source queue --path {queue} --output {out}", "batches"),
-        ("minute-merge --source {queue} --table {out}", ""),
-        ("answer --model {model} --task feature-extraction --source {prompts} --output {out}", ""),
-        ("stream-deduplicate --source {readings} --output {out}", "readings"),
-        ("stream-registry --source {readings} --registry {out}", ""),
-        ("stream-drain --source {queue} --output {out}", "measurements"),
-        ("stream-alerts --source {queue} --output {out}", "alerts"),
-        ("stream-minute-means --source {queue} --output {out}", "minutes"),
-        ("stream-hourly-reports --source {queue} --output {out}", "reports"),
-        ("stream-endpoint --model {model} --task text-generation --source {prompts} --output {out}", "responses"),
-    ],
-)
-def test_a_command_writes_rows_to_its_output(spark, sample_dir, tmp_path, arguments, written):
-    paths = {"out": tmp_path / "out", "model": f"{sample_dir}/model_vocab.parquet"}
-    for name, table in {"readings": "sensor_readings", "queue": "queue_messages", "prompts": "prompt_requests"}.items():
-        paths[name] = tmp_path / name
-        paths[name].mkdir()
-        shutil.copy(f"{sample_dir}/{table}.parquet", paths[name])
-    run(*[word.format(**paths) for word in arguments.split()])
-    assert not spark.read.parquet(str(paths["out"] / written), recursiveFileLookup=True).isEmpty()
+def stored(part):
+    return lambda spark, out: spark.read.parquet(f"{out}/{part}", recursiveFileLookup=True)
+
+
+def registry(spark, out):
+    return open_registry(spark, out).read()
+
+
+# A command, how to read what it wrote, some of the columns, and their values for the inputs of the test below.
+OUTCOMES = [
+    ("registry-merge --source {readings} --registry {out}", registry, "working_ok", [(False,), (True,)]),
+    ("registry-merge --only-new --source {readings} --registry {out}", registry, "working_ok", [(True,), (True,)]),
+    ("stream-registry --source {readings} --registry {out}", registry, "failed_at", [(None,), (at(2),)]),
+    ("sensor-calibrate --source {readings} --output {out}", read_published, "location_id n_points", [("B", 12)]),
+    (
+        "sensor-ingest --source {readings} --registry {out}/registry --output {out} --batch 3",
+        stored("alerts"),
+        "reading_id sensor_id",
+        [(0, "s")],
+    ),
+    (
+        "stream-deduplicate --source {readings} --output {out}",
+        stored("readings"),
+        "reading_id",
+        [(number,) for number in range(15) if number != 1],
+    ),
+    ("receive --source queue --path {queue} --output {out}", stored("batches"), "temperature", [(10,), (10,), (310,)]),
+    (
+        "minute-merge --source {queue} --table {out}",
+        lambda spark, out: MinuteTable(spark, out).means(),
+        "temperature n_values",
+        [(160, 2)],
+    ),
+    ("stream-drain --source {queue} --output {out}", stored("measurements"), "temperature", [(10,), (310,)]),
+    ("stream-alerts --source {queue} --output {out}", stored("alerts"), "message_id temperature", [(2, 310)]),
+    ("stream-minute-means --source {queue} --output {out}", minutes.minute_means, "temperature n_values", [(110, 3)]),
+    (
+        "stream-hourly-reports --source {queue} --output {out}",
+        lambda spark, out: minutes.run_reports(spark, out).read(),
+        "run_at temperature",
+        [(at(60), 110)],
+    ),
+    (
+        "answer --model {model} --task text-classification --source {prompts} --output {out}",
+        read_published,
+        "request_id label",
+        [(1, 0), (2, 1)],
+    ),
+    (
+        "stream-endpoint --model {model} --task text-classification --source {prompts} --output {out}",
+        stored("responses"),
+        "request_id label",
+        [(1, 0), (2, 1)],
+    ),
+]
+
+
+@pytest.mark.parametrize(("words", "read", "columns", "expected"), OUTCOMES, ids=[case[0][:25] for case in OUTCOMES])
+def test_a_command_writes_the_right_rows(spark, odd_dir, tmp_path, words, read, columns, expected):
+    sent = [(0, at(0), "s", "A", "10"), (1, at(1), "s", "A", "10"), (2, at(2), "s", "A", "25000")]
+    sent += [(3 + step, at(step), "t", "B", str(2000 + 100 * step), 60.0 - step) for step in range(12)]
+    queue = [delivery(1, 1, 0, 10.0), delivery(1, 3, 0, 10.0), delivery(2, 2, 0, 310.0, CRITICAL)]
+    write_parquet(tmp_path / "readings/0.parquet", sent, "sensor_readings")
+    write_parquet(tmp_path / "queue/0.parquet", queue, "queue_messages")
+    write_parquet(tmp_path / "prompts/0.parquet", [(1, at(), "cat")] * 2 + [(2, at(), "dog")], "prompt_requests")
+    paths = {name: str(tmp_path / name) for name in ("readings", "queue", "prompts", "out")}
+    run(*[word.format(**paths, model=f"{odd_dir}/model_vocab.parquet") for word in words.split()])
+    assert rows_of(read(spark, paths["out"]), *columns.split()) == expected
 
 
 def test_a_plan_runs_by_name(spark, odd_dir, capsys):
