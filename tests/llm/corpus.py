@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tallyweir.llm.tables import SCHEMAS
+from tallyweir.llm.token_shards import read_layout, read_sequences
 from tests.helpers import frame, write_parquet
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ré", "vo", "zü", "pi"]
@@ -35,6 +37,16 @@ def table_rows(data_dir, name, *columns):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def stored_texts(folder, vocabulary):
+    """Undo the training order and decode the stream."""
+    layout, slots = read_layout(folder), np.array(list(read_sequences(folder)))
+    stream = slots[layout.order.apply(np.arange(len(slots)))].ravel()
+    assert (stream[layout.n_tokens :] == layout.end_id).all()
+    stream, encoding = stream[: layout.n_tokens], vocabulary.encoding()
+    ends = np.flatnonzero(stream == layout.end_id) + 1
+    return [encoding.decode(ids[:-1].tolist()) for ids in np.split(stream, ends)[:-1]]
+
+
 def write_corpus(folder, **tables):
     """A data folder with all corpus tables; those that are not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -7,8 +7,7 @@ import corpus_pipeline
 from tallyweir.llm.tables import read_corpus_table
 from tallyweir.session import materialize
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING_NAMES, RUDE_WORDS, table_rows
-from tests.llm.test_token_shards import stored_texts
+from tests.llm.corpus import CLASHING_NAMES, RUDE_WORDS, stored_texts, table_rows
 
 
 def test_every_stage_acts_on_odd_rows_and_keeps_their_columns(spark, odd_corpus, vocabulary):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyweir.llm import plans
-from tests.helpers import assert_rows
+from tallyweir.llm import plans, plans_sql
+from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import table_rows
 
@@ -53,6 +53,10 @@ CASES = [
         ],
     ),
 ]
+SQL = {
+    plans.repeated_passage_removal: plans_sql.REPEATED_PASSAGE_REMOVALS,
+    plans.nearest_embeddings: plans_sql.HIGHEST_INNER_PRODUCTS,
+}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus", "empty_corpus"])
@@ -64,3 +68,5 @@ def test_matches_brute_force(spark, request, folder, run, columns, expected):
     result, declared = run(spark, data_dir), [tuple(column.split()) for column in columns.split(",")]
     assert result.dtypes[: len(declared)] == declared
     assert_rows(result.select(result.columns[: len(declared)]), expected(data_dir))
+    if run in SQL:
+        assert_matches_sql(result, data_dir, SQL[run])
