@@ -180,3 +180,8 @@ def test_orphans_are_counted_and_nulls_are_none(spark):
     pets = frame(spark, [(1, "a", 1), (2, "b", 9), (3, "c", 9), (4, "d", None)], PETS.schema)
     orphans = foreign_key_orphans({"pets": PETS}, {"pets": pets}, {"owners": frame(spark, [(1,)], "id int")})
     assert_rows(orphans, [("pets", "owners", "9", 2)])
+
+
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        LookupTable(spark.range(3), ["id"], stored=True).join(frame(spark, [(1,)], "id int"))
