@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Words, offsets_of, ranges, scramble, slices, utf8_texts
-from tallyweir.llm.documents import KEY_TYPE, document_key
+from tallyweir.llm.documents import document_key
 from tallyweir.llm.fm_index import FMIndex
 from tallyweir.llm.scratch import stored
 from tallyweir.operators.lookup import LookupTable
@@ -74,34 +74,37 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     that share an id are ordered by their hash, and rows equal in id and text are one document.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(document_key(), "text").select("doc.*", "text")
-    plans = _passages_with_shared_anchors(texts, search)
-    n_passages = plans.agg(F.sum(F.size("passages"))).first()[0] or 0
-    planned = docs.select(document_key(), "text").dropDuplicates(["doc"]).join(plans.hint("merge"), "doc")
-    passages = planned.select("doc.*", "text", "passages").mapInArrow(
-        lambda batches: _cut_passages(batches, search), f"{_ORIGIN}, route bigint, pieces bigint, words binary"
-    )
+    passages = _candidate_passages(docs.select(document_key(), "text").select("doc.*", "text"), search)
     intervals = []
-    while n_passages or not intervals:
+    while (n_passages := passages.count()) or not intervals:
         found = materialize(_search_shards(passages, n_passages, search))
         intervals.append(found.where(F.col("end").isNotNull()).select(*_DOC, "start", "end"))
         passages = found.where(F.col("end").isNull()).withColumn("route", F.xxhash64("words"))
-        n_passages = passages.count()
     return _merge_intervals(stack(intervals))
 
 
 @stored
-def _passages_with_shared_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Per document, the passages that could hold a repeat or its first occurrence."""
+def _candidate_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The `words` of each passage that could hold a repeat or its first occurrence."""
+    # In text order, the overlap of neighbouring passages compresses away.
+    listed = F.sort_array(F.collect_set(F.struct("start", "n_windows", "route", "pieces"))).alias("passages")
+    doc = F.struct(*_DOC).alias("doc")
+    # A document's passages lie scattered over all tasks, so combining them before the shuffle would gain nothing.
+    plans = _with_shared_anchors(texts, search).select(doc, "*").repartition("doc").groupBy("doc").agg(listed)
+    planned = texts.select(doc, "text").dropDuplicates(["doc"]).join(plans.hint("merge"), "doc")
+    return planned.select("doc.*", "text", "passages").mapInArrow(
+        lambda batches: _cut_passages(batches, search), f"{_ORIGIN}, route bigint, pieces bigint, words binary"
+    )
+
+
+@stored
+def _with_shared_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Where the passages lie whose anchor, `route`, occurs again, and into how many `pieces` it is dealt."""
     schema = f"{_ORIGIN}, n_windows int, route bigint"
     passages = materialize(texts.mapInArrow(lambda batches: _find_passages(batches, search), schema))
     counts = passages.groupBy("route").count().where(F.col("count") > 1)
     shared = materialize(counts.select("route", F.ceil(F.col("count") / search.piece_passages).alias("pieces")))
-    passages = salted_join(passages, shared.hint("merge"), ["route"], hot_key_pieces(passages, ["route"]), "inner")
-    listed = F.collect_set(F.struct("start", "n_windows", "route", "pieces")).alias("passages")
-    # A document's passages lie scattered over all tasks, so combining them before the shuffle would gain nothing.
-    by_document = passages.repartition(*_DOC).groupBy(*_DOC).agg(listed)
-    return by_document.select(F.struct(*_DOC).cast(KEY_TYPE).alias("doc"), "passages")
+    return salted_join(passages, shared.hint("merge"), ["route"], hot_key_pieces(passages, ["route"]), "inner")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
