@@ -19,10 +19,11 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import offsets_of, ranges, slices
+from tallyweir.llm.batches import offsets_of, ranges, slices, utf8_texts
 from tallyweir.llm.feistel import FeistelPermutation
 from tallyweir.llm.scratch import workspace
 from tallyweir.llm.tokenizer import Vocabulary, encoder_for
@@ -35,6 +36,7 @@ INDEX_SCHEMA = (
 _LAYOUT_FILE = "layout.json"
 # Sorted documents are dealt in turn to this many parts of the stream, so that copies do not share a sequence.
 _LANES = 8
+_ENCODED_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -151,10 +153,10 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled, n_rows = [0] * _LANES, 0
-        for batch in slices(batches):
-            tokens = list(map(encoder_for(vocabulary).encode, batch["text"].fill_null("").to_pylist()))
+        for batch in slices(batches, size=_ENCODED_BYTES):
+            tokens = encoder_for(vocabulary).encode(utf8_texts(batch["text"]))
             lanes = (n_rows + np.arange(len(tokens))) % _LANES
-            sizes, offsets = [len(ids) // width for ids in tokens], []
+            sizes, offsets = (pc.binary_length(tokens).to_numpy() // width).tolist(), []
             for lane, size in zip(lanes, sizes):
                 offsets.append(filled[lane])
                 filled[lane] += size

@@ -6,21 +6,23 @@ import base64
 import hashlib
 import os
 import re
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from tallyweir.llm.batches import offsets_of
+
 # How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-# That pattern always cuts before a run of white space (which for it excludes \x1c-\x1f), so such pieces can be
-# encoded alone. A run of over 100,000 characters is cut as well, which changes its tokens but not its text.
-_PIECE = re.compile(r"\s{0,100000}[\S\x1c-\x1f]{1,100000}|\s{1,100000}")
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 40
+# The pattern's engine gives up on a huge run of white space, which is therefore encoded in parts of this length.
+_LONGEST_BLANK = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,31 +51,62 @@ class Vocabulary:
     def sha256(self) -> str:
         return hashlib.sha256(self.content).hexdigest()
 
-    def encoding(self) -> tiktoken.Encoding:
+    @property
+    def ranks(self) -> dict[bytes, int]:
         fields = self.content.split()
-        ranks = dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding(self.sha256, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2])))
+
+    def encoding(self, special: Mapping[str, int] | None = None) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special or {})
+
+
+def _cut(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The parts of a buffer between the given byte offsets, without copying it."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _joined(parts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The inverse of `_cut`."""
+    offsets = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)
+    return parts.buffers()[2][: offsets[-1]], offsets
+
 
+class Encoder:
+    """Encodes many texts at once, and each distinct word among them only once.
 
-class Encoder(dict):
-    """Encodes texts word by word and remembers a bounded number of short words, since most of them recur."""
+    The split pattern always cuts between a visible ASCII character and a space, so the pieces between such
+    places have the same tokens in any order.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._encoding, self._dtype = vocabulary.encoding(), np.dtype(vocabulary.dtype)
-        self._end = np.array(vocabulary.end_id, self._dtype).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encoding.encode_ordinary(piece), self._dtype).tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text and the id that ends it. Text that spells a special token is ordinary text."""
-        return b"".join(map(self.__getitem__, _PIECE.findall(text))) + self._end
+        self._dtype, self._end_id = np.dtype(vocabulary.dtype), vocabulary.end_id
+        # No text can spell these marks. The first ends a text, and the second only interrupts it.
+        self._end, self._pause = (f"<{uuid.uuid4().hex}>" for _ in range(2))
+        self._encoding = vocabulary.encoding({self._end: self._end_id, self._pause: self._end_id + 1})
+        ranks, self._token_bytes = vocabulary.ranks, np.full(self._end_id + 1, len(self._end))
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: Sequence[bytes]) -> pa.Array:
+        """The packed ids of each UTF-8 text and the id that ends it. What spells a special token is ordinary text."""
+        content = self._end.encode().join([b" ", *texts, b""])
+        codes = np.frombuffer(content, np.uint8)
+        cuts = np.flatnonzero((codes[1:] == 32) & (codes[:-1] > 32) & (codes[:-1] < 127)) + 1
+        pieces = _cut(content, np.concatenate([[0], cuts, [len(content)]])).dictionary_encode()
+        ids = np.frombuffer(_joined(self._encode_each(pieces.dictionary).take(pieces.indices))[0], self._dtype)
+        return _cut(ids, (np.flatnonzero(ids == self._end_id) + 1) * ids.itemsize).cast(pa.binary())
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        def in_parts(run: re.Match) -> str:
+            return self._pause.join(run[0][at : at + _LONGEST_BLANK] for at in range(0, len(run[0]), _LONGEST_BLANK))
+
+        content, offsets = _joined(pieces)
+        text = str(content, "utf-8")
+        if np.diff(offsets).max() > _LONGEST_BLANK:
+            text = re.sub(r"\s{2,}", in_parts, text)
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        ids = ids[ids <= self._end_id].astype(self._dtype)
+        return _cut(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ids.itemsize)
 
 
 @lru_cache(maxsize=1)
