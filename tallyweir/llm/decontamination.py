@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from tallyweir.llm.documents import document_key, drop_documents
 from tallyweir.llm.scratch import stored
 from tallyweir.operators.lookup import LookupTable, lookup
+from tallyweir.operators.shaping import evaluate_once
 from tallyweir.session import materialize
 
 WINDOW = 10
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words lie between ASCII characters other than letters and digits. Java matches a list much faster than ranges.
+_GAP = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 # No word is empty, so the empty term can mark where each document ends.
 END_TERM = ""
 _BLOCK_BITS = 5
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _GAP), "")
 
 
 def _fold_case(word: Column) -> Column:
@@ -42,8 +43,10 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     Each row of `docs` also gets a posting of `END_TERM`, whose position is its number of words.
     """
-    words = docs.select(document_key(), F.concat(_words("text"), F.array(F.lit(END_TERM))).alias("words"))
-    postings = words.select("doc.*", F.posexplode("words").alias("position", "word"))
+    # As a plain projection, the text's hash would be computed again for each of its words.
+    keyed = evaluate_once(docs.select("doc_id", "text"), "doc", document_key())
+    words = F.concat(_words("text"), F.array(F.lit(END_TERM)))
+    postings = keyed.select("doc.*", F.posexplode(words).alias("position", "word"))
     postings = postings.select(_fold_case(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
     # Any order of terms keeps a posting list together, and a short number sorts much faster than a string.
     return postings.sortWithinPartitions(F.shiftrightunsigned(F.hash("term"), 8))
@@ -106,14 +109,15 @@ def _intersect(proposals: DataFrame, terms: DataFrame, index: DataFrame, slop: i
     expected = F.col("start") + F.col("offset")
     blocks = F.sequence(F.shiftright(expected - slop, _BLOCK_BITS), F.shiftright(expected + slop, _BLOCK_BITS))
     postings = _postings_of(index, terms).withColumn("block", F.shiftright("position", _BLOCK_BITS))
-    postings = postings.withColumnsRenamed({name: f"posted_{name}" for name in ("doc_id", "text_hash", "term", "block")})
+    postings = postings.toDF(*(name if name == "position" else f"posted_{name}" for name in postings.columns))
     same_place = [F.col(name) == F.col(f"posted_{name}") for name in ("text_hash", "block", "term")]
     moved = F.abs(F.col("position") - expected)
     confirmed = probes.withColumn("block", F.explode(blocks)).join(
         postings.hint("merge"), [*same_place, F.col("doc_id").eqNullSafe(F.col("posted_doc_id")), moved <= slop]
     )
     proposal = ["doc_id", "text_hash", "phrase_id", "start"]
-    nearest = confirmed.groupBy(*proposal, "needed", "offset").agg(F.min(F.greatest("distance", moved)).alias("distance"))
+    distance = F.min(F.greatest("distance", moved)).alias("distance")
+    nearest = confirmed.groupBy(*proposal, "needed", "offset").agg(distance)
     totals = nearest.groupBy(*proposal, "needed").agg(F.count("*").alias("found"), F.max("distance").alias("distance"))
     return totals.where(F.col("found") == F.col("needed")).select(*proposal, "distance")
 
@@ -136,10 +140,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     new_words = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = matches.where(exact).select("doc", new_words.alias("n")).groupBy("doc").agg(F.sum("n").alias("n_hit"))
     uses = windows.join(matches.groupBy("doc", "phrase").agg(F.min("distance").alias("distance")), "inner")
-    items = uses.groupBy("doc").agg(F.collect_set(F.when(exact, F.col("item"))).alias("items"), F.collect_set("item").alias("any"))
+    listed = [F.collect_set(F.when(exact, F.col("item"))).alias("items"), F.collect_set("item").alias("any")]
+    items = uses.groupBy("doc").agg(*listed)
 
     ends = index.where(F.col("term") == END_TERM)
-    lengths = ends.select(F.struct("doc_id", "text_hash").alias("doc"), F.col("position").cast("bigint").alias("n_words"))
+    lengths = ends.select(F.struct("doc_id", "text_hash"), F.col("position").cast("bigint")).toDF("doc", "n_words")
     return lookup(lengths, items.join(hits, "doc", "left"), ["doc"]).select(
         "doc",
         "n_words",
