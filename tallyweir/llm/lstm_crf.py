@@ -18,6 +18,7 @@ _N_CODES = 128
 # Which digit stands somewhere tells nothing about the shape of a span, and neither does the kind of blank.
 _FOLDED = bytes.maketrans(b"123456789\t\n\r", b"000000000   ")
 _FORBIDDEN = -1e4
+_CACHED_WINDOWS = 1152
 
 
 @dataclass(frozen=True)
@@ -38,23 +39,27 @@ def encode(text: str) -> np.ndarray:
     return np.frombuffer(np.minimum(points, _N_CODES - 1).astype(np.uint8).tobytes().translate(_FOLDED), np.uint8)
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
-    scale += 1
-    return np.divide(values, scale, out=scale)
+class _Cells:
+    """The LSTM cells of many windows. A step works in place, so that its arrays stay in the processor's cache."""
 
+    def __init__(self, weights: np.ndarray, n_windows: int):
+        self._weights, self._one, self._half = weights, np.array(1, weights.dtype), np.array(0.5, weights.dtype)
+        self.gates, self._scale = np.empty((2, *weights.shape[:-1], n_windows), weights.dtype)
+        self._admit, self._keep, self._emit, self._candidate = np.split(self.gates, 4, axis=-2)
+        self._opening = self.gates[..., : 3 * self._admit.shape[-2], :]
+        self.state, self.squashed = np.zeros_like(self._admit), np.empty_like(self._admit)
 
-def _step(weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray):
-    """One LSTM step. Gives the input, forget and output gates with the candidate, the new cell, and that squashed."""
-    size = cell.shape[-2]
-    gates = _softsign(weights @ inputs)
-    opening = gates[..., : 3 * size, :]
-    opening += 1
-    opening *= 0.5
-    gates = [gates[..., start : start + size, :] for start in range(0, 4 * size, size)]
-    cell = gates[1] * cell
-    cell += gates[0] * gates[3]
-    return gates, cell, _softsign(cell)
+    def step(self, inputs: np.ndarray, output: np.ndarray) -> None:
+        """Read one character. The input, forget and output `gates` run from 0 to 2, which saves halving each."""
+        np.matmul(self._weights, inputs, self.gates)
+        self.gates /= np.add(np.abs(self.gates, self._scale), self._one, self._scale)
+        self._opening += self._one
+        self.state *= self._keep
+        self.state += np.multiply(self._admit, self._candidate, self.squashed)
+        self.state *= self._half
+        np.divide(self.state, np.add(np.abs(self.state, self.squashed), self._one, self.squashed), self.squashed)
+        np.multiply(self.squashed, self._emit, output)
+        output *= self._half
 
 
 class LstmCrf:
@@ -91,28 +96,34 @@ class LstmCrf:
         size, (n_steps, n_windows) = self.settings.hidden, codes.shape
         output, biases = (self.weights[name] - self.weights[name][..., :1, :] for name in ("output", "biases"))
         scores = np.empty((n_steps, len(biases), n_windows), np.float32)
+        vectors = [self.weights["characters"].take(line, axis=1) for line in codes]
         for direction, times in enumerate((range(n_steps), reversed(range(n_steps)))):
+            cells = _Cells(self.weights["cells"][direction], n_windows)
             inputs = np.ones((self.weights["cells"].shape[2], n_windows), np.float32)
-            inputs[:size], cell = 0, np.zeros((size, n_windows), np.float32)
-            padded_from = lengths.min() if direction else n_steps
+            hidden, character, to_scores = inputs[:size], inputs[size:-1], output[direction]
+            hidden[:], padded_from = 0, lengths.min() if direction else n_steps
             for time in times:
-                inputs[size:-1] = self.weights["characters"].take(codes[time], axis=1)
-                gates, cell, squashed = _step(self.weights["cells"][direction], inputs, cell)
-                np.multiply(gates[2], squashed, out=inputs[:size])
+                character[:] = vectors[time]
+                cells.step(inputs, hidden)
                 if time >= padded_from:
                     begun = (time < lengths).astype(np.float32)
-                    inputs[:size] *= begun
-                    cell *= begun
-                np.add(output[direction] @ inputs[:size], scores[time] if direction else biases, out=scores[time])
+                    hidden *= begun
+                    cells.state *= begun
+                np.add(to_scores @ hidden, scores[time] if direction else biases, scores[time])
         return scores
 
     def decode(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best tags (time, window), and by how much each scores above being outside."""
-        scores, moves = self.emissions(codes, lengths), self.transitions - self.transitions[0, 0]
-        searched = np.flatnonzero(_could_hold_span(scores, moves, lengths))
+        moves, searched, kept = self.transitions - self.transitions[0, 0], [], []
+        for first in range(0, len(lengths), _CACHED_WINDOWS):
+            part = slice(first, first + _CACHED_WINDOWS)
+            scores = self.emissions(np.ascontiguousarray(codes[: lengths[part].max(), part]), lengths[part])
+            promising = np.flatnonzero(_could_hold_span(scores, moves, lengths[part]))
+            searched += (first + promising).tolist()
+            kept.append(np.pad(scores[:, :, promising], ((0, len(codes) - len(scores)), (0, 0), (0, 0))))
         tags, margins = np.zeros(codes.shape, np.int8), np.zeros(codes.shape, np.float32)
-        if len(searched):
-            scores = scores[:, :, searched]
+        if searched:
+            scores = np.concatenate(kept, axis=2)
             tags[:, searched] = path = viterbi(scores, moves, lengths[searched])
             margins[:, searched] = np.take_along_axis(scores, path[:, None], axis=1)[:, 0]
         return tags, margins
@@ -125,22 +136,21 @@ class LstmCrf:
         inputs = np.ones((n_steps + 1, 2, weights["cells"].shape[2], n_windows), weights["cells"].dtype)
         inputs[0, :, :size] = 0
         inputs[:-1, :, size:-1] = weights["characters"][:, both_ways].transpose(1, 2, 0, 3)
-        cells, history = [inputs[0, :, :size]], []
+        cells, history = _Cells(weights["cells"], n_windows), []
         for time in range(n_steps):
-            gates, cell, squashed = _step(weights["cells"], inputs[time], cells[-1])
-            inputs[time + 1, :, :size] = gates[2] * squashed
-            cells.append(cell)
-            history.append((*gates, squashed))
+            state = cells.state.copy()
+            cells.step(inputs[time], inputs[time + 1, :, :size])
+            history.append(np.concatenate([cells.gates, state, cells.squashed], axis=1))
         outputs = inputs[1:, :, :size]
         parts = weights["output"] @ outputs
         scores = parts[:, 0] + parts[::-1, 1] + weights["biases"]
         loss, to_scores, to_moves = _crf_gradients(scores, self.transitions, tags)
 
-        admit, keep, emit, candidate, squashed = (np.stack(series) for series in zip(*history))
-        cell_slope = emit * (1 - np.abs(squashed)) ** 2
-        opened = ((admit, candidate), (keep, np.stack(cells[:-1])), (emit, squashed))
-        slopes = [value * 2 * np.minimum(gate, 1 - gate) ** 2 for gate, value in opened]
-        to_gates = np.concatenate([*slopes, admit * (1 - np.abs(candidate)) ** 2], axis=2)
+        admit, keep, emit, candidate, state, squashed = np.split(np.stack(history), 6, axis=2)
+        cell_slope = emit / 2 * (1 - np.abs(squashed)) ** 2
+        opened = ((admit, candidate), (keep, state), (emit, squashed))
+        slopes = [value / 2 * np.minimum(gate, 2 - gate) ** 2 for gate, value in opened]
+        to_gates = np.concatenate([*slopes, admit / 2 * (1 - np.abs(candidate)) ** 2], axis=2)
         to_parts = np.stack([to_scores, to_scores[::-1]], axis=1)
         to_outputs = weights["output"].mT @ to_parts
         to_inputs, to_cell = np.zeros_like(inputs), 0
@@ -149,7 +159,7 @@ class LstmCrf:
             to_cell = to_cell + to_output * cell_slope[time]
             to_gates[time] *= np.concatenate([to_cell, to_cell, to_output, to_cell], axis=1)
             to_inputs[time] = weights["cells"].mT @ to_gates[time]
-            to_cell = to_cell * keep[time]
+            to_cell = to_cell * keep[time] / 2
         to_vectors = to_inputs[:-1, :, size:-1].transpose(2, 0, 1, 3)
         return loss, {
             "characters": np.stack([np.bincount(both_ways.ravel(), line.ravel(), _N_CODES) for line in to_vectors]),

@@ -16,7 +16,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,10 +27,12 @@ from tallyweir.session import ship_package
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_ARROW_EXCERPT = pa.struct({"topic": pa.int32(), "draw": pa.int64(), "text": pa.string(), "spans": _ARROW_SPANS})
+_ARROW_EXCERPT = pa.struct(
+    {"topic": pa.int32(), "slot": pa.int64(), "draw": pa.int64(), "text": pa.string(), "spans": _ARROW_SPANS}
+)
 _SUSPICIOUS = re.compile(r"[0-9@][^\s]*")
 _TRAINING_WIDTH = 72
-_DECODED_WINDOWS = 1536
+_DECODED_WINDOWS = 4608
 _TAGGED_BYTES = 4 << 20
 
 
@@ -83,32 +85,29 @@ def train_tagger(docs: DataFrame, labels: str | None = None, settings: Tagging =
     ship_package(docs.sparkSession)
     given = [F.col(labels).alias("spans")] if labels else []
     texts = docs.select(F.make_valid_utf8("text").alias("text"), *given).where(F.col("text") != "")
-    schema = f"topic int, draw bigint, text string, spans {_SPANS}"
-    excerpts = texts.mapInArrow(lambda batches: _sample_excerpts(batches, settings), schema).distinct()
-    # Spark applies a limit on row numbers in each task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("topic").orderBy("draw"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= settings.max_examples).collect()
+    schema = f"topic int, slot bigint, draw bigint, text string, spans {_SPANS}"
+    excerpts = texts.mapInArrow(lambda batches: _sample_excerpts(batches, settings), schema)
+    sample = excerpts.groupBy("topic", "slot").agg(F.min(F.struct("draw", "text", "spans"))).collect()
     topics = defaultdict(list)
-    for row in sorted(sample, key=lambda row: (row.topic, row.place)):
-        topics[row.topic].append((row.text, [Span(*span) for span in row.spans]))
+    for topic, _, excerpt in sorted(sample):
+        topics[topic].append((excerpt.text, [Span(*span) for span in excerpt.spans]))
     tagger = LstmCrf(len(settings.kinds), settings.network)
     has_spans = any(topic >= 0 for topic in topics)
     return tagger.fit(_training_batches(list(topics.values()), settings)) if has_spans else tagger
 
 
 def _sample_excerpts(batches: Iterator[pa.RecordBatch], settings: Tagging) -> Iterator[pa.RecordBatch]:
-    """The distinct excerpts of a partition that hash lowest, at most `max_examples` of each topic."""
-    kept = defaultdict(dict)
+    """A hash deals each topic's excerpts to `max_examples` slots, and each slot keeps the one that hashes lowest."""
+    kept = {}
     for batch in slices(batches):
         for row in batch.to_pylist():
             text = row["text"]
             spans = [Span(**span) for span in row["spans"] or () if span] if "spans" in row else pattern_spans(text)
             for topic, *excerpt in _excerpts(text, spans, settings.kinds):
-                kept[topic][xxh64_intdigest(repr(excerpt).encode()) >> 1] = excerpt
-        for topic, drawn in kept.items():
-            kept[topic] = {draw: drawn[draw] for draw in sorted(drawn)[: settings.max_examples]}
-    rows = [(topic, draw, *excerpt) for topic, drawn in kept.items() for draw, excerpt in drawn.items()]
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_EXCERPT))
+                draw, slot = divmod(xxh64_intdigest(repr(excerpt).encode()) >> 1, settings.max_examples)
+                drawn = (topic, slot, draw, *excerpt)
+                kept[topic, slot] = min(kept.get((topic, slot), drawn), drawn)
+    yield pa.RecordBatch.from_struct_array(pa.array(kept.values(), _ARROW_EXCERPT))
 
 
 def _excerpts(text: str, labelled: Sequence[Span], kinds: Sequence[str]) -> Iterator[tuple[int, str, list[tuple]]]:
@@ -180,7 +179,7 @@ def _decode_windows(texts: Sequence[str], tagger: LstmCrf, settings: Tagging) ->
     for first in range(0, len(by_length), _DECODED_WINDOWS):
         group = by_length[first : first + _DECODED_WINDOWS]
         window_codes = all_windows[origins[rows[group]] + starts[group], : lengths[group].max()]
-        tags, margins = tagger.decode(np.ascontiguousarray(window_codes.T), lengths[group])
+        tags, margins = tagger.decode(window_codes.T, lengths[group])
         for column in np.flatnonzero(tags.any(axis=0)):
             row, offset, length = (int(values[group[column]]) for values in (rows, starts, lengths))
             for kind, start, end in _runs(tags[:length, column]):
