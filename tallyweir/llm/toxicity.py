@@ -81,12 +81,16 @@ def _sample_labels(labels: DataFrame, settings: ToxicityFilter) -> DataFrame:
 
 def train_classifier(docs: DataFrame, sample: DataFrame, settings: ToxicityFilter) -> TextCnn:
     """Fit the network on the texts of a bounded `sample` of (doc_id, toxic, draw). Equal texts count once."""
-    sampled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    sampled = sampled.where(F.octet_length("text") <= settings.max_bytes_per_class // 16)
-    texts = sampled.groupBy("doc_id", "toxic", "draw").agg(F.min("text").alias("text"))
-    earlier = Window.partitionBy("toxic").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.sum(F.octet_length("text")).over(earlier) <= settings.max_bytes_per_class
-    table = texts.withColumn("fits", fits).where("fits").toArrow().sort_by("doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    texts = texts.where(F.octet_length("text") <= settings.max_bytes_per_class // 16)
+    sampled = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic", "draw")
+    texts = materialize(sampled.agg(F.min("text").alias("text")))
+    used, last_draw = [0, 0], [-1.0, -1.0]
+    for draw, toxic, n_bytes in sorted(texts.select("draw", "toxic", F.octet_length("text")).collect()):
+        used[toxic] += n_bytes
+        if used[toxic] <= settings.max_bytes_per_class:
+            last_draw[toxic] = draw
+    table = texts.where(F.col("draw") <= F.get(F.lit(last_draw), "toxic")).toArrow().sort_by("doc_id")
     table = table.group_by("text", use_threads=False).aggregate([("toxic", "max")])
     parts = slices(table.to_batches())
     words = [text for part in parts for text in hashed_words(part["text"], settings.network.hash_bits)]
