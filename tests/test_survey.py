@@ -101,7 +101,8 @@ def test_appending_leaves_earlier_files_alone_and_can_be_retried(spark, database
 def test_the_eight_tables_rejoin_to_the_complete_responses(spark, request, tmp_path, folder):
     processed = read_table(spark, request.getfixturevalue(folder), "survey_processed")
     tables = normalize.write_normalized(processed.repartition(3), str(tmp_path))
-    assert {path.name for path in tmp_path.glob("version-*/*")} == {
+    current = tmp_path / (tmp_path / "_current").read_text().strip()
+    assert {path.name for path in current.iterdir() if path.is_dir()} == {
         "answers",
         "countries",
         "lang",
