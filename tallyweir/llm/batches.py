@@ -21,6 +21,7 @@ def slices(
         part = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // size
         for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:

@@ -1,4 +1,4 @@
-"""Keeping the scratch space of a corpus-sized job small."""
+"""Keeping the scratch space and memory of a corpus-sized job small."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ _LEAN_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a step's table is written nothing reads its shuffle files again, so they need not wait for a collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers live on through later steps, and hold on to the memory that their largest batch needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

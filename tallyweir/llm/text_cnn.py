@@ -8,7 +8,7 @@ one doubtful word in a long text weighs less than several in a short one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -148,13 +148,16 @@ class TextCnn:
         Max pooling passes gradients to a few words of each text, so it could search a long time for the
         telling ones. Starting one dimension from these counts points it to them.
         """
-        used = [text[np.unique(text[:, 0], return_index=True)[1]].ravel() for text in texts]
+
+        def uses() -> Iterator[tuple[np.ndarray, int]]:
+            return zip((text[np.unique(text[:, 0], return_index=True)[1]].ravel() for text in texts), labels)
+
         counts = np.zeros((2, len(self.embeddings)))
-        for rows, label in zip(used, labels):
+        for rows, label in uses():
             np.add.at(counts[label], rows, 1.0)
         totals, overall = counts.sum(axis=0), (counts[1].sum() + 1) / (counts.sum() + 2)
         log_odds = np.full((len(_MARKER_PRECISIONS), len(totals)), np.log(_MARKER_ODDS))
-        for rows, label in zip(used, labels):
+        for rows, label in uses():
             # An indifferent word is as often positive as the common words around it, whatever their language or topic.
             common = rows[totals[rows] >= 5]
             share = (np.sum(counts[1, common] / totals[common]) + 20 * overall) / (len(common) + 20)

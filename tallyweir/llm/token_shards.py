@@ -36,7 +36,7 @@ INDEX_SCHEMA = (
 _LAYOUT_FILE = "layout.json"
 # Sorted documents are dealt in turn to this many parts of the stream, so that copies do not share a sequence.
 _LANES = 8
-_ENCODED_BYTES = 20 << 20
+_ENCODED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)

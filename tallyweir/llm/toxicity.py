@@ -90,11 +90,12 @@ def train_classifier(docs: DataFrame, sample: DataFrame, settings: ToxicityFilte
         used[toxic] += n_bytes
         if used[toxic] <= settings.max_bytes_per_class:
             last_draw[toxic] = draw
-    table = texts.where(F.col("draw") <= F.get(F.lit(last_draw), "toxic")).toArrow().sort_by("doc_id")
-    table = table.group_by("text", use_threads=False).aggregate([("toxic", "max")])
-    parts = slices(table.to_batches())
+    chosen = texts.where(F.col("draw") <= F.get(F.lit(last_draw), "toxic"))
+    table = chosen.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).toArrow()
+    parts = slices(table.to_batches(), size=_SCORED_BYTES)
     words = [text for part in parts for text in hashed_words(part["text"], settings.network.hash_bits)]
-    return TextCnn(settings.network).fit(words, np.array(table["toxic_max"]))
+    order = np.argsort(table["doc_id"])
+    return TextCnn(settings.network).fit([words[index] for index in order], np.array(table["toxic"])[order])
 
 
 def score_documents(docs: DataFrame, network: TextCnn) -> DataFrame:
