@@ -41,11 +41,11 @@ class LookupTable:
         """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join")
-        if any(dict(rows.dtypes)[key] != dict(self.rows.dtypes)[key] for key in self.keys):
-            raise TypeError("Both sides need keys of the same types, or their salts would differ")
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        pieces = None if unique_keys else hot_key_pieces(rows, self.keys)
+        # Hot keys are known by their hashes, which agree on both sides only if the keys' types do.
+        same_types = all(dict(rows.dtypes)[key] == dict(self.rows.dtypes)[key] for key in self.keys)
+        pieces = hot_key_pieces(rows, self.keys) if same_types and not unique_keys else None
         # Spark would still broadcast a large table if its files compress well.
         return salted_join(rows, self.rows.hint("merge"), self.keys, pieces, how)
 

@@ -182,6 +182,6 @@ def test_orphans_are_counted_and_nulls_are_none(spark):
     assert_rows(orphans, [("pets", "owners", "9", 2)])
 
 
-def test_a_lookup_refuses_keys_of_another_type(spark):
-    with pytest.raises(TypeError, match="same types"):
-        LookupTable(spark.range(3), ["id"], stored=True).join(frame(spark, [(1,)], "id int"))
+def test_a_large_lookup_matches_hot_keys_of_a_narrower_type(spark, large_table_plans):
+    joined = LookupTable(spark.range(3), ["id"], stored=True).join(frame(spark, [(1,)] * 50, "id int"), "inner")
+    assert joined.count() == 50
