@@ -21,7 +21,7 @@ from tallyweir.sources.jdbc import Database
 from tallyweir.sources.outputs import publish, read_published
 from tallyweir.sources.tables import read_as, stream_as
 from tallyweir.streaming import minutes, prompts, queue, readings
-from tallyweir.survey import discovery, imputation, loading
+from tallyweir.survey import discovery, imputation, loading, refresh
 from tallyweir.survey import jobs as survey_jobs
 from tallyweir.telemetry import dumps, receiver, reports
 from tallyweir.telemetry.calibration import calibrate
@@ -87,6 +87,12 @@ def survey_normalize(
     survey_jobs.transform(spark, database, input_table, output, id_store)
 
 
+@command
+def survey_refresh(spark: SparkSession, source: str, processed: str, output: str, load: str | None = None) -> None:
+    """Append a raw survey to the processed folder, once, and republish the eight tables directly under --output."""
+    refresh.refresh(read_as(spark, source, "survey_responses"), processed, output, load)
+
+
 @command
 def survey_train(spark: SparkSession, source: str, model: str, seed: int = 0) -> None:
     """Learn to predict years of paid coding from processed responses, and store the model."""

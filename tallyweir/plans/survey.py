@@ -18,6 +18,7 @@ from tallyweir.sources.outputs import BatchLog, publish
 from tallyweir.sources.tables import SCHEMAS, read_table, table_path
 from tallyweir.streaming.uploads import ingest_uploads
 from tallyweir.survey import analysis, cleaning, dimensions, discovery, imputation, jobs, loading, normalize, profiling
+from tallyweir.survey.refresh import name_totals, publish_normalized, refresh
 from tallyweir.survey.schema import ANSWER_HEADERS, COUNTRY, PROCESSED_SCHEMA, TECHNOLOGIES
 
 DATABASE_URL_SETTING = "spark.tallyweir.database.url"
@@ -101,6 +102,14 @@ def survey_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.answers_with_ids(jobs.transform(spark, database, name, scratch_folder(spark, "normalized")))
 
 
+def survey_yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of the processed table, refresh it with the raw responses, and total each published name."""
+    processed, output = scratch_folder(spark, "processed"), scratch_folder(spark, "published")
+    _processed(spark, data_dir).write.parquet(processed)
+    publish_normalized(spark, processed, output)
+    return name_totals(refresh(_raw(spark, data_dir), processed, output))
+
+
 def survey_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize, run the load job, and return what arrived in each table of the database."""
     normalized = scratch_folder(spark, "normalized")

@@ -106,6 +106,19 @@ FROM ({CLEANED_UPLOADS}) WHERE years_code IS NOT NULL AND years_code_pro IS NOT
 PROCESSED_AFTER_APPEND = f"""
 SELECT * FROM survey_processed UNION ALL BY NAME SELECT response_id, {_TYPED} FROM survey_responses WHERE {_PASSES}"""
 
+_USED_NAMES = " UNION ALL ".join(
+    f"SELECT '{bridge}', '{name[:8]}', unnest({name}), years_code FROM answers"
+    for bridge, name in zip(("lah", "dah", "law", "daw"), _LISTS)
+)
+REFRESHED_NAME_TOTALS = f"""
+WITH answers AS (SELECT * FROM ({PROCESSED_AFTER_APPEND}) WHERE COLUMNS(*) IS NOT NULL),
+uses(table_name, kind, name, years_code) AS (
+    SELECT 'answers', 'country', country, years_code FROM answers UNION ALL {_USED_NAMES}
+)
+SELECT table_name, (dense_rank() OVER (PARTITION BY kind ORDER BY name))::INTEGER AS id, name,
+       count(*) AS n_rows, sum(years_code)::BIGINT AS years_sum
+FROM uses WHERE name IS NOT NULL GROUP BY table_name, kind, name"""
+
 DROP_REASONS = f"""
 SELECT response_id, survey_year,
        CASE WHEN {_MISSING} THEN 'missing_answer' WHEN {_TOO_LONG} THEN 'long_list'

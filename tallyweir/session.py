@@ -94,12 +94,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove what `materialize` writes in a block when it ends, so that a stream can run for months."""
+def temporary_tables(spark: SparkSession) -> Iterator[str]:
+    """Yield the folder that `materialize` uses in a block. It goes at the end, so a stream can run for months."""
     with storage.temporary_folder(spark, _shared_folder(spark)) as folder:
         token = _scoped_root.set(folder)
         try:
-            yield
+            yield folder
         finally:
             _scoped_root.reset(token)
 

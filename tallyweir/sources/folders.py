@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 import re
 import shutil
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
@@ -131,13 +130,11 @@ def _copy_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
         for location in batch["path"].to_pylist():
             safe_name = _ESCAPED_IN_COPIES.sub(lambda match: f"%{ord(match[0]):02X}", location)
             source_system, source = storage.task_file_system(location)
-            system, target = storage.task_file_system(f"{folder}/{safe_name}")
+            copy = f"{folder}/{safe_name}"
+            system, target = storage.task_file_system(copy)
             if not system.get_file_info(target).is_file:
-                system.create_dir(posixpath.dirname(target))
-                draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-                with source_system.open_input_file(source) as reader, system.open_output_stream(draft) as writer:
+                with source_system.open_input_file(source) as reader, storage.task_output(copy) as writer:
                     shutil.copyfileobj(reader, writer)
-                system.move(draft, target)
         yield batch
 
 

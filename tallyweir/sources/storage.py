@@ -6,6 +6,7 @@ Jobs go through the session's Hadoop file systems. Python tasks have no JVM and
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -133,6 +134,22 @@ def task_file_system(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
+@contextmanager
+def task_output(location: str) -> Iterator[pa.NativeFile]:
+    """A stream for a Python task that becomes the file `location` once it is whole, however many attempts run."""
+    system, target = task_file_system(location)
+    system.create_dir(posixpath.dirname(target))
+    draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{UNFINISHED}"
+    stream = system.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, target)
+
+
 @cache
 def _arrow_file_system(root_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Only the root is parsed as a URI, since Hadoop's paths are not escaped, and it is connected to once."""

@@ -14,6 +14,8 @@ from tallyweir.operators.constraints import key_violations
 from tallyweir.operators.lookup import LookupTable
 from tallyweir.operators.shaping import stack
 from tallyweir.session import materialize, run_together
+from tallyweir.sources.publications import unfinished
+from tallyweir.sources.storage import literal_path
 from tallyweir.sources.versions import current_version, new_version
 from tallyweir.survey.dimensions import NAME_KEY, distinct_names, merge_names, number_names, open_dimensions
 from tallyweir.survey.schema import ANSWERS, BRIDGES, COUNTRY, DIMENSIONS, FACT, NORMALIZED, Bridge, Dimension
@@ -88,7 +90,15 @@ def write_normalized(processed: DataFrame, output: str, id_store: str | None = N
 
 
 def read_normalized(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    path = current_version(spark, location)
+    """The current eight tables at `location`, whether they are kept in versions or published in place."""
+    return read_folders(spark, current_version(spark, location))
+
+
+def read_folders(spark: SparkSession, parent: str) -> dict[str, DataFrame]:
+    """The eight tables directly under `parent`. A publication that is half replaced is refused."""
+    if unfinished(spark, parent):
+        raise RuntimeError(f"The publication at {parent} is not finished; wait for it, or repeat it if it was stopped")
+    path = literal_path(parent)
     return {folder: spark.read.schema(table.schema).parquet(f"{path}/{folder}") for folder, table in NORMALIZED.items()}
 
 
@@ -104,7 +114,13 @@ def _gather(facts: DataFrame, links: DataFrame, item: str, list_names: Sequence[
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in list_names})
 
 
-def _all_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+def all_names(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The three dimensions as one table of `id`, `name` and `kind`."""
+    return stack(tables[each.folder].withColumn("kind", F.lit(each.kind)) for each in DIMENSIONS)
+
+
+def all_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The four bridges as one table of `answer_id`, the item's `id`, `bridge` and `kind`."""
     return stack(
         tables[bridge.folder]
         .withColumnRenamed(bridge.dimension.id_column, "id")
@@ -116,16 +132,15 @@ def _all_links(tables: Mapping[str, DataFrame]) -> DataFrame:
 def answers_with_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each answer with the sorted dimension ids of its four bridges, as `lah_ids` and so on."""
     facts = tables[FACT].withColumnRenamed("id", "answer_id")
-    return _gather(facts, _all_links(tables), "id", [f"{bridge.folder}_ids" for bridge in BRIDGES])
+    return _gather(facts, all_links(tables), "id", [f"{bridge.folder}_ids" for bridge in BRIDGES])
 
 
 def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rebuild the eight answers of every response from the normalized tables, with sorted lists."""
-    dimensions = stack(tables[each.folder].withColumn("kind", F.lit(each.kind)) for each in DIMENSIONS)
-    names = LookupTable(dimensions, ["kind", "id"])
+    names = LookupTable(all_names(tables), ["kind", "id"])
     facts = tables[FACT].withColumnRenamed("id", "answer_id").withColumnRenamed(COUNTRY.id_column, "id")
     facts = names.join(facts.withColumn("kind", F.lit(COUNTRY.kind))).withColumnRenamed("name", "country")
-    links = names.join(_all_links(tables))
+    links = names.join(all_links(tables))
     return _gather(facts, links, "name", [bridge.column for bridge in BRIDGES]).select(*ANSWERS)
 
 

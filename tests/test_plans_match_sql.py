@@ -46,6 +46,7 @@ CASES = [
     (survey.survey_ingest, survey_sql.CLEANED_UPLOADS),
     (survey.survey_ingest_stream, survey_sql.CLEANED_UPLOADS_BY_FILE),
     (survey.survey_append_processed, survey_sql.PROCESSED_AFTER_APPEND),
+    (survey.survey_yearly_refresh, survey_sql.REFRESHED_NAME_TOTALS),
     (survey.survey_database_load, survey_sql.LOADED_TABLE_TOTALS),
     (survey.survey_csv_to_database, survey_sql.LOADED_UPLOADS),
     (survey.survey_missing_profile, survey_sql.MISSING_PROFILE),
