@@ -14,9 +14,9 @@ from tallyweir.sources.tables import SCHEMAS
 def read_plain_requests(spark: SparkSession, folder: str) -> DataFrame:
     """`record_id`, `file_path`, `line_number` and `body` of files in which each line is a request.
 
-    Ids count the lines from 0 in order of file name.
+    Only LF ends a line, since a CR is white space in JSON. Ids count the lines from 0 in order of file name.
     """
-    lines = number_lines(text_lines(spark, folder))
+    lines = number_lines(text_lines(spark, folder, line_end="\n"))
     return lines.select(F.col("number").alias("record_id"), "file_path", "line_number", F.col("line").alias("body"))
 
 

@@ -13,6 +13,7 @@ from tallyweir.models.tasks import embed_sentences
 from tallyweir.operators.shaping import use_all_cores
 from tallyweir.operators.vectors import mean_pool
 from tallyweir.session import scratch_folder
+from tallyweir.sources.folders import unpack_lines
 from tallyweir.sources.tables import read_table, table_path
 from tallyweir.streaming.prompts import start_endpoint, stored_responses
 from tallyweir.streaming.runner import replay
@@ -46,6 +47,13 @@ def embed_batch_transform(spark: SparkSession, data_dir: str, model: Model | Non
     return embed_folder(spark, model or _model(spark, data_dir, "feature-extraction"), source, output, logged=True)
 
 
+def embed_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the embedding job on files that hold only the requests' bodies; each vector names its file and line."""
+    requests, model = read_table(spark, data_dir, "embed_requests"), _model(spark, data_dir, "feature-extraction")
+    source = unpack_lines(requests, "body", "record_id", scratch_folder(spark, "requests"))
+    return embed_folder(spark, model, source, scratch_folder(spark, "embedded")).drop("record_id")
+
+
 def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every single sentence."""
     parsed = parse_requests(use_all_cores(read_table(spark, data_dir, "embed_requests")))

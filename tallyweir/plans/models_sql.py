@@ -50,6 +50,15 @@ pooled AS (
 SELECT record_id, coalesce(len(sentences), 0)::INTEGER AS n_sentences, embeddings
 FROM requests LEFT JOIN pooled USING (record_id)"""
 
+LINE_VECTORS = f"""
+WITH lines(record_id, file_path, line_number, body) AS MATERIALIZED (
+    SELECT row_number() OVER (), file_path, row_number() OVER (PARTITION BY file_path ORDER BY record_id, place), line
+    FROM (SELECT record_id, file_path, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+          FROM (SELECT *, string_split(body, chr(10)) AS parts FROM embed_requests))
+)
+SELECT file_path, line_number, n_sentences, embeddings
+FROM lines JOIN ({RECORD_VECTORS.replace("embed_requests", "lines")}) USING (record_id)"""
+
 LABEL_MEAN_VECTORS = """
 SELECT label, position::INTEGER AS position, count(*) FILTER (NOT isnan(x)) AS n_values,
        avg(x::DOUBLE) FILTER (NOT isnan(x)) AS mean

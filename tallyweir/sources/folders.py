@@ -8,7 +8,8 @@ import shutil
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -158,16 +159,18 @@ def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1))
 
 
-def text_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def text_lines(spark: SparkSession, folder: str, streaming: bool = False, line_end: str | None = None) -> DataFrame:
     """Every `line` under a folder, with its `file_path`, the time the file was `written`, and its `block` there.
 
-    A stream takes a name that starts with `_` or `.` for a file that is still being written, and waits for its rename.
+    Lines end at `line_end`, by default at any of LF, CR and CRLF. A stream takes a name that starts with `_` or
+    `.` for a file that is still being written, and waits for its rename.
     """
+    options = {"lineSep": line_end, "recursiveFileLookup": True}
     if streaming:
-        lines = spark.readStream.text(folder, recursiveFileLookup=True).withColumn("path", source_path())
+        lines = spark.readStream.text(folder, **options).withColumn("path", source_path())
     else:
         files = InputFiles(spark, [folder])
-        lines = files.with_paths(spark.read.text(files.paths, recursiveFileLookup=True))
+        lines = files.with_paths(spark.read.text(files.paths, **options))
     return lines.select(
         relative_to(spark, folder, F.col("path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written"),
@@ -201,7 +204,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
-    """Write a table of `file_path` and `content` out as files of just those names under the new `folder`; return it."""
+    """Write a table of `file_path` and `content` out as files of just those names under the new `folder`; return it.
+
+    Rows of one path that follow each other in a partition are the pieces of one file.
+    """
     spark = files.sparkSession
     ship_package(spark)
     with staged(spark, folder) as staging:
@@ -209,15 +215,21 @@ def unpack_files(files: DataFrame, folder: str) -> str:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = storage.task_file_system(location)
-            for batch in batches:
-                for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                    if {"", ".", ".."} & set(file_path.split("/")):
-                        raise ValueError(f"{file_path!r} is not a plain relative path")
-                    system.create_dir(posixpath.dirname(f"{root}/{file_path}"))
-                    with system.open_output_stream(f"{root}/{file_path}", compression=None) as stream:
-                        stream.write(content.as_buffer())
-                yield batch.select(["file_path"])
+            rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["content"]))
+            for file_path, pieces in groupby(rows, itemgetter(0)):
+                if {"", ".", ".."} & set(file_path.split("/")):
+                    raise ValueError(f"{file_path!r} is not a plain relative path")
+                system.create_dir(posixpath.dirname(f"{root}/{file_path}"))
+                with system.open_output_stream(f"{root}/{file_path}", compression=None, buffer_size=1 << 16) as stream:
+                    stream.writelines(content.as_buffer() for _, content in pieces)
+            yield from ()
 
         contents = files.select("file_path", F.col("content").cast("binary"))
         contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
+
+
+def unpack_lines(rows: DataFrame, text: str, order: str, folder: str) -> str:
+    """`unpack_files` for a table with one line `text` per row. A file is streamed in `order`, never held in memory."""
+    in_order = rows.repartition("file_path").sortWithinPartitions("file_path", order)
+    return unpack_files(in_order.select("file_path", F.concat(text, F.lit("\n")).alias("content")), folder)

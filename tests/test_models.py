@@ -11,9 +11,12 @@ from tallyweir.models.jobs import answer_all, embed_folder, open_model
 from tallyweir.models.onnx import OnnxModel
 from tallyweir.models.requests import parse_requests
 from tallyweir.models.runtime import Model
+from tallyweir.plans.models import embed_plain_files
+from tallyweir.plans.models_sql import LINE_VECTORS
+from tallyweir.session import settings
 from tallyweir.sources.outputs import read_published
-from tests import onnx_archives
-from tests.helpers import assert_rows, frame, plan_of, rows_of
+from tests import odd_data, onnx_archives
+from tests.helpers import assert_matches_sql, assert_rows, frame, plan_of, rows_of, write_tables
 
 TOKENS = ["a", "b", "c", "[START_REF]", "</s>"]
 
@@ -57,6 +60,24 @@ def test_the_embedding_job_writes_a_line_for_every_line_it_reads(spark, tmp_path
     assert rows_of(quarantine, "record_id", "form") == [(1, "bad_json"), (2, "bad_json")]
 
 
+@pytest.mark.parametrize("split_bytes", ["97", "128m"])
+def test_only_lf_ends_a_request_whatever_a_file_is_called_and_wherever_it_is_split(spark, tmp_path, split_bytes):
+    pick = random.Random(0)
+    names = ["a.jsonl", "_b.jsonl", ".c", "_2026/d 100%+[1].jsonl", "e:f/é.txt"]
+    # Some bodies are broken by a line end on purpose.
+    bodies = ['{"inputs":\r["cat"]}', '{"inputs": "dog"}\r', '{"inputs":\n"cat"}', "", "\n", "\r", '{"inputs": "b2"}']
+    bodies += ['{"inputs": "cat"}\n{"inputs": "dog"}', '{"inputs": "cat\u2028dog\x85%s"}' % ("b2 " * 90)]
+    requests = [(number, pick.choice(names), pick.choice(bodies)) for number in pick.sample(range(-99, 99), 80)]
+    data_dir = write_tables(tmp_path, embed_requests=requests, model_vocab=odd_data.model_vocab())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        embedded = embed_plain_files(spark, data_dir)
+    assert_matches_sql(embedded, data_dir, LINE_VECTORS)
+
+
+def test_no_request_files_give_no_embeddings(spark, empty_dir):
+    assert embed_plain_files(spark, empty_dir).isEmpty()
+
+
 def test_an_unknown_task_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown task"):
         tasks.run_task(frame(spark, [], "inputs string"), Model(str, ""), "fortune-telling")

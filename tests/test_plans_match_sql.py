@@ -65,6 +65,7 @@ CASES = [
     (survey.language_flow_rank, survey_sql.LANGUAGE_FLOW_SCORES),
     (models.embed_request_scan, models_sql.PARSED_REQUESTS),
     (models.embed_batch_transform, models_sql.RECORD_VECTORS),
+    (models.embed_plain_files, models_sql.LINE_VECTORS),
     (models.sentence_embeddings, models_sql.SENTENCE_VECTORS),
     (models.vector_mean_pool, models_sql.LABEL_MEAN_VECTORS),
     (models.generated_text_cleanup, models_sql.CLEANED_ASSISTANT_TURNS),
