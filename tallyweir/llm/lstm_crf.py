@@ -118,7 +118,8 @@ class LstmCrf:
         for first in range(0, len(lengths), _CACHED_WINDOWS):
             part = slice(first, first + _CACHED_WINDOWS)
             scores = self.emissions(np.ascontiguousarray(codes[: lengths[part].max(), part]), lengths[part])
-            promising = np.flatnonzero(_could_hold_span(scores, moves, lengths[part]))
+            # The path that stays outside scores 0, so only a better one needs tracing back.
+            promising = np.flatnonzero(best_path_scores(scores, moves, lengths[part]) > 0)
             searched += (first + promising).tolist()
             kept.append(np.pad(scores[:, :, promising], ((0, len(codes) - len(scores)), (0, 0), (0, 0))))
         tags, margins = np.zeros(codes.shape, np.int8), np.zeros(codes.shape, np.float32)
@@ -179,15 +180,20 @@ class LstmCrf:
         return self
 
 
-def _could_hold_span(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """False where the best path is provably all outside: no span would gain, even with the best tag at each step."""
-    to_open, to_continue, to_close = moves[:, 1::2].max(), moves[:, 2::2].max(), moves[:, 0].max()
-    gain = scores[0, 1:].max(axis=0)
-    possible = gain + to_close > 0
+def best_path_scores(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What each window's `viterbi` path scores. Only allowed transitions are tried, and only one step is held."""
+    opening, inside = np.arange(1, len(transitions), 2), np.arange(2, len(transitions), 2)
+    from_any = transitions[:, [0, *opening], None]
+    from_opening, from_inside = transitions[opening, inside, None], transitions[inside, inside, None]
+    best, totals, last_steps = scores[0].copy(), scores[0].max(axis=0), set((lengths - 1).tolist())
     for time in range(1, len(scores)):
-        gain = np.maximum(scores[time, 1::2].max(axis=0) + to_open, gain + scores[time, 2::2].max(axis=0) + to_continue)
-        possible |= (gain + to_close > 0) & (time < lengths)
-    return possible
+        begun = (best[:, None] + from_any).max(axis=0)
+        best[2::2] = np.maximum(best[1::2] + from_opening, best[2::2] + from_inside)
+        best[0], best[1::2] = begun[0], begun[1:]
+        best += scores[time]
+        if time in last_steps:
+            np.copyto(totals, best.max(axis=0), where=lengths - 1 == time)
+    return totals
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyweir.llm.lstm_crf import LstmCrf, LstmSettings
+from tallyweir.llm.lstm_crf import LstmCrf, LstmSettings, best_path_scores, viterbi
 from tallyweir.llm.pii import Finding, Tagging, find_personal_data, reconcile, train_tagger
 from tallyweir.llm.pii_patterns import Span, pattern_spans
 from tallyweir.llm.tables import read_documents
@@ -58,6 +58,18 @@ def test_decoding_finds_the_likeliest_tags_whatever_pads_a_window(outside_bias):
         assert tags.tolist() == [*paths[np.argmin(losses)], *[0] * (4 - length)]
 
 
+def test_the_best_score_of_a_window_is_that_of_its_traced_path():
+    network, pick = LstmCrf(3), np.random.default_rng(1)
+    moves = network.transitions + pick.normal(size=(7, 7))
+    scores, lengths = pick.normal(size=(12, 7, 60)), np.arange(60) % 12 + 1
+    paths = [path[:length] for path, length in zip(viterbi(scores, moves, lengths).T, lengths)]
+    traced = [
+        scores[np.arange(len(path)), path, window].sum() + moves[path[:-1], path[1:]].sum()
+        for window, path in enumerate(paths)
+    ]
+    assert best_path_scores(scores, moves, lengths) == pytest.approx(traced)
+
+
 def test_windows_are_reconciled_by_joining_cut_spans_and_choosing_the_best_of_the_rest():
     cut = [Finding(Span("name", 0, 8), 1, cut=True), Finding(Span("name", 6, 12), 1, cut=True)]
     rivals = [Finding(Span("name", 20, 30), 5), Finding(Span("town", 18, 24), 3), Finding(Span("town", 25, 31), 3)]
