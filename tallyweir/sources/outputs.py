@@ -166,8 +166,11 @@ class DailyTable:
         day = F.date_format(self.time, "yyyy-MM-dd").alias("day")
         touched = {row.day for row in changes.select(day).distinct().collect()}
         if touched:
-            rows = self.read(touched).join(changes, list(self.keys), "left_anti").unionByName(changes)
-            parts = self._parts()
+            rows, parts = changes, self._parts()
+            if not touched.isdisjoint(parts):
+                # Keys that run through time compress so well that Spark, going by file size, would broadcast millions.
+                replaced = LookupTable(changes.select(*self.keys), self.keys, stored=True)
+                rows = replaced.join(self.read(touched), "left_anti", unique_keys=True).unionByName(changes)
             with new_version(self.spark, self.folder) as version:
                 rows.select("*", day).write.partitionBy("day").parquet(version.path)
                 version.parts = sorted((parts | {name: f"{version.name}/day={name}" for name in touched}).values())

@@ -3,9 +3,11 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyweir import session
+from tallyweir.operators.lookup import BROADCAST_BYTES_SETTING
 from tallyweir.session import CHECKPOINT_SETTING, materialize, settings
 from tallyweir.sources import catalog, folders, outputs, storage, versions
 from tallyweir.sources.csv_files import content_lines, read_columns, read_lines
@@ -86,6 +88,30 @@ def test_a_daily_table_rewrites_only_the_days_that_change(spark, tmp_path, monke
     assert table.read({"2024-12-31"}).inputFiles() == yesterday and len(list(tmp_path.glob("days/version-*"))) == 3
 
 
+@pytest.mark.parametrize(("n_changes", "is_broadcast"), [(10, True), (50_000, False)])
+def test_a_daily_table_broadcasts_only_changes_that_are_small_in_memory(
+    spark, tmp_path, monkeypatch, n_changes, is_broadcast
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def seconds(first, count, value):
+        return frame(spark, [(at(seconds=first + number), value) for number in range(count)], table.schema)
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    table = DailyTable(spark, str(tmp_path / "days"), "time timestamp, value int", ["time"], "time")
+    table.upsert(seconds(-2, 5, 0))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    # As Parquet files, even the many changes are under this limit.
+    with settings(spark, dict.fromkeys([BROADCAST_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold"], "1000000")):
+        table.upsert(seconds(1, n_changes, 1))
+    [rewrite] = [plan for plan in plans if "LeftAnti" in plan]
+    assert ("Broadcast" in rewrite) == is_broadcast
+    assert rows_of(table.read()) == [(at(seconds=number), int(number > 0)) for number in range(-2, n_changes + 1)]
+
+
 def test_a_run_retires_only_the_versions_that_it_wrote(spark, tmp_path):
     for name, content in {"version-00000000/_COMMITTED": "version-00000000\n", "notes/keep.txt": "mine"}.items():
         (tmp_path / name).parent.mkdir()
